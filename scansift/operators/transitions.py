@@ -1,0 +1,47 @@
+"""Moves of scanners between clusters from one report to the next."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from scansift.operators.centers import CenterModel
+from scansift.operators.feed import dated, distinct_reports
+from scansift.scratch import materialize
+
+REPORT_ORDER = ["scanner_id", "seen_at", "report_id"]
+
+
+def cluster_transitions(feed: DataFrame, model: CenterModel) -> DataFrame:
+    """The ``moves`` per ``from_cluster`` and ``to_cluster``, and their ``share`` of the former's.
+
+    A window per scanner would sort all reports of the busiest one in a single task. Instead the
+    reports are cut into equally large ranges, wherever that falls. Moves are counted within each
+    range, and those across a cut are found among the ranges' first and last reports.
+    """
+    assigned = model.assign(dated(feed).where(model.space.has_vector()))
+    reports = distinct_reports(
+        assigned, "scanner_id", "seen_at", F.col("cluster_id").alias("to_cluster")
+    )
+    ranged = reports.repartitionByRange(*REPORT_ORDER).withColumn("range", F.spark_partition_id())
+
+    in_range = Window.partitionBy("range").orderBy(*REPORT_ORDER)
+    scanner_before = F.lag("scanner_id").over(in_range)
+    opens, closes = scanner_before.isNull(), F.lead("scanner_id").over(in_range).isNull()
+    came_from = F.when(scanner_before == F.col("scanner_id"), F.lag("to_cluster").over(in_range))
+    border = F.when(opens | closes, F.struct(*REPORT_ORDER, opens.alias("opens")))
+    steps = ranged.select(came_from.alias("from_cluster"), "to_cluster", border.alias("border"))
+    within = materialize(steps.groupBy(*steps.columns).agg(F.count("*").alias("moves")))
+
+    borders = Window.partitionBy("border.scanner_id").orderBy("border")
+    across = (
+        within.where(F.col("border").isNotNull())
+        .withColumn("from_cluster", F.lag("to_cluster").over(borders))
+        .where("border.opens")
+    )
+    moves = (
+        within.unionByName(across)
+        .where(F.col("from_cluster").isNotNull())
+        .groupBy("from_cluster", "to_cluster")
+        .agg(F.sum("moves").alias("moves"))
+    )
+    leaving = F.sum("moves").over(Window.partitionBy("from_cluster"))
+    return moves.withColumn("share", F.col("moves") / leaving)
