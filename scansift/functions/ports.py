@@ -36,6 +36,14 @@ def port_array(ports: Sequence[str]) -> Column:
     return F.lit(list(ports)).cast("array<string>")
 
 
+def port_flag(port: str, text: Column | str = PORTS_TEXT) -> Column:
+    """Whether the text has this port as a whole piece. Never null, and needs no split."""
+    if not port or SEPARATOR in port:
+        raise ValueError(f"Not a single port: {port!r}.")
+    padded = F.concat_ws(SEPARATOR, F.lit(""), text, F.lit(""))
+    return padded.contains(f"{SEPARATOR}{port}{SEPARATOR}")
+
+
 def has_all_ports(ports: Column | str, wanted: Iterable[str]) -> Column:
     """Whether the array holds every wanted port."""
     return reduce(and_, (F.array_contains(ports, port) for port in wanted), F.lit(True))
@@ -48,4 +56,5 @@ def ports_among(ports: Column | str, wanted: Iterable[str]) -> Column:
 
 def is_port_number(port: Column) -> Column:
     """Whether the text is 0 to 65535 in ASCII digits without leading zeros."""
-    return port.rlike(r"\A(?:0|[1-9][0-9]{0,4})\z") & (port.try_cast("int") <= HIGHEST_PORT)
+    number = port.try_cast("int")
+    return number.cast("string").eqNullSafe(port) & number.between(0, HIGHEST_PORT)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.ports import PORTS_TEXT, port_array, ports_among, split_ports
-from scansift.operators.joins import join_lookup
+from scansift.operators.joins import Lookup, join_lookup
 from scansift.operators.ranking import with_rank
 from scansift.scratch import materialize
 
@@ -37,6 +37,16 @@ def weighted_baskets(
     return grouped.withColumn("ports", split_ports()).drop(PORTS_TEXT)
 
 
+def single_baskets(
+    profiles: DataFrame, by: Sequence[Column | str] = (), label: str | None = None
+) -> DataFrame:
+    """One basket per profile row, for ``by`` columns so varied that nothing would collapse."""
+    weights = [F.lit(1).cast("long").alias("scanners")]
+    if label:
+        weights.append(F.col(label).eqNullSafe(True).cast("long").alias("labelled"))
+    return profiles.select(*by, *weights, split_ports().alias("ports"))
+
+
 def weight_columns(baskets: DataFrame) -> list[str]:
     """The weights that these baskets carry."""
     return [name for name in WEIGHTS if name in baskets.columns]
@@ -53,19 +63,32 @@ def count_scanners(baskets: DataFrame) -> int:
     return sum_weights(baskets).first()["scanners"]
 
 
-def with_population(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``population``, the scanners in the basket's group. A null key forms no group."""
-    baskets = materialize(baskets)
-    if not by:
-        return baskets.withColumn("population", F.lit(count_scanners(baskets)).cast("long"))
-    return join_lookup(baskets, baskets.groupBy(*by).agg(F.sum("scanners").alias("population")), by)
-
-
 def port_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``port``, with the weights of the baskets that hold it."""
     return sum_weights(baskets.withColumn("port", F.explode("ports")), *by, "port")
 
 
+def and_everyone(ports: Column | str) -> Column:
+    """The ports and a null, so that the pass that counts ports also counts all rows under null."""
+    return F.array_append(ports, F.lit(None).cast("string"))
+
+
+class Populations:
+    """The scanners in each group, read from the null port of counts over :func:`and_everyone`."""
+
+    def __init__(self, counts: DataFrame, by: Sequence[str] = ()) -> None:
+        everyone = counts.where(F.col("port").isNull())
+        sizes = everyone.select(*by, F.col("scanners").alias("population"))
+        self._by = by
+        self._sizes = Lookup.of(sizes) if by else sum(size for (size,) in sizes.collect())
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the ``population`` of each row's group. A null key forms no group."""
+        if self._by:
+            return self._sizes.join(rows, self._by)
+        return rows.withColumn("population", F.lit(self._sizes).cast("long"))
+
+
 def most_scanned_first() -> list[Column]:
     """The order of every port ranking: by scanners descending, ties in byte order."""
     return [F.desc("scanners"), F.asc("port")]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scansift.functions.distances import nearest_center
 from scansift.functions.ports import ports_among, split_ports
+from scansift.operators.baskets import and_everyone
 from scansift.operators.features import MEASURES, PORT_PREFIX, FeatureSpace
 
 # A model is a parameter that every task holds, so its size is checked: at most 32 MB of doubles.
@@ -69,7 +70,7 @@ class CenterModel:
         """Add ``cluster_id`` and ``distance`` to points, or to baskets if only ports matter."""
         if not self.space.measures:
             points = points.withColumn("measures", self.space.measure_values())
-        return points.withColumn("_nearest", self.nearest()).select(*points.columns, "_nearest.*")
+        return _with_fields(points, self.nearest())
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``distance`` to profile rows; null for a row without a vector.
@@ -77,8 +78,7 @@ class CenterModel:
         Nothing is shuffled, and it works on streams too.
         """
         nearest = self.nearest(self.space.measure_values(), split_ports())
-        assigned = profiles.withColumn("_nearest", F.when(self.space.has_vector(), nearest))
-        return assigned.select(*profiles.columns, "_nearest.*")
+        return _with_fields(profiles, F.when(self.space.has_vector(), nearest))
 
     def center_rows(self, spark: SparkSession, **per_cluster: np.ndarray) -> DataFrame:
         """One row per cluster: ``cluster_id``, ``features``, ``center`` and any further values."""
@@ -91,6 +91,11 @@ class CenterModel:
         return spark.createDataFrame(pa.table(columns | per_cluster))
 
 
+def _with_fields(df: DataFrame, struct: Column) -> DataFrame:
+    # Filters cannot pass a generator, so none can take a second copy of the UDF below it.
+    return df.select("*", F.inline(F.array(struct)))
+
+
 def center_coordinates(center_rows: DataFrame) -> DataFrame:
     """Replace the ``features`` and ``center`` arrays by one row per ``feature`` and ``value``."""
     coordinates = F.inline(F.arrays_zip("features", "center")).alias("feature", "value")
@@ -125,8 +130,7 @@ def cluster_totals(assigned: DataFrame, model: CenterModel) -> ClusterTotals:
     if not clusters:
         return totals
 
-    # Each point also counts under the null port, and those rows become the clusters' own totals.
-    held = F.array_append(ports_among("ports", model.space.ports), F.lit(None).cast("string"))
+    held = and_everyone(ports_among("ports", model.space.ports))
     weight = F.col("scanners")
     cells = (
         assigned.withColumn("port", F.explode(held))

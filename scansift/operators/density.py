@@ -2,25 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scansift.frames import union_all
 from scansift.functions.numbers import Support
 from scansift.functions.ports import join_ports, ports_among
 from scansift.operators.baskets import TOP_PORTS, count_scanners, sum_weights, top_ports
 from scansift.operators.components import connected_components
 from scansift.operators.joins import join_lookup
-from scansift.operators.similarity import (
-    large_candidates,
-    large_subsets,
-    rare_ports,
-    verified,
-    with_partner_sizes,
-)
+from scansift.operators.similarity import LargeSets, shareable_subsets, with_partner_sizes
 from scansift.scratch import materialize
 
 CORE_SUPPORT = Support(share=0.005, at_least=5)
-HUB = ["subset", "partner_size"]
+
+
+def _hub(kind: Column | str, name: str) -> Column:
+    return F.concat_ws(":", F.lit(kind), name).alias("hub")
 
 
 @dataclass(frozen=True)
@@ -30,7 +28,7 @@ class _Neighbourhoods:
     A hub's ``members`` are all small sets of one size that contain one subset, and a set
     ``reaches`` a hub if that subset makes all of them its neighbours. A neighbour is usually in
     several of those hubs; their ``factor``, by inclusion and exclusion, adds up to 1 for it.
-    Where a large set is involved, each neighbour is a hub of its own.
+    Where a large set is involved, a hub is a shell of near copies or else a single neighbour.
     """
 
     members: DataFrame
@@ -38,33 +36,39 @@ class _Neighbourhoods:
 
     @classmethod
     def of(cls, sets: DataFrame, threshold: float) -> "_Neighbourhoods":
-        subsets = materialize(large_subsets(sets, threshold))
+        subsets = shareable_subsets(sets, threshold)
         shared, needed = F.col("shared"), F.col("needed")
         ways = F.factorial(shared - 1) / (F.factorial(needed - 1) * F.factorial(shared - needed))
         factor = (F.pow(-1, shared - needed) * ways).cast("long").alias("factor")
-        members = subsets.select("set_id", "subset", F.col("size").alias("partner_size"))
-        reaches = with_partner_sizes(subsets, threshold).select("set_id", *HUB, factor)
-
-        meeting = materialize(rare_ports(sets, threshold))
-        similar = verified(large_candidates(meeting, meeting, threshold), sets, sets, threshold)
-        pairs = materialize(similar.select("set_id", "partner_id"))
-        on_its_own = F.lit(0)
-        return cls(
-            members.union(sets.select("set_id", "set_id", on_its_own)),
-            reaches.union(pairs.select("set_id", "partner_id", on_its_own, F.lit(1))),
-        )
+        once = F.lit(1).alias("factor")
+
+        large_sets = LargeSets(sets, threshold)
+        large = large_sets.search(seeking=F.lit(True), offered=F.lit(True))
+        singly = large_sets.verified(large.candidates)
+        members = [
+            subsets.select("set_id", _hub(F.col("size"), "subset")),
+            large.members.select(F.col("partner_id").alias("set_id"), _hub("shell", "shell")),
+            sets.select("set_id", _hub("single", "set_id")),
+        ]
+        sized = with_partner_sizes(subsets, threshold)
+        reaches = [
+            sized.select("set_id", _hub(F.col("partner_size"), "subset"), factor),
+            large.certain.select("set_id", _hub("shell", "shell"), once),
+            singly.select("set_id", _hub("single", "partner_id"), once),
+        ]
+        return cls(materialize(union_all(members)), materialize(union_all(reaches)))
 
     def total(self, values: DataFrame) -> DataFrame:
         """For rows of ``set_id`` and ``value``: per set, the sum over its neighbours."""
-        hubs = self.members.join(values, "set_id").groupBy(*HUB).agg(F.sum("value").alias("value"))
+        hubs = self.members.join(values, "set_id").groupBy("hub").agg(F.sum("value").alias("value"))
         total = F.sum(F.col("factor") * F.col("value")).alias("value")
-        return join_lookup(self.reaches, hubs, HUB).groupBy("set_id").agg(total)
+        return join_lookup(self.reaches, hubs, ["hub"]).groupBy("set_id").agg(total)
 
     def lowest(self, values: DataFrame, asking: DataFrame) -> DataFrame:
         """For each asking set, one row per hub it reaches, with the lowest ``value`` in there."""
-        hubs = self.members.join(values, "set_id").groupBy(*HUB).agg(F.min("value").alias("value"))
+        hubs = self.members.join(values, "set_id").groupBy("hub").agg(F.min("value").alias("value"))
         reaches = self.reaches.join(asking, "set_id", "left_semi")
-        return join_lookup(reaches, hubs, HUB).select("set_id", "value")
+        return join_lookup(reaches, hubs, ["hub"]).select("set_id", "value")
 
 
 def density_clusters(

@@ -19,12 +19,19 @@ from pyspark.sql import functions as F
 from scansift.frames import small_frame
 from scansift.functions.buckets import PACKET_BORDERS, bucket_index, packet_bucket
 from scansift.functions.numbers import finite
-from scansift.functions.ports import ports_among, split_ports
-from scansift.operators.baskets import TOP_PORTS, sum_weights, top_ports, weighted_baskets
+from scansift.functions.ports import port_flag, ports_among
+from scansift.operators.baskets import (
+    TOP_PORTS,
+    single_baskets,
+    sum_weights,
+    top_ports,
+    weighted_baskets,
+)
 from scansift.operators.joins import Lookup
 from scansift.operators.profiling import count_matching
 from scansift.operators.ranking import with_rank
 from scansift.operators.selection import with_ports
+from scansift.scratch import materialize
 
 PORT_PREFIX = "Port"
 VOCABULARY_SCHEMA = "rank int, port string"
@@ -94,16 +101,50 @@ def weighted_points(
     profiles: DataFrame, space: FeatureSpace, by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:
     """The points of the scanners that have a vector, as baskets with a ``measures`` column."""
-    measured = profiles.where(space.has_vector()).withColumn("measures", space.measure_values())
-    if any(MEASURES[name].continuous for name in space.measures):
-        # Hardly any two of these points are equal, so collapsing would be a shuffle for nothing.
-        weights = [F.lit(1).cast("long").alias("scanners")]
-        if label:
-            weights.append(F.col(label).eqNullSafe(True).cast("long").alias("labelled"))
-        ports = ports_among(split_ports(), space.ports).alias("ports")
-        return measured.select(*by, "measures", ports, *weights)
-    baskets = weighted_baskets(measured, [*by, "measures"], label)
-    return sum_weights(baskets, *by, "measures", ports_among("ports", space.ports).alias("ports"))
+    return _as_points(_measured_baskets(profiles, space.measures, by, label), space, by)
+
+
+def feature_set_points(
+    profiles: DataFrame, names: Sequence[str], n_ports: int = TOP_PORTS, label: str | None = None
+) -> dict[str, tuple[DataFrame, FeatureSpace]]:
+    """Each named feature set's weighted points and space.
+
+    One pass over the profiles serves the vocabulary and every set without a continuous measure.
+    """
+    used = {measure for name in names for measure in FEATURE_SETS[name]}
+    discrete = sorted(measure for measure in used if not MEASURES[measure].continuous)
+    baskets = materialize(_measured_baskets(profiles, discrete, (), label))
+    vocabulary = top_ports(baskets, n_ports)
+    prepared = {}
+    for name in names:
+        space = FeatureSpace(vocabulary, FEATURE_SETS[name])
+        if _worth_collapsing(space.measures):
+            prepared[name] = _as_points(baskets, space, ()), space
+        else:
+            prepared[name] = weighted_points(profiles, space, label=label), space
+    return prepared
+
+
+def _worth_collapsing(measures: Sequence[str]) -> bool:
+    """With a continuous measure hardly any two points are equal, so a shuffle would not pay."""
+    return not any(MEASURES[name].continuous for name in measures)
+
+
+def _measured_baskets(
+    profiles: DataFrame, measures: Sequence[str], by: Sequence[str], label: str | None
+) -> DataFrame:
+    keys = [*by, *(MEASURES[name].value().alias(name) for name in measures)]
+    as_baskets = weighted_baskets if _worth_collapsing(measures) else single_baskets
+    return as_baskets(profiles, keys, label)
+
+
+def _as_points(baskets: DataFrame, space: FeatureSpace, by: Sequence[str]) -> DataFrame:
+    complete = reduce(and_, map(F.isnotnull, space.measures), F.lit(True))
+    points = baskets.where(complete).withColumn("ports", ports_among("ports", space.ports))
+    if _worth_collapsing(space.measures):
+        points = sum_weights(points, *by, *space.measures, "ports")
+    measures = F.array(*space.measures).cast("array<double>")
+    return points.withColumn("measures", measures).drop(*space.measures)
 
 
 def with_vectors(points: DataFrame, space: FeatureSpace) -> DataFrame:
@@ -147,10 +188,10 @@ def indicator_names(vocabulary: Sequence[str]) -> list[str]:
 def encode_top_ports(profiles: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     """Append one boolean column per vocabulary port, in order. Any number of them can be true."""
     flags = (
-        F.array_contains("ports", port).alias(name)
+        port_flag(port).alias(name)
         for port, name in zip(vocabulary, indicator_names(vocabulary), strict=True)
     )
-    return with_ports(profiles).select(*profiles.columns, *flags)
+    return profiles.select("*", *flags)
 
 
 def bucketize(

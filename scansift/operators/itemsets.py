@@ -16,12 +16,13 @@ from scansift.frames import union_all
 from scansift.functions.numbers import DEFAULT_SUPPORT, Support, ceil_share, exceeds_share
 from scansift.functions.ports import port_array
 from scansift.operators.baskets import (
+    Populations,
+    and_everyone,
     count_scanners,
     keep_ports,
     port_counts,
     sum_weights,
     weight_columns,
-    with_population,
 )
 from scansift.operators.joins import Lookup
 from scansift.operators.pairs import PAIR, PairCounter, pair_support
@@ -41,28 +42,31 @@ def frequent_sets(
     """
     if max_size is not None and max_size < 1:
         raise ValueError(f"max_size must be at least 1, got {max_size}.")
-    baskets = with_population(baskets, by)
-    group, weights = [*by, "population"], weight_columns(baskets)
+    if max_size != 1:
+        baskets = materialize(baskets)
+    counts = materialize(port_counts(baskets.withColumn("ports", and_everyone("ports")), by))
+    populations = Populations(counts, by)
     min_count = support.min_count(F.col("population"))
+    singles = populations.attach(counts.dropna(subset="port")).where(F.col("scanners") >= min_count)
 
-    singles = port_counts(baskets, group).where(F.col("scanners") >= min_count)
     levels = [singles.withColumn("ports", F.array("port"))]
     if max_size != 1:
-        projected = keep_ports(baskets, singles).withColumn("prefix", port_array([]))
-        levels.extend(_larger_sets(projected, [*group, "prefix"], min_count, max_size))
+        pruned = populations.attach(keep_ports(baskets, singles))
+        levels += _larger_sets(pruned, [*by, "population"], min_count, max_size)
+    columns = [*by, "ports", "size", *weight_columns(baskets), "population"]
     return union_all(
-        level.select(*by, "ports", F.lit(size).alias("size"), *weights, "population")
+        level.withColumn("size", F.lit(size)).select(columns)
         for size, level in enumerate(levels, start=1)
     )
 
 
 def _larger_sets(
-    projected: DataFrame, keys: Sequence[str], min_count: Column, max_size: int | None
+    baskets: DataFrame, keys: Sequence[str], min_count: Column, max_size: int | None
 ) -> list[DataFrame]:
     """The frequent sets of two ports, then three, and so on."""
-    levels = []
+    projected, levels = baskets.withColumn("prefix", port_array([])), []
     while True:
-        counter = PairCounter(projected, keys)
+        counter = PairCounter(projected, [*keys, "prefix"])
         pairs = materialize(counter.frequent(min_count))
         levels.append(pairs.withColumn("ports", F.concat("prefix", F.array(*PAIR))))
         if len(levels) + 1 == max_size or counter.widest < 3:

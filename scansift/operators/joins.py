@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scansift.scratch import materialize
+from scansift.session import shuffle_tasks
 
 BROADCAST_SETTING = "spark.scansift.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 16
+
+# A key counts as hot from this share of the rows, so there are at most a thousand.
+HOT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -18,9 +21,8 @@ class Lookup:
     """A measured table that rows can be joined to.
 
     It is broadcast if its rows, written as JSON, fit ``spark.scansift.maxBroadcastBytes``.
-    Otherwise the join is shuffled and salted. The salt spreads a hot key over several tasks, and
-    because no later step can rely on a salted partitioning, adaptive execution is always free to
-    split those tasks further.
+    Otherwise the join is shuffled, with the rows of hot keys spread over all tasks and only their
+    part of the table copied to each.
     """
 
     table: DataFrame
@@ -39,12 +41,17 @@ class Lookup:
         return replace(self, table=self.table.select(*columns))
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(table, on, how)`` for inner, left, semi and anti joins."""
+        """``rows.join(table, on, how)`` for inner, left, semi and anti joins on equal types."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
-        # The salt is a hash of the row, so a retried task sends each row where it went before.
-        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+        key = F.hash(*on)
+        hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+        salts = F.when(key.isin(hot_keys), shuffle_tasks(rows.sparkSession)).otherwise(1)
+        # Not random, so a retried task sends each row where it went before. The partition is part
+        # of it so that exact copies of a row are spread too.
+        salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
+        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from scansift.frames import small_frame
 from scansift.operators.baskets import TOP_PORTS
 from scansift.operators.centers import CenterModel, ClusterTotals, cluster_totals
-from scansift.operators.features import FeatureSpace, feature_spaces, weighted_points, with_vectors
+from scansift.operators.features import FeatureSpace, feature_set_points, with_vectors
 from scansift.operators.silhouette import cluster_silhouettes
 from scansift.scratch import materialize
-from scansift.session import run_concurrently
+from scansift.session import run_concurrently, shuffle_tasks
 
 CLUSTER_COUNTS = (10, 25, 50, 100, 200)
 
@@ -127,9 +127,8 @@ def _training_rows(points: DataFrame, rows: int, scanners: int) -> DataFrame:
         F.explode(F.sequence(F.lit(1), copies)).alias("copy"),
     )
     most_rows = min(scanners, (SEEDING_COPIES + 1) * rows)
-    usual_tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(
-        min(usual_tasks, math.ceil(most_rows / MIN_TASK_POINTS)),
+        min(shuffle_tasks(points.sparkSession), math.ceil(most_rows / MIN_TASK_POINTS)),
         math.ceil(most_rows / MAX_TASK_POINTS),
     )
     placed = split.withColumn("place", F.xxhash64("measures", "ports", "copy"))
@@ -146,13 +145,12 @@ def fit_feature_sets(
 
     A ``label`` is only counted along with the points, for reports. It is never a feature.
     """
-    spaces = feature_spaces(profiles, feature_sets, settings.n_ports)
+    prepared = feature_set_points(profiles, feature_sets, settings.n_ports, label)
 
-    def fit(space: FeatureSpace) -> Clustering:
-        return fit_points(weighted_points(profiles, space, label=label), space, settings)
+    def fit(name: str) -> Clustering:
+        return fit_points(*prepared[name], settings)
 
-    fitted = run_concurrently(profiles.sparkSession, fit, spaces.values())
-    return dict(zip(spaces, fitted, strict=True))
+    return dict(zip(prepared, run_concurrently(profiles.sparkSession, fit, prepared), strict=True))
 
 
 def fit_kmeans(
@@ -169,8 +167,8 @@ def fit_cluster_counts(
     settings: KMeansSettings = DEFAULT_SETTINGS,
 ) -> dict[int, Clustering]:
     """Fit one model per cluster count, side by side and on the same stored points."""
-    space = feature_spaces(profiles, [feature_set], settings.n_ports)[feature_set]
-    points = materialize(weighted_points(profiles, space))
+    points, space = feature_set_points(profiles, [feature_set], settings.n_ports)[feature_set]
+    points = materialize(points)
 
     def fit(k: int) -> Clustering:
         return fit_points(points, space, replace(settings, k=k))

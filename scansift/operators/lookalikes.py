@@ -3,67 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scansift.frames import union_all
 from scansift.functions.ports import join_ports
 from scansift.operators.baskets import sum_weights
-from scansift.operators.joins import join_lookup
-from scansift.operators.similarity import (
-    large_candidates,
-    large_subsets,
-    rare_ports,
-    verified,
-    with_partner_sizes,
-)
-from scansift.scratch import materialize
+from scansift.operators.joins import Lookup, join_lookup
+from scansift.operators.similarity import LargeSets, shareable_subsets, verified, with_partner_sizes
 
 
 def label_lookalikes(baskets: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Each unlabelled whole port set that some labelled set resembles, with one such set.
 
-    Columns: ``ports``, ``scanners``, ``match_ports`` and their exact Jaccard ``similarity``.
+    Columns: ``ports``, ``scanners``, ``match_ports`` and their Jaccard ``similarity``.
 
-    One match is enough, so each join key offers just one labelled set, and a family of near copies
-    costs its size rather than its pairs. For small sets that one is sure to match. Large sets that
-    it fails are then compared with the key's other labelled sets.
+    One match is enough, so wherever a whole group of labelled sets is sure to match, only its first
+    is looked at: a family of near copies costs its size rather than its pairs. Every match is
+    checked on the sets themselves. Only a collision of their 64-bit ids could make one go missing.
     """
-    sets = materialize(
+    sets = Lookup.of(
         sum_weights(baskets, F.sort_array("ports").alias("ports")).withColumns(
             {"set_id": F.xxhash64(join_ports("ports")), "size": F.size("ports")}
         )
     )
     has_label = F.col("labelled") > 0
-    known, unknown = sets.where(has_label), sets.where(~has_label)
-    meeting = materialize(rare_ports(sets, threshold))
-    offered, seeking = meeting.where(has_label), meeting.where(~has_label)
+    large = LargeSets(sets.table, threshold).search(~has_label, has_label, one_is_enough=True)
 
-    likely = _small_matches(unknown, known, threshold).union(
-        large_candidates(seeking, _best_offer_per_port(offered), threshold)
+    offered = shareable_subsets(sets.table.where(has_label), threshold).withColumnsRenamed(
+        {"set_id": "partner_id", "size": "partner_size"}
+    )
+    unlabelled = shareable_subsets(sets.table.where(~has_label), threshold)
+    sought = with_partner_sizes(unlabelled, threshold).where(F.col("shared") == F.col("needed"))
+    candidates = union_all(
+        [
+            _first_partner(sought, offered, ["subset", "partner_size"]),
+            _first_partner(large.certain, large.members, ["shell"]),
+            large.candidates,
+        ]
     )
-    found = materialize(verified(likely, unknown, known, threshold))
-    others = large_candidates(seeking.join(found, "set_id", "left_anti"), offered, threshold)
 
     best = F.max(F.struct("similarity", F.col("partner_ports").alias("match_ports")))
     return (
-        found.unionByName(verified(others, unknown, known, threshold))
+        verified(candidates, sets, threshold)
         .groupBy("ports", "scanners")
         .agg(best.alias("best"))
         .select("ports", "scanners", "best.match_ports", "best.similarity")
     )
 
 
-def _small_matches(unknown: DataFrame, known: DataFrame, threshold: float) -> DataFrame:
-    offers = (
-        large_subsets(known, threshold)
-        .groupBy("subset", F.col("size").alias("partner_size"))
-        .agg(F.min("set_id").alias("partner_id"))
-    )
-    sought = with_partner_sizes(large_subsets(unknown, threshold), threshold)
-    just_enough = sought.where(F.col("shared") == F.col("needed"))
-    matches = join_lookup(just_enough, offers, ["subset", "partner_size"])
-    return matches.groupBy("set_id").agg(F.min("partner_id").alias("partner_id"))
-
-
-def _best_offer_per_port(offered: DataFrame) -> DataFrame:
-    """The set with the fewest rarer ports of its own, which partners are least likely to lack."""
-    rarer = (F.col("size") - F.col("remaining")).alias("rarer")
-    offer = F.min(F.struct(rarer, "set_id", "size", "remaining")).alias("offer")
-    return offered.groupBy("port").agg(offer).select("port", "offer.*")
+def _first_partner(sought: DataFrame, offered: DataFrame, on: list[str]) -> DataFrame:
+    first = F.min("partner_id").alias("partner_id")
+    return join_lookup(sought, offered.groupBy(on).agg(first), on).groupBy("set_id").agg(first)

@@ -19,6 +19,7 @@ from scansift.operators.baskets import (
 )
 from scansift.operators.joins import Lookup
 from scansift.scratch import materialize
+from scansift.session import shuffle_tasks
 
 PAIR = ["port_a", "port_b"]
 NARROW_WIDTH = 128
@@ -116,7 +117,7 @@ class PairCounter:
             .withColumn("start", F.explode(starts))
             .withColumn("ports", F.slice("ports", F.col("start"), F.size("ports")))
         )
-        tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(baskets.sparkSession)
         return sum_weights(strips.repartition(tasks, *self._keys, "ports"), *self._keys, "ports")
 
 

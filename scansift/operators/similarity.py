@@ -1,21 +1,28 @@
-"""Join keys that bring port sets of high Jaccard similarity together, and no others.
+"""Finding port sets of high Jaccard similarity without comparing all pairs. All of it is exact.
 
-``sets`` always has a ``set_id``, its ``ports`` in byte order and their number, ``size``.
+``sets`` always has a ``set_id``, its ``ports`` in byte order, their ``size`` and its ``scanners``.
 
 Two small sets are similar exactly if they have a large enough subset in common, so small sets meet
 on their subsets and need no comparing. A large set has too many subsets. It meets its partners on
-its rarest ports instead, one of which they must share (Xiao, Wang, Lin and Yu, 2008).
+its rarest ports instead, one of which they must share (Xiao, Wang, Lin and Yu, 2008), and near
+copies among those partners are judged together, as shells.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import as_fraction, ceil_share
 from scansift.functions.ports import join_ports
-from scansift.operators.joins import join_lookup
+from scansift.operators.joins import Lookup, join_lookup
+from scansift.scratch import materialize
 
 SMALL_SIZE = 12
 
+# While no port is shared by more partners than this, forming shells costs more than it saves.
+SHELLS_FROM = 500
+
 
 def needed_overlap(size: Column, partner_size: Column, threshold: float) -> Column:
     """How many ports two sets of these sizes must share to reach the similarity."""
@@ -23,7 +30,7 @@ def needed_overlap(size: Column, partner_size: Column, threshold: float) -> Colu
     return ceil_share(size + partner_size, similarity / (1 + similarity))
 
 
-def large_subsets(sets: DataFrame, threshold: float) -> DataFrame:
+def shareable_subsets(sets: DataFrame, threshold: float) -> DataFrame:
     """Every ``subset`` of a small set, as text, that it could share with a similar set.
 
     Further columns: ``set_id``, ``size`` and ``shared``, the subset's size.
@@ -48,60 +55,141 @@ def with_partner_sizes(subsets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def rare_ports(sets: DataFrame, threshold: float) -> DataFrame:
-    """For the sets that are large or could resemble a large one: each ``port`` to meet on.
-
-    ``remaining`` counts the set's ports from this one on, the rarest first. If this is the rarest
-    port that two sets share, they share no more than that.
-    """
-    size = F.col("size")
-    held = (
-        sets.where(size >= ceil_share(F.lit(SMALL_SIZE + 1), threshold))
-        .withColumn("port", F.explode("ports"))
-        .drop("ports")
-    )
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "port")
-    return (
-        join_lookup(held, held.groupBy("port").count(), ["port"])
-        .withColumn("remaining", F.row_number().over(commonest_first))
-        .where(F.col("remaining") >= ceil_share(size, threshold))
-        .drop("count")
-    )
-
-
-def large_candidates(seekers: DataFrame, partners: DataFrame, threshold: float) -> DataFrame:
-    """From :func:`rare_ports` of two sides: ``set_id`` and ``partner_id`` that may be similar.
+@dataclass(frozen=True)
+class Matches:
+    """The similar partners of some sets, where at least one of the two is large.
 
-    At least one of the two is large, and no similar pair of that kind is missing.
+    A set resembles all ``members`` (``shell``, ``partner_id``) of its ``certain`` shells
+    (``set_id``, ``shell``), and some of its ``candidates`` (``set_id``, ``partner_id``). No partner
+    is listed twice for a set.
     """
-    is_large = F.col("size") > SMALL_SIZE
-    offered = partners.select(
-        "port",
-        is_large.alias("partner_is_large"),
-        F.col("set_id").alias("partner_id"),
-        F.col("size").alias("partner_size"),
-        F.col("remaining").alias("partner_remaining"),
-    )
-    kinds = F.when(is_large, F.lit([True, False])).otherwise(F.lit([True]))
-    sought = seekers.withColumn("partner_is_large", F.explode(kinds))
-    needed = needed_overlap(F.col("size"), F.col("partner_size"), threshold)
-    return (
-        join_lookup(sought, offered, ["port", "partner_is_large"])
-        .where(F.least("remaining", "partner_remaining") >= needed)
-        .select("set_id", "partner_id")
-        .distinct()
-    )
-
 
-def verified(
-    candidates: DataFrame, sets: DataFrame, partners: DataFrame, threshold: float
-) -> DataFrame:
+    members: DataFrame
+    certain: DataFrame
+    candidates: DataFrame
+
+
+class LargeSets:
+    """The sets that are large or could resemble a large one, indexed by their rarest ports."""
+
+    def __init__(self, sets: DataFrame, threshold: float) -> None:
+        self._threshold = threshold
+        size = F.col("size")
+        self._sets = Lookup.of(sets.where(size >= ceil_share(F.lit(SMALL_SIZE + 1), threshold)))
+        held = self._sets.table.withColumn("port", F.explode("ports")).drop("ports")
+        # Two sets whose rarest shared port is this one share at most the ports remaining from it on.
+        commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "port")
+        self._rare_ports = materialize(
+            join_lookup(held, held.groupBy("port").count(), ["port"])
+            .withColumn("remaining", F.row_number().over(commonest_first))
+            .where(F.col("remaining") >= ceil_share(size, threshold))
+        )
+
+    def search(self, seeking: Column, offered: Column, one_is_enough: bool = False) -> Matches:
+        """Match the sets that meet one condition against those that meet the other.
+
+        With ``one_is_enough``, a set that has a certain shell gets no candidates.
+        """
+        seekers, partners = self._rare_ports.where(seeking), self._rare_ports.where(offered)
+        if partners.groupBy("port").count().where(F.col("count") > SHELLS_FROM).isEmpty():
+            no_shells = seekers.select("set_id", F.lit("").alias("shell")).limit(0)
+            members = no_shells.withColumnRenamed("set_id", "partner_id")
+            return Matches(members, no_shells, self._candidates(seekers, partners))
+
+        shells = self._shells(partners)
+        members = shells.select("shell", F.col("set_id").alias("partner_id"))
+        judged = materialize(self._judge_shells(seekers, partners, shells))
+        certain = judged.where("is_certain").select("set_id", "shell")
+        doubtful = judged.where(~F.col("is_certain"))
+        if one_is_enough:
+            doubtful = doubtful.join(certain, "set_id", "left_anti")
+        candidates = join_lookup(doubtful, members, ["shell"]).select("set_id", "partner_id")
+        return Matches(members, certain, candidates)
+
+    def verified(self, candidates: DataFrame) -> DataFrame:
+        """See :func:`verified`."""
+        return verified(candidates, self._sets, self._threshold)
+
+    def _candidates(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
+        """The ``set_id`` and ``partner_id`` that share a rare port early enough to be similar."""
+        is_large = F.col("size") > SMALL_SIZE
+        offers = partners.select(
+            "port",
+            is_large.alias("partner_is_large"),
+            F.col("set_id").alias("partner_id"),
+            F.col("size").alias("partner_size"),
+            F.col("remaining").alias("partner_remaining"),
+        )
+        kinds = F.when(is_large, F.lit([True, False])).otherwise(F.lit([True]))
+        sought = seekers.withColumn("partner_is_large", F.explode(kinds))
+        needed = needed_overlap(F.col("size"), F.col("partner_size"), self._threshold)
+        return (
+            join_lookup(sought, offers, ["port", "partner_is_large"])
+            .where(F.least("remaining", "partner_remaining") >= needed)
+            .select("set_id", "partner_id")
+            .distinct()
+        )
+
+    def _shells(self, partners: DataFrame) -> DataFrame:
+        """Each partner's ``shell``: the sets of one size that ``kept`` as many ports of one pivot.
+
+        Each port proposes its most common set, and a set takes the most common one it resembles as
+        its pivot, or else itself. The near copies of a set so end up in a handful of shells.
+        """
+        leader = F.max(F.struct("scanners", "set_id", "size", "remaining")).alias("leader")
+        proposed = partners.groupBy("port").agg(leader).select("port", "leader.*")
+        similar = self.verified(self._candidates(partners, proposed))
+        options = similar.select("set_id", "size", "partner_scanners", "partner_id", "shared").union(
+            partners.select("set_id", "size", F.lit(0), "set_id", "size")
+        )
+        pivot = F.max(F.struct("partner_scanners", "partner_id", "shared")).alias("pivot")
+        chosen = options.groupBy("set_id", "size").agg(pivot)
+        return materialize(
+            chosen.select(
+                "set_id",
+                F.concat_ws("/", "size", "pivot.shared", "pivot.partner_id").alias("shell"),
+                F.col("pivot.partner_id").alias("pivot_id"),
+                F.col("pivot.shared").alias("kept"),
+                (F.col("size") - F.col("pivot.shared")).alias("added"),
+            )
+        )
+
+    def _judge_shells(self, seekers: DataFrame, partners: DataFrame, shells: DataFrame) -> DataFrame:
+        """The shells in which a set may have partners, and whether that ``is_certain`` for all.
+
+        What the set shares with the pivot bounds what it shares with any member, from both sides.
+        """
+        shell_ports = (
+            partners.join(shells, "set_id")
+            .groupBy(F.struct("shell", "pivot_id", "kept", "added").alias("set_id"), "size", "port")
+            .agg(F.max("remaining").alias("remaining"))
+        )
+        met = self._candidates(seekers, shell_ports).select("set_id", "partner_id.*")
+        compared = _with_overlap(met.withColumnRenamed("pivot_id", "partner_id"), self._sets)
+
+        size, shared, kept, added = map(F.col, ["size", "shared", "kept", "added"])
+        at_least = shared + kept - F.size("partner_ports")
+        at_most = F.least(shared, kept) + F.least(size - shared, added)
+        needed = needed_overlap(size, kept + added, self._threshold)
+        possible = compared.where(at_most >= needed)
+        return possible.select("set_id", "shell", (at_least >= needed).alias("is_certain"))
+
+
+def verified(candidates: DataFrame, sets: Lookup, threshold: float) -> DataFrame:
     """The similar candidates, with the set's columns, ``partner_ports`` and ``similarity``."""
-    partner_ports = partners.select("set_id", "ports").toDF("partner_id", "partner_ports")
     size, partner_size, shared = F.col("size"), F.size("partner_ports"), F.col("shared")
     return (
-        join_lookup(candidates.join(sets, "set_id"), partner_ports, ["partner_id"])
-        .withColumn("shared", F.size(F.array_intersect("ports", "partner_ports")))
+        _with_overlap(candidates, sets)
         .where(shared >= needed_overlap(size, partner_size, threshold))
         .withColumn("similarity", shared / (size + partner_size - shared))
     )
+
+
+def _with_overlap(candidates: DataFrame, sets: Lookup) -> DataFrame:
+    partners = sets.select(
+        F.col("set_id").alias("partner_id"),
+        F.col("ports").alias("partner_ports"),
+        F.col("scanners").alias("partner_scanners"),
+    )
+    both = partners.join(sets.join(candidates, ["set_id"]), ["partner_id"])
+    return both.withColumn("shared", F.size(F.array_intersect("ports", "partner_ports")))

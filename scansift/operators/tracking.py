@@ -57,8 +57,8 @@ def track_daily_clusters(
     fits = run_concurrently(spark, lambda day: fit_points(points[day], space, settings), points)
     models = {day: fit.model for day, fit in zip(points, fits, strict=True)}
     placed = materialize(union_all(_place(points[day], day, models, max_stretch) for day in points))
-    clusters = materialize(notable_ports(placed, by=["day", "next_day", "cluster"]))
-    return _events(clusters, _descents(placed, clusters, min_share), first_day=min(points))
+    clusters = materialize(notable_ports(placed, by=["day", "cluster"]))
+    return _events(clusters, _descents(placed, clusters, min_share), days=list(points))
 
 
 def _daily_points(feed: DataFrame, n_ports: int) -> tuple[FeatureSpace, dict[str, DataFrame]]:
@@ -88,12 +88,12 @@ def _place(
         fits = nearest["distance"] <= F.col("distance") + max_stretch
         return F.when(fits, F.concat(F.lit(f"{other}/"), nearest["cluster_id"]))
 
-    return models[day].assign_points(points).withColumns(
+    assigned = models[day].assign_points(points)
+    return assigned.withColumns(
         {
             "cluster": F.concat(F.lit(f"{day}/"), "cluster_id"),
             "before": cluster_on(previous_day),
             "after": cluster_on(next_day),
-            "next_day": F.lit(next_day).cast("date"),
         }
     )
 
@@ -118,7 +118,7 @@ def _descents(placed: DataFrame, clusters: DataFrame, min_share: float) -> DataF
     return materialize(links.withColumn("event", event))
 
 
-def _events(clusters: DataFrame, descents: DataFrame, first_day: str) -> DataFrame:
+def _events(clusters: DataFrame, descents: DataFrame, days: list[str]) -> DataFrame:
     continued = descents.where(F.col("event") == "continued").select("parent", "cluster")
     tracks = connected_components(continued).toDF("cluster", "track")
     tracked = clusters.join(tracks, "cluster", "left")
@@ -128,13 +128,14 @@ def _events(clusters: DataFrame, descents: DataFrame, first_day: str) -> DataFra
         "mirai_ratio",
         "notable_ports",
     ]
-    born = F.when(F.col("day") == first_day, "initial").otherwise("appeared")
+    born = F.when(F.col("day") == days[0], "initial").otherwise("appeared")
     present = tracked.join(descents, "cluster", "left").select(
         "day", F.coalesce("event", born).alias("event"), "cluster", "parent", *details
     )
+    later_days = F.filter(F.lit(days).cast("array<date>"), lambda other: other > F.col("day"))
     vanished = (
-        tracked.where(F.col("next_day").isNotNull())
+        tracked.where(F.col("day") < days[-1])
         .join(descents.select(F.col("parent").alias("cluster")), "cluster", "left_anti")
-        .select("next_day", F.lit("vanished"), F.lit(None), "cluster", *details)
+        .select(F.array_min(later_days), F.lit("vanished"), F.lit(None), "cluster", *details)
     )
     return present.union(vanished)

@@ -9,6 +9,8 @@ from scansift.functions.numbers import Support, exceeds_share
 from scansift.functions.ports import PORTS_TEXT, port_array, split_ports
 from scansift.operators.baskets import (
     TOP_PORTS,
+    Populations,
+    and_everyone,
     count_scanners,
     most_scanned_first,
     port_counts,
@@ -26,16 +28,14 @@ EMERGING_SUPPORT = Support(share=0.005, at_least=5)
 
 def _sightings(feed: DataFrame) -> DataFrame:
     """Each ``day``, ``scanner_id`` and ``port`` once, and each day's scanners under port null."""
-    port = F.explode(F.array_append(split_ports(), F.lit(None).cast("string"))).alias("port")
+    port = F.explode(and_everyone(split_ports())).alias("port")
     return dated(feed).select("day", "scanner_id", port).distinct()
 
 
 def _daily_port_scanners(sightings: DataFrame) -> DataFrame:
     """Per ``day`` and ``port``: its different ``scanners``, and the day's as ``population``."""
     counts = materialize(sightings.groupBy("day", "port").agg(F.count("*").alias("scanners")))
-    everyone = F.col("port").isNull()
-    populations = counts.where(everyone).select("day", F.col("scanners").alias("population"))
-    return join_lookup(counts.where(~everyone), populations, ["day"])
+    return Populations(counts, ["day"]).attach(counts.dropna(subset="port"))
 
 
 def port_surges(

@@ -10,18 +10,23 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from scansift.session import default_settings
 from scansift.sources.files import Files
 from scansift.sources.stored_table import StoredTable
 from scansift.sources.tables import SCHEMAS
 
-# Used for a job unless the session has a setting of its own.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a second lookup for every one that is added.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A run that only catches up closes its stores; left open, they can crash the JVM as it exits.
+CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 
 def read_report_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files of a folder as they arrive, or one such file, with the feed's schema.
@@ -61,20 +66,15 @@ class StreamJob(ABC):
     def start(self, reports: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.writer(reports).option("checkpointLocation", f"{self.path}/checkpoint")
-        conf = self.spark.conf
-        defaults = [name for name in STATE_SETTINGS if conf.get(name, None) is None]
-        for name in defaults:
-            conf.set(name, STATE_SETTINGS[name])
-        try:
+        # A query takes its own copy of the session's settings as it starts.
+        with default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            # The query has taken its own copy of the settings.
-            for name in defaults:
-                conf.unset(name)
 
     def catch_up(self, reports: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        self.start(reports, availableNow=True).awaitTermination()
+        with default_settings(self.spark, CATCH_UP_SETTINGS):
+            query = self.start(reports, availableNow=True)
+        query.awaitTermination()
         return self.result()
 
 
