@@ -44,7 +44,9 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
 
 def mine(spark: SparkSession, args: Arguments) -> None:
     """Write the frequent port pairs and triples of profile CSV files."""
-    support = DEFAULT_SUPPORT if args.min_count is None else Support(at_least=args.min_count)
+    support = DEFAULT_SUPPORT
+    if args.min_count is not None or args.min_share is not None:
+        support = Support(share=args.min_share or 0, at_least=args.min_count or 1)
     paths = args.input, args.pairs, args.triples
     print(run_port_set_mining(spark, *paths, support, args.replace, args.columns))
 
@@ -167,6 +169,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command = add(mine, "input pairs triples", csv)
     command.add_argument("--min-count", type=int, help="default: 5000, or 0.5%% if that is fewer")
+    command.add_argument("--min-share", type=float, help="of all scanners, such as 0.01")
     add(cluster, "input numeric_centers port_centers", csv, fit)
     command = add(report, "input bucket_report port_report", csv, fit)
     command.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="Mirai share")
