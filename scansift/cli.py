@@ -19,10 +19,10 @@ from scansift.plans.port_clustering import run_port_clustering
 from scansift.plans.port_set_mining import run_port_set_mining
 from scansift.plans.profile_loading import ProfileStore
 from scansift.queries.catalog import all_queries
+from scansift.schemas import PROFILE_TYPES, SCHEMAS
 from scansift.session import build_session
 from scansift.sources.outputs import check_outputs, load_model, save_model
 from scansift.sources.profile_csv import ALL_COLUMNS, read_lines, scan_csv
-from scansift.sources.tables import PROFILE_TYPES, SCHEMAS
 from scansift.streaming.archive import ReportArchive
 from scansift.streaming.clusters import FlaggedClusters, MovingCenters
 from scansift.streaming.ports import DailyTopPorts, WatchlistSupport
@@ -107,7 +107,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     job = STREAM_JOBS[args.job](spark, args.store, *inputs)
     reports = read_report_stream(spark, args.feed)
     if args.every:
-        job.start(reports, processingTime=args.every).awaitTermination()
+        job.start(reports, args.every).awaitTermination()
     else:
         job.catch_up(reports).show()
 

@@ -11,8 +11,9 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scansift.schemas import PORTS_TEXT
+
 SEPARATOR = "-"
-PORTS_TEXT = "ports_scanned_str"
 HIGHEST_PORT = 65535
 
 

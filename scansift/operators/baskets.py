@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scansift.functions.ports import PORTS_TEXT, port_array, ports_among, split_ports
+from scansift.functions.ports import port_array, ports_among, split_ports
 from scansift.operators.joins import Lookup, join_lookup
 from scansift.operators.ranking import with_rank
+from scansift.schemas import PORTS_TEXT
 from scansift.scratch import materialize
 
 TOP_PORTS = 50

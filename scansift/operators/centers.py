@@ -66,6 +66,11 @@ class CenterModel:
             return F.lit(None).cast("struct<cluster_id: bigint, distance: double>")
         return nearest_center(self.cluster_ids, self.centers, self.space.ports)(measures, ports)
 
+    def nearest_to_profile(self) -> Column:
+        """:meth:`nearest` for a profile row; null if it has no vector in the model's space."""
+        nearest = self.nearest(self.space.measure_values(), split_ports())
+        return F.when(self.space.has_vector(), nearest)
+
     def assign_points(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``distance`` to points, or to baskets if only ports matter."""
         if not self.space.measures:
@@ -77,8 +82,7 @@ class CenterModel:
 
         Nothing is shuffled, and it works on streams too.
         """
-        nearest = self.nearest(self.space.measure_values(), split_ports())
-        return _with_fields(profiles, F.when(self.space.has_vector(), nearest))
+        return _with_fields(profiles, self.nearest_to_profile())
 
     def center_rows(self, spark: SparkSession, **per_cluster: np.ndarray) -> DataFrame:
         """One row per cluster: ``cluster_id``, ``features``, ``center`` and any further values."""

@@ -18,7 +18,7 @@ from scansift.functions.buckets import PACKET_BORDERS, packet_bucket
 from scansift.functions.ports import has_all_ports, port_array, ports_among, split_ports
 from scansift.operators.baskets import TOP_PORTS, sum_weights, top_ports, weighted_baskets
 from scansift.operators.features import FeatureSpace, with_vectors
-from scansift.operators.selection import LABEL
+from scansift.schemas import LABEL
 from scansift.scratch import materialize
 
 # The packet bucket joins the ports as one more indicator. No port contains a dash.
@@ -58,6 +58,7 @@ class LabelClassifier:
             regParam=1 / scanners,
             standardization=False,
             maxIter=max_iterations,
+            rawPredictionCol="",
         )
         return cls(space, regression.fit(with_vectors(points, space)))
 

@@ -5,19 +5,18 @@ with a row per cluster are no larger than the model, whose size is checked, so t
 """
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import ceil_share, exceeds_share
 from scansift.functions.ports import port_array
-from scansift.operators.baskets import most_scanned_first, port_counts, sum_weights
+from scansift.operators.baskets import count_scanners, most_scanned_first, port_counts, sum_weights
 from scansift.operators.centers import CenterModel
-from scansift.operators.features import FeatureSpace, weighted_points
+from scansift.operators.features import weighted_points
 from scansift.operators.joins import Lookup
 from scansift.operators.ranking import first_rows_per_group, with_rank
-from scansift.operators.selection import LABEL
+from scansift.schemas import LABEL
 from scansift.scratch import materialize
 
 # A group is flagged if strictly more than this share of its scanners carry the label.
@@ -73,6 +72,33 @@ def cluster_distribution(
     return with_rank(counts, [F.desc("scanners"), F.asc_nulls_last(by)])
 
 
+def flagged_origins(
+    profiles: DataFrame,
+    model: CenterModel,
+    by: str = "country",
+    n: int = 5,
+    threshold: float = FLAG_THRESHOLD,
+) -> DataFrame:
+    """Each flagged cluster's ``n`` most common known values of a column, with their ``rank``.
+
+    ``share`` is the value's part of the cluster, and ``lift`` that share relative to its part of
+    all scanners: a high one marks a regional outbreak.
+    """
+    assigned = model.assign_points(weighted_points(profiles, model.space, [by], LABEL))
+    cells = materialize(sum_weights(assigned, "cluster_id", by))
+    flagged = label_ratios(cells).where(is_flagged(threshold)).select("cluster_id", "size")
+    known = cells.where(F.col(by).isNotNull())
+    usual = known.groupBy(by).agg((F.sum("scanners") / count_scanners(cells)).alias("usual_share"))
+    share = (F.col("scanners") / F.col("size")).alias("share")
+    lift = (share / F.col("usual_share")).alias("lift")
+    return (
+        first_rows_per_group(known, ["cluster_id"], n, [F.desc("scanners"), by])
+        .join(F.broadcast(flagged), "cluster_id")
+        .join(usual, by)
+        .select("cluster_id", "rank", by, "scanners", share, lift)
+    )
+
+
 def notable_ports(
     assigned: DataFrame, n: int = 3, min_share: float = 0.5, by: Sequence[str] = ("cluster_id",)
 ) -> DataFrame:
@@ -143,35 +169,3 @@ def flag_threshold_curve(assigned: DataFrame, step_percent: int = 5) -> DataFram
             F.try_divide(labelled, F.sum("labelled")).alias("label_recall"),
         )
     )
-
-
-def model_agreement(profiles: DataFrame, first: CenterModel, second: CenterModel) -> DataFrame:
-    """The ``scanners`` per ``first_cluster`` and ``second_cluster``, and the ``adjusted_rand``.
-
-    Only scanners with a vector in both models count.
-    """
-    both = FeatureSpace(
-        tuple(sorted({*first.space.ports, *second.space.ports})),
-        first.space.measures + second.space.measures,
-    )
-    split = len(first.space.measures)
-    in_first = first.nearest(F.slice("measures", 1, split))
-    in_second = second.nearest(F.slice("measures", split + 1, len(second.space.measures)))
-    points = weighted_points(profiles, both).withColumns(
-        {"first_cluster": in_first["cluster_id"], "second_cluster": in_second["cluster_id"]}
-    )
-    cells = materialize(sum_weights(points, "first_cluster", "second_cluster"))
-    return cells.withColumn("adjusted_rand", F.lit(_adjusted_rand(cells)))
-
-
-def _adjusted_rand(cells: DataFrame) -> float:
-    """Hubert and Arabie's index. Pair counts outgrow a bigint, so they are decimals."""
-    size = F.sum("scanners").cast("decimal(18, 0)")
-    groups = cells.cube("first_cluster", "second_cluster").agg(
-        F.grouping_id().alias("level"), (size * (size - 1)).alias("pairs")
-    )
-    pairs = dict(groups.groupBy("level").agg(F.sum("pairs")).collect())
-    in_both, in_first, in_second, overall = (int(pairs.get(level, 0)) for level in range(4))
-    expected = Fraction(in_first * in_second, overall or 1)
-    room = Fraction(in_first + in_second, 2) - expected
-    return float((in_both - expected) / room) if room else 1.0

@@ -99,7 +99,8 @@ def density_clusters(
     links = near.lowest(cores.withColumn("value", F.col("set_id")), asking=cores)
     clusters = materialize(connected_components(links).toDF("set_id", "value"))
     # A core's neighbouring cores are all in its own cluster, so one rule names cores and borders.
-    named = near.lowest(clusters, asking=sets).groupBy("set_id").agg(F.min("value").alias("cluster"))
+    touched = near.lowest(clusters, asking=sets)
+    named = touched.groupBy("set_id").agg(F.min("value").alias("cluster"))
 
     role = F.when(F.col("is_core"), "core").when(F.col("cluster").isNotNull(), "border")
     return (

@@ -10,7 +10,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scansift.sources.tables import PROFILE_TYPES
+from scansift.schemas import PROFILE_TYPES
 
 
 def event_day() -> Column:

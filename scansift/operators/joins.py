@@ -10,7 +10,7 @@ from scansift.scratch import materialize
 from scansift.session import shuffle_tasks
 
 BROADCAST_SETTING = "spark.scansift.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 # A key counts as hot from this share of the rows, so there are at most a thousand.
 HOT_SHARE = 0.001

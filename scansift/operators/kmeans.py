@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
+from typing import Literal
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
@@ -18,8 +19,6 @@ from scansift.operators.silhouette import cluster_silhouettes
 from scansift.scratch import materialize
 from scansift.session import run_concurrently, shuffle_tasks
 
-CLUSTER_COUNTS = (10, 25, 50, 100, 200)
-
 # Refined coordinates are multiples of 1/GRID, which keeps distances and their ties exact.
 GRID = 65536
 
@@ -104,7 +103,8 @@ def fit_points(
             tol=settings.tolerance,
             weightCol="weight",
         )
-        training = with_vectors(_training_rows(points, rows, scanners), space)
+        vectors = with_vectors(_training_rows(points, rows, scanners), space)
+        training = materialize(vectors.select("features", "weight"))
         centers = np.array(kmeans.fit(training).clusterCenters())
     else:
         centers = np.zeros((min(rows, 1), len(space.names)))
@@ -135,6 +135,26 @@ def _training_rows(points: DataFrame, rows: int, scanners: int) -> DataFrame:
     return placed.repartition(tasks, "place").sortWithinPartitions("place")
 
 
+def merge_closest(fit: Clustering, k: int) -> CenterModel:
+    """Merge clusters down to ``k``, each time the two whose union adds the least cost (Ward).
+
+    Fitting too many clusters and merging them depends far less on the seed than fitting ``k``.
+    """
+    filled = fit.totals.sizes > 0
+    sizes = fit.totals.sizes[filled].astype(float)
+    centers = fit.totals.means(fit.model.centers)[filled]
+    while len(centers) > k:
+        norms = (centers**2).sum(axis=1)
+        gaps = np.add.outer(norms, norms) - 2 * centers @ centers.T
+        added_cost = gaps * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
+        np.fill_diagonal(added_cost, np.inf)
+        pair = list(divmod(added_cost.argmin(), len(centers)))
+        merged = np.average(centers[pair], axis=0, weights=sizes[pair])
+        centers = np.vstack([np.delete(centers, pair, axis=0), merged])
+        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
+    return CenterModel(fit.model.space, np.arange(len(centers), dtype=np.int64), centers)
+
+
 def fit_feature_sets(
     profiles: DataFrame,
     feature_sets: Sequence[str],
@@ -150,7 +170,7 @@ def fit_feature_sets(
     def fit(name: str) -> Clustering:
         return fit_points(*prepared[name], settings)
 
-    return dict(zip(prepared, run_concurrently(profiles.sparkSession, fit, prepared), strict=True))
+    return run_concurrently(profiles.sparkSession, fit, prepared)
 
 
 def fit_kmeans(
@@ -160,20 +180,21 @@ def fit_kmeans(
     return fit_feature_sets(profiles, [feature_set], settings)[feature_set]
 
 
-def fit_cluster_counts(
+def fit_variants(
     profiles: DataFrame,
-    counts: Sequence[int] = CLUSTER_COUNTS,
-    feature_set: str = "ports_only",
+    feature_set: str,
+    setting: Literal["k", "seed"],
+    values: Sequence[int],
     settings: KMeansSettings = DEFAULT_SETTINGS,
 ) -> dict[int, Clustering]:
-    """Fit one model per cluster count, side by side and on the same stored points."""
+    """Fit one model per value of a setting, side by side and on the same stored points."""
     points, space = feature_set_points(profiles, [feature_set], settings.n_ports)[feature_set]
     points = materialize(points)
 
-    def fit(k: int) -> Clustering:
-        return fit_points(points, space, replace(settings, k=k))
+    def fit(value: int) -> Clustering:
+        return fit_points(points, space, replace(settings, **{setting: value}))
 
-    return dict(zip(counts, run_concurrently(profiles.sparkSession, fit, counts), strict=True))
+    return run_concurrently(profiles.sparkSession, fit, values)
 
 
 def best_cluster_count(clusterings: Mapping[int, Clustering]) -> int:
@@ -197,7 +218,7 @@ def compare_clusterings(clusterings: Mapping[str | int, Clustering]) -> DataFram
 
     return small_frame(
         spark,
-        run_concurrently(spark, scores, clusterings),
+        run_concurrently(spark, scores, clusterings).values(),
         "name string, features int, scanners bigint, clusters int, "
         "spread double, cost double, silhouette double",
     )
@@ -223,9 +244,8 @@ def refine_centers(
     sizes, iterations = np.zeros(len(start.cluster_ids), dtype=np.int64), 0
     while iterations < settings.max_iterations:
         totals = cluster_totals(model.assign_points(points), model)
-        sizes, members = totals.sizes, totals.sizes[:, None]
-        steps = (2 * GRID * totals.sums + members) // np.maximum(2 * members, 1)
-        centers = np.where(members > 0, steps / GRID, model.centers)
+        sizes, rounded = totals.sizes, np.floor(totals.means(model.centers) * GRID + 0.5) / GRID
+        centers = np.where(sizes[:, None] > 0, rounded, model.centers)
         longest_move = np.linalg.norm(centers - model.centers, axis=1).max(initial=0)
         model, iterations = model.moved_to(centers), iterations + 1
         if longest_move <= settings.tolerance:

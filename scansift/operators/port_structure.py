@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from scansift.frames import small_frame
 from scansift.functions.numbers import Support, ceil_share
 from scansift.functions.ports import port_array, ports_among
-from scansift.operators.baskets import TOP_PORTS, most_scanned_first, port_counts, sum_weights
+from scansift.operators.baskets import (
+    TOP_PORTS,
+    and_everyone,
+    most_scanned_first,
+    port_counts,
+    sum_weights,
+)
 from scansift.operators.components import connected_components
 from scansift.operators.itemsets import frequent_sets, sets_as_columns
 from scansift.operators.joins import Lookup, join_lookup
@@ -26,7 +32,10 @@ COVER_SHORTLIST = 16
 
 @dataclass(frozen=True, eq=False)
 class _Cooccurrence:
-    """How many of all ``scanners`` hold each two vocabulary ports, as exact Python integers."""
+    """How many of all ``scanners`` hold each two vocabulary ports, as exact Python integers.
+
+    This is the Gram matrix of the indicators, so its size depends on the vocabulary alone.
+    """
 
     scanners: int
     together: np.ndarray
@@ -34,13 +43,13 @@ class _Cooccurrence:
     @classmethod
     def count(cls, baskets: DataFrame, vocabulary: Sequence[str]) -> "_Cooccurrence":
         patterns = sum_weights(baskets, ports_among("ports", vocabulary).alias("ports"))
-        slots = {port: slot for slot, port in enumerate(vocabulary)}
-        scanners, together = 0, np.zeros((len(slots), len(slots)), dtype=object)
-        for row in frequent_sets(patterns, Support(), max_size=2).collect():
-            one, other = slots[row.ports[0]], slots[row.ports[-1]]
-            together[one, other] = together[other, one] = row.scanners
-            scanners = row.population
-        return cls(scanners, together)
+        held = F.explode(and_everyone("ports"))
+        cells = sum_weights(patterns.withColumn("port_a", held).withColumn("port_b", held), *PAIR)
+        slots = {port: slot for slot, port in enumerate([None, *vocabulary])}
+        counts = np.zeros((len(slots), len(slots)), dtype=object)
+        for cell in cells.collect():
+            counts[slots[cell.port_a], slots[cell.port_b]] = cell.scanners
+        return cls(counts[0, 0], counts[1:, 1:])
 
     def scatter(self) -> np.ndarray:
         """The indicators' covariance times ``scanners`` squared, free of cancellation."""

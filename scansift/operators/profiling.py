@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from scansift.functions.buckets import HISTOGRAM_EDGES, bucket_index, packet_bucket
 from scansift.functions.numbers import DEFAULT_SUPPORT, Support, finite
-from scansift.functions.ports import PORTS_TEXT, is_port_number, port_pieces
+from scansift.functions.ports import is_port_number, port_pieces
 from scansift.operators.baskets import port_counts, sum_weights, weighted_baskets
-from scansift.operators.selection import LABEL, with_ports
+from scansift.operators.selection import with_ports
+from scansift.schemas import LABEL, PORTS_TEXT
 from scansift.scratch import materialize
 
 DESCRIBED_COLUMNS = ("packets", "numports")

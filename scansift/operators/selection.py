@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scansift.functions.ports import SEPARATOR, has_all_ports, split_ports
+from scansift.schemas import LABEL
 
-LABEL = "mirai"
 HEAVY_PACKETS = 100_000
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.distances import mean_member_distances
-from scansift.operators.centers import CenterModel, ClusterTotals, cluster_totals
+from scansift.operators.centers import CenterModel, ClusterTotals
 
 
 def cluster_silhouettes(points: DataFrame, model: CenterModel, totals: ClusterTotals) -> DataFrame:

@@ -77,7 +77,7 @@ class LargeSets:
         size = F.col("size")
         self._sets = Lookup.of(sets.where(size >= ceil_share(F.lit(SMALL_SIZE + 1), threshold)))
         held = self._sets.table.withColumn("port", F.explode("ports")).drop("ports")
-        # Two sets whose rarest shared port is this one share at most the ports remaining from it on.
+        # If this is the rarest port that two sets share, they share at most those that remain.
         commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "port")
         self._rare_ports = materialize(
             join_lookup(held, held.groupBy("port").count(), ["port"])
@@ -98,7 +98,7 @@ class LargeSets:
 
         shells = self._shells(partners)
         members = shells.select("shell", F.col("set_id").alias("partner_id"))
-        judged = materialize(self._judge_shells(seekers, partners, shells))
+        judged = materialize(self._judge(seekers, partners, shells))
         certain = judged.where("is_certain").select("set_id", "shell")
         doubtful = judged.where(~F.col("is_certain"))
         if one_is_enough:
@@ -139,11 +139,10 @@ class LargeSets:
         leader = F.max(F.struct("scanners", "set_id", "size", "remaining")).alias("leader")
         proposed = partners.groupBy("port").agg(leader).select("port", "leader.*")
         similar = self.verified(self._candidates(partners, proposed))
-        options = similar.select("set_id", "size", "partner_scanners", "partner_id", "shared").union(
-            partners.select("set_id", "size", F.lit(0), "set_id", "size")
-        )
+        options = similar.select("set_id", "size", "partner_scanners", "partner_id", "shared")
+        itself = partners.select("set_id", "size", F.lit(0), "set_id", "size")
         pivot = F.max(F.struct("partner_scanners", "partner_id", "shared")).alias("pivot")
-        chosen = options.groupBy("set_id", "size").agg(pivot)
+        chosen = options.union(itself).groupBy("set_id", "size").agg(pivot)
         return materialize(
             chosen.select(
                 "set_id",
@@ -154,7 +153,7 @@ class LargeSets:
             )
         )
 
-    def _judge_shells(self, seekers: DataFrame, partners: DataFrame, shells: DataFrame) -> DataFrame:
+    def _judge(self, seekers: DataFrame, partners: DataFrame, shells: DataFrame) -> DataFrame:
         """The shells in which a set may have partners, and whether that ``is_certain`` for all.
 
         What the set shares with the pivot bounds what it shares with any member, from both sides.

@@ -12,8 +12,13 @@ from scansift.operators.feed import dated
 REGISTER_BITS = 14
 
 
-def _distinct_estimate(value: Column | str) -> Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(value, REGISTER_BITS))
+def _sketch(column: str) -> Column:
+    return F.hll_sketch_agg(column, REGISTER_BITS)
+
+
+def _estimate(sketch: Column) -> Column:
+    # Until it has been merged, a sketch estimates from the order in which it saw its values.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def port_diversity(baskets: DataFrame, by: str) -> DataFrame:
@@ -25,8 +30,8 @@ def port_diversity(baskets: DataFrame, by: str) -> DataFrame:
     once_per_basket = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("scanners"))
     return held.groupBy(by).agg(
         F.sum(once_per_basket).alias("scanners"),
-        _distinct_estimate("port").alias("distinct_ports"),
-        _distinct_estimate("whole_set").alias("distinct_sets"),
+        _estimate(_sketch("port")).alias("distinct_ports"),
+        _estimate(_sketch("whole_set")).alias("distinct_sets"),
     )
 
 
@@ -39,12 +44,12 @@ def trailing_port_reach(feed: DataFrame, ports: Sequence[str], days: int = 7) ->
     daily = (
         reports.withColumn("port", F.explode(ports_among(split_ports(), ports)))
         .groupBy("day", "port")
-        .agg(F.hll_sketch_agg("scanner_id", REGISTER_BITS).alias("sketch"))
+        .agg(_sketch("scanner_id").alias("sketch"))
     )
     reach = (
         daily.withColumn("day", F.explode(F.sequence("day", F.date_add("day", days - 1))))
         .groupBy("day", "port")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("scanners"))
+        .agg(_estimate(F.hll_union_agg("sketch")).alias("scanners"))
     )
     asked = reports.select("day").distinct().withColumn("port", F.explode(port_array(ports)))
     return asked.join(reach, ["day", "port"], "left").fillna({"scanners": 0})

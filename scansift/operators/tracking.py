@@ -4,6 +4,8 @@ Cluster ids mean nothing across fits, so clusters are matched by their members,
 MONIC (Spiliopoulou and others, 2006).
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,16 +17,19 @@ from scansift.operators.centers import CenterModel
 from scansift.operators.cluster_reports import notable_ports
 from scansift.operators.components import connected_components
 from scansift.operators.features import FeatureSpace
-from scansift.operators.kmeans import KMeansSettings, fit_points
-from scansift.operators.selection import LABEL
+from scansift.operators.feed import distinct_days
+from scansift.operators.kmeans import KMeansSettings, fit_points, merge_closest
 from scansift.operators.trends import daily_baskets, daily_top_ports
-from scansift.scratch import materialize, scratch_path
+from scansift.schemas import LABEL
+from scansift.scratch import materialize, materialize_by
 from scansift.session import run_concurrently
-from scansift.sources.stored_table import StoredTable
 
 # Fewer clusters than usual, because a day's smallest clusters come and go by chance.
 TRACKING_SETTINGS = KMeansSettings(k=40)
 
+# Each day is fitted with this many times k clusters, which are then merged down to k.
+OVERSHOOT = 4
+
 EVENT_SCHEMA = (
     "day date, event string, cluster string, parent string, track string, "
     "reports bigint, mirai_ratio double, notable_ports array<string>"
@@ -45,17 +50,20 @@ def track_daily_clusters(
 
     Each descent is an event: merged if the cluster has several parents, else split if the parent
     has several children, else continued. A cluster without a parent has appeared, or is initial on
-    the first day. A parent without a child has vanished on the following day. Clusters that
-    continue each other share a ``track``, named after the first. ``reports``, ``mirai_ratio`` and
-    ``notable_ports`` describe the cluster, or the parent that vanished.
+    the first day. A parent without a child has vanished on the following day. A cluster stays on
+    its parent's ``track``, named after its first cluster, if each holds most of the other.
+    ``reports``, ``mirai_ratio`` and ``notable_ports`` describe the cluster, or the vanished parent.
     """
     spark = feed.sparkSession
     space, points = _daily_points(feed, settings.n_ports)
     if not points:
         return small_frame(spark, [], EVENT_SCHEMA)
 
-    fits = run_concurrently(spark, lambda day: fit_points(points[day], space, settings), points)
-    models = {day: fit.model for day, fit in zip(points, fits, strict=True)}
+    def fit(day: str) -> CenterModel:
+        fine = fit_points(points[day], space, replace(settings, k=OVERSHOOT * settings.k))
+        return merge_closest(fine, settings.k)
+
+    models = run_concurrently(spark, fit, points)
     placed = materialize(union_all(_place(points[day], day, models, max_stretch) for day in points))
     clusters = materialize(notable_ports(placed, by=["day", "cluster"]))
     return _events(clusters, _descents(placed, clusters, min_share), days=list(points))
@@ -68,10 +76,8 @@ def _daily_points(feed: DataFrame, n_ports: int) -> tuple[FeatureSpace, dict[str
     tops = daily_top_ports(port_counts(baskets, ["day"]), n_ports).select("port").distinct()
     space = FeatureSpace(tuple(sorted(row.port for row in tops.collect())))
     patterns = sum_weights(baskets, "day", ports_among("ports", space.ports).alias("ports"))
-    points = patterns.withColumn("measures", space.measure_values())
-    table = StoredTable(spark, scratch_path(spark, "daily-points"), points.schema)
-    table.commit(table.stage_by(points, "day"))
-    return space, {day: table.read([day]) for day in sorted(table.parts)}
+    points = materialize_by(patterns.withColumn("measures", space.measure_values()), "day")
+    return space, {day: points.where(F.col("day") == day) for day in distinct_days(points)}
 
 
 def _place(
@@ -99,7 +105,7 @@ def _place(
 
 
 def _descents(placed: DataFrame, clusters: DataFrame, min_share: float) -> DataFrame:
-    """Rows of ``parent``, ``cluster`` and ``event``."""
+    """Rows of ``parent``, ``cluster``, ``is_main_line`` and ``event``."""
     backward = F.struct(F.col("before").alias("parent"), F.col("cluster").alias("child"))
     forward = F.struct(F.col("cluster").alias("parent"), F.col("after").alias("child"))
     votes = placed.select("cluster", "scanners", F.inline(F.array(backward, forward))).dropna()
@@ -107,8 +113,8 @@ def _descents(placed: DataFrame, clusters: DataFrame, min_share: float) -> DataF
         sum_weights(votes, "cluster", "parent", "child")
         .join(clusters, "cluster")
         .where(F.col("scanners") >= ceil_share(F.col("size"), min_share))
-        .select("parent", F.col("child").alias("cluster"))
-        .distinct()
+        .groupBy("parent", F.col("child").alias("cluster"))
+        .agg((F.count_if(2 * F.col("scanners") > F.col("size")) == 2).alias("is_main_line"))
     )
     event = (
         F.when(F.count("*").over(Window.partitionBy("cluster")) > 1, "merged")
@@ -119,8 +125,8 @@ def _descents(placed: DataFrame, clusters: DataFrame, min_share: float) -> DataF
 
 
 def _events(clusters: DataFrame, descents: DataFrame, days: list[str]) -> DataFrame:
-    continued = descents.where(F.col("event") == "continued").select("parent", "cluster")
-    tracks = connected_components(continued).toDF("cluster", "track")
+    main_lines = descents.where("is_main_line").select("parent", "cluster")
+    tracks = connected_components(main_lines).toDF("cluster", "track")
     tracked = clusters.join(tracks, "cluster", "left")
     details = [
         F.coalesce("track", "cluster").alias("track"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scansift.operators.centers import CenterModel
 from scansift.operators.feed import dated, distinct_reports
 from scansift.scratch import materialize
+from scansift.session import shuffle_tasks
 
 REPORT_ORDER = ["scanner_id", "seen_at", "report_id"]
 
@@ -21,7 +22,11 @@ def cluster_transitions(feed: DataFrame, model: CenterModel) -> DataFrame:
     reports = distinct_reports(
         assigned, "scanner_id", "seen_at", F.col("cluster_id").alias("to_cluster")
     )
-    ranged = reports.repartitionByRange(*REPORT_ORDER).withColumn("range", F.spark_partition_id())
+    ranged = (
+        reports.repartitionByRange(*REPORT_ORDER)
+        .withColumn("range", F.spark_partition_id())
+        .repartitionById(shuffle_tasks(feed.sparkSession), "range")
+    )
 
     in_range = Window.partitionBy("range").orderBy(*REPORT_ORDER)
     scanner_before = F.lag("scanner_id").over(in_range)

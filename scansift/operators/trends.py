@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import Support, exceeds_share
-from scansift.functions.ports import PORTS_TEXT, port_array, split_ports
+from scansift.functions.ports import port_array, split_ports
 from scansift.operators.baskets import (
     TOP_PORTS,
     Populations,
@@ -20,6 +20,7 @@ from scansift.operators.feed import dated, distinct_reports
 from scansift.operators.joins import join_lookup
 from scansift.operators.pairs import PAIR, PairCounter, pair_support
 from scansift.operators.ranking import first_rows_per_group
+from scansift.schemas import PORTS_TEXT
 from scansift.scratch import materialize
 
 SURGE_SUPPORT = Support(share=0.01, at_least=5)

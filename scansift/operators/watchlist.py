@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scansift.functions.ports import split_ports
-from scansift.operators.baskets import (
-    keep_ports,
-    sum_weights,
-    weight_columns,
-    weighted_baskets,
-)
+from scansift.operators.baskets import keep_ports, sum_weights, weight_columns, weighted_baskets
 from scansift.operators.joins import Lookup, join_lookup
 from scansift.operators.selection import with_ports
 

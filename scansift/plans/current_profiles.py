@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from scansift.operators.feed import latest_profiles
 from scansift.plans.deliveries import pending_reports
+from scansift.schemas import PROFILE_FIELDS, SCHEMAS
 from scansift.sources.stored_table import MergedTable, StoredTable
-from scansift.sources.tables import PROFILE_FIELDS, SCHEMAS
 
 CURRENT_SCHEMA = f"scanner_id bigint, seen_at timestamp_ntz, report_id bigint, {PROFILE_FIELDS}"
 

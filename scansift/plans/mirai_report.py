@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +15,20 @@ from scansift.operators.kmeans import (
     fit_feature_sets,
 )
 from scansift.operators.profiling import correlations, describe_columns, histogram
-from scansift.operators.selection import LABEL, filter_labelled
+from scansift.operators.selection import filter_labelled
 from scansift.plans.summary import Summary
+from scansift.schemas import LABEL, PROFILE_TYPES
 from scansift.scratch import materialize
+from scansift.session import run_concurrently
 from scansift.sources.outputs import check_outputs, write_cluster_report
 from scansift.sources.profile_csv import ALL_COLUMNS, scan_csv
-from scansift.sources.tables import PROFILE_TYPES
 
 INSPECTED_CLUSTER = 12
 
 
 @dataclass(frozen=True)
 class MiraiReport(Summary):
-    """Everything a run found. ``clusters`` lists all nonempty clusters per model, flagged or not."""
+    """What a run found. ``clusters`` has each model's nonempty clusters, flagged or not."""
 
     scanners: int
     invalid_lines: int
@@ -48,14 +50,14 @@ def run_mirai_report(
     port_report_path: str,
     settings: KMeansSettings = DEFAULT_SETTINGS,
     threshold: float = FLAG_THRESHOLD,
-    inspected_cluster: int = INSPECTED_CLUSTER,
+    inspect: int = INSPECTED_CLUSTER,
     replace: bool = False,
     columns: Sequence[str] = ALL_COLUMNS,
 ) -> MiraiReport:
     """From profile CSV files to a CSV of flagged clusters for bucket_ports and for ports_only.
 
     The label never enters a fit; it only judges the clusters afterwards. The returned report also
-    profiles the traffic and breaks the inspected cluster of ports_only down by country.
+    profiles the traffic and breaks cluster ``inspect`` of ports_only down by country.
     """
     outputs = {"bucket_ports": bucket_report_path, "ports_only": port_report_path}
     check_outputs(spark, outputs.values(), replace)
@@ -63,23 +65,29 @@ def run_mirai_report(
     profiles = loaded.profiles
 
     clusterings = fit_feature_sets(profiles, list(outputs), settings, LABEL)
-    clusters = {}
-    for name, path in outputs.items():
-        model = clusterings[name].model
-        assigned = model.assign_points(clusterings[name].points)
-        clusters[name] = materialize(cluster_report(assigned, model, threshold))
-        write_cluster_report(clusters[name].where("flagged"), model.space.names, path, replace)
+    scores = compare_clusterings(clusterings)
 
+    def write_report(name: str) -> DataFrame:
+        model, points = clusterings[name].model, clusterings[name].points
+        report = materialize(cluster_report(model.assign_points(points), model, threshold))
+        write_cluster_report(report.where("flagged"), model.space.names, outputs[name], replace)
+        return report
+
+    tables = {
+        "statistics": describe_columns,
+        "correlations": correlations,
+        "packet_histogram": histogram,
+        "countries": partial(
+            cluster_distribution, model=clusterings["ports_only"].model, cluster_id=inspect
+        ),
+    }
     return MiraiReport(
         scanners=loaded.valid_lines,
         invalid_lines=loaded.invalid_lines,
         labelled=filter_labelled(profiles).count(),
-        statistics=describe_columns(profiles),
-        correlations=correlations(profiles),
-        packet_histogram=histogram(profiles),
-        scores=compare_clusterings(clusterings),
         without_bucket=loaded.valid_lines - clusterings["bucket_ports"].scanners,
-        countries=cluster_distribution(profiles, clusterings["ports_only"].model, inspected_cluster),
-        clusters=clusters,
+        scores=scores,
+        clusters=run_concurrently(spark, write_report, outputs),
         clusterings=clusterings,
+        **run_concurrently(spark, lambda name: materialize(tables[name](profiles)), tables),
     )

@@ -4,8 +4,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scansift.functions.ports import PORTS_TEXT
+from scansift.frames import union_all
 from scansift.operators.kmeans import (
     DEFAULT_SETTINGS,
     Clustering,
@@ -14,18 +15,20 @@ from scansift.operators.kmeans import (
     fit_feature_sets,
 )
 from scansift.plans.summary import Summary
+from scansift.schemas import PORTS_TEXT
 from scansift.sources.outputs import check_outputs, write_centers
 from scansift.sources.profile_csv import ALL_COLUMNS, scan_csv
 
 
 @dataclass(frozen=True)
 class ClusteringSummary(Summary):
-    """What a run saw and fitted. ``scores`` has a row per model, with its silhouette."""
+    """What a run saw and fitted. ``scores`` has a row per model, ``sizes`` one per cluster."""
 
     scanners: int
     invalid_lines: int
     without_numbers: int
     scores: DataFrame
+    sizes: DataFrame
     clusterings: dict[str, Clustering]
 
 
@@ -48,10 +51,16 @@ def run_port_clustering(
     clusterings = fit_feature_sets(loaded.profiles, list(outputs), settings)
     for name, path in outputs.items():
         write_centers(spark, clusterings[name].model, path, replace)
+    scores = compare_clusterings(clusterings)
+    sizes = union_all(
+        fit.centers().select(F.lit(name).alias("name"), "cluster_id", "size")
+        for name, fit in clusterings.items()
+    )
     return ClusteringSummary(
         scanners=loaded.valid_lines,
         invalid_lines=loaded.invalid_lines,
-        scores=compare_clusterings(clusterings),
         without_numbers=loaded.valid_lines - clusterings["numeric_ports"].scanners,
+        scores=scores,
+        sizes=sizes,
         clusterings=clusterings,
     )

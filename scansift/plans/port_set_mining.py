@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import DEFAULT_SUPPORT, Support
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators.baskets import most_scanned_first, weighted_baskets
 from scansift.operators.itemsets import frequent_sets, sets_as_columns
 from scansift.plans.summary import Summary
+from scansift.schemas import PORTS_TEXT
 from scansift.sources.outputs import check_outputs, write_itemsets
 from scansift.sources.profile_csv import ALL_COLUMNS, scan_csv
 

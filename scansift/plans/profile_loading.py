@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.operators.joins import join_lookup
+from scansift.schemas import SCHEMAS
 from scansift.sources.profile_csv import ALL_COLUMNS, parse_lines
 from scansift.sources.stored_table import StoredTable
-from scansift.sources.tables import SCHEMAS
 
 LOAD_SCHEMA = (
     f"file_name string, line_no bigint, line string, problem string, {SCHEMAS['scanner_profiles']}"
@@ -16,7 +16,8 @@ LOAD_SCHEMA = (
 class ProfileStore:
     """A folder of loaded profiles. Every data line is in ``profiles`` or in ``quarantine``.
 
-    Both come from one pass over the lines and appear in one commit, so a file is never half loaded.
+    Both come from one parse of the lines. They appear in one commit with the names of their files,
+    so a file is never half loaded or loaded twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -26,7 +27,7 @@ class ProfileStore:
         """Take in the lines of the files that are not loaded yet. A file is known by its name."""
         table = self._table
         if table.parts:
-            loaded = table.read().select("file_name").distinct()
+            loaded = self._read("files").select("file_name")
             lines = join_lookup(lines, loaded, ["file_name"], "left_anti")
         is_valid = F.col("problem").isNull()
         rows = parse_lines(lines).withColumns(
@@ -35,7 +36,8 @@ class ProfileStore:
                 "kind": F.when(is_valid, "profiles").otherwise("quarantine"),
             }
         )
-        if staged := table.stage_by(rows, "kind"):
+        files = lines.select("file_name", F.lit("files").alias("kind")).distinct()
+        if staged := table.stage_by(rows.unionByName(files, allowMissingColumns=True), "kind"):
             table.commit({f"{kind}/{table.version}": folder for kind, folder in staged.items()})
 
     def profiles(self) -> DataFrame:

@@ -5,6 +5,6 @@ and returns a flat DataFrame. Unless a query says otherwise, every profile row i
 sets are written in byte order and joined by dashes, and files go to a new folder under
 ``spark.checkpoint.dir``.
 
-Where plain SQL can state a result, the query is followed by a ``_SQL`` constant in DuckDB's dialect.
-It is written for obviousness rather than speed, and the tests hold the query to it.
+Where plain SQL can state a result, a ``_SQL`` constant in DuckDB's dialect follows the query. It is
+written for obviousness rather than speed, and the tests hold the query to it.
 """

@@ -110,16 +110,46 @@ LEFT JOIN cells USING (file_name, position) GROUP BY file_name, position, column
 """
 
 
-def load_profile_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Load the files into a typed table, quarantining invalid lines, and return that table."""
+def _loaded_store(spark: SparkSession, sf_dir: str) -> ProfileStore:
     store = ProfileStore(spark, scratch_path(spark, "profiles"))
     store.load(read_table(spark, sf_dir, "profile_lines"))
-    return store.profiles()
+    return store
+
+
+def load_profile_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Load the files into a typed table, quarantining invalid lines, and return that table."""
+    return _loaded_store(spark, sf_dir).profiles()
 
 
 LOAD_PROFILE_CSV_SQL = f"WITH {_PARSED_LINES} SELECT * EXCLUDE (line_no) FROM valid_lines"
 
 
+def quarantined_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that loading set aside, each with its first problem, to send back to the sensor."""
+    return _loaded_store(spark, sf_dir).quarantine()
+
+
+QUARANTINED_LINES_SQL = rf"""
+WITH {_PARSED_LINES}
+SELECT file_name, line_no, line,
+       CASE WHEN names IS NULL THEN 'unusable_header'
+            WHEN line = '' THEN 'blank_line'
+            WHEN fields IS NULL THEN 'broken_quoting'
+            WHEN len(fields) <> len(names) THEN 'field_count'
+            WHEN scanner_id IS NULL THEN 'missing_scanner_id'
+            WHEN scanner_id NOT SIMILAR TO whole THEN 'bad_scanner_id'
+            WHEN packets NOT SIMILAR TO whole THEN 'bad_packets'
+            WHEN bytes NOT SIMILAR TO whole THEN 'bad_bytes'
+            WHEN lifetime NOT SIMILAR TO whole || '(\.[0-9]+)?' THEN 'bad_lifetime'
+            WHEN numports NOT SIMILAR TO whole THEN 'bad_numports'
+            WHEN min_unique_dests NOT SIMILAR TO whole THEN 'bad_min_unique_dests'
+            ELSE 'bad_mirai' END AS problem
+FROM (SELECT *, '-?[0-9]{{1,18}}' AS whole FROM cut WHERE line_no <> 1)
+ANTI JOIN valid_lines USING (file_name, line_no)
+LEFT JOIN headers USING (file_name) LEFT JOIN texts USING (file_name, line_no)
+"""
+
+
 def port_set_mining_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the mining job and return the pairs and triples that it wrote."""
     folders = scratch_path(spark, "pairs"), scratch_path(spark, "triples")

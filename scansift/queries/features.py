@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.frames import union_all
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators import features
 from scansift.operators.baskets import top_ports, weighted_baskets
 from scansift.queries.sql_parts import SCANNERS
+from scansift.schemas import PORTS_TEXT
 from scansift.sources.tables import read_profiles
 
 logger = logging.getLogger(__name__)
@@ -24,8 +24,8 @@ def bucketize_packets(spark: SparkSession, sf_dir: str) -> DataFrame:
 BUCKETIZE_PACKETS_SQL = f"""
 WITH {SCANNERS}
 SELECT scanner_id, packets, bucket,
-       CASE WHEN packets IS NULL THEN 'missing' WHEN bucket IS NULL THEN 'out_of_range' ELSE 'ok' END
-           AS status
+       CASE WHEN packets IS NULL THEN 'missing' WHEN bucket IS NULL THEN 'out_of_range'
+            ELSE 'ok' END AS status
 FROM profiles
 """
 

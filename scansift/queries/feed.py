@@ -111,7 +111,7 @@ def emerging_port_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 EMERGING_PORT_PAIRS_SQL = f"""
 WITH {DATED_REPORTS}, {_SIGHTINGS}, {_BASE},
-held AS (SELECT day, scanner_id, port FROM sightings JOIN daily USING (day, port) WHERE scanners >= 5),
+held AS (FROM sightings JOIN daily USING (day, port) WHERE scanners >= 5),
 frequent AS (
     SELECT day, a.port AS port_a, b.port AS port_b, count(*) AS scanners, everyone
     FROM held a JOIN held b USING (day, scanner_id) JOIN days USING (day) WHERE a.port < b.port
@@ -121,7 +121,8 @@ compared AS (
     SELECT *, (SELECT greatest(count(*), 1) FROM scanner_profiles) AS base_total,
            (SELECT count(*) FROM base_scans a JOIN base_scans b USING (row_id)
             WHERE a.port = port_a AND b.port = port_b
-              AND a.port IN (SELECT port_a FROM frequent) AND b.port IN (SELECT port_b FROM frequent)
+              AND a.port IN (SELECT port_a FROM frequent)
+              AND b.port IN (SELECT port_b FROM frequent)
            ) AS in_base
     FROM frequent
 )
@@ -145,7 +146,8 @@ tops AS (
     QUALIFY row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, port) <= 50
 )
 SELECT day, count(*) AS reports,
-       count(*) FILTER (row_id IN (SELECT row_id FROM scans JOIN base_ports USING (port))) AS covered,
+       count(*) FILTER (row_id IN (SELECT row_id FROM scans JOIN base_ports USING (port)))
+           AS covered,
        (SELECT coalesce(string_agg(port, '-' ORDER BY port), '') FROM tops
         WHERE tops.day = profiles.day AND port NOT IN (FROM base_ports)) AS entered,
        (SELECT coalesce(string_agg(port, '-' ORDER BY port), '') FROM base_ports
@@ -168,7 +170,8 @@ def cluster_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 CLUSTER_TRANSITIONS_SQL = f"""
 WITH {DATED_REPORTS}, {ASSIGNED},
 steps AS (
-    SELECT lag(cluster_id) OVER (PARTITION BY scanner_id ORDER BY seen_at, report_id) AS from_cluster,
+    SELECT lag(cluster_id) OVER (PARTITION BY scanner_id ORDER BY seen_at, report_id)
+               AS from_cluster,
            cluster_id AS to_cluster
     FROM assigned
 )

@@ -8,23 +8,26 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scansift.frames import union_all
 from scansift.functions.buckets import packet_bucket
-from scansift.functions.ports import PORTS_TEXT, join_ports, ports_among
-from scansift.operators import density, kmeans
+from scansift.functions.ports import join_ports, ports_among
+from scansift.operators import agreement, density, kmeans
 from scansift.operators.baskets import weighted_baskets
 from scansift.operators.centers import CenterModel
 from scansift.operators.classifiers import LabelClassifier, decision_rules
 from scansift.operators.features import FEATURE_SETS
 from scansift.operators.feed import distinct_reports
-from scansift.operators.selection import LABEL, with_ports
+from scansift.operators.selection import with_ports
 from scansift.queries.sql_parts import SCANNERS
+from scansift.schemas import LABEL, PORTS_TEXT
 from scansift.scratch import scratch_path
 from scansift.sources.outputs import load_model, save_model
 from scansift.sources.tables import read_feed, read_profiles
 
 logger = logging.getLogger(__name__)
 
+CLUSTER_COUNTS = (10, 25, 50, 100, 200)
+SEEDS = (123, 124, 125)
+
 
 def _save(spark: SparkSession, model: CenterModel, name: str) -> str:
     path = scratch_path(spark, name)
@@ -63,12 +66,9 @@ def compare_feature_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The silhouette of each feature set under the same settings. Assignments are saved too."""
     profiles = read_profiles(spark, sf_dir)
     clusterings = kmeans.fit_feature_sets(profiles, list(FEATURE_SETS))
-    assignments = union_all(
-        fit.model.assign(profiles).withColumn("feature_set", F.lit(name))
-        for name, fit in clusterings.items()
-    )
+    clusters = (fit.model.nearest_to_profile().alias(name) for name, fit in clusterings.items())
     path = scratch_path(spark, "assignments")
-    assignments.select("feature_set", "scanner_id", "cluster_id").write.parquet(path)
+    profiles.select("scanner_id", *clusters).write.parquet(path)
     logger.info("Saved the assignments to %s", path)
     return kmeans.compare_clusterings(clusterings).select(
         F.col("name").alias("feature_set"), "features", "scanners", "clusters", "silhouette"
@@ -77,7 +77,8 @@ def compare_feature_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def choose_cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cost and silhouette for several k on the top ports. The best model is marked and saved."""
-    clusterings = kmeans.fit_cluster_counts(read_profiles(spark, sf_dir))
+    profiles = read_profiles(spark, sf_dir)
+    clusterings = kmeans.fit_variants(profiles, "ports_only", "k", CLUSTER_COUNTS)
     scores = kmeans.compare_clusterings(clusterings).withColumn("k", F.col("name").cast("int"))
     best = kmeans.best_cluster_count(clusterings)
     _save(spark, clusterings[best].model, "chosen")
@@ -85,6 +86,12 @@ def choose_cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("k", "scanners", "spread", "clusters", "cost", "silhouette", chosen)
 
 
+def cluster_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far top-port clusterings from three seeds agree, to tell structure from chance."""
+    fits = kmeans.fit_variants(read_profiles(spark, sf_dir), "ports_only", "seed", SEEDS)
+    return agreement.seed_agreement(fits)
+
+
 def score_feed_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on the profiles, save the model, and assign each report from the saved folder alone.
 

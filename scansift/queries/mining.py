@@ -13,8 +13,8 @@ from scansift.operators.baskets import weighted_baskets
 from scansift.operators.cluster_reports import FLAG_THRESHOLD
 from scansift.operators.lookalikes import label_lookalikes
 from scansift.operators.pairs import PAIR
-from scansift.operators.selection import LABEL
 from scansift.queries.sql_parts import MIN_COUNT, SCANNERS, held_sets
+from scansift.schemas import LABEL
 from scansift.sources.tables import read_profiles
 
 _FREQUENT_SETS = f"""{SCANNERS}, {held_sets(MIN_COUNT)},
@@ -109,7 +109,8 @@ SELECT array_to_string(f.ports, '-') AS ports, len(f.ports)::INT AS size, f.scan
        count(*) FILTER (larger.scanners = f.scanners) = 0 AS closed,
        count(larger.ports) = 0 AS maximal
 FROM frequent f
-LEFT JOIN frequent larger ON len(larger.ports) > len(f.ports) AND list_has_all(larger.ports, f.ports)
+LEFT JOIN frequent larger
+    ON len(larger.ports) > len(f.ports) AND list_has_all(larger.ports, f.ports)
 GROUP BY f.ports, f.scanners
 """
 

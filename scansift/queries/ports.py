@@ -84,7 +84,8 @@ def top_ports(spark: SparkSession, sf_dir: str) -> DataFrame:
 TOP_PORTS_SQL = f"""
 WITH {SCANNERS},
 reached AS (SELECT min(rank) AS best FROM scans JOIN ranked_ports USING (port) GROUP BY row_id)
-SELECT rank::INT AS rank, port, scanners, (SELECT count(*) FROM reached WHERE best <= rank) AS covered
+SELECT rank::INT AS rank, port, scanners,
+       (SELECT count(*) FROM reached WHERE best <= rank) AS covered
 FROM ranked_ports WHERE rank <= 50
 """
 

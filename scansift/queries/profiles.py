@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.buckets import packet_bucket
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators import profiling
 from scansift.operators.ranking import first_rows
 from scansift.operators.selection import filter_heavy_scanners, filter_labelled
 from scansift.queries.sql_parts import BUCKET, MIN_COUNT, SCANNERS
+from scansift.schemas import PORTS_TEXT
 from scansift.sources.tables import read_profiles
 
 

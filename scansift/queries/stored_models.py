@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from scansift.frames import union_all
 from scansift.functions.numbers import Support
-from scansift.functions.ports import PORTS_TEXT, join_ports
+from scansift.functions.ports import join_ports
+from scansift.operators import agreement, kmeans
 from scansift.operators import cluster_reports as reports
-from scansift.operators import kmeans
 from scansift.operators.baskets import weighted_baskets
 from scansift.operators.centers import CenterModel, center_coordinates, feature_port, member_means
 from scansift.operators.features import weighted_points
 from scansift.operators.itemsets import segment_pairs
-from scansift.operators.selection import LABEL
 from scansift.queries.sql_parts import ASSIGNED, BUCKET_ASSIGNED, CLUSTERS, SCANNERS, held_sets
+from scansift.schemas import LABEL, PORTS_TEXT
 from scansift.scratch import materialize, scratch_path
 from scansift.session import run_concurrently
 from scansift.sources import outputs
@@ -91,7 +91,7 @@ def silhouette(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kmeans.Clustering(model, points).silhouettes()
 
 
-# A scanner's mean distance to a cluster adds up, per port, the share of members that differ from it.
+# The mean distance to a cluster adds up, per port, the share of members that differ on it.
 SILHOUETTE_SQL = f"""
 WITH {SCANNERS}, {ASSIGNED}, {CLUSTERS},
 known AS (SELECT * FROM scans WHERE port IN (SELECT port FROM port_centers)),
@@ -152,13 +152,16 @@ def flagged_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
         outputs.write_cluster_report(report.where("flagged"), model.space.names, path)
         return outputs.read_cluster_report(spark, path).withColumn("model", F.lit(name))
 
-    written = center_coordinates(union_all(run_concurrently(spark, report_on, MODEL_TABLES)))
-    return written.select("model", "cluster_id", "feature", "size", "mirai_ratio", "value")
+    written = union_all(run_concurrently(spark, report_on, MODEL_TABLES).values())
+    return center_coordinates(written).select(
+        "model", "cluster_id", "feature", "size", "mirai_ratio", "value"
+    )
 
 
 FLAGGED_CLUSTERS_SQL = f"WITH {SCANNERS}, {ASSIGNED}, {BUCKET_ASSIGNED}" + " UNION ALL ".join(
     f"""
-SELECT '{model}' AS model, cluster_id, feature, size, labelled / size AS mirai_ratio, weight AS value
+SELECT '{model}' AS model, cluster_id, feature, size, labelled / size AS mirai_ratio,
+       weight AS value
 FROM (SELECT cluster_id, count(*) AS size, count(*) FILTER (mirai) AS labelled
       FROM {members} GROUP BY ALL)
 JOIN {members}_centers USING (cluster_id) WHERE 5 * labelled > size
@@ -181,6 +184,26 @@ FROM assigned WHERE cluster_id = 12 GROUP BY country
 """
 
 
+def flagged_cluster_countries(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five main countries of every cluster over 20% Mirai, and how unusual their share is."""
+    return reports.flagged_origins(*_profiles_and_model(spark, sf_dir))
+
+
+FLAGGED_CLUSTER_COUNTRIES_SQL = f"""
+WITH {SCANNERS}, {ASSIGNED}, {CLUSTERS},
+counts AS (
+    SELECT cluster_id, country, count(*) AS scanners,
+           sum(count(*)) OVER (PARTITION BY country) AS everywhere
+    FROM assigned WHERE country IS NOT NULL GROUP BY cluster_id, country
+)
+SELECT cluster_id,
+       (row_number() OVER (PARTITION BY cluster_id ORDER BY scanners DESC, country))::INT AS rank,
+       country, scanners, scanners / size AS share, share / (everywhere / total) AS lift
+FROM counts JOIN clusters USING (cluster_id), population
+WHERE 5 * labelled > size QUALIFY rank <= 5
+"""
+
+
 def cluster_notable_ports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cluster in one line: size, Mirai ratio and up to three ports that half of it scans."""
     profiles, model = _profiles_and_model(spark, sf_dir)
@@ -191,7 +214,8 @@ def cluster_notable_ports(spark: SparkSession, sf_dir: str) -> DataFrame:
 CLUSTER_NOTABLE_PORTS_SQL = f"""
 WITH {SCANNERS}, {ASSIGNED}, {CLUSTERS},
 counts AS (
-    SELECT cluster_id, port, count(*) AS members FROM assigned JOIN scans USING (row_id) GROUP BY ALL
+    SELECT cluster_id, port, count(*) AS members
+    FROM assigned JOIN scans USING (row_id) GROUP BY ALL
 )
 SELECT clusters.cluster_id, size, mirai_ratio,
        coalesce(array_to_string(list(port ORDER BY members DESC, port)[:3], '-'), '')
@@ -263,7 +287,8 @@ SELECT *, labelled / nullif(scanners, 0) AS label_precision,
        labelled / (SELECT nullif(count(*), 0) FROM profiles WHERE mirai) AS label_recall
 FROM (
     SELECT bar::INT AS threshold_percent, count(cluster_id) AS clusters,
-           coalesce(sum(size), 0)::BIGINT AS scanners, coalesce(sum(labelled), 0)::BIGINT AS labelled
+           coalesce(sum(size), 0)::BIGINT AS scanners,
+           coalesce(sum(labelled), 0)::BIGINT AS labelled
     FROM range(0, 100, 5) bars(bar) LEFT JOIN clusters ON 100 * labelled > bar * size GROUP BY bar
 )
 """
@@ -272,7 +297,7 @@ FROM (
 def model_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two stored models cross-tabulated, with their adjusted Rand index."""
     models = (read_model(spark, sf_dir, name) for name in ("ports_only", "bucket_ports"))
-    return reports.model_agreement(read_profiles(spark, sf_dir), *models).withColumnsRenamed(
+    return agreement.model_agreement(read_profiles(spark, sf_dir), *models).withColumnsRenamed(
         {"first_cluster": "port_cluster", "second_cluster": "bucket_cluster"}
     )
 

@@ -5,12 +5,11 @@ Every report counts once, however late or often it arrives.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators.centers import feature_port
-from scansift.operators.selection import LABEL
 from scansift.operators.watchlist import Watchlist
 from scansift.queries.sql_parts import ASSIGNED, DATED_REPORTS, WATCHED, ports_of
 from scansift.queries.stored_models import read_model
+from scansift.schemas import LABEL, PORTS_TEXT
 from scansift.scratch import scratch_path
 from scansift.sources.tables import read_table, table_path
 from scansift.streaming.archive import ReportArchive
@@ -86,7 +85,8 @@ def stream_scanner_profiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 STREAM_SCANNER_PROFILES_SQL = f"""
-SELECT scanner_id, count(*) AS reports, sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes,
+SELECT scanner_id, count(*) AS reports,
+       sum(packets)::BIGINT AS packets, sum(bytes)::BIGINT AS bytes,
        len(list_distinct(flatten(list({ports_of("ports_scanned_str")})))) AS numports,
        bool_or(mirai) AS mirai, max(seen_at) AS last_seen
 FROM (SELECT DISTINCT * FROM profile_feed) GROUP BY scanner_id

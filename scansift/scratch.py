@@ -12,6 +12,8 @@ import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scansift.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _materialized: weakref.WeakSet[DataFrame] = weakref.WeakSet()
@@ -28,12 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
     with _folder_lock:
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
+            context.setCheckpointDir(configured or _temporary_folder(spark))
     return context.getCheckpointDir()
 
 
-def _temporary_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+def _temporary_folder(spark: SparkSession) -> str:
+    if not is_local(spark):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     folder = tempfile.mkdtemp(prefix="scansift-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -57,3 +59,10 @@ def materialize(df: DataFrame) -> DataFrame:
     stored = df.checkpoint()
     _materialized.add(stored)
     return stored
+
+
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """Store ``df`` so that filtering on one value of the column reads only that value's rows."""
+    path = scratch_path(df.sparkSession, f"by-{column}")
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Key = TypeVar("Key")
 Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
@@ -35,6 +35,11 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -54,12 +59,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """``[job(item) for item in items]``, with the Spark jobs of different items overlapping.
+    spark: SparkSession, job: Callable[[Key], Result], keys: Iterable[Key]
+) -> dict[Key, Result]:
+    """``{key: job(key) for key in keys}``, with the Spark jobs of different keys overlapping.
 
     An iterative fit leaves the cluster idle between its iterations; other fits fill those gaps.
     """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [future.result() for future in running]
+        running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
+        return {key: future.result() for key, future in running.items()}

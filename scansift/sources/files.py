@@ -21,6 +21,10 @@ class Files:
     def is_file(self, path: str) -> bool:
         return self._system(path).isFile(self._path(path))
 
+    def size(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._system(folder).getContentSummary(self._path(folder)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         if not self.exists(folder):

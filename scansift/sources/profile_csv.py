@@ -16,10 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.csv_fields import TYPE_PATTERNS, fits_type, split_fields
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators.joins import join_lookup
+from scansift.schemas import PORTS_TEXT, PROFILE_TYPES, SCHEMAS
 from scansift.scratch import materialize
-from scansift.sources.tables import PROFILE_TYPES, SCHEMAS
 
 ID_COLUMN = "scanner_id"
 COLUMN_TYPES = {ID_COLUMN: "bigint", **PROFILE_TYPES}

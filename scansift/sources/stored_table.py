@@ -28,8 +28,7 @@ class StoredTable:
         self.spark, self.path = spark, path.rstrip("/")
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._files = Files(spark)
-        commits = [name for name in self._files.names(f"{path}/commits") if name.endswith(".json")]
-        state = json.loads(self._files.read_text(f"{path}/commits/{commits[-1]}")) if commits else {}
+        state = self._last_commit()
         self.version: int = state.get("version", 0)
         self.parts: dict[str, str] = state.get("parts", {})
         self.progress: dict[str, Any] = state.get("progress", {})
@@ -37,7 +36,7 @@ class StoredTable:
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the table, or only of the named parts."""
         names = self.parts if parts is None else (name for name in parts if name in self.parts)
-        folders = [f"{self.path}/data/{self.parts[name]}" for name in names]
+        folders = [self._location(self.parts[name]) for name in names]
         if not folders:
             return small_frame(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*folders)
@@ -45,13 +44,13 @@ class StoredTable:
     def stage(self, rows: DataFrame) -> str:
         """Write rows to a new folder, which is no part of the table until it is committed."""
         folder = uuid.uuid4().hex
-        rows.to(self.schema.toNullable()).write.parquet(f"{self.path}/data/{folder}")
+        rows.to(self.schema.toNullable()).write.parquet(self._location(folder))
         return folder
 
     def stage_by(self, rows: DataFrame, column: str) -> dict[str, str]:
         """In one write, a new folder for each value of a column of dates or plain words."""
         folder = uuid.uuid4().hex
-        target = f"{self.path}/data/{folder}"
+        target = self._location(folder)
         schema = StructType(list(self.schema.toNullable())).add(PART_COLUMN, "string")
         marked = rows.withColumn(PART_COLUMN, F.col(column).cast("string")).to(schema)
         marked.write.partitionBy(PART_COLUMN).parquet(target)
@@ -79,15 +78,22 @@ class StoredTable:
         """The folders that were replaced or never committed."""
         used = {folder.split("/")[0] for folder in self.parts.values()}
         folders = self._files.names(f"{self.path}/data")
-        return [f"{self.path}/data/{folder}" for folder in folders if folder not in used]
+        return [self._location(folder) for folder in folders if folder not in used]
+
+    def _location(self, folder: str) -> str:
+        return f"{self.path}/data/{folder}"
+
+    def _last_commit(self) -> dict[str, Any]:
+        folder = f"{self.path}/commits"
+        commits = [name for name in self._files.names(folder) if name.endswith(".json")]
+        return json.loads(self._files.read_text(f"{folder}/{commits[-1]}")) if commits else {}
 
 
 class MergedTable(StoredTable):
     """A keyed table whose upserts cost only as much as the rows that changed.
 
     An upsert adds its rows as another part, and reading applies ``merge`` to all parts to get one
-    row per key. ``merge`` must accept its own output and not care about order. Once there are more
-    than ``max_parts``, they are folded into one.
+    row per key. ``merge`` must accept its own output and not care about order.
     """
 
     def __init__(
@@ -111,5 +117,17 @@ class MergedTable(StoredTable):
         self.fold_if_due()
 
     def fold_if_due(self) -> None:
-        if len(self.parts) > self._max_parts:
-            self.replace(self.current())
+        """Beyond ``max_parts``, merge the small parts into one.
+
+        A part joins in only if the smaller ones together are as large, so the bulk of the table is
+        not rewritten for the sake of a few new rows.
+        """
+        if len(self.parts) <= self._max_parts:
+            return
+        sizes = {name: self._files.size(self._location(at)) for name, at in self.parts.items()}
+        folded = sorted(sizes, key=sizes.get)
+        while folded and sizes[folded[-1]] > sum(sizes[name] for name in folded[:-1]):
+            folded.pop()
+        if folded:
+            folder = self.stage(self._merge(self.read(folded)))
+            self.commit(dict.fromkeys(folded) | {f"fold-{self.version}": folder})

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from scansift.operators.feed import event_day
-from scansift.sources.tables import SCHEMAS
+from scansift.schemas import SCHEMAS
 from scansift.streaming.reports import StreamJob
 
 

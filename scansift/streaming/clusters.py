@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import exceeds_share
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators.centers import CenterModel, center_coordinates, cluster_totals
 from scansift.operators.cluster_reports import FLAG_THRESHOLD
 from scansift.operators.features import weighted_points
 from scansift.operators.feed import dated, delivery_day, distinct_days, event_day
-from scansift.operators.selection import LABEL
+from scansift.schemas import LABEL, PORTS_TEXT
 from scansift.scratch import materialize
 from scansift.sources.stored_table import StoredTable
 from scansift.streaming.reports import TableJob, first_arrivals

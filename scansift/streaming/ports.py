@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scansift.functions.ports import PORTS_TEXT
 from scansift.operators.baskets import TOP_PORTS, port_counts, sum_weights, weighted_baskets
 from scansift.operators.feed import dated, distinct_days
-from scansift.operators.selection import LABEL
 from scansift.operators.trends import daily_top_ports
 from scansift.operators.watchlist import Watchlist
+from scansift.schemas import LABEL, PORTS_TEXT
 from scansift.scratch import materialize
 from scansift.sources.stored_table import MergedTable, StoredTable
 from scansift.streaming.reports import TableJob, first_arrivals

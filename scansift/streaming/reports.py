@@ -5,15 +5,16 @@ forget ids that may come again. The ids seen are kept in the state store instead
 RocksDB.
 """
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from scansift.session import default_settings
+from scansift.schemas import SCHEMAS
+from scansift.session import default_settings, is_local
 from scansift.sources.files import Files
 from scansift.sources.stored_table import StoredTable
-from scansift.sources.tables import SCHEMAS
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,18 +28,21 @@ STATE_SETTINGS = {
 # A run that only catches up closes its stores; left open, they can crash the JVM as it exits.
 CATCH_UP_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
 
+_starting = threading.Lock()
 
-def read_report_stream(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_report_stream(spark: SparkSession, path: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
     """The Parquet files of a folder as they arrive, or one such file, with the feed's schema.
 
-    The batch size also bounds what the copies of one report can put into a single task.
+    A batch takes files up to ``batch_bytes``, and one at least. That also bounds what the copies of
+    one report can put into a single task.
     """
     if Files(spark).is_file(path):
         # A file stream takes folders and globs only, so a file becomes a glob matching just it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     reader = spark.readStream.schema(SCHEMAS["profile_feed"])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
 def first_arrivals(reports: DataFrame, *columns: Column | str) -> DataFrame:
@@ -63,20 +67,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, reports: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start the job, with a trigger such as ``processingTime="1 minute"``."""
-        writer = self.writer(reports).option("checkpointLocation", f"{self.path}/checkpoint")
-        # A query takes its own copy of the session's settings as it starts.
-        with default_settings(self.spark, STATE_SETTINGS):
-            return (writer.trigger(**trigger) if trigger else writer).start()
+    def start(self, reports: DataFrame, every: str = "1 minute") -> StreamingQuery:
+        """Start the job and keep it running, with a batch at that interval."""
+        return self._launch(self.writer(reports).trigger(processingTime=every), STATE_SETTINGS)
 
     def catch_up(self, reports: DataFrame) -> DataFrame:
         """Process all that has arrived, stop, and return the result."""
-        with default_settings(self.spark, CATCH_UP_SETTINGS):
-            query = self.start(reports, availableNow=True)
-        query.awaitTermination()
+        writer = self.writer(reports).trigger(availableNow=True)
+        self._launch(writer, STATE_SETTINGS | CATCH_UP_SETTINGS).awaitTermination()
         return self.result()
 
+    def _launch(self, writer: DataStreamWriter, settings: dict[str, str]) -> StreamingQuery:
+        if is_local(self.spark):
+            # Streams do not merge small partitions, and each of the usual 200 would open a store.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings = settings | {"spark.sql.shuffle.partitions": str(cores)}
+        # A query takes its own copy of the session's settings as it starts.
+        with _starting, default_settings(self.spark, settings):
+            return writer.option("checkpointLocation", f"{self.path}/checkpoint").start()
+
 
 class TableJob(StreamJob):
     """A job that folds each batch of its changes into a stored table.

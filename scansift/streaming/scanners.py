@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.operators.feed import activity_spells, dated, join_spells
-from scansift.operators.selection import LABEL, explode_ports
+from scansift.operators.selection import explode_ports
+from scansift.schemas import LABEL
 from scansift.sources.stored_table import MergedTable
 from scansift.streaming.reports import TableJob, first_arrivals
 

@@ -6,7 +6,7 @@ import pytest
 from scansift.operators.baskets import INLINE_PORTS_SETTING
 from scansift.operators.joins import BROADCAST_SETTING
 from scansift.session import build_session, default_settings
-from tests.made_up_tables import odd_tables, write_tables
+from tests.made_up_tables import HEADER, START, odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,18 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    """A single scanner, line and report, each null wherever it may be."""
+    lines = enumerate([HEADER, "1,,,,,,,,"], start=1)
+    blank = {
+        "scanner_profiles": [{"scanner_id": 1}],
+        "profile_feed": [{"report_id": 1, "scanner_id": 1, "sent_at": START}],
+        "profile_lines": [{"file_name": "a", "line_no": n, "line": line} for n, line in lines],
+    }
+    return write_tables(tmp_path_factory.mktemp("blank"), odd_tables() | blank)
+
+
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for large data: no lookup is broadcast or inlined, no tasks merge."""

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 from scansift.frames import small_frame
 from scansift.operators.baskets import weighted_baskets
-from scansift.sources.tables import SCHEMAS, table_path
+from scansift.schemas import SCHEMAS
+from scansift.sources.tables import table_path
 
 
 def frame(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
@@ -92,8 +93,8 @@ def plain_vectors(rows: Sequence[dict], feature_set: str, ports: Sequence[str])
         "numeric_ports": lambda row: [row["lifetime"], row["packets"]],
         "bucket_ports": lambda row: [plain_bucket(row["packets"])],
     }[feature_set]
-    held = [port_set(row) for row in rows]
-    vectors = [leading(row) + [p in own for p in ports] for row, own in zip(rows, held, strict=True)]
+    held = ((row, port_set(row)) for row in rows)
+    vectors = [leading(row) + [port in own for port in ports] for row, own in held]
     return np.array(vectors, dtype=float)
 
 

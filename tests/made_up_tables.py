@@ -9,7 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from scansift.functions.buckets import PACKET_BORDERS
-from scansift.sources.tables import SCHEMAS, table_path
+from scansift.schemas import SCHEMAS
+from scansift.sources.tables import table_path
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -47,13 +48,13 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
 
 def odd_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
+    buckets = [{"cluster_id": i, "feature": "Packets_B10", "weight": i * 0.75} for i in range(13)]
     return {
         "scanner_profiles": _profiles(rng),
         "profile_feed": _feed(rng),
         "profile_lines": _lines(rng),
         "port_centers": _centers(rng, "port", ""),
-        "bucket_centers": _centers(rng, "feature", "Port")
-        + [{"cluster_id": i, "feature": "Packets_B10", "weight": i * 0.75} for i in range(0, 13, 2)],
+        "bucket_centers": _centers(rng, "feature", "Port") + buckets[::2],
         "port_watchlist": [
             {"set_id": 100 - index, "ports_str": text}
             for index, text in enumerate(
@@ -154,7 +155,7 @@ def _lines(rng: random.Random) -> list[dict]:
         "1,23, 5,6,1.0,1,1,true,Aria",
         "1,23,+5,6,1.0,1,1,true,Aria",
         "1,23,５,6,1.0,1,1,true,Aria",
-        "1,23,5 ,6,1.0,1,1,true,Aria",
+        "1,23,5\u2028,6,1.0,1,1,true,Aria",
         "1,23,5,1234567890123456789,1.0,1,1,true,Aria",
         "1,23,5,6,1.,1,1,true,Aria",
         "1,23,5,6,1e3,1,1,true,Aria",

@@ -4,10 +4,22 @@ from pyspark.ml.evaluation import ClusteringEvaluator
 
 from scansift.frames import small_frame
 from scansift.operators import centers
+from scansift.operators.agreement import model_agreement
 from scansift.operators.centers import CenterModel
-from scansift.operators.cluster_reports import is_flagged, label_ratios, model_agreement
-from scansift.operators.features import FEATURE_SETS, FeatureSpace, assemble_features, weighted_points
-from scansift.operators.kmeans import Clustering, KMeansSettings, fit_feature_sets, fit_kmeans
+from scansift.operators.cluster_reports import is_flagged, label_ratios
+from scansift.operators.features import (
+    FEATURE_SETS,
+    FeatureSpace,
+    assemble_features,
+    weighted_points,
+)
+from scansift.operators.kmeans import (
+    Clustering,
+    KMeansSettings,
+    fit_feature_sets,
+    fit_kmeans,
+    merge_closest,
+)
 from scansift.queries import fitted_models, stored_models
 from scansift.sources.tables import read_profiles
 from tests.helpers import (
@@ -38,7 +50,7 @@ def test_ties_go_to_the_lowest_id_and_unknown_ports_are_ignored(spark):
 
 
 def test_a_model_must_be_small_and_have_known_features(spark, monkeypatch):
-    odd = small_frame(spark, [(0, "colour", 1.0)], "cluster_id bigint, feature string, weight double")
+    odd = spark.sql("SELECT 0L AS cluster_id, 'colour' AS feature, 1D AS weight")
     with pytest.raises(ValueError, match="colour"):
         CenterModel.from_weights(odd)
     monkeypatch.setattr(centers, "MAX_COORDINATES", 3)
@@ -83,6 +95,14 @@ def test_few_different_points_give_few_centers(spark, texts, clusters):
     assert (fit.clusters, fit.scanners, fit.cost) == (clusters, len(texts), pytest.approx(0))
 
 
+def test_merging_joins_the_clusters_that_cost_least_not_the_nearest(spark):
+    texts = ["23"] * 50 + ["23-2323"] * 50 + ["80-443-8080-8000"] * 3 + ["80-443"]
+    merged = merge_closest(fit_kmeans(profiles_of(spark, texts), "ports_only"), k=3)
+    assert merged.space.ports == ("23", "2323", "443", "80", "8000", "8080")
+    expected = [[0, 0, 1, 1, 0.75, 0.75], [1, 0, 0, 0, 0, 0], [1, 1, 0, 0, 0, 0]]
+    assert sorted(merged.centers.tolist()) == expected
+
+
 def test_the_layout_of_the_input_does_not_change_the_model(spark, small_dir):
     profiles, settings = read_profiles(spark, small_dir), KMeansSettings(k=12)
     first = fit_kmeans(profiles, "bucket_ports", settings).model
@@ -154,6 +174,22 @@ def test_the_count_with_the_best_silhouette_is_chosen(spark, small_dir):
     assert scores[100].cost < min(0.2 * scores[100].spread, scores[10].cost)
 
 
+def test_stability_equals_counting_all_pairs_of_scanners(spark, small_dir):
+    profiles, rows = read_profiles(spark, small_dir), read_rows(small_dir)
+    vectors = plain_vectors(rows, "ports_only", plain_top_ports(rows))
+
+    def grouped_together(seed: int) -> np.ndarray:
+        model = fit_kmeans(profiles, "ports_only", KMeansSettings(seed=seed)).model
+        clusters = squared_distances(vectors, model.centers).round(9).argmin(axis=1)
+        return (clusters[:, None] == clusters)[np.triu_indices(len(rows), 1)]
+
+    one, other = grouped_together(123), grouped_together(125)
+    chance = one.mean() * other.mean()
+    index = ((one & other).mean() - chance) / ((one.mean() + other.mean()) / 2 - chance)
+    found = {row[:2]: row[2] for row in fitted_models.cluster_stability(spark, small_dir).collect()}
+    assert len(found) == 3 and found[123, 125] == pytest.approx(index)
+
+
 def test_a_saved_model_fits_later_reports(spark, medium_dir):
     result = fitted_models.score_feed_with_saved_model(spark, medium_dir).toPandas()
     profiles = read_rows(medium_dir)

@@ -110,7 +110,7 @@ def test_very_long_lines_are_cut_whole(spark):
 @pytest.mark.parametrize(
     ("kind", "fitting", "unfitting"),
     [
-        ("bigint", ["0", "-007", "9" * 18], ["", "+1", "1.0", " 1", "1 ", "9" * 19, "１"]),
+        ("bigint", ["0", "-007", "9" * 18], ["", "+1", "1.0", " 1", "1\u2028", "9" * 19, "１"]),
         ("double", ["1", "-1.50"], ["1.", ".5", "1e3", "NaN"]),
         ("boolean", ["true", "FALSE", "tRuE"], ["t", "1", "truefalse", "falſe"]),
     ],

@@ -78,7 +78,7 @@ def test_reporting_from_the_command_line(spark, csv_dir, tmp_path, capsys):
     paths = [tmp_path / "bucket", tmp_path / "ports"]
     main(["report", csv_dir, *map(str, paths), "--k", "15", "--threshold", "0.12"])
     printed = capsys.readouterr().out
-    for part in ("without bucket", "statistics", "correlations", "histogram", "scores", "countries"):
+    for part in ("bucket", "statistics", "correlations", "histogram", "scores", "countries"):
         assert f"{part}:" in printed
     for path in paths:
         (file,) = path.glob("*.csv")

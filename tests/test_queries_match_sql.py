@@ -1,6 +1,10 @@
 """Every query that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from operator import itemgetter
+
 import pytest
+from pyspark.sql import Row
 
 from scansift.queries.catalog import all_queries, sql_of
 from tests.helpers import assert_same_rows, physical_plan, run_sql
@@ -23,36 +27,45 @@ SIZE_DEPENDENT = [
 ]
 
 
-def check(spark, name: str, folder: str) -> int:
-    result, expected = QUERIES[name](spark, folder), run_sql(folder, sql_of(QUERIES[name]))
-    rows = expected.fetchall()
-    assert result.columns == expected.columns
-    assert_same_rows(result, rows)
-    plan = physical_plan(result)
+def check(spark, name: str, folder: str) -> list[Row]:
+    result = QUERIES[name](spark, folder)
+    rows, plan = result.collect(), physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
-    return len(rows)
+    if name in WITH_SQL:
+        expected = run_sql(folder, sql_of(QUERIES[name]))
+        assert result.columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
+    return rows
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
+class TestEveryQuery:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def checks(request, spark):
+        """The checks of the selected tests, run side by side, as each mostly waits for Spark."""
+        selected = (item for item in request.session.items if "checks" in item.fixturenames)
+        cases = [itemgetter("name", "tables")(item.callspec.params) for item in selected]
+        pool = ThreadPoolExecutor(6)
+        yield {
+            (name, tables): pool.submit(check, spark, name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
+    @pytest.mark.parametrize("name", WITH_SQL)
+    @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+    def test_matches_its_sql(self, checks, name, tables):
+        rows = checks[name, tables].result()
+        assert rows or tables != "odd_dir", "the odd rows should give every query work"
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows(spark, odd_dir, name):
-    assert check(spark, name, odd_dir) > 0
+    @pytest.mark.parametrize("name", QUERIES)
+    @pytest.mark.parametrize("tables", ["empty_dir", "blank_dir"])
+    def test_copes_with_next_to_no_data(self, checks, name, tables):
+        rows = checks[name, tables].result()
+        assert all(row.asDict().get("scanners", 0) <= (tables == "blank_dir") for row in rows)
 
 
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_large_data(spark, odd_dir, as_if_huge, name):
     check(spark, name, odd_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_without_any_scanner(spark, empty_dir, name):
-    if name in WITH_SQL:
-        check(spark, name, empty_dir)
-    else:
-        rows = QUERIES[name](spark, empty_dir).collect()
-        assert not any(row.asDict().get("scanners") for row in rows)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from scansift.frames import small_frame
 from scansift.operators.centers import CenterModel
 from scansift.operators.features import FeatureSpace
+from scansift.schemas import PROFILE_TYPES
 from scansift.session import default_settings
 from scansift.sources import outputs
 from scansift.sources.profile_csv import parse_lines, read_lines, scan_csv
 from scansift.sources.stored_table import MergedTable, StoredTable
-from scansift.sources.tables import PROFILE_TYPES
 from tests.helpers import assert_same_rows
 from tests.made_up_tables import HEADER
 
@@ -32,7 +32,7 @@ MODEL = CenterModel(
 
 def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3000)]
-    (tmp_path / "a.csv").write_text("﻿" + "\r\n".join(lines), encoding="utf-8")
+    (tmp_path / "a.csv").write_text("\ufeff" + "\r\n".join(lines), encoding="utf-8")
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         rows = read_lines(spark, str(tmp_path)).collect()
@@ -141,12 +141,14 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.commit({})
 
 
-def test_upserts_merge_and_are_folded_in_time(spark, tmp_path):
+def test_upserts_are_folded_without_rewriting_the_bulk(spark, tmp_path):
     def add_up(rows):
-        return rows.groupBy("day").agg(F.sum("n").alias("n"))
-
-    table = MergedTable(spark, str(tmp_path), DAILY, add_up, max_parts=2)
-    for count in range(1, 5):
-        table.upsert(small_frame(spark, [(MONDAY, 1)], DAILY))
-        assert_same_rows(table.current(), [(MONDAY, count)])
-        assert len(table.parts) <= 2
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
+    table = MergedTable(spark, str(tmp_path), "id bigint, n bigint", add_up, max_parts=3)
+    table.upsert(spark.range(50_000).withColumn("n", F.lit(0)))
+    (bulk,) = table.parts.values()
+    for count in range(1, 7):
+        table.upsert(spark.range(1).withColumn("n", F.lit(1)))
+        assert_same_rows(table.current().where("id < 2"), [(0, count), (1, 0)])
+        assert len(table.parts) <= 3 and bulk in table.parts.values()

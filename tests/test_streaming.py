@@ -32,11 +32,17 @@ class Inbox:
     def __init__(self, spark, folder: Path) -> None:
         folder.mkdir()
         self.folder, self.files = folder, 0
-        self.stream = read_report_stream(spark, str(folder), files_per_batch=1)
+        self.stream = read_report_stream(spark, str(folder), batch_bytes=1)
 
     def deliver(self, reports: list[dict]) -> None:
         self.files += 1
-        write_table(self.folder / f"{self.files}.parquet", "profile_feed", reports)
+        draft = self.folder / ".draft"
+        write_table(draft, "profile_feed", reports)
+        draft.rename(self.folder / f"{self.files}.parquet")
+
+    def await_processing(self, query) -> None:
+        while sum(batch.numInputRows > 0 for batch in query.recentProgress) < self.files:
+            query.processAllAvailable()
 
 
 @pytest.fixture
@@ -114,10 +120,16 @@ def test_a_late_report_joins_two_spells(spark, inbox, tmp_path):
 
 def test_a_cluster_is_withdrawn_while_the_job_runs(spark, inbox, tmp_path):
     job = FlaggedClusters(spark, str(tmp_path / "job"), TELNET_OR_WEB)
-    inbox.deliver([report(0, mirai=True), report(1), report(2), report(3)])
-    assert_same_rows(job.catch_up(inbox.stream), [(START.date(), 0, 4, 1, 0.25)])
-    inbox.deliver([report(4)])
-    assert job.catch_up(inbox.stream).isEmpty()
+    query = job.start(inbox.stream, every="100 milliseconds")
+    try:
+        inbox.deliver([report(0, mirai=True), report(1), report(2), report(3)])
+        inbox.await_processing(query)
+        assert_same_rows(job.result(), [(START.date(), 0, 4, 1, 0.25)])
+        inbox.deliver([report(4)])
+        inbox.await_processing(query)
+        assert job.result().isEmpty()
+    finally:
+        query.stop()
 
 
 def test_centers_forget_by_event_time_across_restarts(spark, inbox, tmp_path):
@@ -144,5 +156,6 @@ def test_moved_centers_fit_held_out_traffic_better(spark, medium_dir, inbox, tmp
     job.catch_up(inbox.stream)
 
     later = read_feed(spark, medium_dir).where(f"sent_at >= TIMESTAMP_NTZ '{cut}'")
-    before, after = (m.assign(later).agg({"distance": "avg"}).first() for m in (stored, job.model()))
+    before = stored.assign(later).agg({"distance": "avg"}).first()
+    after = job.model().assign(later).agg({"distance": "avg"}).first()
     assert after[0] < 0.9 * before[0]
