@@ -66,28 +66,31 @@ def count_scanners(baskets: DataFrame) -> int:
 
 def port_counts(baskets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and ``port``, with the weights of the baskets that hold it."""
-    return sum_weights(baskets.withColumn("port", F.explode("ports")), *by, "port")
+    # From a plain explode Spark infers a filter that would parse every row before it is collapsed.
+    held = baskets.withColumn("port", F.explode_outer("ports")).where(F.col("port").isNotNull())
+    return sum_weights(held, *by, "port")
 
 
-def and_everyone(ports: Column | str) -> Column:
-    """The ports and a null, so that the pass that counts ports also counts all rows under null."""
-    return F.array_append(ports, F.lit(None).cast("string"))
+def each_port_and_null(ports: Column | str = "ports") -> Column:
+    """A row per port and one with null, so that counting ports also counts all rows, under null."""
+    return F.explode(F.array_append(ports, F.lit(None).cast("string")))
 
 
 class Populations:
-    """The scanners in each group, read from the null port of counts over :func:`and_everyone`."""
+    """Each group's scanners, from port counts that were made with :func:`each_port_and_null`."""
 
     def __init__(self, counts: DataFrame, by: Sequence[str] = ()) -> None:
         everyone = counts.where(F.col("port").isNull())
         sizes = everyone.select(*by, F.col("scanners").alias("population"))
         self._by = by
-        self._sizes = Lookup.of(sizes) if by else sum(size for (size,) in sizes.collect())
+        self._per_group = Lookup.of(sizes) if by else None
+        self._overall = None if by else sum(row.population for row in sizes.collect())
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``population`` of each row's group. A null key forms no group."""
-        if self._by:
-            return self._sizes.join(rows, self._by)
-        return rows.withColumn("population", F.lit(self._sizes).cast("long"))
+        if self._per_group:
+            return self._per_group.join(rows, self._by)
+        return rows.withColumn("population", F.lit(self._overall).cast("long"))
 
 
 def most_scanned_first() -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scansift.functions.distances import nearest_center
 from scansift.functions.ports import ports_among, split_ports
-from scansift.operators.baskets import and_everyone
+from scansift.operators.baskets import each_port_and_null
 from scansift.operators.features import MEASURES, PORT_PREFIX, FeatureSpace
 
 # A model is a parameter that every task holds, so its size is checked: at most 32 MB of doubles.
@@ -134,10 +134,10 @@ def cluster_totals(assigned: DataFrame, model: CenterModel) -> ClusterTotals:
     if not clusters:
         return totals
 
-    held = and_everyone(ports_among("ports", model.space.ports))
+    held = each_port_and_null(ports_among("ports", model.space.ports))
     weight = F.col("scanners")
     cells = (
-        assigned.withColumn("port", F.explode(held))
+        assigned.withColumn("port", held)
         .groupBy("cluster_id", "port")
         .agg(
             F.sum(weight),

@@ -17,10 +17,9 @@ from scansift.functions.numbers import DEFAULT_SUPPORT, Support, ceil_share, exc
 from scansift.functions.ports import port_array
 from scansift.operators.baskets import (
     Populations,
-    and_everyone,
     count_scanners,
+    each_port_and_null,
     keep_ports,
-    port_counts,
     sum_weights,
     weight_columns,
 )
@@ -44,7 +43,7 @@ def frequent_sets(
         raise ValueError(f"max_size must be at least 1, got {max_size}.")
     if max_size != 1:
         baskets = materialize(baskets)
-    counts = materialize(port_counts(baskets.withColumn("ports", and_everyone("ports")), by))
+    counts = materialize(sum_weights(baskets.withColumn("port", each_port_and_null()), *by, "port"))
     populations = Populations(counts, by)
     min_count = support.min_count(F.col("population"))
     singles = populations.attach(counts.dropna(subset="port")).where(F.col("scanners") >= min_count)

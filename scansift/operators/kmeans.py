@@ -102,6 +102,8 @@ def fit_points(
             maxIter=settings.max_iterations,
             tol=settings.tolerance,
             weightCol="weight",
+            # The block solver, which MLlib may pick by itself, fails with fewer than k centers.
+            solver="row",
         )
         vectors = with_vectors(_training_rows(points, rows, scanners), space)
         training = materialize(vectors.select("features", "weight"))

@@ -35,10 +35,9 @@ class PairCounter:
     def __init__(self, baskets: DataFrame, keys: Sequence[str] = ()) -> None:
         self._keys = list(keys)
         self._carried = ["basket", *keys, *weight_columns(baskets)]
-        collapsed = sum_weights(baskets, *keys, "ports").where(F.size("ports") > 1)
-        stored = with_row_id(collapsed, "basket")
+        stored = with_row_id(sum_weights(baskets, *keys, "ports"), "basket")
         self.widest: int = stored.select(F.max(F.size("ports"))).first()[0] or 0
-        self._narrow = stored.where(F.size("ports") <= NARROW_WIDTH)
+        self._narrow = stored.where(F.size("ports").between(2, NARROW_WIDTH))
         self._wide = stored.where(F.size("ports") > NARROW_WIDTH)
 
     def frequent(self, min_count: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from scansift.functions.numbers import Support, ceil_share
 from scansift.functions.ports import port_array, ports_among
 from scansift.operators.baskets import (
     TOP_PORTS,
-    and_everyone,
+    each_port_and_null,
     most_scanned_first,
     port_counts,
     sum_weights,
@@ -43,7 +43,7 @@ class _Cooccurrence:
     @classmethod
     def count(cls, baskets: DataFrame, vocabulary: Sequence[str]) -> "_Cooccurrence":
         patterns = sum_weights(baskets, ports_among("ports", vocabulary).alias("ports"))
-        held = F.explode(and_everyone("ports"))
+        held = each_port_and_null()
         cells = sum_weights(patterns.withColumn("port_a", held).withColumn("port_b", held), *PAIR)
         slots = {port: slot for slot, port in enumerate([None, *vocabulary])}
         counts = np.zeros((len(slots), len(slots)), dtype=object)

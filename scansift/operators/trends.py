@@ -10,8 +10,8 @@ from scansift.functions.ports import port_array, split_ports
 from scansift.operators.baskets import (
     TOP_PORTS,
     Populations,
-    and_everyone,
     count_scanners,
+    each_port_and_null,
     most_scanned_first,
     port_counts,
     weighted_baskets,
@@ -29,7 +29,7 @@ EMERGING_SUPPORT = Support(share=0.005, at_least=5)
 
 def _sightings(feed: DataFrame) -> DataFrame:
     """Each ``day``, ``scanner_id`` and ``port`` once, and each day's scanners under port null."""
-    port = F.explode(and_everyone(split_ports())).alias("port")
+    port = each_port_and_null(split_ports()).alias("port")
     return dated(feed).select("day", "scanner_id", port).distinct()
 
 

@@ -18,14 +18,15 @@ from scansift.schemas import LABEL
 from scansift.sources.tables import read_profiles
 
 _FREQUENT_SETS = f"""{SCANNERS}, {held_sets(MIN_COUNT)},
-frequent AS (
-    SELECT held.ports, count(*) AS scanners, count(*) FILTER (mirai) AS labelled
-    FROM (
-        SELECT row_id, [port] AS ports FROM held_ports
-        UNION ALL SELECT row_id, [port_a, port_b] FROM held_pairs
-        UNION ALL SELECT row_id, [port_a, port_b, port_c] FROM held_triples
-    ) held JOIN profiles USING (row_id)
-    GROUP BY held.ports HAVING count(*) >= {MIN_COUNT}
+held AS (
+    SELECT row_id, [port] AS ports FROM held_ports
+    UNION ALL SELECT row_id, [port_a, port_b] FROM held_pairs
+    UNION ALL SELECT row_id, [port_a, port_b, port_c] FROM held_triples
+),
+frequent AS MATERIALIZED (
+    SELECT ports, count(*) AS scanners,
+           count(*) FILTER (row_id IN (SELECT row_id FROM profiles WHERE mirai)) AS labelled
+    FROM held GROUP BY ports HAVING count(*) >= {MIN_COUNT}
 )"""
 
 

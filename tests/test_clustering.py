@@ -89,9 +89,17 @@ def test_planted_groups_are_recovered(spark):
     assert len(found) == len({cluster for _, cluster in found}) == 3
 
 
-@pytest.mark.parametrize(("texts", "clusters"), [(["23", "80", "22"] * 10, 3), ([None] * 4, 1)])
+@pytest.mark.parametrize(
+    ("texts", "clusters"),
+    [
+        (["23", "80", "22"] * 10, 3),
+        ([None] * 4, 1),
+        (["-".join(map(str, range(first, 200))) for first in range(4)], 4),
+    ],
+    ids=["sparse", "portless", "dense"],
+)
 def test_few_different_points_give_few_centers(spark, texts, clusters):
-    fit = fit_kmeans(profiles_of(spark, texts), "ports_only")
+    fit = fit_kmeans(profiles_of(spark, texts), "ports_only", KMeansSettings(n_ports=200))
     assert (fit.clusters, fit.scanners, fit.cost) == (clusters, len(texts), pytest.approx(0))
 
 

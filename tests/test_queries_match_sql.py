@@ -1,4 +1,4 @@
-"""Every query that has a SQL statement returns what DuckDB computes from it."""
+"""Every query runs on all kinds of tables, and returns what DuckDB computes from its SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
@@ -10,7 +10,6 @@ from scansift.queries.catalog import all_queries, sql_of
 from tests.helpers import assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
-WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 # One query for each way in which an operator changes course on large data.
 SIZE_DEPENDENT = [
@@ -32,8 +31,8 @@ def check(spark, name: str, folder: str) -> list[Row]:
     rows, plan = result.collect(), physical_plan(result)
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
-    if name in WITH_SQL:
-        expected = run_sql(folder, sql_of(QUERIES[name]))
+    if sql := sql_of(QUERIES[name]):
+        expected = run_sql(folder, sql)
         assert result.columns == expected.columns
         assert_same_rows(rows, expected.fetchall())
     return rows
@@ -53,9 +52,9 @@ class TestEveryQuery:
         }
         pool.shutdown(cancel_futures=True)
 
-    @pytest.mark.parametrize("name", WITH_SQL)
+    @pytest.mark.parametrize("name", QUERIES)
     @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-    def test_matches_its_sql(self, checks, name, tables):
+    def test_runs_and_matches_any_sql(self, checks, name, tables):
         rows = checks[name, tables].result()
         assert rows or tables != "odd_dir", "the odd rows should give every query work"
 

@@ -5,13 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from scansift.operators.baskets import port_counts
+from scansift.operators.baskets import port_counts, weighted_baskets
 from scansift.operators.trends import daily_baskets, daily_top_ports
 from scansift.plans.deliveries import pending_reports
 from scansift.queries.catalog import all_queries
 from scansift.session import default_settings
 from scansift.sources.profile_csv import parse_lines
-from scansift.sources.tables import read_feed, read_table
+from scansift.sources.tables import read_feed, read_profiles, read_table
 from tests.helpers import physical_plan
 
 
@@ -66,6 +66,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     assert re.search(r"WindowGroupLimit .* Partial", physical_plan(tops))
 
 
+def test_port_lists_are_parsed_once_and_only_after_collapsing(spark, small_dir):
+    plan = physical_plan(port_counts(weighted_baskets(read_profiles(spark, small_dir))))
+    assert "split(" not in plan.partition("hashpartitioning(ports_scanned_str")[2]
+    assert "partial_count" in plan
+
+
 def test_filters_do_not_repeat_expensive_expressions(spark, small_dir, plan_of):
     assert plan_of("cluster_outliers").count("ArrowEvalPython") == 2
     parsed = parse_lines(read_table(spark, small_dir, "profile_lines"))
