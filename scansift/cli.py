@@ -23,6 +23,7 @@ from scansift.schemas import PROFILE_TYPES, SCHEMAS
 from scansift.session import build_session
 from scansift.sources.outputs import check_outputs, load_model, save_model
 from scansift.sources.profile_csv import ALL_COLUMNS, read_lines, scan_csv
+from scansift.sources.tables import is_parquet
 from scansift.streaming.archive import ReportArchive
 from scansift.streaming.clusters import FlaggedClusters, MovingCenters
 from scansift.streaming.ports import DailyTopPorts, WatchlistSupport
@@ -131,7 +132,7 @@ def _read(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def _model(spark: SparkSession, path: str) -> CenterModel:
     """A saved model, or a ``.parquet`` table of weights."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return CenterModel.from_weights(spark.read.parquet(path))
     return load_model(spark, path)
 

@@ -1,4 +1,4 @@
-"""Distinct counts from mergeable HyperLogLog sketches, so only sketches are shuffled."""
+"""Distinct counts from HyperLogLog sketches, which merge however large a group is."""
 
 from collections.abc import Sequence
 

@@ -28,14 +28,14 @@ EMERGING_SUPPORT = Support(share=0.005, at_least=5)
 
 
 def _sightings(feed: DataFrame) -> DataFrame:
-    """Each ``day``, ``scanner_id`` and ``port`` once, and each day's scanners under port null."""
-    port = each_port_and_null(split_ports()).alias("port")
-    return dated(feed).select("day", "scanner_id", port).distinct()
+    """Each dated report's ``day`` and ``scanner_id``, once per ``port`` and once with port null."""
+    return dated(feed).select("day", "scanner_id", each_port_and_null(split_ports()).alias("port"))
 
 
-def _daily_port_scanners(sightings: DataFrame) -> DataFrame:
+def _daily_port_scanners(feed: DataFrame) -> DataFrame:
     """Per ``day`` and ``port``: its different ``scanners``, and the day's as ``population``."""
-    counts = materialize(sightings.groupBy("day", "port").agg(F.count("*").alias("scanners")))
+    scanners = F.count_distinct("scanner_id").alias("scanners")
+    counts = materialize(_sightings(feed).groupBy("day", "port").agg(scanners))
     return Populations(counts, ["day"]).attach(counts.dropna(subset="port"))
 
 
@@ -51,7 +51,7 @@ def port_surges(
     before = Window.partitionBy("port").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
     scanners, earlier = F.col("scanners"), F.col("earlier")
     return (
-        _daily_port_scanners(_sightings(feed))
+        _daily_port_scanners(feed)
         .withColumn("earlier", F.coalesce(F.sum(scanners).over(before), F.lit(0)))
         .where(F.datediff("day", F.lit(first_day)) >= days)
         .where(scanners >= support.min_count(F.col("population")))
@@ -70,12 +70,11 @@ def emerging_pairs(
     are put together, which keeps the busiest scanner's basket small.
     """
     min_count = support.min_count(F.col("population"))
-    sightings = materialize(_sightings(feed))
-    frequent = _daily_port_scanners(sightings).where(F.col("scanners") >= min_count)
+    frequent = _daily_port_scanners(feed).where(F.col("scanners") >= min_count)
     baskets = (
-        join_lookup(sightings, frequent.drop("scanners"), ["day", "port"])
+        join_lookup(_sightings(feed), frequent.drop("scanners"), ["day", "port"])
         .groupBy("day", "population", "scanner_id")
-        .agg(F.sort_array(F.collect_list("port")).alias("ports"), F.lit(1).alias("scanners"))
+        .agg(F.sort_array(F.collect_set("port")).alias("ports"), F.lit(1).alias("scanners"))
     )
     pairs = materialize(PairCounter(baskets, ["day", "population"]).frequent(min_count))
 

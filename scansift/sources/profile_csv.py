@@ -19,6 +19,7 @@ from scansift.functions.csv_fields import TYPE_PATTERNS, fits_type, split_fields
 from scansift.operators.joins import join_lookup
 from scansift.schemas import PORTS_TEXT, PROFILE_TYPES, SCHEMAS
 from scansift.scratch import materialize
+from scansift.sources.tables import is_parquet
 
 ID_COLUMN = "scanner_id"
 COLUMN_TYPES = {ID_COLUMN: "bigint", **PROFILE_TYPES}
@@ -32,19 +33,12 @@ SHAPE_PROBLEMS = ("unusable_header", "blank_line", "broken_quoting", "field_coun
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, folder or glob; or of a ``.parquet`` table that holds lines."""
-    if path.rstrip("/").endswith(".parquet"):
+    if is_parquet(path):
         return spark.read.schema(SCHEMAS["profile_lines"]).parquet(path)
 
     # A large file is read in many blocks. Lines are numbered within their block, and blocks are
     # shifted by the lines before them. The numbers are stored, as two scans may cut differently.
-    numbered = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
-        )
-    )
+    numbered = materialize(_text_blocks(spark, path))
     blocks = numbered.groupBy("file_name", "block").agg(
         F.count("*").alias("lines"), F.max("row").alias("last_row")
     )
@@ -55,6 +49,27 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _text_blocks(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        F.col("value").alias("line"),
+    )
+
+
+def _unnumbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
+    """Lines that need no stored copy of the files, and how many too many data lines they have.
+
+    Only headers get their number. Each also comes once more as a data line, which is never valid.
+    """
+    text = _text_blocks(spark, path)
+    first_line = F.min_by("line", "row").alias("line")
+    headers = materialize(text.where(F.col("block") == 0).groupBy("file_name").agg(first_line))
+    data = text.select("file_name", "line", F.lit(0))
+    return headers.withColumn("line_no", F.lit(1)).union(data), headers.count()
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     # Behind a generator the line is split once, however many later filters mention its fields.
     return lines.withColumn("fields", F.explode(F.array(split_fields(F.col("line")))))
@@ -131,10 +146,14 @@ def scan_csv(
 
     ``columns`` are those that a file must have; leave out the id for files that carry none.
     """
-    parsed = parse_lines(read_lines(spark, path), columns)
+    if is_parquet(path):
+        lines, surplus = read_lines(spark, path), 0
+    else:
+        lines, surplus = _unnumbered_lines(spark, path)
+    parsed = parse_lines(lines, columns)
     stored = materialize(parsed.select(*(keep or columns), F.isnull("problem").alias("is_valid")))
     valid, invalid = stored.agg(F.count_if("is_valid"), F.count_if(~F.col("is_valid"))).first()
-    return LoadedProfiles(stored.where("is_valid").drop("is_valid"), valid, invalid)
+    return LoadedProfiles(stored.where("is_valid").drop("is_valid"), valid, invalid - surplus)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:

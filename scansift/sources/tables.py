@@ -10,6 +10,11 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def is_parquet(path: str) -> bool:
+    """Whether a file or folder is named as a Parquet table."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of the folder, read with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))

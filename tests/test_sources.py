@@ -42,6 +42,16 @@ def test_lines_keep_their_numbers_when_files_are_read_in_blocks(spark, tmp_path)
     )
 
 
+def test_scanning_in_blocks_counts_repeated_headers_but_not_real_ones(spark, tmp_path):
+    valid = [f"{number},23,,,,,,," for number in range(500)]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *valid, HEADER, "", *valid]))
+    (tmp_path / "headless.csv").write_text("\n".join(valid[:3]))
+    (tmp_path / "empty.csv").touch()
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        loaded = scan_csv(spark, str(tmp_path))
+    assert (loaded.valid_lines, loaded.invalid_lines, loaded.profiles.count()) == (1000, 4, 1000)
+
+
 def test_each_invalid_line_says_why(spark, tmp_path):
     # These lines are corrupted on purpose; they are made up for the test.
     problems = {
