@@ -1,6 +1,6 @@
 """Squared Euclidean distances from points to a fixed set of centers.
 
-This is the one hot loop that runs in Python: an Arrow batch at a time, it is about four times
+This is the one hot loop that runs in Python: an Arrow batch at a time, it is several times
 faster than the same arithmetic in Spark's interpreted array functions. The UDFs are closures over
 NumPy arrays, so executors do not need this package installed.
 """
@@ -13,15 +13,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from scansift.functions.ports import SEPARATOR
+
 
 def _distance_matrix(
     centers: np.ndarray, vocabulary: Sequence[str]
 ) -> Callable[[pa.Array, pa.Array], np.ndarray]:
     """A function from a batch of points to one row of distances per point.
 
-    Scanning a port changes the distance to a center by ``1 - 2 * weight``, so the cost follows the
-    ports scanned and not the vocabulary. Terms are added in slot order, which gives equal points
-    equal bits whatever their batch and port order.
+    Ports come as dash-joined text, and each different text of a batch is worked out once. Scanning
+    a port changes the distance to a center by ``1 - 2 * weight``. Those terms are added in slot
+    order, which gives equal points equal bits whatever their batch and port order.
     """
     known_ports = list(vocabulary)
     measure_count = centers.shape[1] - len(known_ports)
@@ -29,13 +31,18 @@ def _distance_matrix(
     without_ports = (port_centers**2).sum(axis=1)
     change_by_port = np.ascontiguousarray(1 - 2 * port_centers.T)
 
-    def distances(measures: pa.Array, ports: pa.Array) -> np.ndarray:
-        result = np.tile(without_ports, (len(ports), 1))
-        slots = pc.index_in(ports.flatten(), pa.array(known_ports, ports.type.value_type))
+    def distances(measures: pa.Array, text: pa.Array) -> np.ndarray:
+        texts = text.fill_null("").dictionary_encode()
+        pieces = pc.split_pattern(texts.dictionary, SEPARATOR)
+        owners = pc.list_parent_indices(pieces).to_numpy()
+        slots = pc.index_in(pieces.flatten(), pa.array(known_ports, text.type))
         slots = slots.fill_null(-1).to_numpy()
-        owners = np.repeat(np.arange(len(ports)), ports.value_lengths().to_numpy())
+        by_text = np.tile(without_ports, (len(pieces), 1))
         for slot in np.unique(slots[slots >= 0]):
-            result[owners[slots == slot]] += change_by_port[slot]
+            # NumPy adds once per different index, so a port repeated in a text counts once.
+            by_text[owners[slots == slot]] += change_by_port[slot]
+
+        result = by_text[texts.indices.to_numpy()]
         values = measures.flatten().to_numpy(zero_copy_only=False)
         for slot in range(measure_count):
             result += (values[slot::measure_count, None] - measure_centers[:, slot]) ** 2
@@ -47,12 +54,12 @@ def _distance_matrix(
 def nearest_center(
     cluster_ids: np.ndarray, centers: np.ndarray, vocabulary: Sequence[str]
 ) -> Callable[..., Column]:
-    """A UDF of ``(measures, ports)`` giving ``cluster_id`` and ``distance``; ties to the first."""
+    """A UDF of ``(measures, text)`` giving ``cluster_id`` and ``distance``; ties to the first."""
     distances = _distance_matrix(centers, vocabulary)
 
     @F.arrow_udf("cluster_id bigint, distance double")
-    def nearest(measures: pa.Array, ports: pa.Array) -> pa.Array:
-        matrix = distances(measures, ports)
+    def nearest(measures: pa.Array, text: pa.Array) -> pa.Array:
+        matrix = distances(measures, text)
         best = matrix.argmin(axis=1)
         distance = matrix[np.arange(len(best)), best].clip(min=0)
         return pa.StructArray.from_arrays([cluster_ids[best], distance], ["cluster_id", "distance"])
@@ -63,7 +70,7 @@ def nearest_center(
 def mean_member_distances(
     cluster_ids: np.ndarray, means: np.ndarray, variances: np.ndarray, vocabulary: Sequence[str]
 ) -> Callable[..., Column]:
-    """A UDF of ``(measures, ports, cluster_id)`` giving a point's mean distance to whole clusters.
+    """A UDF of ``(measures, text, cluster_id)`` giving a point's mean distance to whole clusters.
 
     ``own`` is that to its own cluster, itself included, and ``other`` the lowest to another one.
     The mean squared distance to a cluster's members is the squared distance to their mean plus
@@ -72,8 +79,8 @@ def mean_member_distances(
     distances = _distance_matrix(means, vocabulary)
 
     @F.arrow_udf("own double, other double")
-    def to_members(measures: pa.Array, ports: pa.Array, cluster_id: pa.Array) -> pa.Array:
-        matrix = (distances(measures, ports) + variances).clip(min=0)
+    def to_members(measures: pa.Array, text: pa.Array, cluster_id: pa.Array) -> pa.Array:
+        matrix = (distances(measures, text) + variances).clip(min=0)
         home = np.arange(len(matrix)), np.searchsorted(cluster_ids, cluster_id.to_numpy())
         own = matrix[home]
         matrix[home] = np.inf

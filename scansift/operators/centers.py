@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.distances import nearest_center
-from scansift.functions.ports import ports_among, split_ports
+from scansift.functions.ports import join_ports, ports_among
 from scansift.operators.baskets import each_port_and_null
 from scansift.operators.features import MEASURES, PORT_PREFIX, FeatureSpace
+from scansift.schemas import PORTS_TEXT
 
 # A model is a parameter that every task holds, so its size is checked: at most 32 MB of doubles.
 MAX_COORDINATES = 4_000_000
@@ -60,17 +61,20 @@ class CenterModel:
         """The same clusters with other coordinates."""
         return replace(self, centers=centers)
 
-    def nearest(self, measures: Column | str = "measures", ports: Column | str = "ports") -> Column:
+    def nearest(self, measures: Column | str = "measures") -> Column:
         """A struct of a point's ``cluster_id`` and its squared ``distance`` to that center."""
-        if not len(self.cluster_ids):
-            return F.lit(None).cast("struct<cluster_id: bigint, distance: double>")
-        return nearest_center(self.cluster_ids, self.centers, self.space.ports)(measures, ports)
+        return self._nearest(measures, join_ports("ports"))
 
     def nearest_to_profile(self) -> Column:
         """:meth:`nearest` for a profile row; null if it has no vector in the model's space."""
-        nearest = self.nearest(self.space.measure_values(), split_ports())
+        nearest = self._nearest(self.space.measure_values(), PORTS_TEXT)
         return F.when(self.space.has_vector(), nearest)
 
+    def _nearest(self, measures: Column | str, text: Column | str) -> Column:
+        if not len(self.cluster_ids):
+            return F.lit(None).cast("struct<cluster_id: bigint, distance: double>")
+        return nearest_center(self.cluster_ids, self.centers, self.space.ports)(measures, text)
+
     def assign_points(self, points: DataFrame) -> DataFrame:
         """Add ``cluster_id`` and ``distance`` to points, or to baskets if only ports matter."""
         if not self.space.measures:

@@ -8,6 +8,7 @@ from scansift.functions.ports import join_ports
 from scansift.operators.baskets import sum_weights
 from scansift.operators.joins import Lookup, join_lookup
 from scansift.operators.similarity import LargeSets, shareable_subsets, verified, with_partner_sizes
+from scansift.scratch import materialize
 
 
 def label_lookalikes(baskets: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -42,7 +43,7 @@ def label_lookalikes(baskets: DataFrame, threshold: float = 0.7) -> DataFrame:
 
     best = F.max(F.struct("similarity", F.col("partner_ports").alias("match_ports")))
     return (
-        verified(candidates, sets, threshold)
+        verified(materialize(candidates), sets, threshold)
         .groupBy("ports", "scanners")
         .agg(best.alias("best"))
         .select("ports", "scanners", "best.match_ports", "best.similarity")

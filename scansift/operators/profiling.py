@@ -31,10 +31,16 @@ def _aggregate_rows(df: DataFrame, rows: Sequence[Mapping[str, Column]]) -> Data
     return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
 
 
-def count_matching(df: DataFrame, predicates: Mapping[str, Column]) -> DataFrame:
-    """One row per predicate: its ``name`` and the ``rows`` for which it is true."""
+def count_matching(
+    df: DataFrame, predicates: Mapping[str, Column], weight: str | None = None
+) -> DataFrame:
+    """One row per predicate: its ``name`` and the ``rows``, or their weight, for which it holds."""
+
+    def count(test: Column) -> Column:
+        return F.coalesce(F.sum(F.when(test, F.col(weight) if weight else 1)), F.lit(0))
+
     return _aggregate_rows(
-        df, [{"name": F.lit(name), "rows": F.count_if(test)} for name, test in predicates.items()]
+        df, [{"name": F.lit(name), "rows": count(test)} for name, test in predicates.items()]
     )
 
 
@@ -152,20 +158,22 @@ def scanner_totals(profiles: DataFrame, support: Support = DEFAULT_SUPPORT) -> D
 def audit_profiles(profiles: DataFrame) -> DataFrame:
     """Per ``defect`` that would stop or distort an analysis, the rows ``affected`` by it."""
     port_count = F.size("ports")
-    defects = count_matching(
-        with_ports(profiles).withColumn("pieces", port_pieces()),
-        {
-            "no_ports": port_count == 0,
-            "empty_piece": (F.col(PORTS_TEXT) != "") & F.array_contains("pieces", ""),
-            "repeated_port": F.size(F.array_remove("pieces", "")) > port_count,
-            "invalid_port": ~F.forall("ports", is_port_number),
-            "numports_mismatch": ~F.col("numports").eqNullSafe(port_count),
-            "packets_null": F.col("packets").isNull(),
-            "packets_out_of_range": F.col("packets").isNotNull() & packet_bucket().isNull(),
-            "lifetime_unusable": finite(F.col("lifetime")).isNull(),
-            "label_null": F.col(LABEL).isNull(),
-        },
-    )
+    in_ports = {
+        "no_ports": port_count == 0,
+        "empty_piece": (F.col(PORTS_TEXT) != "") & F.array_contains("pieces", ""),
+        "repeated_port": F.size(F.array_remove("pieces", "")) > port_count,
+        "invalid_port": ~F.forall("ports", is_port_number),
+        "numports_mismatch": ~F.col("numports").eqNullSafe(port_count),
+    }
+    in_values = {
+        "packets_null": F.col("packets").isNull(),
+        "packets_out_of_range": F.col("packets").isNotNull() & packet_bucket().isNull(),
+        "lifetime_unusable": finite(F.col("lifetime")).isNull(),
+        "label_null": F.col(LABEL).isNull(),
+    }
+    kinds = profiles.withColumns(in_values).groupBy(PORTS_TEXT, "numports", *in_values).count()
+    parsed = with_ports(kinds).withColumn("pieces", port_pieces())
+    defects = count_matching(parsed, in_ports | {name: F.col(name) for name in in_values}, "count")
     # Counted on its own, so that only the id column goes through the shuffle.
     repeats = profiles.agg(F.lit("repeated_row"), F.count("*") - F.count_distinct("scanner_id"))
     return defects.union(repeats).toDF("defect", "affected")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.distances import mean_member_distances
+from scansift.functions.ports import join_ports
 from scansift.operators.centers import CenterModel, ClusterTotals
 
 
@@ -50,4 +51,4 @@ def _to_members(model: CenterModel, totals: ClusterTotals) -> Column:
     offsets = ((means - model.centers[filled]) ** 2).sum(axis=1)
     variances = totals.costs[filled] / totals.sizes[filled] - offsets
     measure = mean_member_distances(model.cluster_ids[filled], means, variances, model.space.ports)
-    return measure("measures", "ports", "cluster_id")
+    return measure("measures", join_ports("ports"), "cluster_id")
