@@ -1,16 +1,33 @@
-"""Moves of scanners between clusters from one report to the next."""
+"""The feed under a cluster model: each report's cluster, and scanners' moves between them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scansift.functions.ports import ports_among
 from scansift.operators.centers import CenterModel
 from scansift.operators.feed import dated, distinct_reports
+from scansift.operators.selection import with_ports
 from scansift.scratch import materialize
 from scansift.session import shuffle_tasks
 
 REPORT_ORDER = ["scanner_id", "seen_at", "report_id"]
 
 
+def score_reports(feed: DataFrame, model: CenterModel) -> DataFrame:
+    """Per ``report_id``: its ``known_ports``, ``other_ports``, ``cluster_id`` and ``distance``.
+
+    Many other ports beside few known ones mean that the model sees little of the report.
+    """
+    reports = with_ports(feed).withColumn("known", ports_among("ports", model.space.ports))
+    return distinct_reports(
+        model.assign(reports),
+        F.size("known").alias("known_ports"),
+        (F.size("ports") - F.size("known")).alias("other_ports"),
+        "cluster_id",
+        "distance",
+    )
+
+
 def cluster_transitions(feed: DataFrame, model: CenterModel) -> DataFrame:
     """The ``moves`` per ``from_cluster`` and ``to_cluster``, and their ``share`` of the former's.
 

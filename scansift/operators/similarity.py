@@ -5,7 +5,7 @@
 Two small sets are similar exactly if they have a large enough subset in common, so small sets meet
 on their subsets and need no comparing. A large set has too many subsets. It meets its partners on
 its rarest ports instead, one of which they must share (Xiao, Wang, Lin and Yu, 2008), and near
-copies among those partners are judged together, as shells.
+copies among those partners are compared together, as shells.
 """
 
 from dataclasses import dataclass
@@ -98,9 +98,9 @@ class LargeSets:
 
         shells = self._shells(partners)
         members = shells.select("shell", F.col("set_id").alias("partner_id"))
-        judged = materialize(self._judge(seekers, partners, shells))
-        certain = judged.where("is_certain").select("set_id", "shell")
-        doubtful = judged.where(~F.col("is_certain"))
+        bounded = materialize(self._bound(seekers, partners, shells))
+        certain = bounded.where("is_certain").select("set_id", "shell")
+        doubtful = bounded.where(~F.col("is_certain"))
         if one_is_enough:
             doubtful = doubtful.join(certain, "set_id", "left_anti")
         candidates = join_lookup(doubtful, members, ["shell"]).select("set_id", "partner_id")
@@ -153,7 +153,7 @@ class LargeSets:
             )
         )
 
-    def _judge(self, seekers: DataFrame, partners: DataFrame, shells: DataFrame) -> DataFrame:
+    def _bound(self, seekers: DataFrame, partners: DataFrame, shells: DataFrame) -> DataFrame:
         """The shells in which a set may have partners, and whether that ``is_certain`` for all.
 
         What the set shares with the pivot bounds what it shares with any member, from both sides.

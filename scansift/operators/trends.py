@@ -45,7 +45,7 @@ def port_surges(
     """The days on which a frequent port has more than ``factor`` times its usual ``scanners``.
 
     The usual number, ``baseline``, is the mean over the ``days`` calendar days before, absent days
-    counting 0. Days without that much history behind them are not judged.
+    counting 0. Days without that much history behind them are skipped.
     """
     first_day = dated(feed).agg(F.min("day")).first()[0]
     before = Window.partitionBy("port").orderBy(F.unix_date("day")).rangeBetween(-days, -1)

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scansift.frames import union_all
 from scansift.operators.cluster_reports import FLAG_THRESHOLD, cluster_distribution, cluster_report
 from scansift.operators.kmeans import (
     DEFAULT_SETTINGS,
@@ -38,6 +39,7 @@ class MiraiReport(Summary):
     correlations: DataFrame
     packet_histogram: DataFrame
     scores: DataFrame
+    label_ratios: DataFrame
     countries: DataFrame
     clusters: dict[str, DataFrame]
     clusterings: dict[str, Clustering]
@@ -56,7 +58,7 @@ def run_mirai_report(
 ) -> MiraiReport:
     """From profile CSV files to a CSV of flagged clusters for bucket_ports and for ports_only.
 
-    The label never enters a fit; it only judges the clusters afterwards. The returned report also
+    The label never enters a fit; it only rates the clusters afterwards. The returned report also
     profiles the traffic and breaks cluster ``inspect`` of ports_only down by country.
     """
     outputs = {"bucket_ports": bucket_report_path, "ports_only": port_report_path}
@@ -73,21 +75,23 @@ def run_mirai_report(
         write_cluster_report(report.where("flagged"), model.space.names, outputs[name], replace)
         return report
 
-    tables = {
-        "statistics": describe_columns,
-        "correlations": correlations,
-        "packet_histogram": histogram,
-        "countries": partial(
-            cluster_distribution, model=clusterings["ports_only"].model, cluster_id=inspect
-        ),
-    }
+    clusters = run_concurrently(spark, write_report, outputs)
+    ratios = union_all(
+        report.select(F.lit(name).alias("name"), "cluster_id", "size", "mirai_ratio", "flagged")
+        for name, report in clusters.items()
+    )
+    countries = cluster_distribution(profiles, clusterings["ports_only"].model, inspect)
     return MiraiReport(
         scanners=loaded.valid_lines,
         invalid_lines=loaded.invalid_lines,
         labelled=filter_labelled(profiles).count(),
         without_bucket=loaded.valid_lines - clusterings["bucket_ports"].scanners,
+        statistics=materialize(describe_columns(profiles)),
+        correlations=materialize(correlations(profiles)),
+        packet_histogram=materialize(histogram(profiles)),
         scores=scores,
-        clusters=run_concurrently(spark, write_report, outputs),
+        label_ratios=ratios.where(F.col("mirai_ratio") > 0).orderBy("name", "cluster_id"),
+        countries=countries.orderBy("rank"),
+        clusters=clusters,
         clusterings=clusterings,
-        **run_concurrently(spark, lambda name: materialize(tables[name](profiles)), tables),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.ports import join_ports
-from scansift.operators import tracking, transitions, trends
+from scansift.operators import report_clusters, tracking, trends
 from scansift.operators.baskets import top_ports, weighted_baskets
 from scansift.operators.feed import delivery_day
 from scansift.operators.sketches import trailing_port_reach
@@ -164,7 +164,7 @@ def approx_weekly_port_reach(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def cluster_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How scanners move between the stored clusters from one report to the next."""
-    return transitions.cluster_transitions(read_feed(spark, sf_dir), read_model(spark, sf_dir))
+    return report_clusters.cluster_transitions(read_feed(spark, sf_dir), read_model(spark, sf_dir))
 
 
 CLUSTER_TRANSITIONS_SQL = f"""

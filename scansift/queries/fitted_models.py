@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.buckets import packet_bucket
-from scansift.functions.ports import join_ports, ports_among
+from scansift.functions.ports import join_ports
 from scansift.operators import agreement, density, kmeans
 from scansift.operators.baskets import weighted_baskets
 from scansift.operators.centers import CenterModel
 from scansift.operators.classifiers import LabelClassifier, decision_rules
 from scansift.operators.features import FEATURE_SETS
-from scansift.operators.feed import distinct_reports
-from scansift.operators.selection import with_ports
+from scansift.operators.report_clusters import score_reports
 from scansift.queries.sql_parts import SCANNERS
-from scansift.schemas import LABEL, PORTS_TEXT
+from scansift.schemas import LABEL
 from scansift.scratch import scratch_path
 from scansift.sources.outputs import load_model, save_model
 from scansift.sources.tables import read_feed, read_profiles
@@ -93,16 +92,10 @@ def cluster_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def score_feed_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Train on the profiles, save the model, and assign each report from the saved folder alone.
-
-    Many ``other_ports`` beside few ``known_ports`` mean that the model sees little of a report.
-    """
+    """Train on the profiles, save the model, and assign each report from the saved folder alone."""
     trained = kmeans.fit_kmeans(read_profiles(spark, sf_dir), "ports_only").model
     model = load_model(spark, _save(spark, trained, "ports_only"))
-    reports = with_ports(model.assign(distinct_reports(read_feed(spark, sf_dir), PORTS_TEXT)))
-    counted = reports.withColumn("known_ports", F.size(ports_among("ports", model.space.ports)))
-    others = (F.size("ports") - F.col("known_ports")).alias("other_ports")
-    return counted.select("report_id", "known_ports", others, "cluster_id", "distance")
+    return score_reports(read_feed(spark, sf_dir), model)
 
 
 def density_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

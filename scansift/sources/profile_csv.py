@@ -123,8 +123,8 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataF
 
     is_valid = F.col("problem").isNull()
     typed = (F.when(is_valid, F.col(c)).cast(COLUMN_TYPES[c]).alias(c) for c in columns)
-    judged = _shaped_lines(lines, columns).withColumns(texts).withColumn("problem", problem)
-    return judged.select("file_name", "line_no", "line", "problem", *typed)
+    checked = _shaped_lines(lines, columns).withColumns(texts).withColumn("problem", problem)
+    return checked.select("file_name", "line_no", "line", "problem", *typed)
 
 
 @dataclass(frozen=True)

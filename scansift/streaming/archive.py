@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from scansift.operators.feed import event_day
 from scansift.schemas import SCHEMAS
-from scansift.streaming.reports import StreamJob
+from scansift.streaming.reports import StreamJob, new_rows
 
 
 class ReportArchive(StreamJob):
@@ -16,7 +16,7 @@ class ReportArchive(StreamJob):
     """
 
     def writer(self, reports: DataFrame) -> DataStreamWriter:
-        stream = reports.dropDuplicates(["report_id"]).withColumn("day", event_day()).writeStream
+        stream = new_rows(reports, ["report_id"]).withColumn("day", event_day()).writeStream
         return stream.format("parquet").partitionBy("day").option("path", f"{self.path}/reports")
 
     def result(self) -> DataFrame:

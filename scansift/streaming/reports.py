@@ -7,7 +7,9 @@ RocksDB.
 
 import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -34,8 +36,7 @@ _starting = threading.Lock()
 def read_report_stream(spark: SparkSession, path: str, batch_bytes: int = 16 * 2**30) -> DataFrame:
     """The Parquet files of a folder as they arrive, or one such file, with the feed's schema.
 
-    A batch takes files up to ``batch_bytes``, and one at least. That also bounds what the copies of
-    one report can put into a single task.
+    A batch takes files up to ``batch_bytes``, and one at least.
     """
     if Files(spark).is_file(path):
         # A file stream takes folders and globs only, so a file becomes a glob matching just it.
@@ -45,9 +46,24 @@ def read_report_stream(spark: SparkSession, path: str, batch_bytes: int = 16 * 2
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def new_rows(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each row the first time that its key is seen. Rows with the same key must be equal.
+
+    Unlike in batch, Spark does not merge copies before it shuffles a stream. Doing so here keeps a
+    hot key from flooding one state store.
+    """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).cast(batch.schema).to_batches()
+
+    return stream.mapInArrow(without_copies, stream.schema).dropDuplicates(list(key))
+
+
 def first_arrivals(reports: DataFrame, *columns: Column | str) -> DataFrame:
     """Each report once, however late or often it comes, as ``report_id`` and the given columns."""
-    return reports.select("report_id", *columns).dropDuplicates(["report_id"])
+    return new_rows(reports.select("report_id", *columns), ["report_id"])
 
 
 class StreamJob(ABC):

@@ -10,7 +10,7 @@ from scansift.operators.feed import activity_spells, dated, join_spells
 from scansift.operators.selection import explode_ports
 from scansift.schemas import LABEL
 from scansift.sources.stored_table import MergedTable
-from scansift.streaming.reports import TableJob, first_arrivals
+from scansift.streaming.reports import TableJob, first_arrivals, new_rows
 
 RUNNING_SCHEMA = (
     "scanner_id bigint, reports bigint, packets bigint, bytes bigint, numports bigint, "
@@ -44,7 +44,7 @@ class RunningProfiles(TableJob):
     def changes(self, reports: DataFrame) -> DataFrame:
         last_seen = F.col("seen_at").alias("last_seen")
         new_reports = first_arrivals(reports, "scanner_id", "packets", "bytes", LABEL, last_seen)
-        new_ports = explode_ports(reports, "scanner_id").dropDuplicates()
+        new_ports = new_rows(explode_ports(reports, "scanner_id"), ["scanner_id", "port"])
         return new_reports.unionByName(new_ports, allowMissingColumns=True).withColumns(
             {
                 "reports": F.col("report_id").isNotNull().cast("long"),

@@ -103,6 +103,17 @@ def test_a_troubled_stream_ends_like_the_whole_table(spark, odd_dir, inbox, tmp_
     assert_same_rows(result.select(expected.columns), expected.fetchall())
 
 
+def test_copies_of_a_hot_report_do_not_reach_the_state_store(spark, inbox, tmp_path):
+    inbox.deliver([report(1)] * 5000 + [report(2)])
+    query = ReportArchive(spark, str(tmp_path / "job")).start(inbox.stream, "100 milliseconds")
+    try:
+        inbox.await_processing(query)
+    finally:
+        query.stop()
+    (state,) = query.recentProgress[0].stateOperators
+    assert (state.numRowsUpdated, state.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+
+
 def test_the_archive_has_one_folder_per_day(spark, inbox, tmp_path):
     inbox.deliver([report(1, 23.999), report(2, 24), report(3) | {"seen_at": None}])
     ReportArchive(spark, str(tmp_path / "job")).catch_up(inbox.stream)
