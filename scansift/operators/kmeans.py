@@ -122,18 +122,15 @@ def _training_rows(points: DataFrame, rows: int, scanners: int) -> DataFrame:
     """
     row_weight = max(1.0, scanners / (SEEDING_COPIES * rows))
     copies = F.ceil(F.col("scanners") / row_weight).cast("int")
-    split = points.select(
-        "measures",
-        "ports",
-        (F.col("scanners") / copies).alias("weight"),
-        F.explode(F.sequence(F.lit(1), copies)).alias("copy"),
-    )
+    # Whole-number weights add up exactly, in whatever order the tasks finish.
+    weight = F.floor((F.col("scanners") + F.col("copy")) / copies)
+    split = points.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
     most_rows = min(scanners, (SEEDING_COPIES + 1) * rows)
     tasks = max(
         min(shuffle_tasks(points.sparkSession), math.ceil(most_rows / MIN_TASK_POINTS)),
         math.ceil(most_rows / MAX_TASK_POINTS),
     )
-    placed = split.withColumn("place", F.xxhash64("measures", "ports", "copy"))
+    placed = split.withColumns({"weight": weight, "place": F.xxhash64("measures", "ports", "copy")})
     return placed.repartition(tasks, "place").sortWithinPartitions("place")
 
 

@@ -28,7 +28,7 @@ class Watchlist:
             .agg(F.min_by("port", F.struct("count", "port")).alias("anchor"))
         )
         self._sets = Lookup.of(anchored.withColumn("size", F.size("wanted")))
-        self._ports = sets.select(F.explode("wanted").alias("port"))
+        self._ports = self._sets.table.select(F.explode("wanted").alias("port"))
 
     def held_sets(self, baskets: DataFrame, *by: str) -> DataFrame:
         """Per group and set that somebody in it holds: ``set_id``, ``size`` and the weights."""

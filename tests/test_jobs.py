@@ -96,6 +96,17 @@ def test_training_scoring_and_streaming_from_the_command_line(spark, odd_dir, cs
     assert (tmp_path / "flagged" / "checkpoint" / "commits" / "0").exists()
 
 
+def test_daily_jobs_from_the_command_line(spark, odd_dir, csv_dir, tmp_path, capsys):
+    profiles, feed = (table_path(odd_dir, name) for name in ("scanner_profiles", "profile_feed"))
+    main(["load", csv_dir, str(tmp_path / "loaded")])
+    main(["merge-feed", profiles, feed, str(tmp_path / "current"), "--through", "2024-02-22"])
+    main(["mine-feed", feed, str(tmp_path / "sets"), "--through", "2024-02-20"])
+    loaded, merged, mined = capsys.readouterr().out.splitlines()
+    assert loaded.startswith(f"profiles: {len(valid_lines(odd_dir))},")
+    assert merged == "merged deliveries: 2024-02-20 2024-02-21 2024-02-22"
+    assert mined == "mined days: 2024-02-22"
+
+
 def test_any_query_from_the_command_line(spark, odd_dir, capsys):
     main(["query", "scanner_totals", odd_dir])
     assert "distinct_ports" in capsys.readouterr().out

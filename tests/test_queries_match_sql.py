@@ -68,3 +68,15 @@ class TestEveryQuery:
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_on_the_paths_for_large_data(spark, odd_dir, as_if_huge, name):
     check(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize("name", ["cluster_transitions", "encode_country", "watchlist_matches"])
+def test_results_outlive_all_that_executors_hold(spark, odd_dir, as_if_huge, name):
+    result = QUERIES[name](spark, odd_dir)
+    before = result.collect()
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(result, before)

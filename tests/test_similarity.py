@@ -87,6 +87,10 @@ def test_lookalikes_equal_brute_force(spark, shells_from):
     check_lookalikes(found, [row.asDict() for row in profiles.collect()])
 
 
+def test_lookalikes_on_the_paths_for_large_data(spark, as_if_huge):
+    test_lookalikes_equal_brute_force(spark, shells_from=0)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_lookalikes_query(spark, request, tables):
     folder = request.getfixturevalue(tables)
