@@ -41,7 +41,7 @@ def weighted_baskets(
 def single_baskets(
     profiles: DataFrame, by: Sequence[Column | str] = (), label: str | None = None
 ) -> DataFrame:
-    """One basket per profile row, for ``by`` columns so varied that nothing would collapse."""
+    """One basket per profile row, for ``by`` columns so varied that little would collapse."""
     weights = [F.lit(1).cast("long").alias("scanners")]
     if label:
         weights.append(F.col(label).eqNullSafe(True).cast("long").alias("labelled"))
@@ -137,13 +137,16 @@ def keep_ports(baskets: DataFrame, wanted: DataFrame) -> DataFrame:
     if len(listed) <= limit:
         return baskets.withColumn("ports", ports_among("ports", listed))
 
-    others = [name for name in baskets.columns if name != "ports"]
-    held = with_row_id(baskets, "_row").select(
-        "_row", *others, F.explode_outer("ports").alias("port")
+    # Only the id travels with each port: a sweep's other columns may be as long as the sweep.
+    numbered = with_row_id(baskets, "_row")
+    held = numbered.select("_row", F.explode("ports").alias("port"))
+    kept = (
+        join_lookup(held, wanted, ["port"], "left_semi")
+        .groupBy("_row")
+        .agg(F.sort_array(F.collect_list("port")).alias("_kept"))
     )
-    marked = join_lookup(held, wanted.withColumn("_kept", F.col("port")), ["port"], "left")
-    kept = F.sort_array(F.collect_list("_kept")).alias("ports")
-    return marked.groupBy("_row", *others).agg(kept).select(*baskets.columns)
+    rejoined = numbered.join(kept, "_row", "left")
+    return rejoined.withColumn("ports", F.coalesce("_kept", port_array([]))).drop("_row", "_kept")
 
 
 def with_row_id(df: DataFrame, name: str) -> DataFrame:

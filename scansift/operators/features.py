@@ -118,15 +118,14 @@ def feature_set_points(
     prepared = {}
     for name in names:
         space = FeatureSpace(vocabulary, FEATURE_SETS[name])
-        if _worth_collapsing(space.measures):
+        if _are_discrete(space.measures):
             prepared[name] = _as_points(baskets, space, ()), space
         else:
             prepared[name] = weighted_points(profiles, space, label=label), space
     return prepared
 
 
-def _worth_collapsing(measures: Sequence[str]) -> bool:
-    """With a continuous measure hardly any two points are equal, so a shuffle would not pay."""
+def _are_discrete(measures: Sequence[str]) -> bool:
     return not any(MEASURES[name].continuous for name in measures)
 
 
@@ -134,15 +133,15 @@ def _measured_baskets(
     profiles: DataFrame, measures: Sequence[str], by: Sequence[str], label: str | None
 ) -> DataFrame:
     keys = [*by, *(MEASURES[name].value().alias(name) for name in measures)]
-    as_baskets = weighted_baskets if _worth_collapsing(measures) else single_baskets
+    # With a continuous measure few rows are equal, so collapsing twice would not pay.
+    as_baskets = weighted_baskets if _are_discrete(measures) else single_baskets
     return as_baskets(profiles, keys, label)
 
 
 def _as_points(baskets: DataFrame, space: FeatureSpace, by: Sequence[str]) -> DataFrame:
     complete = reduce(and_, map(F.isnotnull, space.measures), F.lit(True))
-    points = baskets.where(complete).withColumn("ports", ports_among("ports", space.ports))
-    if _worth_collapsing(space.measures):
-        points = sum_weights(points, *by, *space.measures, "ports")
+    pattern = ports_among("ports", space.ports).alias("ports")
+    points = sum_weights(baskets.where(complete), *by, *space.measures, pattern)
     measures = F.array(*space.measures).cast("array<double>")
     return points.withColumn("measures", measures).drop(*space.measures)
 

@@ -22,8 +22,8 @@ from scansift.session import run_concurrently, shuffle_tasks
 # Refined coordinates are multiples of 1/GRID, which keeps distances and their ties exact.
 GRID = 65536
 
-# On average a collapsed point is split into at most this many extra rows before seeding.
-SEEDING_COPIES = 4
+# Before seeding, a point's weight is shared among this many extra rows on average, and at most.
+SEEDING_COPIES, MAX_COPIES = 4, 1_000_000
 MIN_TASK_POINTS, MAX_TASK_POINTS = 25_000, 2_000_000
 
 
@@ -121,7 +121,7 @@ def _training_rows(points: DataFrame, rows: int, scanners: int) -> DataFrame:
     placed by their content: then neither file layout nor a lost executor changes the model.
     """
     row_weight = max(1.0, scanners / (SEEDING_COPIES * rows))
-    copies = F.ceil(F.col("scanners") / row_weight).cast("int")
+    copies = F.least(F.ceil(F.col("scanners") / row_weight), F.lit(MAX_COPIES)).cast("int")
     # Whole-number weights add up exactly, in whatever order the tasks finish.
     weight = F.floor((F.col("scanners") + F.col("copy")) / copies)
     split = points.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))

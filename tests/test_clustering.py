@@ -1,9 +1,13 @@
+from unittest.mock import patch
+
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.sql import functions as F
 
 from scansift.frames import small_frame
-from scansift.operators import centers
+from scansift.operators import centers, kmeans
 from scansift.operators.agreement import model_agreement
 from scansift.operators.centers import CenterModel
 from scansift.operators.cluster_reports import is_flagged, label_ratios
@@ -118,6 +122,17 @@ def test_the_layout_of_the_input_does_not_change_the_model(spark, small_dir):
     np.testing.assert_allclose(first.centers, second.centers, atol=1e-12)
 
 
+def test_copies_of_one_scanner_are_trained_on_in_all_tasks(spark, monkeypatch):
+    packets = [7] * 3000 + list(range(100, 1100))
+    profiles = profiles_of(spark, ["23"] * 4000, packets=packets, lifetime=[1.0] * 4000)
+    monkeypatch.setattr(kmeans, "MIN_TASK_POINTS", 10)
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        fit_kmeans(profiles, "numeric_ports", KMeansSettings(k=2, max_iterations=1))
+    tasks = fit.call_args.args[1].groupBy(F.spark_partition_id()).sum("weight").collect()
+    weights = [weight for _, weight in tasks]
+    assert sum(weights) == 4000 and max(weights) < 2 * 4000 / 8
+
+
 def test_scores_equal_brute_force_and_mllib(spark, odd_dir):
     profiles, rows = read_profiles(spark, odd_dir), read_rows(odd_dir)
     for name, fit in fit_feature_sets(profiles, list(FEATURE_SETS), KMeansSettings(k=8)).items():
