@@ -22,7 +22,7 @@ def _hub(kind: Column | str, name: str) -> Column:
 
 
 @dataclass(frozen=True)
-class _Neighbourhoods:
+class Neighbourhoods:
     """Who neighbours whom, held as hubs of sets rather than as pairs.
 
     A hub's ``members`` are all small sets of one size that contain one subset, and a set
@@ -35,7 +35,7 @@ class _Neighbourhoods:
     reaches: DataFrame
 
     @classmethod
-    def of(cls, sets: DataFrame, threshold: float) -> "_Neighbourhoods":
+    def of(cls, sets: DataFrame, threshold: float) -> "Neighbourhoods":
         subsets = shareable_subsets(sets, threshold)
         shared, needed = F.col("shared"), F.col("needed")
         ways = F.factorial(shared - 1) / (F.factorial(needed - 1) * F.factorial(shared - needed))
@@ -64,11 +64,22 @@ class _Neighbourhoods:
         total = F.sum(F.col("factor") * F.col("value")).alias("value")
         return join_lookup(self.reaches, hubs, ["hub"]).groupBy("set_id").agg(total)
 
-    def lowest(self, values: DataFrame, asking: DataFrame) -> DataFrame:
-        """For each asking set, one row per hub it reaches, with the lowest ``value`` in there."""
-        hubs = self.members.join(values, "set_id").groupBy("hub").agg(F.min("value").alias("value"))
-        reaches = self.reaches.join(asking, "set_id", "left_semi")
-        return join_lookup(reaches, hubs, ["hub"]).select("set_id", "value")
+    def lowest(self, values: DataFrame) -> DataFrame:
+        """For rows of ``set_id`` and ``value``: per set, the lowest among its neighbours."""
+        lowest = F.min("value").alias("value")
+        hubs = self.members.join(values, "set_id").groupBy("hub").agg(lowest)
+        return join_lookup(self.reaches, hubs, ["hub"]).groupBy("set_id").agg(lowest)
+
+    def links(self, chosen: DataFrame) -> DataFrame:
+        """Edges that connect the chosen sets just as all their neighbouring pairs would.
+
+        A set that reaches a hub connects all its members, so both are tied to the first member.
+        """
+        members = self.members.join(chosen, "set_id", "left_semi")
+        reaches = self.reaches.join(chosen, "set_id", "left_semi").drop("factor")
+        firsts = members.groupBy("hub").agg(F.min("set_id").alias("first"))
+        reached = firsts.join(reaches.select("hub").distinct(), "hub")
+        return join_lookup(members.unionByName(reaches), reached, ["hub"]).select("set_id", "first")
 
 
 def density_clusters(
@@ -91,16 +102,13 @@ def density_clusters(
         .withColumns({"set_id": join_ports("ports"), "size": F.size("ports")})
         .where(F.col("size") > 0)
     )
-    near = _Neighbourhoods.of(sets, similarity)
+    near = Neighbourhoods.of(sets, similarity)
 
     density = near.total(sets.select("set_id", F.col("scanners").alias("value")))
     cores = materialize(density.where(F.col("value") >= min_count).select("set_id"))
-    # Tying each core to the first core of every hub it reaches connects all neighbouring cores.
-    links = near.lowest(cores.withColumn("value", F.col("set_id")), asking=cores)
-    clusters = materialize(connected_components(links).toDF("set_id", "value"))
+    clusters = materialize(connected_components(near.links(cores)).toDF("set_id", "value"))
     # A core's neighbouring cores are all in its own cluster, so one rule names cores and borders.
-    touched = near.lowest(clusters, asking=sets)
-    named = touched.groupBy("set_id").agg(F.min("value").alias("cluster"))
+    named = near.lowest(clusters).withColumnRenamed("value", "cluster")
 
     role = F.when(F.col("is_core"), "core").when(F.col("cluster").isNotNull(), "border")
     return (

@@ -71,7 +71,6 @@ def track_daily_clusters(
 
 def _daily_points(feed: DataFrame, n_ports: int) -> tuple[FeatureSpace, dict[str, DataFrame]]:
     """Each day's points, stored apart, over the ports that are among the top on any day."""
-    spark = feed.sparkSession
     baskets = materialize(daily_baskets(feed, LABEL))
     tops = daily_top_ports(port_counts(baskets, ["day"]), n_ports).select("port").distinct()
     space = FeatureSpace(tuple(sorted(row.port for row in tops.collect())))

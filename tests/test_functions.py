@@ -89,7 +89,7 @@ def test_impossible_supports_are_refused(bad):
         Support(**bad)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15, deadline=None, derandomize=True)
 @given(st.lists(st.lists(st.text('a ,"\\$é', max_size=5), min_size=2, max_size=5), max_size=30))
 def test_fields_survive_a_trip_through_csv(spark, records):
     lines = [csv_line(fields) for fields in records]

@@ -78,7 +78,7 @@ def test_a_count_on_the_threshold_is_frequent(spark):
     assert_same_rows(frequent_pairs(baskets, Support(at_least=5000)), [("1", "2", 5000, 9999)])
 
 
-@settings(max_examples=6, deadline=None, database=None)
+@settings(max_examples=6, deadline=None, derandomize=True)
 @given(
     st.lists(st.none() | st.text("abcd--", max_size=9), min_size=10, max_size=40), st.integers(1, 3)
 )

@@ -6,10 +6,12 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from scansift.frames import small_frame
 from scansift.functions.numbers import Support
 from scansift.operators import similarity
 from scansift.operators.baskets import weighted_baskets
-from scansift.operators.density import density_clusters
+from scansift.operators.components import connected_components
+from scansift.operators.density import Neighbourhoods, density_clusters
 from scansift.operators.lookalikes import label_lookalikes
 from scansift.queries.mining import approx_mirai_lookalikes
 from tests.helpers import assert_same_rows, baskets_of, jaccard, port_set, profiles_of, read_rows
@@ -76,6 +78,17 @@ def test_density_clusters_equal_brute_force(spark, shells_from):
     assert_same_rows(found, expected)
 
 
+def test_sets_are_linked_through_hubs_that_only_some_of_their_members_reach(spark):
+    """Only b and d tie the first two hubs together. Nobody reaches the third."""
+    members = [("a", "1"), ("b", "1"), ("c", "2"), ("d", "2"), ("e", "3"), ("f", "3")]
+    near = Neighbourhoods(
+        small_frame(spark, members, "set_id string, hub string"),
+        small_frame(spark, [("b", "2", 1), ("d", "1", 1)], "set_id string, hub string, factor int"),
+    )
+    components = connected_components(near.links(near.members.select("set_id")))
+    assert_same_rows(components, [(name, "a") for name in "abcd"])
+
+
 @with_and_without_shells
 def test_lookalikes_equal_brute_force(spark, shells_from):
     sweeps = ["-".join(map(str, range(first, first + 3000))) for first in (100, 600, 700)]
