@@ -1,4 +1,4 @@
-"""Small DataFrames built from model parameters."""
+"""Small helpers for building and combining DataFrames."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -19,3 +19,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of one or more frames with the same columns."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def spare_name(df: DataFrame, label: str) -> str:
+    """A name for a working column that none of the frame's own columns has."""
+    taken = {column.lower() for column in df.columns}
+    name = f"_{label}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scansift.frames import spare_name
 from scansift.scratch import materialize
 from scansift.session import shuffle_tasks
 
@@ -48,11 +49,12 @@ class Lookup:
         key = F.hash(*on)
         hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
         salts = F.when(key.isin(hot_keys), shuffle_tasks(rows.sparkSession)).otherwise(1)
-        # Not random, so a retried task sends each row where it went before. The partition is part
-        # of it so that exact copies of a row are spread too.
-        salted = rows.withColumn("_salt", F.pmod(F.hash("*", F.spark_partition_id()), salts))
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+        # A hot key stays as spread out as it arrives, exact copies of a row included. The salt is
+        # not random, so a retried task sends each row where it went before.
+        salt = spare_name(rows, "salt")
+        salted = rows.withColumn(salt, F.pmod(F.spark_partition_id(), salts))
+        copies = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies, [*on, salt], how).drop(salt)
 
 
 def join_lookup(

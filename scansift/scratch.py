@@ -61,6 +61,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
+def materialize_columns(df: DataFrame) -> DataFrame:
+    """Store a wide or large frame as Parquet, so that each reader scans only its own columns."""
+    path = scratch_path(df.sparkSession, "table")
+    df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _materialized.add(stored)
+    return stored
+
+
 def materialize_by(df: DataFrame, column: str) -> DataFrame:
     """Store ``df`` so that filtering on one value of the column reads only that value's rows."""
     path = scratch_path(df.sparkSession, f"by-{column}")
