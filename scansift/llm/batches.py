@@ -1,7 +1,7 @@
 """Taking Arrow batches of texts apart inside a task, a bounded number of bytes at a time."""
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -15,12 +15,21 @@ _SYMBOL_BLOCKS = {0xC2: 2, 0xE2: 3}
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Consecutive runs of whole, non-null texts; each exceeds ``size`` bytes by one text at most."""
+    """Consecutive runs of whole, non-null texts; each exceeds ``size`` bytes by one at most."""
+    return (texts[run] for run in _runs(texts, size))
+
+
+def sliced_batches(
+    batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches, cut where :func:`slices` cuts one of their columns."""
+    return (batch[run] for batch in batches for run in _runs(batch[column], size))
+
+
+def _runs(texts: pa.Array, size: int) -> Iterator[slice]:
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     run = (np.cumsum(lengths) - lengths) // size
-    borders = [0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]
-    for start, end in pairwise(borders):
-        yield texts[start:end]
+    return starmap(slice, pairwise([0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +71,7 @@ def distinct_pairs(rows: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.
     return pairs >> 32, pairs & (2**32 - 1)
 
 
-def as_lists(rows: np.ndarray, items: np.ndarray, count: int) -> pa.Array:
+def as_lists(rows: np.ndarray, items: np.ndarray | pa.Array, count: int) -> pa.Array:
     """The reverse of :func:`flatten`, for ``count`` rows."""
     borders = np.searchsorted(rows, np.arange(count + 1))
     return pa.ListArray.from_arrays(borders.astype(np.int32), items)

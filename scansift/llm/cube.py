@@ -7,6 +7,7 @@ draws would miss them by the square root of its size.
 
 The flight runs on blocks of bounded size. What stays undecided in many blocks makes up a block of
 the next level (Chauvet, 2009), so a stratum of any size has one landing and never fills a task.
+Blocks hand up more units than they must, so that a very large one finds others to make up for it.
 """
 
 import math
@@ -31,16 +32,20 @@ def balanced_sample(units: DataFrame, largest_stratum: int, block_size: int) ->
     A unit also has its ``stratum``, ``stratum_units`` (how many units that has) and a pseudo-random
     64-bit ``draw``. The draws alone decide the outcome, whatever the partitioning.
     """
-    fan_in = block_size // len(TOTALS)
-    if fan_in < 2:
-        raise ValueError(f"A block needs room for {2 * len(TOTALS)} units.")
+    fan_in = math.isqrt(block_size)
+    if fan_in < len(TOTALS):
+        raise ValueError(f"A block needs room for {len(TOTALS) ** 2} units.")
+
+    def settle(block: pa.Table) -> pa.Table:
+        return _settle_block(block, handed_up=fan_in)
+
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     blocks = F.ceil(F.col("stratum_units") / block_size)
     level = units.withColumns({"blocks": blocks, "block": F.pmod("draw", blocks)})
     decided, most_blocks = [level.where(~is_open)], math.ceil(largest_stratum / block_size)
     while True:
         grouped = level.where(is_open).groupBy("stratum", "block")
-        level = materialize(grouped.applyInArrow(_settle_block, level.schema.toNullable()))
+        level = materialize(grouped.applyInArrow(settle, level.schema.toNullable()))
         decided.append(level.where(~is_open))
         if most_blocks <= 1:
             return union_all(decided).drop("block", "blocks")
@@ -50,14 +55,16 @@ def balanced_sample(units: DataFrame, largest_stratum: int, block_size: int) ->
         )
 
 
-def fly(chances: np.ndarray, totals: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Decide all but ``len(totals)`` chances, keeping ``totals @ chances`` and each expectation.
+def fly(
+    chances: np.ndarray, totals: np.ndarray, random: np.random.Generator, leave: int = 0
+) -> np.ndarray:
+    """Decide chances, keeping ``totals @ chances`` and each expectation.
 
-    Earlier units are decided first, so put the large ones there: the many small ones can then make
-    up for them, and only small ones are left for the landing.
+    At most ``len(totals)`` stay undecided, or ``leave`` if that is more. Earlier units are decided
+    first, so put the large ones there: the many small ones can then make up for them.
     """
     chances = chances.copy()
-    while len(undecided := _undecided(chances)) > len(totals):
+    while len(undecided := _undecided(chances)) > max(len(totals), leave):
         now = chances[undecided]
         direction = _null_direction(totals[:, undecided], now * (1 - now))
         forward = 1 / max((direction / (1 - now)).max(), (-direction / now).max())
@@ -98,13 +105,13 @@ def _null_direction(totals: np.ndarray, room: np.ndarray) -> np.ndarray:
     return direction * scale
 
 
-def _settle_block(block: pa.Table) -> pa.Table:
+def _settle_block(block: pa.Table, handed_up: int) -> pa.Table:
     """Fly a block, and land it if it is the last one of its stratum."""
     block = block.sort_by([(TOTALS[0], "descending"), ("draw", "ascending")])
     totals = np.array([block[name].to_numpy() for name in TOTALS], dtype=float)
     blocks = block["blocks"][0].as_py()
     random = np.random.default_rng([block["draw"][0].as_py() % 2**64, blocks])
-    chances = fly(block["chance"].to_numpy(), totals, random)
+    chances = fly(block["chance"].to_numpy(), totals, random, handed_up if blocks > 1 else 0)
     if blocks == 1:
         chances = land(chances, totals)
     settled, undecided = chances.round(), _undecided(chances)

@@ -5,9 +5,10 @@ lowest hash in each window. Equal windows keep the same hash at the same place,
 shares a window with the benchmark shares a fingerprint too. Each shared fingerprint is extended to
 the windows around it, and those are compared word for word. Hashes only ever rule matches out.
 
-Words are those of ``BARE_WORD`` with A to Z lower-cased, so punctuation and layout hide nothing.
+Words are those of ``PUNCTUATION_AND_SPACE`` with A to Z lower-cased, so punctuation and layout hide nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,12 @@ from pyspark.sql import functions as F
 
 from scansift.frames import spare_name, union_all
 from scansift.llm.text import (
-    BARE_WORD,
+    PUNCTUATION_AND_SPACE,
     ascii_lower,
     count_words,
     digest,
     let,
     phrase,
-    sliding,
     split_words,
     text_of,
 )
@@ -55,6 +55,18 @@ class OverlapSettings:
         return self.window if words >= self.window else 2 ** (words.bit_length() - 1)
 
 
+def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
+    """``combine(*window)`` for every ``width`` consecutive items; none if there are fewer."""
+
+    def windows(values: Column) -> Column:
+        firsts = F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
+        return F.transform(
+            firsts, lambda first, at: combine(first, *(values[at + n] for n in range(1, width)))
+        )
+
+    return let(items, windows)
+
+
 def winnow(words: Column, span: int, gram: int, every_span: bool = False) -> Column:
     """The fingerprints of a word array, as structs of ``hash`` and position ``at``, from 0.
 
@@ -126,11 +138,11 @@ def _is_contaminated(hit: Column, words: Column, settings: OverlapSettings) -> C
 
 
 def _words(text_col: str) -> Column:
-    return split_words(ascii_lower(text_of(text_col)), BARE_WORD)
+    return split_words(ascii_lower(text_of(text_col)), PUNCTUATION_AND_SPACE)
 
 
 def _word_count(text_col: str) -> Column:
-    return count_words(text_of(text_col), BARE_WORD)
+    return count_words(text_of(text_col), PUNCTUATION_AND_SPACE)
 
 
 def _with_findings(

@@ -13,16 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scansift.llm.license_rules import COMMON_LICENSES, TERMS, Rulebook
-from scansift.llm.text import text_of
+from scansift.llm.text import let, text_of
 
 UNKNOWN = "unknown"
 
 # A sentence ends at a stop, but not that of "v. 2.0", at a blank line, and before a line that opens
-# a notice. Other line breaks are only wrapping.
-SENTENCE_END = (
-    r"[.!?](?<!\bv\.)\s"
-    r"|\n[ \t\r#*/]*+(?=\n|Copyright|SPDX|Licen[cs]ed|Released|This|All rights|Permission|Redistr)"
-)
+# a notice or a numbered clause. Other line breaks are only wrapping.
+OPENINGS = r"Copyright|SPDX|Licen[cs]ed|Released|This|All rights|Permission|Redistr|\d[.)] [A-Z]"
+SENTENCE_END = rf"[.!?](?<!\bv\.)\s|\n[ \t\r#*/-]*+(?=\n|{OPENINGS})"
 # Spellings that mean the same, applied in order to a lower-cased sentence.
 EQUIVALENTS = (
     (r"[^a-z0-9]+", " "),
@@ -76,7 +74,8 @@ def sentence_ids(text: Column, rulebook: Rulebook) -> Column:
 
     sentences = F.transform(F.split(text, SENTENCE_END), lambda sentence: F.lower(sentence))
     candidates = F.transform(F.filter(sentences, has_keyword), normalised)
-    return F.array_compact(F.transform(candidates, identifier))
+    ids = F.array_compact(F.transform(candidates, identifier))
+    return F.when(let(F.lower(text), has_keyword), ids).otherwise(F.array())
 
 
 def _claimed_rules(ids: Column, rulebook: Rulebook) -> Column:

@@ -11,19 +11,27 @@ Tokens are the words of a text, with A to Z lower-cased, and then its end.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scansift.llm.batches import slices
+from scansift.llm.batches import as_lists, encode, sliced_batches, slices
 from scansift.llm.lattice import TEXT_END, WORD_START, Lattice, PieceModel
-from scansift.llm.text import ascii_lower, split_words, text_of
+from scansift.llm.text import text_of
 from scansift.scratch import materialize_columns
 
 # Longer tokens are joined by their SHA-256 digest, which bounds the size of a broadcast row.
 LONGEST_KEY = 63
+# So much text is tokenised at once. The more, the fewer times a token is counted and looked up.
+TOKENISED_BYTES = 6 * 2**20
+
+# A document is known by its id and a hash of its text.
+DOCUMENT = ("id", "version")
+VALUES = ("n_known", "base_score", "score")
 
 
 @dataclass(frozen=True)
@@ -36,7 +44,7 @@ class ScoringSettings:
     """The given probabilities count as so many pieces of training text."""
     smoothing: float = 0.1
     """What the baseline word model adds to each count."""
-    broadcast_tokens: int = 2**16
+    broadcast_tokens: int = 2**17
     """How many tokens are broadcast. It moves work between two joins and changes no result."""
 
 
@@ -59,33 +67,25 @@ def score_documents(
     A text without words is one token, its end. Without training documents the pieces keep their
     probabilities, and the baseline, which then knows one outcome, gives 0. Ids may be null.
     """
-    words = split_words(ascii_lower(text_of(text_col)))
-    token = F.explode(F.concat(words, F.array(F.lit(TEXT_END)))).alias("token")
-    counts = materialize_columns(
-        docs.select(is_training.alias("training"), text_of(text_col).alias(text_col))
-        .select("training", token)
-        .groupBy("token")
-        .agg(F.count_if("training").alias("trained"), F.count("*").alias("occurrences"))
-    )
+    counts = materialize_columns(_count_tokens(docs, text_of(text_col), is_training))
     trained = counts.where("trained > 0")
     total, distinct = trained.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count("*")).first()
     model = pieces
     for _ in range(settings.em_steps):
         model = pieces.reweighted(_expected_uses(model, trained), settings.prior_uses)
 
-    smoothed = F.col("trained") + settings.smoothing
-    values = {
-        "n_known": (F.col("trained") > 0).cast("long"),
-        "base_score": F.log10(smoothed / (total + settings.smoothing * (distinct + 1))),
-        "score": _log10_likelihood(model, _spelling(F.col("token"))),
-    }
+    smoothed = (F.col("trained") + settings.smoothing) / (total + settings.smoothing * (distinct + 1))
     vocabulary = materialize_columns(
-        counts.withColumns(values).select(_key(F.col("token")), "occurrences", *values)
+        counts.select(
+            _key(F.col("token")),
+            "occurrences",
+            (F.col("trained") > 0).cast("long").alias("n_known"),
+            F.log10(smoothed).alias("base_score"),
+            _log10_likelihood(model, _spelling(F.col("token"))).alias("score"),
+        )
     )
-
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), text_col)
-    tokens = texts.select("id", "version", token).select("id", "version", _key(F.col("token")))
-    sums = _sum_over_tokens(tokens, vocabulary, list(values), settings.broadcast_tokens)
+    texts = docs.select(id_col, F.xxhash64(text_col), text_of(text_col)).toDF(*DOCUMENT, "text")
+    sums = _sum_over_tokens(texts, vocabulary, settings.broadcast_tokens)
     # Repeated rows were summed together. Each had one end, so the ends count them.
     return sums.withColumn("copy", F.explode(F.sequence(F.lit(1), "ends"))).select(
         F.col("id").alias(id_col),
@@ -97,32 +97,73 @@ def score_documents(
     )
 
 
-def _sum_over_tokens(
-    tokens: DataFrame, vocabulary: DataFrame, values: list[str], broadcast_tokens: int
-) -> DataFrame:
-    """Per ``id`` and ``version``: ``n_tokens``, ``ends`` and the sum of each value."""
-    frequent = vocabulary.orderBy(F.desc("occurrences"), "key").limit(broadcast_tokens)
-    rare_key = F.when(F.col("occurrences").isNull(), F.col("key"))
-    # One row for all frequent tokens of a document, and one for each of its rare ones.
-    partial = materialize_columns(
-        tokens.join(F.broadcast(frequent), "key", "left")
-        .groupBy("id", "version", rare_key.alias("rare"))
-        .agg(
-            F.count("*").alias("n_tokens"),
-            F.count_if(F.col("key") == TEXT_END).alias("ends"),
-            *(F.sum(value).alias(value) for value in values),
-        )
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The row and code of every token, and the tokens by code."""
+    rows, codes, words = encode(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
+    tokens = pa.concat_arrays([words.cast(pa.string()), pa.array([TEXT_END])])
+    return np.r_[rows, np.arange(len(texts))], np.r_[codes, np.full(len(texts), len(words))], tokens
+
+
+def _count_tokens(docs: DataFrame, text: Column, is_training: Column) -> DataFrame:
+    """Each ``token`` with its ``occurrences``, and those in training documents as ``trained``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in sliced_batches(batches, "text", TOKENISED_BYTES):
+            rows, codes, tokens = _tokens(part["text"])
+            in_training = part["training"].to_numpy(zero_copy_only=False)[rows]
+            trained = np.bincount(codes[in_training], minlength=len(tokens))
+            yield pa.record_batch({"token": tokens, "all": np.bincount(codes), "some": trained})
+
+    return (
+        docs.select(text.alias("text"), is_training.eqNullSafe(True).alias("training"))
+        .mapInArrow(count, "token string, all long, some long")
+        .groupBy("token")
+        .agg(F.sum("all").alias("occurrences"), F.sum("some").alias("trained"))
     )
+
+
+def _sum_over_tokens(texts: DataFrame, vocabulary: DataFrame, broadcast_tokens: int) -> DataFrame:
+    """Per document: ``n_tokens``, ``ends`` and the sum of each of its tokens' ``VALUES``."""
+    frequent = vocabulary.orderBy(F.desc("occurrences"), "key").limit(broadcast_tokens)
+    partial = materialize_columns(_sum_frequent(texts, frequent.select("key", *VALUES).toArrow()))
     rare = (
-        partial.drop(*values)
-        .join(vocabulary, F.col("rare") == F.col("key"))
-        .withColumns({value: F.col(value) * F.col("n_tokens") for value in values})
+        partial.select(*DOCUMENT, F.explode("rare").alias("key"))
+        .join(vocabulary, "key")
+        .select(*DOCUMENT, *VALUES)
     )
     return (
-        partial.where("rare is null")
-        .unionByName(rare.select(partial.columns))
-        .groupBy("id", "version")
-        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "ends", *values)))
+        partial.drop("rare")
+        .unionByName(rare, allowMissingColumns=True)
+        .groupBy(*DOCUMENT)
+        .agg(*(F.sum(name).alias(name) for name in ("n_tokens", "ends", *VALUES)))
+    )
+
+
+def _sum_frequent(texts: DataFrame, frequent: pa.Table) -> DataFrame:
+    """Each row's sums over its frequent tokens, and the keys of the others as ``rare``."""
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A last entry of zeros stands for every rare token.
+        values = {name: np.r_[frequent[name].to_numpy(), 0] for name in VALUES}
+        for part in sliced_batches(batches, "text", TOKENISED_BYTES):
+            rows, codes, tokens = _tokens(part["text"])
+            keys = _keys(tokens)
+            entries = pc.index_in(keys, frequent["key"]).fill_null(-1).to_numpy()[codes]
+            rare = np.flatnonzero(entries < 0)
+            rare = rare[np.argsort(rows[rare], kind="stable")]
+            columns = {name: part[name] for name in DOCUMENT} | {
+                "n_tokens": np.bincount(rows),
+                "ends": np.ones(len(part), np.int64),
+                "rare": as_lists(rows[rare], keys.take(codes[rare]), len(part)),
+            }
+            for name, value in values.items():
+                columns[name] = np.bincount(rows, value[entries]).astype(value.dtype)
+            yield pa.record_batch(columns)
+
+    return texts.mapInArrow(
+        look_up,
+        f"id {texts.schema['id'].dataType.simpleString()}, version long, n_tokens long, ends long, "
+        "rare array<string>, n_known long, base_score double, score double",
     )
 
 
@@ -131,6 +172,13 @@ def _key(token: Column) -> Column:
     return F.when(is_long, F.sha2(token, 256)).otherwise(token).alias("key")
 
 
+def _keys(tokens: pa.Array) -> pa.Array:
+    """:func:`_key` inside a task."""
+    is_long = pc.greater(pc.binary_length(tokens), LONGEST_KEY)
+    digests = [sha256(token.encode()).hexdigest() for token in tokens.filter(is_long).to_pylist()]
+    return pc.replace_with_mask(tokens, is_long, pa.array(digests, pa.string()))
+
+
 def _spelling(token: Column) -> Column:
     """A token as the pieces spell it."""
     return F.when(token == TEXT_END, token).otherwise(F.concat(F.lit(WORD_START), token))
@@ -150,11 +198,8 @@ def _expected_uses(model: PieceModel, trained: DataFrame) -> np.ndarray:
 
     def partition_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.zeros(len(model.pieces))
-        for batch in batches:
-            counts = batch["trained"].to_numpy()
-            for part in slices(batch["spelling"]):
-                uses += Lattice(model, part).expected_uses(counts[: len(part)])
-                counts = counts[len(part) :]
+        for part in sliced_batches(batches, "spelling"):
+            uses += Lattice(model, part["spelling"]).expected_uses(part["trained"].to_numpy())
         yield pa.record_batch({"piece": np.flatnonzero(uses), "uses": uses[uses != 0]})
 
     spelt = trained.select(_spelling(F.col("token")).alias("spelling"), "trained")

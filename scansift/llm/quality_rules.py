@@ -9,16 +9,19 @@ score reaches a fixed threshold.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scansift.frames import spare_name
-from scansift.llm.text import WORD, let, phrase, sliding, split_words, text_of
+from scansift.llm.text import WHITE_SPACE, hash_words, let, phrase, split_words, text_of
 
 SYMBOLS = r"[#*$%&|<>]"
 PHRASE_WORDS = 3
+# Enough bits for any position in an array.
+PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -37,22 +40,18 @@ class NgramRatios:
 
     log_ratios: list[float]
 
-    def mean_over(self, words: Column) -> Column:
-        """The length-normalised log-likelihood ratio of a word array; 0 if it is empty."""
+    def mean_over(self, ngram_hashes: Column) -> Column:
+        """The length-normalised log-likelihood ratio of some n-grams; 0 if there are none."""
         # One literal, which the optimizer folds into an array with constant-time lookups.
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        buckets = ngram_buckets(words, len(self.log_ratios))
-        total = F.aggregate(buckets, F.lit(0.0), lambda so_far, bucket: so_far + table[bucket])
-        return total / F.greatest(2 * F.size(words) - 1, F.lit(1))
+        literal = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        buckets = len(self.log_ratios)
 
+        def total(table: Column) -> Column:
+            return F.aggregate(
+                ngram_hashes, F.lit(0.0), lambda so_far, ngram: so_far + table[_bucket(ngram, buckets)]
+            )
 
-def ngram_buckets(words: Column, buckets: int) -> Column:
-    """The bucket of every word and of every two consecutive words."""
-
-    def bucket(*ngram: Column) -> Column:
-        return F.pmod(F.hash(*ngram), F.lit(buckets))
-
-    return F.concat(F.transform(words, lambda word: bucket(word)), sliding(words, 2, bucket))
+        return let(literal, total) / F.greatest(F.size(ngram_hashes), F.lit(1))
 
 
 def fit_ngram_ratios(
@@ -67,13 +66,25 @@ def fit_ngram_ratios(
     ``smoothing`` is added to a bucket's trusted count and to the count that the raw corpus lets one
     expect, so thin evidence gives a ratio near 1. If either corpus has no words, all ratios are 1.
     """
-
-    def bucket_counts(corpus: DataFrame) -> list[int]:
-        ngrams = let(split_words(text_of(text_col)), lambda words: ngram_buckets(words, buckets))
-        counted = dict(corpus.select(F.explode(ngrams)).groupBy("col").count().collect())
-        return [counted.get(bucket, 0) for bucket in range(buckets)]
-
-    seen, everywhere = bucket_counts(trusted), bucket_counts(raw)
+    if buckets.bit_count() != 1:
+        raise ValueError("The number of buckets must be a power of two.")
+
+    def words_of(corpus: DataFrame, is_trusted: bool) -> DataFrame:
+        words = split_words(text_of(text_col)).alias("words")
+        return corpus.select(F.lit(is_trusted).alias("is_trusted"), words)
+
+    # The outer variant keeps the optimizer from splitting once more to filter out empty arrays.
+    positions = words_of(trusted, True).union(words_of(raw, False))
+    positions = positions.select("*", F.posexplode_outer("words").alias("at", "word"))
+    word, following = F.col("word"), F.get("words", F.col("at") + 1)
+    single = F.when(word.isNotNull(), F.xxhash64(word))
+    pair = F.when(following.isNotNull(), F.xxhash64(F.xxhash64(word), F.xxhash64(following)))
+    ngrams = F.explode(F.array(_bucket(single, buckets), _bucket(pair, buckets))).alias("bucket")
+    counted = positions.select("is_trusted", ngrams).groupBy("is_trusted", "bucket").count()
+
+    seen, everywhere = [0] * buckets, [0] * buckets
+    for is_trusted, bucket, count in counted.dropna().collect():
+        (seen if is_trusted else everywhere)[bucket] = count
     if not any(seen) or not any(everywhere):
         return NgramRatios([0.0] * buckets)
     scale = sum(seen) / sum(everywhere)
@@ -99,15 +110,20 @@ def apply_quality_rules(
     - ``base_failed``: too few words or too many repeated ones, so also any text without words;
     - ``log_ratio``, and ``kept``: not failed, and enough like trusted text.
     """
-    text, name = text_of(text_col), spare_name(docs, "words")
-    words = F.col(name)
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    working = [spare_name(docs, name) for name in ("words", "singles", "pairs", "triples")]
+    text, (words, singles, pairs, triples) = text_of(text_col), map(F.col, working)
+    placed = F.transform(_extend(pairs, singles, 2), _with_place)
+    steps = split_words(text), hash_words(words), _extend(singles, singles, 1), F.sort_array(placed)
+    for name, step in zip(working, steps, strict=True):
+        docs = docs.withColumn(name, step)
+
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.char_length(F.concat_ws("", words)),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)),
         "n_dup_lines": let(lines, lambda filled: F.size(filled) - F.size(F.array_distinct(filled))),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(words, _suspects(triples)),
     }
     measures = {column: count.cast("long") for column, count in counts.items()}
     failed = (F.col("n_words") < thresholds.min_words) | (
@@ -115,25 +131,59 @@ def apply_quality_rules(
     )
     kept = ~failed & (F.col("log_ratio") >= thresholds.min_log_ratio)
     return (
-        docs.withColumn(name, split_words(text))
-        .withColumns(measures | {"log_ratio": ratios.mean_over(words)})
+        docs.withColumns(measures | {"log_ratio": ratios.mean_over(F.concat(singles, pairs))})
         .withColumns({"base_failed": failed, "kept": kept})
-        .drop(name)
+        .drop(*working)
     )
 
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a phrase that occurs again. Sorting brings equal phrases together."""
-    phrases = sliding(words, PHRASE_WORDS, phrase)
-    placed = F.transform(phrases, lambda text, at: F.struct(text.alias("text"), at.alias("at")))
+def _bucket(ngram_hash: Column, buckets: int) -> Column:
+    return ngram_hash.bitwiseAND(buckets - 1)
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(item: Column, n: Column) -> Column:
-            before, after = F.get(ordered, n - 1), F.get(ordered, n + 1)
-            return (before["text"] == item["text"]) | (after["text"] == item["text"])
 
-        return F.filter(ordered, has_twin)
+def _extend(ngrams: Column, singles: Column, n: int) -> Column:
+    """From the hashes of a text's n-grams and of its words, those of its (n + 1)-grams."""
+    count = F.greatest(F.size(ngrams) - 1, F.lit(0))
+    heads, lasts = F.slice(ngrams, 1, count), F.slice(singles, n + 1, count)
+    return F.zip_with(heads, lasts, lambda head, last: F.xxhash64(head, last))
+
+
+def _with_place(ngram_hash: Column, at: Column) -> Column:
+    """A part of a hash above a position, so that sorting plain numbers groups equal n-grams."""
+    return F.shiftleft(ngram_hash, PLACE_BITS).bitwiseOR(at)
+
+
+def _suspects(placed: Column) -> Column:
+    """From sorted results of :func:`_with_place`, the positions whose hash occurs again."""
+
+    def same_hash(one: Column, other: Column) -> Column:
+        return F.shiftright(one.bitwiseXOR(other), PLACE_BITS) == 0
 
-    twins = let(F.sort_array(placed), repeated)
-    covered = F.transform(twins, lambda item: F.sequence(item["at"], item["at"] + PHRASE_WORDS - 1))
+    return _twins(placed, same_hash, lambda item: item.bitwiseAND(2**PLACE_BITS - 1).cast("int"))
+
+
+def _repeated_words(words: Column, suspects: Column) -> Column:
+    """How many words lie in a phrase that occurs again. The suspects are compared as text."""
+
+    def spelt(at: Column) -> Column:
+        text = phrase(*(words[at + n] for n in range(PHRASE_WORDS)))
+        return F.struct(text.alias("text"), at.alias("at"))
+
+    def repeated(ordered: Column) -> Column:
+        return _twins(ordered, lambda one, other: one.text == other.text, lambda item: item.at)
+
+    starts = let(F.sort_array(F.transform(suspects, spelt)), repeated)
+    covered = F.transform(starts, lambda at: F.array(*(at + n for n in range(PHRASE_WORDS))))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _twins(
+    ordered: Column, equal: Callable[[Column, Column], Column], place: Callable[[Column], Column]
+) -> Column:
+    """The places of the items that equal a neighbour in a sorted array."""
+
+    def both(one: Column, other: Column) -> Column:
+        return F.when(equal(one, other), F.array(place(one), place(other)))
+
+    neighbours = F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both)
+    return F.array_distinct(F.flatten(F.array_compact(neighbours)))

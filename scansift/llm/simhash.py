@@ -9,22 +9,27 @@ family on the bits that its mask left free. That keeps the guarantee, and ends a
 since ``n`` free bits leave room for only ``2^n`` fingerprints.
 """
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from scansift.frames import small_frame, spare_name, union_all
-from scansift.llm.batches import flatten
-from scansift.llm.text import ascii_lower, digest, let, phrase, sliding, split_words, text_of
+from scansift.llm.batches import flatten, slices
+from scansift.llm.text import digest, text_of
 from scansift.operators.components import connected_components
 from scansift.operators.joins import Lookup, join_lookup
 from scansift.scratch import materialize
 
 BITS = 64
+# The seed of Spark's own ``xxhash64``.
+HASH_SEED = 42
 BUCKET = ["mask", "masked"]
 
 
@@ -50,19 +55,14 @@ def fingerprints(docs: DataFrame, text: Column, shingle_words: int, *carried: Co
     lower-cased. A text of too few words is one shingle, and a text without words has fingerprint 0.
     """
 
-    def shingle_hashes(words: Column) -> Column:
-        shingles = sliding(words, shingle_words, lambda *shingle: F.xxhash64(phrase(*shingle)))
-        is_short = F.size(words).between(1, shingle_words - 1)
-        return F.when(is_short, F.array(F.xxhash64(phrase(words)))).otherwise(shingles)
-
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def simhash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            winners = pa.array(_majority_bits(batch["hashes"]))
-            yield batch.drop_columns("hashes").append_column("fingerprint", winners)
+            parts = (_shingle_hashes(part, shingle_words) for part in slices(batch["text"]))
+            winners = np.concatenate([_majority_bits(*hashes) for hashes in parts])
+            yield batch.drop_columns("text").append_column("fingerprint", pa.array(winners))
 
-    hashes = let(split_words(ascii_lower(text)), shingle_hashes).alias("hashes")
     result = docs.select(*carried, F.lit(0).cast("long").alias("fingerprint")).schema
-    return docs.select(*carried, hashes).mapInArrow(vote, result.toNullable())
+    return docs.select(*carried, text.alias("text")).mapInArrow(simhash, result.toNullable())
 
 
 def near_duplicate_groups(
@@ -171,12 +171,23 @@ def _with_groups(
     return joined.withColumn("group", F.coalesce("group", "fingerprint"))
 
 
-def _majority_bits(hashes: pa.Array) -> np.ndarray:
-    """For each list of 64-bit hashes, the bits that over half of them have."""
-    values, sizes = hashes.flatten().to_numpy(), hashes.value_lengths().to_numpy()
+def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' shingles in a row, and how many each text has."""
+    hashes, sizes = array("Q"), []
+    for text in texts.cast(pa.large_binary()).to_pylist():
+        # On bytes, both methods know only ASCII.
+        words = text.lower().split()
+        shingles = zip(*(words[n:] for n in range(min(width, len(words)))), strict=False)
+        hashes.extend(map(xxh64_intdigest, map(b" ".join, shingles), repeat(HASH_SEED)))
+        sizes.append(max(len(words) - width + 1, min(len(words), 1)))
+    return np.frombuffer(hashes, np.uint64), np.array(sizes)
+
+
+def _majority_bits(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of 64-bit values, the bits that over half of them have."""
     filled = np.flatnonzero(sizes)
     starts = (np.cumsum(sizes) - sizes)[filled]
-    votes = np.zeros((len(hashes), BITS), np.int32)
+    votes = np.zeros((len(sizes), BITS), np.int32)
     for byte in range(BITS // 8):
         column = values.view(np.uint8)[byte::8].copy()
         for bit in range(8):

@@ -1,15 +1,13 @@
 """Column expressions on texts and on their words. They run in the JVM."""
 
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Anything between ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
-# ASCII letters and digits and all that is not ASCII: words without their punctuation.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
+# All ASCII characters but letters and digits.
+PUNCTUATION_AND_SPACE = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def text_of(column: str) -> Column:
@@ -20,18 +18,26 @@ def text_of(column: str) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     is_ascii = F.octet_length(text) == F.char_length(text)
-    slowly = F.translate(text, ascii_uppercase, ascii_lowercase)
-    return F.when(is_ascii, F.lower(text)).otherwise(slowly)
+    # Percent-encoding shields the other letters, and is several times faster than ``translate``.
+    shielded = F.url_decode(F.lower(F.url_encode(text)))
+    return F.when(is_ascii, F.lower(text)).otherwise(shielded)
 
 
-def split_words(text: Column, pattern: str = WORD) -> Column:
-    """The words of a text, in order."""
-    return F.regexp_extract_all(text, F.lit(pattern), 0)
+def split_words(text: Column, separators: str = WHITE_SPACE) -> Column:
+    """The nonempty runs of a text between ASCII separators, in order."""
+    # Java looks single characters up in a table, but tries ranges one by one.
+    listed = "".join(f"\\x{ord(character):02x}" for character in separators)
+    return F.array_remove(F.split(text, f"[{listed}]+"), "")
 
 
-def count_words(text: Column, pattern: str = WORD) -> Column:
+def count_words(text: Column, separators: str = WHITE_SPACE) -> Column:
     """The number of words in a text."""
-    return F.regexp_count(text, F.lit(pattern)).cast("long")
+    return F.size(split_words(text, separators)).cast("long")
+
+
+def hash_words(words: Column) -> Column:
+    """The XXH64 hash of each word."""
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -39,18 +45,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine(*window)`` for every ``width`` consecutive items; none if there are fewer."""
-
-    def windows(values: Column) -> Column:
-        firsts = F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
-        return F.transform(
-            firsts, lambda first, at: combine(first, *(values[at + n] for n in range(1, width)))
-        )
-
-    return let(items, windows)
-
-
 def phrase(*words: Column) -> Column:
     """Words, or arrays of words, joined by spaces."""
     return F.concat_ws(" ", *words)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scansift.frames import small_frame, spare_name
-from scansift.llm.text import ascii_lower, split_words, text_of
+from scansift.llm.text import ascii_lower, text_of
 from scansift.operators.joins import join_lookup
 
 ALLOW, BLOCK = "allow", "block"
@@ -34,7 +34,7 @@ UNWANTED_HOST_WORDS = (
     "porn", "spam", "viagra", "warez", "xxx",
 )
 # Paths that hold no prose: accounts, shopping carts and downloads.
-UNWANTED_PATHS = ("/wp-admin/", "/wp-login.php", "/cgi-bin/", "/checkout/", "/*.exe|", "/*.torrent|")
+UNWANTED_PATHS = ("/wp-admin/", "/wp-login.php", "/cgi-bin/", "/checkout/", ".exe|", ".torrent|")
 
 
 @dataclass(frozen=True)
@@ -148,7 +148,7 @@ def _count_tokens(addresses: DataFrame, rules: Sequence[UrlRule]) -> dict[str, i
     """How many of all addresses have each token among which some rule has to choose."""
     choices = {token for rule in rules if len(set(rule.tokens)) > 1 for token in rule.tokens}
     wanted = small_frame(addresses.sparkSession, zip(choices), "token string")
-    tokens = F.array_distinct(split_words(F.col("address"), TOKEN))
+    tokens = F.array_distinct(F.regexp_extract_all("address", F.lit(TOKEN), 0))
     present = addresses.toDF("address").select(F.explode(tokens).alias("token"))
     counts = join_lookup(present, wanted, ["token"], "left_semi").groupBy("token").count()
     return dict(counts.collect())
