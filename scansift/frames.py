@@ -1,10 +1,11 @@
 """Small helpers for building and combining DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -28,3 +29,14 @@ def spare_name(df: DataFrame, label: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """``df.withColumns(columns)``, computed once even if they are filtered on later.
+
+    Spark moves a filter below a projection by copying the expressions, but not below a generator.
+    """
+    packed = spare_name(df, "packed")
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    fields = {name: F.col(packed)[name] for name in columns}
+    return df.withColumn(packed, F.explode(F.array(values))).withColumns(fields).drop(packed)
