@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scansift.frames import with_costly_columns
 from scansift.llm.license_rules import COMMON_LICENSES, TERMS, Rulebook
 from scansift.llm.text import let, text_of
 
@@ -45,7 +46,7 @@ def scan_licenses(
     found = _claimed_rules(F.col("sentence_ids"), rulebook)
     strictest = F.array_min(F.col("licenses")["rank"])
     return (
-        docs.withColumn("sentence_ids", sentence_ids(text_of(text_col), rulebook))
+        with_costly_columns(docs, {"sentence_ids": sentence_ids(text_of(text_col), rulebook)})
         .withColumn("licenses", found)
         .withColumns(
             {

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scansift.frames import spare_name
+from scansift.frames import spare_name, with_costly_columns
 from scansift.llm.text import WHITE_SPACE, hash_words, let, phrase, split_words, text_of
 
 SYMBOLS = r"[#*$%&|<>]"
@@ -126,12 +126,13 @@ def apply_quality_rules(
         "n_repeat_words": _repeated_words(words, _suspects(triples)),
     }
     measures = {column: count.cast("long") for column, count in counts.items()}
+    measures["log_ratio"] = ratios.mean_over(F.concat(singles, pairs))
     failed = (F.col("n_words") < thresholds.min_words) | (
         100 * F.col("n_repeat_words") > thresholds.max_repeat_percent * F.col("n_words")
     )
     kept = ~failed & (F.col("log_ratio") >= thresholds.min_log_ratio)
     return (
-        docs.withColumns(measures | {"log_ratio": ratios.mean_over(F.concat(singles, pairs))})
+        with_costly_columns(docs, measures)
         .withColumns({"base_failed": failed, "kept": kept})
         .drop(*working)
     )
