@@ -44,12 +44,12 @@ class ToxicitySettings:
     """Bound on the confirmed examples, which every bag needs; beyond it a hash picks them."""
     max_terms: int = 4096
     """Bound on the model's size; the terms most typical of the examples come first."""
-    min_evidence: float = 10.83
-    """The G statistic from which a term counts as typical; chance reaches it once in a thousand."""
+    min_evidence: float = 6.63
+    """The G statistic from which a term counts as typical; chance reaches it once in a hundred."""
     bag_size: int = 20_000
     steps: int = 200
     learning_rate: float = 0.2
-    sparsity: float = 1e-4
+    sparsity: float = 3e-5
     """The cost of a unit of weight, which makes few common terms win over many rare ones."""
 
 
@@ -93,7 +93,7 @@ def fit_toxicity(
     toxic, unlabelled = toxic.select(*columns), unlabelled.select(*columns)
     examples = materialize(_lowest_draws(toxic, settings.max_examples))
     corpus_size = unlabelled.count()
-    terms = _typical_terms(examples, unlabelled, corpus_size, settings)
+    terms = _typical_terms(examples, unlabelled, corpus_size, prior, settings)
     if not terms or prior in (0, 1):
         return ToxicityModel([], np.zeros(0), _log_odds(prior))
 
@@ -177,9 +177,13 @@ def _lowest_draws(texts: DataFrame, limit: int) -> DataFrame:
 
 
 def _typical_terms(
-    examples: DataFrame, corpus: DataFrame, corpus_size: int, settings: ToxicitySettings
+    examples: DataFrame,
+    corpus: DataFrame,
+    corpus_size: int,
+    prior: float,
+    settings: ToxicitySettings,
 ) -> list[str]:
-    """The terms that the examples hold more often than the corpus, by falling G statistic."""
+    """The terms whose holders seem toxic more often than not, by falling G statistic."""
     example_count = examples.count()
     if not example_count or not corpus_size:
         return []
@@ -197,8 +201,11 @@ def _typical_terms(
         return F.when(seen > 0, seen * F.log(seen / (inside + outside) / expected_share)).otherwise(0)
 
     evidence = 2 * (surprise(inside, share) + surprise(outside, 1 - share))
-    typical = counts.where(inside > share * (inside + outside)).where(
-        evidence >= settings.min_evidence
+    toxic_holders = prior * corpus_size * inside / example_count
+    typical = counts.where(
+        (2 * toxic_holders >= outside)
+        & (inside > share * (inside + outside))
+        & (evidence >= settings.min_evidence)
     )
     best = typical.orderBy(evidence.desc(), "term").limit(settings.max_terms)
     return [row.term for row in best.collect()]
