@@ -4,7 +4,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 # Kinds of terms, from the most to the least restrictive.
-TERMS = ("proprietary", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain")
+TERMS = (
+    "proprietary", "non-commercial", "no-derivatives", "copyleft", "permissive", "public-domain"
+)
 
 
 @dataclass(frozen=True)

@@ -74,7 +74,8 @@ def score_documents(
     for _ in range(settings.em_steps):
         model = pieces.reweighted(_expected_uses(model, trained), settings.prior_uses)
 
-    smoothed = (F.col("trained") + settings.smoothing) / (total + settings.smoothing * (distinct + 1))
+    added = settings.smoothing
+    smoothed = (F.col("trained") + added) / (total + added * (distinct + 1))
     vocabulary = materialize_columns(
         counts.select(
             _key(F.col("token")),

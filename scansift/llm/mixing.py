@@ -38,7 +38,9 @@ class MixSettings:
         return digest(*map(F.col, (self.id_col, self.source_col, self.text_col)))
 
 
-def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
+def cyclic_weights(
+    docs: DataFrame, cycle: Sequence[float], source_col: str = "source"
+) -> DataFrame:
     """Each ``source`` and its ``weight``: the cycle, repeated by code point order, null last."""
     sources = docs.select(F.col(source_col).alias("source")).distinct()
     ranked = with_rank(sources, [F.asc_nulls_last("source")])

@@ -44,12 +44,12 @@ class NgramRatios:
         """The length-normalised log-likelihood ratio of some n-grams; 0 if there are none."""
         # One literal, which the optimizer folds into an array with constant-time lookups.
         literal = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        buckets = len(self.log_ratios)
 
         def total(table: Column) -> Column:
-            return F.aggregate(
-                ngram_hashes, F.lit(0.0), lambda so_far, ngram: so_far + table[_bucket(ngram, buckets)]
-            )
+            def add(so_far: Column, ngram: Column) -> Column:
+                return so_far + table[_bucket(ngram, len(self.log_ratios))]
+
+            return F.aggregate(ngram_hashes, F.lit(0.0), add)
 
         return let(literal, total) / F.greatest(F.size(ngram_hashes), F.lit(1))
 

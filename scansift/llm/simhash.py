@@ -134,11 +134,11 @@ def close_links(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
     """
     spark, radius = rows.sparkSession, settings.radius
     distinct = materialize(rows.select("fingerprint").distinct())
-    entries = distinct.withColumn("mask", F.explode(F.lit(covering_masks(radius))))
+    masks = F.lit(covering_masks(radius)).cast("array<long>")
+    entries = distinct.withColumn("mask", F.explode(masks))
     buckets = []
     while True:
-        mask = F.col("mask").cast("long")
-        entries = entries.withColumns({"mask": mask, "masked": mask.bitwiseAND(F.col("fingerprint"))})
+        entries = entries.withColumn("masked", F.col("mask").bitwiseAND(F.col("fingerprint")))
         sizes = entries.groupBy(BUCKET).count()
         crowded = Lookup.of(sizes.where(F.col("count") > settings.max_bucket).select(BUCKET))
         buckets.append(
@@ -203,7 +203,8 @@ def _spanning_links(buckets: DataFrame, radius: int) -> DataFrame:
         for batch in batches:
             bucket, members = flatten(batch["members"])
             nodes, node = np.unique(members.to_numpy(), return_inverse=True)
-            bits, ends = members.to_numpy().view(np.uint64), np.searchsorted(bucket, bucket, "right")
+            bits = members.to_numpy().view(np.uint64)
+            ends = np.searchsorted(bucket, bucket, "right")
             roots, places, gap = np.arange(len(nodes)), np.arange(len(bits)), 1
             while len(places := places[places + gap < ends[places]]):
                 close = places[np.bitwise_count(bits[places] ^ bits[places + gap]) <= radius]

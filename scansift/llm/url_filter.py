@@ -5,7 +5,7 @@ up its own tokens, and only the rules filed there run their regular expressions.
 hardly depends on the number of rules, and the URLs are never shuffled.
 
 Rules see a URL's host followed by its path. The host runs from the first ``://`` to the next ``/``,
-``?`` or ``#``, port and user included, with A to Z lower-cased. The path then runs to ``?`` or ``#``.
+``?`` or ``#``, port and user included, with A to Z lower-cased. The path runs on to ``?`` or ``#``.
 """
 
 import re
@@ -75,7 +75,8 @@ def pattern_rule(verdict: str, pattern: str, host_only: bool = False, priority:
     regex = "".join(special.get(character) or re.escape(character) for character in pattern)
     # Beside a wildcard or an open end, a token of the pattern may be part of a longer one.
     tokens = re.findall(f"(?<=[^*0-9A-Za-z]){TOKEN}(?=[^*0-9A-Za-z])", pattern)
-    return UrlRule(pattern, verdict, rf"\A[^/]*?{regex}" if host_only else regex, (*tokens,), priority)
+    start = r"\A[^/]*?" if host_only else ""
+    return UrlRule(pattern, verdict, start + regex, tuple(tokens), priority)
 
 
 def unwanted_patterns() -> list[UrlRule]:
@@ -114,7 +115,9 @@ def judge_urls(
     """
     if len(rules) > MAX_RULES:
         raise ValueError(f"More than {MAX_RULES} rules do not fit into a task.")
-    ranked = sorted(set(rules), key=lambda r: (-r.priority, -len(r.name), r.verdict == ALLOW, r.name))
+    ranked = sorted(
+        set(rules), key=lambda r: (-r.priority, -len(r.name), r.verdict == ALLOW, r.name)
+    )
     host, path = host_and_path(text_of(url_col))
     index = index_rules(ranked, _count_tokens(pages.select(F.concat(host, path)), ranked))
     checks = [(rule.regex, {"rule": rule.name, "verdict": rule.verdict}) for rule in ranked]

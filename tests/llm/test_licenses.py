@@ -36,7 +36,7 @@ CASES = {
     "denial": ("This is not licensed under the MIT License.", [], None),
     "a name alone": ("They studied licensing at MIT under a GPL 3 expert.", [], None),
     "version": ("Licensed under GPLv2!", ["GPL-2.0"], "copyleft"),
-    "lesser": ("Licensed under the GNU Lesser General Public License v3.", ["LGPL-3.0"], "copyleft"),
+    "lesser": ("Licensed under the Lesser General Public License v3.", ["LGPL-3.0"], "copyleft"),
     "stop": ("It is subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     "strictest": (
         "SPDX-License-Identifier: Apache-2.0\nLicensed under CC BY-NC 4.0",

@@ -4,7 +4,6 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from scansift.llm.queries import balanced_shards, read_corpus_table
 from scansift.llm.sharding import assign_shards, write_shards
@@ -41,7 +40,7 @@ def test_odd_rows_over_many_ranges(spark, as_if_huge, shards):
 
 
 def test_copies_of_one_row_are_spread_over_tasks_and_shards(spark, as_if_huge):
-    copies = spark.range(800, numPartitions=8).select(F.lit(1).alias("doc_id"), F.lit("a").name("text"))
+    copies = spark.range(800, numPartitions=8).selectExpr("1 doc_id", "'a' text")
     sharded = assign_shards(copies, 4)
     assert dict(sharded.groupBy("shard").count().collect()) == dict.fromkeys(range(4), 200)
     assert len(sharded.inputFiles()) > 4
@@ -50,7 +49,8 @@ def test_copies_of_one_row_are_spread_over_tasks_and_shards(spark, as_if_huge):
 def test_written_shards_hold_every_text_in_slot_order(spark, as_if_huge, tmp_path):
     rows = [(n, prose(n, 20), "web") for n in range(100)]
     write_shards(assign_shards(documents(spark, rows), 3), f"{tmp_path}/shards")
-    assert bag(spark.read.parquet(f"{tmp_path}/shards").select("doc_id", "text", "source")) == bag(rows)
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert bag(written.select("doc_id", "text", "source")) == bag(rows)
     for file in Path(tmp_path).glob("shards/shard=*/*.parquet"):
         slots = pq.ParquetFile(file).read()["slot"].to_pylist()
         assert slots == sorted(slots)

@@ -51,7 +51,9 @@ def connected(values, links) -> dict[int, frozenset]:
 
 
 def close_pairs(values, radius=3):
-    return [(a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius]
+    return [
+        (a, b) for a, b in combinations(values, 2) if ((a ^ b) & ALL_BITS).bit_count() <= radius
+    ]
 
 
 def plain_groups(rows) -> list[tuple]:

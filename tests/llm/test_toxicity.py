@@ -43,7 +43,9 @@ def test_unconfirmed_abuse_is_found_among_the_unlabelled_texts(corpus, model):
 
 def test_neither_length_nor_case_nor_punctuation_hides_abuse(spark, model):
     texts = [f"{prose(7, 30_000)} zorkish gribble", "“ZORKISH”—Gribble…", "zorkish,gribble"]
-    assert all(row.score >= 0.7 for row in model.score(documents(spark, enumerate(texts))).collect())
+    assert all(
+        row.score >= 0.7 for row in model.score(documents(spark, enumerate(texts))).collect()
+    )
 
 
 def test_the_model_does_not_depend_on_partitioning_or_other_columns(corpus, model):

@@ -69,7 +69,9 @@ def test_a_rule_is_filed_under_its_rarest_whole_token():
 
 
 def test_a_block_wins_a_tie_for_every_repeat_of_a_row(spark):
-    rules = [site_rule(ALLOW, "a.b", "/"), site_rule(BLOCK, "b", "/cd"), site_rule(ALLOW, "a.b", "/")]
+    rules = [
+        site_rule(ALLOW, "a.b", "/"), site_rule(BLOCK, "b", "/cd"), site_rule(ALLOW, "a.b", "/")
+    ]
     twice = small_frame(spark, [(None, "x://a.b/cd")] * 2, "page_id long, url string")
     judged = judge_urls(with_clashing_columns(twice), rules)
     assert [(row.rule, row.verdict) for row in judged.collect()] == [("b/cd", BLOCK)] * 2
