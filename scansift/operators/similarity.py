@@ -4,23 +4,25 @@
 
 Two small sets are similar exactly if they have a large enough subset in common, so small sets meet
 on their subsets and need no comparing. A large set has too many subsets. It meets its partners on
-its rarest ports instead, one of which they must share (Xiao, Wang, Lin and Yu, 2008), and near
-copies among those partners are compared together, as shells.
+the keys of :mod:`scansift.operators.signatures` instead, and near copies among those partners are
+compared together, as shells.
 """
 
+import json
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import as_fraction, ceil_share
 from scansift.functions.ports import join_ports
 from scansift.operators.joins import Lookup, join_lookup
+from scansift.operators.signatures import meeting_keys, partner_roles
 from scansift.scratch import materialize
 
 SMALL_SIZE = 12
 
-# While no port is shared by more partners than this, forming shells costs more than it saves.
+# While no key is shared by more partners than this, forming shells costs more than it saves.
 SHELLS_FROM = 500
 
 
@@ -35,13 +37,17 @@ def shareable_subsets(sets: DataFrame, threshold: float) -> DataFrame:
 
     Further columns: ``set_id``, ``size`` and ``shared``, the subset's size.
     """
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))
+    share = as_fraction(threshold)
+    by_size = [
+        [mask for mask in range(1, 2**size) if mask.bit_count() >= share * size]
+        for size in range(SMALL_SIZE + 1)
+    ]
+    masks = F.from_json(F.lit(json.dumps(by_size)), "array<array<int>>")[F.col("size")]
     chosen = F.filter("ports", lambda _, position: F.getbit("mask", position) == 1)
     return (
         sets.where(F.col("size").between(1, SMALL_SIZE))
         .withColumn("mask", F.explode(masks))
         .withColumn("shared", F.bit_count("mask"))
-        .where(F.col("shared") >= ceil_share(F.col("size"), threshold))
         .select("set_id", "size", "shared", join_ports(chosen).alias("subset"))
     )
 
@@ -70,28 +76,21 @@ class Matches:
 
 
 class LargeSets:
-    """The sets that are large or could resemble a large one, indexed by their rarest ports."""
+    """The sets that are large or could resemble a large one, indexed by their meeting keys."""
 
     def __init__(self, sets: DataFrame, threshold: float) -> None:
         self._threshold = threshold
         size = F.col("size")
         self._sets = Lookup.of(sets.where(size >= ceil_share(F.lit(SMALL_SIZE + 1), threshold)))
-        held = self._sets.table.withColumn("port", F.explode("ports")).drop("ports")
-        # If this is the rarest port that two sets share, they share at most those that remain.
-        commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "port")
-        self._rare_ports = materialize(
-            join_lookup(held, held.groupBy("port").count(), ["port"])
-            .withColumn("remaining", F.row_number().over(commonest_first))
-            .where(F.col("remaining") >= ceil_share(size, threshold))
-        )
+        self._keys = materialize(meeting_keys(self._sets.table, threshold, SMALL_SIZE))
 
     def search(self, seeking: Column, offered: Column, one_is_enough: bool = False) -> Matches:
         """Match the sets that meet one condition against those that meet the other.
 
         With ``one_is_enough``, a set that has a certain shell gets no candidates.
         """
-        seekers, partners = self._rare_ports.where(seeking), self._rare_ports.where(offered)
-        if partners.groupBy("port").count().where(F.col("count") > SHELLS_FROM).isEmpty():
+        seekers, partners = self._keys.where(seeking), self._keys.where(offered)
+        if partners.groupBy("key").count().where(F.col("count") > SHELLS_FROM).isEmpty():
             no_shells = seekers.select("set_id", F.lit("").alias("shell")).limit(0)
             members = no_shells.withColumnRenamed("set_id", "partner_id")
             return Matches(members, no_shells, self._candidates(seekers, partners))
@@ -111,20 +110,18 @@ class LargeSets:
         return verified(candidates, self._sets, self._threshold)
 
     def _candidates(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
-        """The ``set_id`` and ``partner_id`` that share a rare port early enough to be similar."""
-        is_large = F.col("size") > SMALL_SIZE
+        """The ``set_id`` and ``partner_id`` that meet on a key and could share enough ports."""
         offers = partners.select(
-            "port",
-            is_large.alias("partner_is_large"),
+            "key",
+            F.col("role").alias("partner_role"),
             F.col("set_id").alias("partner_id"),
             F.col("size").alias("partner_size"),
             F.col("remaining").alias("partner_remaining"),
         )
-        kinds = F.when(is_large, F.lit([True, False])).otherwise(F.lit([True]))
-        sought = seekers.withColumn("partner_is_large", F.explode(kinds))
+        sought = seekers.withColumn("partner_role", F.explode(partner_roles(F.col("role"))))
         needed = needed_overlap(F.col("size"), F.col("partner_size"), self._threshold)
         return (
-            join_lookup(sought, offers, ["port", "partner_is_large"])
+            join_lookup(sought, offers, ["key", "partner_role"])
             .where(F.least("remaining", "partner_remaining") >= needed)
             .select("set_id", "partner_id")
             .distinct()
@@ -133,11 +130,11 @@ class LargeSets:
     def _shells(self, partners: DataFrame) -> DataFrame:
         """Each partner's ``shell``: the sets of one size that ``kept`` as many ports of one pivot.
 
-        Each port proposes its most common set, and a set takes the most common one it resembles as
+        Each key proposes its most common set, and a set takes the most common one it resembles as
         its pivot, or else itself. The near copies of a set so end up in a handful of shells.
         """
-        leader = F.max(F.struct("scanners", "set_id", "size", "remaining")).alias("leader")
-        proposed = partners.groupBy("port").agg(leader).select("port", "leader.*")
+        leader = F.max(F.struct("scanners", "set_id", "size", "role", "remaining")).alias("leader")
+        proposed = partners.groupBy("key").agg(leader).select("key", "leader.*")
         similar = self.verified(self._candidates(partners, proposed))
         options = similar.select("set_id", "size", "partner_scanners", "partner_id", "shared")
         itself = partners.select("set_id", "size", F.lit(0), "set_id", "size")
@@ -158,12 +155,13 @@ class LargeSets:
 
         What the set shares with the pivot bounds what it shares with any member, from both sides.
         """
-        shell_ports = (
+        shell = F.struct("shell", "pivot_id", "kept", "added").alias("set_id")
+        shell_keys = (
             partners.join(shells, "set_id")
-            .groupBy(F.struct("shell", "pivot_id", "kept", "added").alias("set_id"), "size", "port")
+            .groupBy(shell, "size", "key", "role")
             .agg(F.max("remaining").alias("remaining"))
         )
-        met = self._candidates(seekers, shell_ports).select("set_id", "partner_id.*")
+        met = self._candidates(seekers, shell_keys).select("set_id", "partner_id.*")
         compared = _with_overlap(met.withColumnRenamed("pivot_id", "partner_id"), self._sets)
 
         size, shared, kept, added = map(F.col, ["size", "shared", "kept", "added"])

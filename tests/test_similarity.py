@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from itertools import product
 from unittest.mock import patch
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scansift.frames import small_frame
 from scansift.functions.numbers import Support
-from scansift.operators import similarity
+from scansift.operators import signatures, similarity
 from scansift.operators.baskets import weighted_baskets
 from scansift.operators.components import connected_components
 from scansift.operators.density import Neighbourhoods, density_clusters
@@ -100,7 +101,8 @@ def test_lookalikes_equal_brute_force(spark, shells_from):
     check_lookalikes(found, [row.asDict() for row in profiles.collect()])
 
 
-def test_lookalikes_on_the_paths_for_large_data(spark, as_if_huge):
+def test_lookalikes_on_the_paths_for_large_data(spark, as_if_huge, monkeypatch):
+    monkeypatch.setattr(signatures, "CROWDED_FROM", 2)
     test_lookalikes_equal_brute_force(spark, shells_from=0)
 
 
@@ -121,3 +123,28 @@ def test_near_copies_are_not_compared_in_pairs(spark):
     matches = similarity.LargeSets(sets, 0.7).search(F.lit(True), F.lit(True))
     assert matches.candidates.count() == 0
     assert matches.certain.count() == 2 * 3001
+
+
+@pytest.mark.parametrize(("threshold", "crowded_from"), [(2 / 3, 0), (0.7, 90), (0.9, 0)])
+def test_all_similar_sets_meet_on_some_key(spark, monkeypatch, threshold, crowded_from):
+    monkeypatch.setattr(signatures, "CROWDED_FROM", crowded_from)
+    sweeps = ["-".join(map(str, range(first, 900))) for first in (0, 80, 270, 300, 301)]
+    texts = {*blurred_families(seed=3), *sweeps} - {""}
+    expected = {
+        (one, other)
+        for (one, a), (other, b) in product([(text, port_set(text)) for text in texts], repeat=2)
+        if max(len(a), len(b)) > similarity.SMALL_SIZE and jaccard(a, b) >= threshold
+    }
+    assert expected <= set(map(tuple, candidates_among(spark, texts, threshold).collect()))
+
+
+def test_few_unrelated_sets_meet_though_no_port_is_rare(spark):
+    rng = random.Random(4)
+    texts = {"-".join(map(str, rng.sample(range(50), 16))) for _ in range(1500)}
+    assert candidates_among(spark, texts, 2 / 3).count() < 0.04 * len(texts) ** 2
+
+
+def candidates_among(spark, texts, threshold):
+    rows = [(text, sorted(port_set(text)), len(port_set(text)), 1) for text in texts]
+    sets = small_frame(spark, rows, "set_id string, ports array<string>, size int, scanners long")
+    return similarity.LargeSets(sets, threshold).search(F.lit(True), F.lit(True)).candidates
