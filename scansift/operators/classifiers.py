@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
@@ -25,32 +26,38 @@ from scansift.scratch import materialize
 NO_VOLUME = "volume-none"
 VOLUMES = (*(f"volume-{bucket}" for bucket in range(len(PACKET_BORDERS) - 1)), NO_VOLUME)
 
+# Twice as many as there are port numbers, so that two common ports rarely share one.
+HASHED_SLOTS = 2**17
+
 
 def _volume() -> Column:
     return F.coalesce(port_array(VOLUMES)[packet_bucket()], F.lit(NO_VOLUME))
 
 
+def _with_indicators(points: DataFrame) -> DataFrame:
+    hashing = HashingTF(
+        numFeatures=HASHED_SLOTS, binary=True, inputCol="ports", outputCol="features"
+    )
+    return hashing.transform(points)
+
+
 @dataclass(frozen=True)
 class LabelClassifier:
-    """A logistic regression on top-port indicators and the one-hot packet bucket."""
+    """A logistic regression on hashed indicators of all ports and of the packet bucket."""
 
-    space: FeatureSpace
     regression: LogisticRegressionModel | None
 
     @classmethod
-    def fit(
-        cls, profiles: DataFrame, n_ports: int = 100, max_iterations: int = 40
-    ) -> "LabelClassifier":
+    def fit(cls, profiles: DataFrame, max_iterations: int = 40) -> "LabelClassifier":
         """Learn from the rows whose label is known."""
         known = profiles.where(F.col(LABEL).isNotNull())
-        baskets = materialize(weighted_baskets(known, [_volume().alias("volume"), LABEL]))
-        space = FeatureSpace(top_ports(baskets, n_ports) + VOLUMES)
-        traits = ports_among(F.array_append("ports", F.col("volume")), space.ports)
+        baskets = weighted_baskets(known, [_volume().alias("volume"), LABEL])
+        traits = F.array_append(F.sort_array("ports"), F.col("volume"))
         target = F.col(LABEL).cast("double").alias("label")
         points = materialize(sum_weights(baskets, traits.alias("ports"), target))
         scanners = sum_weights(points).first()["scanners"]
         if not scanners:
-            return cls(space, None)
+            return cls(None)
         # A unit Gaussian prior on each weight: it tames rare ports and fades as the data grows.
         regression = LogisticRegression(
             family="binomial",
@@ -60,14 +67,14 @@ class LabelClassifier:
             maxIter=max_iterations,
             rawPredictionCol="",
         )
-        return cls(space, regression.fit(with_vectors(points, space)))
+        return cls(regression.fit(_with_indicators(points)))
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Add ``score``, the probability of a true label; 0.5 if there was nothing to learn."""
         if self.regression is None:
             return profiles.withColumn("score", F.lit(0.5))
         points = profiles.withColumn("ports", F.array_append(split_ports(), _volume()))
-        scored = self.regression.transform(with_vectors(points, self.space))
+        scored = self.regression.transform(_with_indicators(points))
         return scored.select(*profiles.columns, vector_to_array("probability")[1].alias("score"))
 
 

@@ -47,6 +47,16 @@ def test_scores_ignore_held_out_labels_and_other_columns(spark, odd_dir, tmp_pat
     assert_same_rows(after.select("scanner_id", "score"), before)
 
 
+def test_a_rare_port_is_learned(spark):
+    common = [str(port) for port in range(150)] * 12
+    profiles = profiles_of(
+        spark, common + ["48101"] * 10, mirai=[False] * len(common) + [True] * 10
+    )
+    scored = LabelClassifier.fit(profiles).score(profiles_of(spark, ["48101", "7", "48102"]))
+    rare, usual, unseen = (row.score for row in scored.orderBy("scanner_id").collect())
+    assert rare > 0.4 and max(usual, unseen) < 0.01
+
+
 def test_a_single_class_is_learned_too(spark):
     profiles = profiles_of(spark, ["23", "80", None], mirai=[False, False, None])
     scores = LabelClassifier.fit(profiles).score(profiles).select("score")
