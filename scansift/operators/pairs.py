@@ -44,7 +44,10 @@ class PairCounter:
         """The pairs held by at least ``min_count`` scanners, an expression over the keys."""
         counts = self._count(_list_pairs(self._narrow))
         if self.widest > NARROW_WIDTH:
-            counts = self.support(self._candidates(counts, min_count))
+            counts, on = materialize(counts), [*self._keys, *PAIR]
+            wanted = Lookup.of(self._candidates(counts, min_count))
+            swept = self._probe_wide(wanted).select(counts.columns)
+            counts = self._count(wanted.join(counts, on, "left_semi").unionByName(swept))
         return counts.where(F.col("scanners") >= min_count)
 
     def support(self, pairs: DataFrame) -> DataFrame:
@@ -63,11 +66,13 @@ class PairCounter:
         held = wanted.join(_list_pairs(self._narrow), [*self._keys, *PAIR], "left_semi")
         if self.widest <= NARROW_WIDTH:
             return held.select(columns)
+        return held.select(columns).union(self._probe_wide(wanted).select(columns))
+
+    def _probe_wide(self, wanted: Lookup) -> DataFrame:
         started = wanted.select(*self._keys, *PAIR).join(
             self._wide_ports("port_a"), [*self._keys, "port_a"]
         )
-        probed = started.join(self._wide_ports("port_b"), ["basket", "port_b"], "left_semi")
-        return held.select(columns).union(probed.select(columns))
+        return started.join(self._wide_ports("port_b"), ["basket", "port_b"], "left_semi")
 
     def _wide_ports(self, name: str) -> DataFrame:
         return self._wide.select(*self._carried, F.explode("ports").alias(name))
