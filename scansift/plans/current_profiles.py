@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.operators.feed import latest_profiles
-from scansift.plans.deliveries import pending_reports
+from scansift.plans.deliveries import delivered_reports, pending_deliveries
 from scansift.schemas import PROFILE_FIELDS, SCHEMAS
 from scansift.sources.stored_table import MergedTable, StoredTable
 
@@ -21,13 +21,15 @@ class CurrentProfiles:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._profiles = MergedTable(spark, f"{path}/profiles", CURRENT_SCHEMA, latest_profiles)
+        self._profiles = MergedTable(
+            spark, f"{path}/profiles", CURRENT_SCHEMA, latest_profiles, key="scanner_id"
+        )
         self._undated = StoredTable(spark, f"{path}/undated", SCHEMAS["profile_feed"])
 
     @property
-    def deliveries(self) -> list[str]:
-        """The deliveries merged so far."""
-        return self._profiles.progress.get("deliveries", [])
+    def deliveries(self) -> dict[str, int]:
+        """The deliveries merged so far, and how many rows each had then."""
+        return self._profiles.progress.get("deliveries", {})
 
     def start(self, profiles: DataFrame) -> None:
         """Write the starting table from one day's profiles, unless that is done already."""
@@ -35,23 +37,25 @@ class CurrentProfiles:
             self._profiles.upsert(profiles.distinct(), started=True)
 
     def merge(self, feed: DataFrame, through: date | None = None) -> list[str]:
-        """Upsert the deliveries not merged yet, oldest first, and return their dates.
+        """Upsert the new and grown deliveries, oldest first, and return their dates.
 
         One pass over the feed writes every delivery's winning reports to a folder of its own.
         Each delivery then takes effect, and counts as merged, with a single commit.
         """
-        reports = pending_reports(feed, self.deliveries, through)
+        pending = pending_deliveries(feed, self.deliveries, through)
+        if not pending:
+            return []
+        reports = delivered_reports(feed, pending)
         is_dated = F.col("seen_at").isNotNull()
         latest = latest_profiles(reports.where(is_dated), ["delivery"])
         winners = self._profiles.stage_by(latest, "delivery")
         undated = self._undated.stage_by(reports.where(~is_dated).distinct(), "delivery")
 
-        deliveries = sorted({*winners, *undated})
-        for day in deliveries:
+        for day, rows in pending.items():
             self._undated.commit({day: undated.get(day)})
-            self._profiles.commit({day: winners.get(day)}, deliveries=[*self.deliveries, day])
+            self._profiles.commit({day: winners.get(day)}, deliveries=self.deliveries | {day: rows})
         self._profiles.fold_if_due()
-        return deliveries
+        return list(pending)
 
     def read(self) -> DataFrame:
         """The current profiles. ``report_id`` is null where the starting row still stands."""

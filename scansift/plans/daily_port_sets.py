@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import Support
-from scansift.operators.baskets import sum_weights
-from scansift.operators.feed import distinct_days
+from scansift.operators.baskets import weighted_baskets
+from scansift.operators.feed import dated, distinct_days, distinct_reports
 from scansift.operators.itemsets import frequent_sets
-from scansift.operators.trends import daily_baskets
-from scansift.plans.deliveries import pending_reports
+from scansift.plans.deliveries import delivered_reports, pending_deliveries
+from scansift.schemas import PORTS_TEXT
 from scansift.scratch import materialize
 from scansift.sources.stored_table import StoredTable
 
 DAILY_SUPPORT = Support(share=0.005, at_least=5, at_most=5000)
 
-BASKET_SCHEMA = "day date, ports array<string>, scanners bigint"
+BASKET_SCHEMA = "day date, delivery date, ports array<string>, scanners bigint"
 SET_SCHEMA = "day date, ports array<string>, size int, reports bigint"
 
 
@@ -25,6 +25,7 @@ class DailyPortSets:
 
     Late reports raise a day's threshold as well as its counts, so earlier results cannot just be
     added to. The day's collapsed baskets are kept instead, and mined again when they change.
+    They stay apart by delivery, so a delivery that has grown replaces what it brought before.
     """
 
     def __init__(self, spark: SparkSession, path: str, support: Support = DAILY_SUPPORT) -> None:
@@ -33,7 +34,7 @@ class DailyPortSets:
         self._support = support
 
     def update(self, feed: DataFrame, through: date | None = None) -> list[str]:
-        """Take in the deliveries not processed yet, and return the days that were mined anew."""
+        """Take in the new and grown deliveries, and return the days that were mined anew."""
         self._take_in(feed, through)
         return self._mine_changed_days()
 
@@ -42,15 +43,16 @@ class DailyPortSets:
         return self._sets.read()
 
     def _take_in(self, feed: DataFrame, through: date | None) -> None:
-        done = self._baskets.progress.get("deliveries", [])
-        reports = pending_reports(feed, done, through)
-        deliveries = distinct_days(reports, "delivery")
-        if not deliveries:
+        taken = self._baskets.progress.get("deliveries", {})
+        pending = pending_deliveries(feed, taken, through)
+        if not pending:
             return
-        arrived = materialize(daily_baskets(reports))
+        keys = ["day", "delivery"]
+        reports = distinct_reports(dated(delivered_reports(feed, pending)), *keys, PORTS_TEXT)
+        arrived = materialize(weighted_baskets(reports, keys))
         days = distinct_days(arrived)
-        baskets = sum_weights(arrived.unionByName(self._baskets.read(days)), "day", "ports")
-        self._baskets.replace_days(baskets, days, deliveries=done + deliveries)
+        earlier = self._baskets.read(days).where(~F.col("delivery").cast("string").isin(*pending))
+        self._baskets.replace_days(arrived.unionByName(earlier), days, deliveries=taken | pending)
 
     def _mine_changed_days(self) -> list[str]:
         # The results note which baskets they came from, so a stop between the steps loses nothing.

@@ -1,6 +1,10 @@
-"""Daily deliveries of the feed. A delivery is all reports first sent on one UTC date."""
+"""Daily deliveries of the feed. A delivery is all reports first sent on one UTC date.
 
-from collections.abc import Iterable
+No delivery is ever known to be complete: the newest is still arriving, and a sensor may catch up on
+an old one. So jobs note how many rows of each they took in, and take it again when it has grown.
+"""
+
+from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,20 +15,35 @@ from scansift.operators.feed import delivery_day
 ONE_DAY = timedelta(days=1)
 
 
-def pending_reports(feed: DataFrame, done: Iterable[str], through: date | None = None) -> DataFrame:
-    """The rows of the deliveries not yet ``done``, with the date as ``delivery``.
+def grown_days(rows: DataFrame, day: Column, taken: Mapping[str, int]) -> dict[str, int]:
+    """The days that have more rows than were ``taken``, oldest first, with their rows now."""
+    counts = ((value.isoformat(), count) for value, count in rows.groupBy(day).count().collect())
+    return {value: count for value, count in sorted(counts) if count > taken.get(value, 0)}
+
+
+def pending_deliveries(
+    feed: DataFrame, taken: Mapping[str, int], through: date | None = None
+) -> dict[str, int]:
+    """The new and grown deliveries, up to ``through`` if given. Only ``sent_at`` is read."""
+    if through:
+        feed = feed.where(F.col("sent_at") < _midnight(through + ONE_DAY))
+    return grown_days(feed, delivery_day(), taken)
+
+
+def delivered_reports(feed: DataFrame, deliveries: Iterable[str]) -> DataFrame:
+    """The rows of these deliveries, with the date as ``delivery``."""
+    return feed.where(falls_on("sent_at", deliveries)).withColumn("delivery", delivery_day())
+
 
-    A delivery is taken in once, so it must be complete: pass ``through`` to leave out days that
-    are still arriving. The filter is on ranges of ``sent_at``, which lets the scan skip old data.
-    """
-    sent_at = F.col("sent_at")
-    pending = F.lit(True) if through is None else sent_at < _midnight(through + ONE_DAY)
-    days = {date.fromisoformat(day) for day in done}
-    starts = sorted(day for day in days if day - ONE_DAY not in days)
-    ends = sorted(day + ONE_DAY for day in days if day + ONE_DAY not in days)
+def falls_on(time: str, days: Iterable[str]) -> Column:
+    """Whether a time column is on one of the days, as ranges that let the scan skip other data."""
+    dates = {date.fromisoformat(day) for day in days}
+    starts = sorted(day for day in dates if day - ONE_DAY not in dates)
+    ends = sorted(day + ONE_DAY for day in dates if day + ONE_DAY not in dates)
+    inside = F.lit(False)
     for start, end in zip(starts, ends, strict=True):
-        pending &= (sent_at < _midnight(start)) | (sent_at >= _midnight(end))
-    return feed.where(pending).withColumn("delivery", delivery_day())
+        inside |= (F.col(time) >= _midnight(start)) & (F.col(time) < _midnight(end))
+    return inside
 
 
 def _midnight(day: date) -> Column:

@@ -5,39 +5,53 @@ from pyspark.sql import functions as F
 
 from scansift.operators.joins import join_lookup
 from scansift.schemas import SCHEMAS
+from scansift.scratch import materialize
 from scansift.sources.profile_csv import ALL_COLUMNS, parse_lines
 from scansift.sources.stored_table import StoredTable
 
 LOAD_SCHEMA = (
-    f"file_name string, line_no bigint, line string, problem string, {SCHEMAS['scanner_profiles']}"
+    "file_name string, load bigint, file_lines bigint, file_bytes bigint, "
+    f"line_no bigint, line string, problem string, {SCHEMAS['scanner_profiles']}"
 )
+FILE_STATE = ["file_name", "file_lines", "file_bytes"]
 
 
 class ProfileStore:
     """A folder of loaded profiles. Every data line is in ``profiles`` or in ``quarantine``.
 
-    Both come from one parse of the lines. They appear in one commit with the names of their files,
-    so a file is never half loaded or loaded twice.
+    Both come from one parse of the lines. They appear in one commit with the names and sizes of
+    their files. A file that changes, say because it was still being written, is loaded afresh, and
+    the same commit withdraws what it gave before. So no line is ever lost or loaded twice.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._table = StoredTable(spark, path, LOAD_SCHEMA)
 
     def load(self, lines: DataFrame) -> None:
-        """Take in the lines of the files that are not loaded yet. A file is known by its name."""
+        """Take in the files that are new, or whose number of lines or bytes has changed."""
         table = self._table
+        files = lines.groupBy("file_name").agg(
+            F.count("*").alias("file_lines"), F.sum(F.octet_length("line")).alias("file_bytes")
+        )
+        loaded = self._read("files")
         if table.parts:
-            loaded = self._read("files").select("file_name")
-            lines = join_lookup(lines, loaded, ["file_name"], "left_anti")
+            files = materialize(files.join(loaded, FILE_STATE, "left_anti"))
+            lines = join_lookup(lines, files.select("file_name"), ["file_name"], "left_semi")
+        withdrawn = loaded.join(files, "file_name", "left_semi")
+
         is_valid = F.col("problem").isNull()
-        rows = parse_lines(lines).withColumns(
+        parsed = parse_lines(lines).withColumns(
             {
                 "line": F.when(~is_valid, F.col("line")),
                 "kind": F.when(is_valid, "profiles").otherwise("quarantine"),
             }
         )
-        files = lines.select("file_name", F.lit("files").alias("kind")).distinct()
-        if staged := table.stage_by(rows.unionByName(files, allowMissingColumns=True), "kind"):
+        rows = (
+            parsed.unionByName(files.withColumn("kind", F.lit("files")), allowMissingColumns=True)
+            .withColumn("load", F.lit(table.version))
+            .unionByName(withdrawn.withColumn("kind", F.lit("withdrawn")))
+        )
+        if staged := table.stage_by(rows, "kind"):
             table.commit({f"{kind}/{table.version}": folder for kind, folder in staged.items()})
 
     def profiles(self) -> DataFrame:
@@ -49,4 +63,10 @@ class ProfileStore:
         return self._read("quarantine").select("file_name", "line_no", "line", "problem")
 
     def _read(self, kind: str) -> DataFrame:
-        return self._table.read(part for part in self._table.parts if part.startswith(f"{kind}/"))
+        rows, load = self._table.read(self._parts(kind)), ["file_name", "load"]
+        if withdrawn := self._parts("withdrawn"):
+            return join_lookup(rows, self._table.read(withdrawn).select(load), load, "left_anti")
+        return rows
+
+    def _parts(self, kind: str) -> list[str]:
+        return [part for part in self._table.parts if part.startswith(f"{kind}/")]

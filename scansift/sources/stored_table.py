@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scansift.frames import small_frame
+from scansift.operators.joins import Lookup
 from scansift.sources.files import Files
 
 PART_COLUMN = "part"
@@ -92,8 +93,9 @@ class StoredTable:
 class MergedTable(StoredTable):
     """A keyed table whose upserts cost only as much as the rows that changed.
 
-    An upsert adds its rows as another part, and reading applies ``merge`` to all parts to get one
-    row per key. ``merge`` must accept its own output and not care about order.
+    An upsert adds its rows as another part, and reading applies ``merge`` to get one row per key.
+    ``merge`` must accept its own output and not care about order. If it combines only rows that
+    agree in a ``key`` column, reading leaves the untouched bulk of the table alone.
     """
 
     def __init__(
@@ -103,13 +105,24 @@ class MergedTable(StoredTable):
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
         max_parts: int = 8,
+        key: str | None = None,
     ) -> None:
         super().__init__(spark, path, schema)
-        self._merge, self._max_parts = merge, max_parts
+        self._merge, self._max_parts, self._key = merge, max_parts, key
 
     def current(self) -> DataFrame:
         """One row per key."""
-        return self._merge(self.read()) if len(self.parts) > 1 else self.read()
+        if len(self.parts) <= 1:
+            return self.read()
+        if self._key:
+            *smaller, largest = self._sizes()
+            bulk, changes, on = self.read([largest]), self.read(smaller), [self._key]
+            changed = Lookup.of(changes.select(on).distinct())
+            # With too many changed keys to broadcast, finding the others costs as much as merging.
+            if changed.is_small:
+                merged = self._merge(changed.join(bulk, on, "left_semi").unionByName(changes))
+                return merged.unionByName(changed.join(bulk, on, "left_anti"))
+        return self._merge(self.read())
 
     def upsert(self, rows: DataFrame, **progress: Any) -> None:
         """Merge in rows that already have one row per key among themselves."""
@@ -124,10 +137,15 @@ class MergedTable(StoredTable):
         """
         if len(self.parts) <= self._max_parts:
             return
-        sizes = {name: self._files.size(self._location(at)) for name, at in self.parts.items()}
-        folded = sorted(sizes, key=sizes.get)
+        sizes = self._sizes()
+        folded = list(sizes)
         while folded and sizes[folded[-1]] > sum(sizes[name] for name in folded[:-1]):
             folded.pop()
         if folded:
             folder = self.stage(self._merge(self.read(folded)))
             self.commit(dict.fromkeys(folded) | {f"fold-{self.version}": folder})
+
+    def _sizes(self) -> dict[str, int]:
+        """The bytes of each part, the smallest first."""
+        sizes = {name: self._files.size(self._location(at)) for name, at in self.parts.items()}
+        return {name: sizes[name] for name in sorted(sizes, key=sizes.get)}
