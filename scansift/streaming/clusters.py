@@ -100,7 +100,8 @@ class MovingCenters(TableJob):
         self._half_life_days = half_life_days
 
     def changes(self, reports: DataFrame) -> DataFrame:
-        day = F.coalesce(event_day(), delivery_day()).alias("day")
+        # Nothing is seen after it was sent; one wrong clock must not age all later reports.
+        day = F.least(event_day(), delivery_day()).alias("day")
         return first_arrivals(reports, day, PORTS_TEXT, "packets", "lifetime")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

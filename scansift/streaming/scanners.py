@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.operators.feed import activity_spells, dated, join_spells
+from scansift.operators.joins import join_lookup
 from scansift.operators.selection import explode_ports
-from scansift.schemas import LABEL
+from scansift.schemas import LABEL, PORTS_TEXT
+from scansift.scratch import materialize
 from scansift.sources.stored_table import MergedTable
-from scansift.streaming.reports import TableJob, first_arrivals, new_rows
+from scansift.streaming.reports import TableJob, first_arrivals
 
 RUNNING_SCHEMA = (
     "scanner_id bigint, reports bigint, packets bigint, bytes bigint, numports bigint, "
     "mirai boolean, last_seen timestamp_ntz"
 )
+PORT_SCHEMA = "scanner_id bigint, port string"
 SPELL_SCHEMA = (
     "scanner_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, "
     "reports bigint, labelled bigint"
@@ -33,27 +36,43 @@ def _add_up_profiles(rows: DataFrame) -> DataFrame:
 class RunningProfiles(TableJob):
     """One profile per scanner over all its reports: totals, different ports, label, last time.
 
-    No scanner's ports are ever held as one list. The state store keeps each scanner and port as a
-    key of its own, and a key seen for the first time adds 1 to that scanner's ``numports``.
+    No scanner's ports are ever held as one list, and the state store keeps only report ids. Each
+    batch stores the pairs of scanner and port that no earlier batch has, and each of those adds 1
+    to that scanner's ``numports``.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self.table = MergedTable(spark, f"{path}/profiles", RUNNING_SCHEMA, _add_up_profiles)
+        self.table = MergedTable(
+            spark, f"{path}/profiles", RUNNING_SCHEMA, _add_up_profiles, key="scanner_id"
+        )
+        self._ports = MergedTable(spark, f"{path}/ports", PORT_SCHEMA, merge=lambda rows: rows)
 
     def changes(self, reports: DataFrame) -> DataFrame:
         last_seen = F.col("seen_at").alias("last_seen")
-        new_reports = first_arrivals(reports, "scanner_id", "packets", "bytes", LABEL, last_seen)
-        new_ports = new_rows(explode_ports(reports, "scanner_id"), ["scanner_id", "port"])
-        return new_reports.unionByName(new_ports, allowMissingColumns=True).withColumns(
-            {
-                "reports": F.col("report_id").isNotNull().cast("long"),
-                "numports": F.col("port").isNotNull().cast("long"),
-            }
+        return first_arrivals(
+            reports, "scanner_id", PORTS_TEXT, "packets", "bytes", LABEL, last_seen
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(_add_up_profiles(batch), batch_id=batch_id)
+        reports = materialize(batch)
+        new_ports = self._store_new_ports(reports, f"batch-{batch_id}")
+        rows = reports.withColumns({"reports": F.lit(1), "numports": F.lit(0)}).unionByName(
+            new_ports.withColumn("numports", F.lit(1)), allowMissingColumns=True
+        )
+        self.table.upsert(_add_up_profiles(rows), batch_id=batch_id)
+        self._ports.fold_if_due()
+
+    def _store_new_ports(self, reports: DataFrame, part: str) -> DataFrame:
+        lists = reports.select("scanner_id", PORTS_TEXT)
+        ports = explode_ports(lists, "scanner_id").distinct()
+        # A replayed batch may have stored its own part already, and replaces it.
+        if earlier := self._ports.parts.keys() - {part}:
+            reporting = lists.select("scanner_id").distinct()
+            known = join_lookup(self._ports.read(earlier), reporting, ["scanner_id"], "left_semi")
+            ports = ports.join(known, ports.columns, "left_anti")
+        self._ports.commit({part: self._ports.stage(ports)})
+        return self._ports.read([part])
 
     def result(self) -> DataFrame:
         return self.table.current()
@@ -70,7 +89,7 @@ class ActivitySpells(TableJob):
     def __init__(self, spark: SparkSession, path: str, gap: timedelta = timedelta(days=1)) -> None:
         super().__init__(spark, path)
         merge = partial(join_spells, gap=gap)
-        self.table = MergedTable(spark, f"{path}/spells", SPELL_SCHEMA, merge)
+        self.table = MergedTable(spark, f"{path}/spells", SPELL_SCHEMA, merge, key="scanner_id")
         self._gap = gap
 
     def changes(self, reports: DataFrame) -> DataFrame:
