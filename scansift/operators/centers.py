@@ -32,6 +32,9 @@ class CenterModel:
     cluster_ids: np.ndarray
     centers: np.ndarray
 
+    def __post_init__(self) -> None:
+        _check_size(self.centers.size)
+
     @classmethod
     def from_weights(cls, weights: DataFrame, vocabulary: Sequence[str] = ()) -> "CenterModel":
         """Load rows of ``cluster_id``, ``weight`` and ``feature`` (or ``port``); absent is 0.
@@ -40,11 +43,11 @@ class CenterModel:
         """
         if "feature" not in weights.columns:
             weights = weights.withColumn("feature", F.concat(F.lit(PORT_PREFIX), "port"))
-        stated = weights.select("cluster_id", "feature", "weight").take(MAX_COORDINATES + 1)
+        _check_size(weights.count())
+        stated = weights.select("cluster_id", "feature", "weight").collect()
         cluster_ids = np.unique(np.array([row.cluster_id for row in stated], dtype=np.int64))
         names = {row.feature for row in stated}
-        if max(len(stated), len(cluster_ids) * len(names)) > MAX_COORDINATES:
-            raise ValueError(f"A model may have at most {MAX_COORDINATES} coordinates.")
+        _check_size(len(cluster_ids) * len(names))
 
         ports = (name.removeprefix(PORT_PREFIX) for name in names if name.startswith(PORT_PREFIX))
         measures = tuple(name for name in MEASURES if name in names)
@@ -61,6 +64,15 @@ class CenterModel:
         """The same clusters with other coordinates."""
         return replace(self, centers=centers)
 
+    def over_ports(self, ports: Sequence[str]) -> "CenterModel":
+        """The same clusters with another vocabulary. Ports that are new to them weigh 0."""
+        space = replace(self.space, ports=tuple(ports))
+        known = dict(zip(self.space.names, self.centers.T, strict=True))
+        centers = np.zeros((len(self.cluster_ids), len(space.names)))
+        for slot, name in enumerate(space.names):
+            centers[:, slot] = known.get(name, 0)
+        return CenterModel(space, self.cluster_ids, centers)
+
     def nearest(self, measures: Column | str = "measures") -> Column:
         """A struct of a point's ``cluster_id`` and its squared ``distance`` to that center."""
         return self._nearest(measures, join_ports("ports"))
@@ -99,6 +111,11 @@ class CenterModel:
         return spark.createDataFrame(pa.table(columns | per_cluster))
 
 
+def _check_size(coordinates: int) -> None:
+    if coordinates > MAX_COORDINATES:
+        raise ValueError(f"A model may have at most {MAX_COORDINATES} coordinates.")
+
+
 def _with_fields(df: DataFrame, struct: Column) -> DataFrame:
     # Filters cannot pass a generator, so none can take a second copy of the UDF below it.
     return df.select("*", F.inline(F.array(struct)))

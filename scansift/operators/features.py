@@ -13,13 +13,12 @@ from operator import and_
 
 from pyspark.ml.feature import CountVectorizerModel, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scansift.frames import small_frame
 from scansift.functions.buckets import PACKET_BORDERS, bucket_index, packet_bucket
 from scansift.functions.numbers import finite
-from scansift.functions.ports import port_flag, ports_among
+from scansift.functions.ports import port_array, port_flag, ports_among
 from scansift.operators.baskets import (
     TOP_PORTS,
     single_baskets,
@@ -34,7 +33,9 @@ from scansift.operators.selection import with_ports
 from scansift.scratch import materialize
 
 PORT_PREFIX = "Port"
-VOCABULARY_SCHEMA = "rank int, port string"
+
+# Continuous measures count as common if more than this share of the scanners have them.
+COMMON_SHARE = 0.002
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,11 @@ class FeatureSpace:
         """The name of each slot, such as ``Packets_B10`` or ``Port23``."""
         return [*self.measures, *(PORT_PREFIX + port for port in self.ports)]
 
+    @property
+    def is_discrete(self) -> bool:
+        """Whether no measure is continuous, so that many scanners share each point."""
+        return _are_discrete(self.measures)
+
     def measure_values(self) -> Column:
         """A profile row's measures as an array."""
         return F.array(*(MEASURES[name].value() for name in self.measures)).cast("array<double>")
@@ -85,23 +91,24 @@ class FeatureSpace:
 
 def feature_spaces(
     profiles: DataFrame, names: Sequence[str] = tuple(FEATURE_SETS), n_ports: int = TOP_PORTS
-) -> dict[str, FeatureSpace]:
-    """The named feature sets over one vocabulary, ranked on all scanners."""
-    vocabulary = top_ports(weighted_baskets(profiles), n_ports)
-    return {name: FeatureSpace(vocabulary, FEATURE_SETS[name]) for name in names}
-
+) -> tuple[dict[str, FeatureSpace], dict[str, int]]:
+    """The named feature sets over one vocabulary, and how many scanners have no vector in each.
 
-def count_left_out(profiles: DataFrame, spaces: Mapping[str, FeatureSpace]) -> dict[str, int]:
-    """How many scanners have no vector in each feature set."""
-    lacking = {name: ~space.has_vector() for name, space in spaces.items()}
-    return dict(count_matching(profiles, lacking).collect())
+    Both come from one pass. The vocabulary is ranked on all scanners.
+    """
+    lacks = [(~FeatureSpace((), FEATURE_SETS[name]).has_vector()).alias(name) for name in names]
+    baskets = materialize(weighted_baskets(profiles, lacks))
+    vocabulary = top_ports(baskets, n_ports)
+    left_out = count_matching(baskets, {name: F.col(name) for name in names}, "scanners")
+    spaces = {name: FeatureSpace(vocabulary, FEATURE_SETS[name]) for name in names}
+    return spaces, dict(left_out.collect())
 
 
 def weighted_points(
     profiles: DataFrame, space: FeatureSpace, by: Sequence[str] = (), label: str | None = None
 ) -> DataFrame:
     """The points of the scanners that have a vector, as baskets with a ``measures`` column."""
-    return _as_points(_measured_baskets(profiles, space.measures, by, label), space, by)
+    return basket_points(_measured_baskets(profiles, space.measures, by, label), space, by)
 
 
 def feature_set_points(
@@ -118,13 +125,32 @@ def feature_set_points(
     prepared = {}
     for name in names:
         space = FeatureSpace(vocabulary, FEATURE_SETS[name])
-        if _are_discrete(space.measures):
-            prepared[name] = _as_points(baskets, space, ()), space
+        if space.is_discrete:
+            prepared[name] = basket_points(baskets, space), space
         else:
-            prepared[name] = weighted_points(profiles, space, label=label), space
+            prepared[name] = _scattered_points(profiles, space, label), space
     return prepared
 
 
+def _scattered_points(profiles: DataFrame, space: FeatureSpace, label: str | None) -> DataFrame:
+    """One point per scanner, since with a continuous measure grouping would save almost nothing.
+
+    Only scanners with very common measures are collapsed, so that copies of one can be numbered.
+    """
+    measures = space.measure_values().alias("measures")
+    points = single_baskets(profiles.where(space.has_vector()), [measures], label).withColumn(
+        "ports", ports_among("ports", space.ports)
+    )
+    key = F.xxhash64("measures")
+    commonest = F.call_function("approx_top_k", key, F.lit(round(1 / COMMON_SHARE)))
+    rows, counts = points.agg(F.count("*"), commonest).first()
+    common = [item for item, count in counts or () if count > max(COMMON_SHARE * rows, 1)]
+    if not common:
+        return points
+    collapsed = sum_weights(points.where(key.isin(common)), "measures", "ports")
+    return points.where(~key.isin(common)).unionByName(collapsed)
+
+
 def _are_discrete(measures: Sequence[str]) -> bool:
     return not any(MEASURES[name].continuous for name in measures)
 
@@ -138,7 +164,8 @@ def _measured_baskets(
     return as_baskets(profiles, keys, label)
 
 
-def _as_points(baskets: DataFrame, space: FeatureSpace, by: Sequence[str]) -> DataFrame:
+def basket_points(baskets: DataFrame, space: FeatureSpace, by: Sequence[str] = ()) -> DataFrame:
+    """Collapse baskets, which need a column for each measure of the space, into its points."""
     complete = reduce(and_, map(F.isnotnull, space.measures), F.lit(True))
     pattern = ports_among("ports", space.ports).alias("ports")
     points = sum_weights(baskets.where(complete), *by, *space.measures, pattern)
@@ -166,9 +193,34 @@ def assemble_features(profiles: DataFrame, space: FeatureSpace) -> DataFrame:
     return vectors.select(*profiles.columns, "features")
 
 
-def vocabulary_frame(spark: SparkSession, vocabulary: Sequence[str]) -> DataFrame:
-    """A vocabulary as rows of ``rank`` and ``port``."""
-    return small_frame(spark, enumerate(vocabulary, start=1), VOCABULARY_SCHEMA)
+def sparse_vectors(profiles: DataFrame, spaces: Mapping[str, FeatureSpace]) -> DataFrame:
+    """Each profile row once for every ``feature_set`` in which it has a vector, in one pass.
+
+    The ``vector`` lists its nonzero entries in order, as ``slot``, ``feature`` and ``value``.
+    """
+
+    def entry(slot: Column, feature: Column, value: Column) -> Column:
+        return F.struct(
+            slot.cast("int").alias("slot"), feature.alias("feature"), value.alias("value")
+        )
+
+    def vector(name: str, space: FeatureSpace) -> Column:
+        def indicator(port: Column) -> Column:
+            slot = len(space.measures) + F.array_position(port_array(space.ports), port) - 1
+            return entry(slot, F.concat(F.lit(PORT_PREFIX), port), F.lit(1.0))
+
+        entries = F.sort_array(F.transform(ports_among("ports", space.ports), indicator))
+        leading = [
+            entry(F.lit(slot), F.lit(measure), MEASURES[measure].value())
+            for slot, measure in enumerate(space.measures)
+        ]
+        if leading:
+            entries = F.concat(F.filter(F.array(*leading), lambda item: item.value != 0), entries)
+        whole = F.struct(F.lit(name).alias("feature_set"), entries.alias("vector"))
+        return F.when(space.has_vector(), whole)
+
+    vectors = F.array_compact(F.array(*(vector(*named) for named in spaces.items())))
+    return with_ports(profiles).select(*profiles.columns, F.inline(vectors))
 
 
 def indicator_names(vocabulary: Sequence[str]) -> list[str]:

@@ -12,19 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scansift.frames import small_frame
-from scansift.operators.baskets import TOP_PORTS
+from scansift.operators.baskets import TOP_PORTS, weight_columns
 from scansift.operators.centers import CenterModel, ClusterTotals, cluster_totals
 from scansift.operators.features import FeatureSpace, feature_set_points, with_vectors
 from scansift.operators.silhouette import cluster_silhouettes
 from scansift.scratch import materialize
-from scansift.session import run_concurrently, shuffle_tasks
+from scansift.session import run_concurrently
 
 # Refined coordinates are multiples of 1/GRID, which keeps distances and their ties exact.
 GRID = 65536
 
-# Before seeding, a point's weight is shared among this many extra rows on average, and at most.
-SEEDING_COPIES, MAX_COPIES = 4, 1_000_000
-MIN_TASK_POINTS, MAX_TASK_POINTS = 25_000, 2_000_000
+# Before seeding, a point's weight is shared among this many extra rows on average.
+SEEDING_COPIES = 4
+# Those rows are numbered in runs of this length, so that no array has to hold them all.
+COPIES_PER_RUN = 2**16
+# Training tasks get the fewest points until there are this many tasks, and then up to the most.
+MIN_TASK_POINTS, MAX_TASK_POINTS, SMALL_TASKS = 25_000, 2_000_000, 64
 
 
 @dataclass(frozen=True)
@@ -92,8 +95,13 @@ class Clustering:
 def fit_points(
     points: DataFrame, space: FeatureSpace, settings: KMeansSettings = DEFAULT_SETTINGS
 ) -> Clustering:
-    """Fit MLlib's k-means to weighted points."""
-    points = materialize(points)
+    """Fit MLlib's k-means to weighted points.
+
+    Points with a continuous measure are about as many as the scanners. They are shuffled and stored
+    once, as the training rows.
+    """
+    if space.is_discrete:
+        points = materialize(points)
     rows, scanners = points.agg(F.count("*"), F.sum("scanners")).first()
     if rows and space.names:
         kmeans = KMeans(
@@ -105,9 +113,11 @@ def fit_points(
             # The block solver, which MLlib may pick by itself, fails with fewer than k centers.
             solver="row",
         )
-        vectors = with_vectors(_training_rows(points, rows, scanners), space)
-        training = materialize(vectors.select("features", "weight"))
-        centers = np.array(kmeans.fit(training).clusterCenters())
+        training = materialize(with_vectors(_training_rows(points, rows, scanners), space))
+        weighted = training.select("features", F.col("scanners").alias("weight"))
+        centers = np.array(kmeans.fit(weighted).clusterCenters())
+        if not space.is_discrete:
+            points = training.drop("features")
     else:
         centers = np.zeros((min(rows, 1), len(space.names)))
     return Clustering(CenterModel(space, np.arange(len(centers), dtype=np.int64), centers), points)
@@ -118,40 +128,23 @@ def _training_rows(points: DataFrame, rows: int, scanners: int) -> DataFrame:
 
     MLlib weighs rows when it moves centers but not when it seeds them, so a heavy point is split
     into rows of about equal weight. Its seeding also depends on where each row lies, so rows are
-    placed by their content: then neither file layout nor a lost executor changes the model.
+    placed by their content and their number alone: then neither file layout, session settings nor
+    a lost executor change the model.
     """
     row_weight = max(1.0, scanners / (SEEDING_COPIES * rows))
-    copies = F.least(F.ceil(F.col("scanners") / row_weight), F.lit(MAX_COPIES)).cast("int")
+    copies, first, copy = F.ceil(F.col("scanners") / row_weight), F.col("first"), F.col("copy")
+    firsts = F.sequence(F.lit(0), copies - 1, F.lit(COPIES_PER_RUN))
+    run = F.sequence(first, F.least(first + COPIES_PER_RUN, copies) - 1)
+    split = points.withColumn("first", F.explode(firsts)).withColumn("copy", F.explode(run))
     # Whole-number weights add up exactly, in whatever order the tasks finish.
-    weight = F.floor((F.col("scanners") + F.col("copy")) / copies)
-    split = points.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    shares = {name: F.floor((F.col(name) + copy) / copies) for name in weight_columns(points)}
     most_rows = min(scanners, (SEEDING_COPIES + 1) * rows)
     tasks = max(
-        min(shuffle_tasks(points.sparkSession), math.ceil(most_rows / MIN_TASK_POINTS)),
+        min(SMALL_TASKS, math.ceil(most_rows / MIN_TASK_POINTS)),
         math.ceil(most_rows / MAX_TASK_POINTS),
     )
-    placed = split.withColumns({"weight": weight, "place": F.xxhash64("measures", "ports", "copy")})
-    return placed.repartition(tasks, "place").sortWithinPartitions("place")
-
-
-def merge_closest(fit: Clustering, k: int) -> CenterModel:
-    """Merge clusters down to ``k``, each time the two whose union adds the least cost (Ward).
-
-    Fitting too many clusters and merging them depends far less on the seed than fitting ``k``.
-    """
-    filled = fit.totals.sizes > 0
-    sizes = fit.totals.sizes[filled].astype(float)
-    centers = fit.totals.means(fit.model.centers)[filled]
-    while len(centers) > k:
-        norms = (centers**2).sum(axis=1)
-        gaps = np.add.outer(norms, norms) - 2 * centers @ centers.T
-        added_cost = gaps * np.outer(sizes, sizes) / np.add.outer(sizes, sizes)
-        np.fill_diagonal(added_cost, np.inf)
-        pair = list(divmod(added_cost.argmin(), len(centers)))
-        merged = np.average(centers[pair], axis=0, weights=sizes[pair])
-        centers = np.vstack([np.delete(centers, pair, axis=0), merged])
-        sizes = np.append(np.delete(sizes, pair), sizes[pair].sum())
-    return CenterModel(fit.model.space, np.arange(len(centers), dtype=np.int64), centers)
+    placed = split.withColumns(shares | {"place": F.xxhash64("measures", "ports", copy)})
+    return placed.repartition(tasks, "place").sortWithinPartitions("place").select(points.columns)
 
 
 def fit_feature_sets(

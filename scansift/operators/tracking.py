@@ -1,48 +1,90 @@
-"""Refitting the clustering every day and following clusters from one day to the next.
+"""Following daily clusters from one day to the next.
 
-Cluster ids mean nothing across fits, so clusters are matched by their members, in the manner of
-MONIC (Spiliopoulou and others, 2006).
+A day's model starts from the previous day's centers and changes only as far as the traffic demands.
+Clusters are then matched by their members, in the manner of MONIC (Spiliopoulou and others, 2006).
 """
 
-from dataclasses import replace
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scansift.frames import small_frame, union_all
+from scansift.frames import union_all
 from scansift.functions.numbers import ceil_share
 from scansift.functions.ports import ports_among
-from scansift.operators.baskets import port_counts, sum_weights
+from scansift.operators.baskets import sum_weights
 from scansift.operators.centers import CenterModel
 from scansift.operators.cluster_reports import notable_ports
 from scansift.operators.components import connected_components
-from scansift.operators.features import FeatureSpace
-from scansift.operators.feed import distinct_days
-from scansift.operators.kmeans import KMeansSettings, fit_points, merge_closest
-from scansift.operators.trends import daily_baskets, daily_top_ports
-from scansift.schemas import LABEL
-from scansift.scratch import materialize, materialize_by
-from scansift.session import run_concurrently
-
-# Fewer clusters than usual, because a day's smallest clusters come and go by chance.
-TRACKING_SETTINGS = KMeansSettings(k=40)
+from scansift.scratch import materialize
 
-# Each day is fitted with this many times k clusters, which are then merged down to k.
-OVERSHOOT = 4
+# Two clusters merge to make room for a new one only if that gains this many times what it costs.
+SWAP_GAIN = 2.0
+SETTLING_STEPS = 20
 
-EVENT_SCHEMA = (
-    "day date, event string, cluster string, parent string, track string, "
-    "reports bigint, mirai_ratio double, notable_ports array<string>"
-)
 
+def follow(
+    previous: CenterModel | None, fine: CenterModel, sizes: np.ndarray, k: int
+) -> CenterModel:
+    """Group a day's ``fine`` clusters into at most ``k``, starting from the previous day's model.
 
-def track_daily_clusters(
-    feed: DataFrame,
-    settings: KMeansSettings = TRACKING_SETTINGS,
+    Centers without members are dropped. New ones go where they lower the cost most, and beyond
+    ``k`` at the price of merging the two clusters whose union costs least (Ward).
+    """
+    points, weights = fine.centers[sizes > 0], sizes[sizes > 0].astype(float)
+    if previous is None:
+        centers, masses = points, weights
+    else:
+        centers, masses = _settle(previous.over_ports(fine.space.ports).centers, points, weights)
+    while len(centers) > k:
+        centers, masses, _ = _merge_cheapest(centers, masses)
+
+    for _ in points:
+        centers, masses = _settle(centers, points, weights)
+        now = _distances(points, centers).min(axis=1)
+        gains = weights @ np.maximum(now[:, None] - _distances(points, points), 0)
+        kept, _, cost = _merge_cheapest(centers, masses) if len(centers) == k else (centers, 0, 0)
+        if gains.max() <= SWAP_GAIN * cost + 1e-9:
+            break
+        centers = np.vstack([kept, points[gains.argmax()]])
+    return CenterModel(fine.space, np.arange(len(centers), dtype=np.int64), centers)
+
+
+def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    return ((points[:, None] - centers) ** 2).sum(axis=2)
+
+
+def _settle(
+    centers: np.ndarray, points: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """K-means from the given centers: those that keep members, and their weight."""
+    for _ in range(SETTLING_STEPS):
+        nearest = _distances(points, centers).argmin(axis=1)
+        members = (np.unique(nearest)[:, None] == nearest) * weights
+        masses = members.sum(axis=1)
+        centers = members @ points / masses[:, None]
+    return centers, masses
+
+
+def _merge_cheapest(
+    centers: np.ndarray, masses: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """One cluster fewer, and the cost that this adds; infinite if there is only one."""
+    costs = _distances(centers, centers) * np.outer(masses, masses) / np.add.outer(masses, masses)
+    np.fill_diagonal(costs, np.inf)
+    pair = list(divmod(costs.argmin(), len(centers)))
+    merged = np.average(centers[pair], axis=0, weights=masses[pair])
+    centers = np.vstack([np.delete(centers, pair, axis=0), merged])
+    return centers, np.append(np.delete(masses, pair), masses[pair].sum()), costs.min()
+
+
+def cluster_events(
+    baskets: dict[str, DataFrame],
+    models: dict[str, CenterModel],
+    known_tracks: DataFrame,
     min_share: float = 0.5,
     max_stretch: float = 0.75,
 ) -> DataFrame:
-    """One row per ``event`` in the life of the daily clusters, which are named like 2024-02-22/7.
+    """One row per ``event`` in the life of some days' clusters, which are named like 2024-02-22/7.
 
     A ``cluster`` descends from a ``parent`` of the previous reported day if ``min_share`` of the
     reports of either would fall into the other. A report counts only if that center is at most
@@ -53,52 +95,42 @@ def track_daily_clusters(
     the first day. A parent without a child has vanished on the following day. A cluster stays on
     its parent's ``track``, named after its first cluster, if each holds most of the other.
     ``reports``, ``mirai_ratio`` and ``notable_ports`` describe the cluster, or the vanished parent.
-    """
-    spark = feed.sparkSession
-    space, points = _daily_points(feed, settings.n_ports)
-    if not points:
-        return small_frame(spark, [], EVENT_SCHEMA)
-
-    def fit(day: str) -> CenterModel:
-        fine = fit_points(points[day], space, replace(settings, k=OVERSHOOT * settings.k))
-        return merge_closest(fine, settings.k)
 
-    models = run_concurrently(spark, fit, points)
-    placed = materialize(union_all(_place(points[day], day, models, max_stretch) for day in points))
+    ``known_tracks`` gives the ``track`` of each ``cluster`` of the first day, if it has a past.
+    """
+    placed = materialize(
+        union_all(_place(baskets[day], day, models, max_stretch) for day in models)
+    )
     clusters = materialize(notable_ports(placed, by=["day", "cluster"]))
-    return _events(clusters, _descents(placed, clusters, min_share), days=list(points))
-
-
-def _daily_points(feed: DataFrame, n_ports: int) -> tuple[FeatureSpace, dict[str, DataFrame]]:
-    """Each day's points, stored apart, over the ports that are among the top on any day."""
-    baskets = materialize(daily_baskets(feed, LABEL))
-    tops = daily_top_ports(port_counts(baskets, ["day"]), n_ports).select("port").distinct()
-    space = FeatureSpace(tuple(sorted(row.port for row in tops.collect())))
-    patterns = sum_weights(baskets, "day", ports_among("ports", space.ports).alias("ports"))
-    points = materialize_by(patterns.withColumn("measures", space.measure_values()), "day")
-    return space, {day: points.where(F.col("day") == day) for day in distinct_days(points)}
+    return _events(clusters, _descents(placed, clusters, min_share), known_tracks, sorted(models))
 
 
 def _place(
-    points: DataFrame, day: str, models: dict[str, CenterModel], max_stretch: float
+    baskets: DataFrame, day: str, models: dict[str, CenterModel], max_stretch: float
 ) -> DataFrame:
     """A day's points with their ``cluster``, and where they would fall ``before`` and ``after``."""
     previous_day = max((other for other in models if other < day), default=None)
     next_day = min((other for other in models if other > day), default=None)
+    own, near = models[day], [models[other] for other in (previous_day, day, next_day) if other]
+    # Each day has its own vocabulary, and distances can be compared only over the same ports.
+    ports = sorted({port for model in near for port in model.space.ports})
+    own_ports = ports_among("ports", own.space.ports)
+    own_distance = F.col("distance") + F.size("ports") - F.size(own_ports)
 
     def cluster_on(other: str | None) -> Column:
         if other is None:
             return F.lit(None).cast("string")
-        nearest = models[other].nearest()
-        fits = nearest["distance"] <= F.col("distance") + max_stretch
+        nearest = models[other].over_ports(ports).nearest()
+        fits = nearest["distance"] <= own_distance + max_stretch
         return F.when(fits, F.concat(F.lit(f"{other}/"), nearest["cluster_id"]))
 
-    assigned = models[day].assign_points(points)
-    return assigned.withColumns(
+    points = sum_weights(baskets, "day", ports_among("ports", ports).alias("ports"))
+    return own.assign_points(points).withColumns(
         {
             "cluster": F.concat(F.lit(f"{day}/"), "cluster_id"),
             "before": cluster_on(previous_day),
             "after": cluster_on(next_day),
+            "ports": own_ports,
         }
     )
 
@@ -123,9 +155,13 @@ def _descents(placed: DataFrame, clusters: DataFrame, min_share: float) -> DataF
     return materialize(links.withColumn("event", event))
 
 
-def _events(clusters: DataFrame, descents: DataFrame, days: list[str]) -> DataFrame:
+def _events(
+    clusters: DataFrame, descents: DataFrame, known_tracks: DataFrame, days: list[str]
+) -> DataFrame:
     main_lines = descents.where("is_main_line").select("parent", "cluster")
-    tracks = connected_components(main_lines).toDF("cluster", "track")
+    lines = main_lines.union(known_tracks.select("track", "cluster").dropna())
+    # There is at most one line for each cluster, so one task can join them up.
+    tracks = connected_components(lines.coalesce(1)).toDF("cluster", "track")
     tracked = clusters.join(tracks, "cluster", "left")
     details = [
         F.coalesce("track", "cluster").alias("track"),

@@ -1,14 +1,18 @@
+import random
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import patch
+
+from pyspark.ml.clustering import KMeans
 
 from scansift.operators.kmeans import KMeansSettings
-from scansift.operators.tracking import track_daily_clusters
+from scansift.plans.cluster_tracks import ClusterTracks
 from scansift.sources.tables import read_feed
-from tests.helpers import frame, read_rows
+from tests.helpers import assert_same_rows, frame, read_rows
 from tests.made_up_tables import START
 
 
-def test_a_planted_story_is_told(spark):
+def test_a_planted_story_is_told(spark, tmp_path):
     """Web scanners form two clusters only on the day when the mail scanners leave room for it."""
     telnet, mail, outbreak = "23-2323-26-1023", "25-465-587-110", "7001-7002-7003-7004"
     web = ["80-443-8000-8080", "80-443-8000-8080-8443"]
@@ -18,9 +22,10 @@ def test_a_planted_story_is_told(spark):
         {"report_id": index, "seen_at": START + timedelta(days=day), "ports_scanned_str": text}
         for index, (day, text) in enumerate(sightings)
     ]
-    events = track_daily_clusters(frame(spark, "profile_feed", reports), KMeansSettings(k=3))
+    job = ClusterTracks(spark, str(tmp_path), KMeansSettings(k=3))
+    job.update(frame(spark, "profile_feed", reports))
 
-    rows = events.collect()
+    rows = job.read().collect()
     told = [((row.day - START.date()).days, row.event, row.notable_ports[0]) for row in rows]
     assert sorted(told) == [
         (0, "initial", "1023"),
@@ -39,8 +44,10 @@ def test_a_planted_story_is_told(spark):
     assert {row.track for row in telnet_rows} == {min(row.cluster for row in telnet_rows)}
 
 
-def test_every_report_and_cluster_is_accounted_for(spark, odd_dir):
-    events = track_daily_clusters(read_feed(spark, odd_dir), KMeansSettings(k=6)).collect()
+def test_every_report_and_cluster_is_accounted_for(spark, odd_dir, tmp_path):
+    job = ClusterTracks(spark, str(tmp_path), KMeansSettings(k=6))
+    job.update(read_feed(spark, odd_dir))
+    events = job.read().collect()
     clusters = {row.cluster: row for row in events if row.cluster}
     counted = Counter()
     for row in clusters.values():
@@ -50,3 +57,25 @@ def test_every_report_and_cluster_is_accounted_for(spark, odd_dir):
 
     followed = {name for name, row in clusters.items() if row.day < max(counted)}
     assert {row.parent for row in events if row.parent} == followed
+
+
+def test_a_steady_population_continues_and_a_new_day_changes_no_earlier_row(
+    spark, small_dir, tmp_path
+):
+    population = [row["ports_scanned_str"] for row in read_rows(small_dir)]
+    reports = [
+        {"report_id": n, "seen_at": START + timedelta(days=n // 4000), "ports_scanned_str": text}
+        for n, text in enumerate(random.Random(1).choices(population, k=16_000))
+    ]
+    job = ClusterTracks(spark, str(tmp_path))
+    job.update(frame(spark, "profile_feed", reports[:12_000]))
+    before = job.read().collect()
+
+    job, feed = ClusterTracks(spark, str(tmp_path)), frame(spark, "profile_feed", reports)
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        assert (job.update(feed), job.update(feed), fit.call_count) == (["2024-02-25"], [], 1)
+    assert_same_rows(job.read().where("day < '2024-02-25'"), before)
+
+    later = job.read().where("event != 'initial'").collect()
+    assert sum(row.event == "continued" for row in later) >= 0.9 * len(later)
+    assert sum(row.track.startswith("2024-02-22") for row in later) >= 0.9 * len(later)
