@@ -12,17 +12,21 @@ from scansift.operators.cluster_reports import FLAG_THRESHOLD
 from scansift.operators.features import FEATURE_SETS
 from scansift.operators.kmeans import DEFAULT_SETTINGS, KMeansSettings, fit_kmeans
 from scansift.operators.watchlist import Watchlist
+from scansift.plans.cluster_tracks import ClusterTracks
 from scansift.plans.current_profiles import CurrentProfiles
 from scansift.plans.daily_port_sets import DailyPortSets
+from scansift.plans.mirai_alerts import MiraiAlerts, train_alert_models
 from scansift.plans.mirai_report import INSPECTED_CLUSTER, run_mirai_report
 from scansift.plans.port_clustering import run_port_clustering
+from scansift.plans.port_prediction import MIN_CONFIDENCE, learn_port_rules, run_port_prediction
 from scansift.plans.port_set_mining import run_port_set_mining
 from scansift.plans.profile_loading import ProfileStore
-from scansift.queries.catalog import all_queries
+from scansift.plans.summary import Summary
+from scansift.queries.catalog import all_queries, delivers_files
 from scansift.schemas import PROFILE_TYPES, SCHEMAS
 from scansift.session import build_session
 from scansift.sources.outputs import check_outputs, load_model, save_model
-from scansift.sources.profile_csv import ALL_COLUMNS, read_lines, scan_csv
+from scansift.sources.profile_csv import ALL_COLUMNS, UnusableInput, read_lines, scan_csv
 from scansift.sources.tables import is_parquet
 from scansift.streaming.archive import ReportArchive
 from scansift.streaming.clusters import FlaggedClusters, MovingCenters
@@ -40,35 +44,49 @@ STREAM_JOBS: dict[str, type[StreamJob]] = {
     "watchlist": WatchlistSupport,
     "flagged": FlaggedClusters,
     "centers": MovingCenters,
+    "alerts": MiraiAlerts,
 }
 
 
 def mine(spark: SparkSession, args: Arguments) -> None:
     """Write the frequent port pairs and triples of profile CSV files."""
-    support = DEFAULT_SUPPORT
-    if args.min_count is not None or args.min_share is not None:
-        support = Support(share=args.min_share or 0, at_least=args.min_count or 1)
-    paths = args.input, args.pairs, args.triples
-    print(run_port_set_mining(spark, *paths, support, args.replace, args.columns))
+    _run_job(spark, args, run_port_set_mining, args.pairs, args.triples, _support(args))
 
 
 def cluster(spark: SparkSession, args: Arguments) -> None:
     """Cluster the scanners of profile CSV files twice and write the centers."""
-    paths = args.input, args.numeric_centers, args.port_centers
-    print(run_port_clustering(spark, *paths, _settings(args), args.replace, args.columns))
+    paths = args.numeric_centers, args.port_centers
+    _run_job(spark, args, run_port_clustering, *paths, _settings(args))
 
 
 def report(spark: SparkSession, args: Arguments) -> None:
     """Write CSV reports of the clusters that are rich in Mirai."""
-    paths = args.input, args.bucket_report, args.port_report
-    choices = _settings(args), args.threshold, args.inspect, args.replace, args.columns
-    print(run_mirai_report(spark, *paths, *choices))
+    paths = args.bucket_report, args.port_report
+    _run_job(spark, args, run_mirai_report, *paths, _settings(args), args.threshold, args.inspect)
+
+
+def train_alerts(spark: SparkSession, args: Arguments) -> None:
+    """Fit, rate and save the two models that `stream alerts` needs."""
+    choices = _settings(args), args.threshold, args.replace, args.columns
+    print(train_alert_models(spark, args.input, args.models, *choices))
+
+
+def learn_rules(spark: SparkSession, args: Arguments) -> None:
+    """Save the port rules of any CSV files that have a port list."""
+    choices = _support(args), args.min_confidence, args.replace
+    print(learn_port_rules(spark, args.input, args.rules, *choices))
+
+
+def predict(spark: SparkSession, args: Arguments) -> None:
+    """Predict the further ports of a Parquet feed's scanners from saved rules, and check them."""
+    predictions = run_port_prediction(spark, args.rules, args.feed, args.output, args.replace)
+    predictions.groupBy("confirmed").count().show()
 
 
 def train(spark: SparkSession, args: Arguments) -> None:
     """Fit one model to profile CSV files and save it with its vocabulary."""
     check_outputs(spark, [args.model], args.replace)
-    profiles = scan_csv(spark, args.input, columns=args.columns).profiles
+    profiles = scan_csv(spark, args.input, list(PROFILE_TYPES), args.columns).checked().profiles
     model = fit_kmeans(profiles, args.features, _settings(args)).model
     save_model(spark, model, args.model, args.replace)
 
@@ -79,7 +97,7 @@ def score(spark: SparkSession, args: Arguments) -> None:
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Load new profile CSV files into a typed store, quarantining invalid lines."""
+    """Load new and changed profile CSV files into a typed store, quarantining invalid lines."""
     store = ProfileStore(spark, args.store)
     store.load(read_lines(spark, args.input))
     print(f"profiles: {store.profiles().count()}, quarantined: {store.quarantine().count()}")
@@ -98,11 +116,19 @@ def mine_feed(spark: SparkSession, args: Arguments) -> None:
     print("mined days:", *DailyPortSets(spark, args.store).update(feed, args.through))
 
 
+def track(spark: SparkSession, args: Arguments) -> None:
+    """Cluster the new and changed days of a Parquet feed, and store what became of each cluster."""
+    feed = _read(spark, args.feed, "profile_feed")
+    print("fitted days:", *ClusterTracks(spark, args.store).update(feed))
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on a folder into which Parquet files of reports arrive."""
     inputs = []
     if "model" in args:
         inputs.append(_model(spark, args.model))
+    if "models" in args:
+        inputs.append(args.models)
     if "watchlist" in args:
         inputs.append(Watchlist(_read(spark, args.watchlist, "port_watchlist")))
     job = STREAM_JOBS[args.job](spark, args.store, *inputs)
@@ -115,13 +141,29 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a folder of tables."""
-    result = all_queries()[args.name](spark, args.tables)
+    run = all_queries()[args.name]
+    result = run(spark, args.tables, args.files) if delivers_files(run) else run(spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(args.rows)
 
 
+def _run_job(spark: SparkSession, args: Arguments, job: Callable[..., Summary], *inputs) -> None:
+    """Run a job on ``args.input``, and write its summary, by default beside its first output."""
+    path = args.summary or f"{inputs[0].rstrip('/')}.summary"
+    check_outputs(spark, [path], args.replace)
+    summary = job(spark, args.input, *inputs, replace=args.replace, columns=args.columns)
+    summary.write(spark, path, args.replace)
+    print(summary.preview(path))
+
+
+def _support(args: Arguments) -> Support:
+    if args.min_count is None and args.min_share is None:
+        return DEFAULT_SUPPORT
+    return Support(share=args.min_share or 0, at_least=args.min_count or 1)
+
+
 def _settings(args: Arguments) -> KMeansSettings:
     return KMeansSettings(k=args.k, seed=args.seed, n_ports=args.ports)
 
@@ -138,49 +180,63 @@ def _model(spark: SparkSession, path: str) -> CenterModel:
 
 
 def _shared_options() -> tuple[argparse.ArgumentParser, ...]:
-    csv, fit, feed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
-    csv.add_argument("--replace", action="store_true", help="set existing output aside")
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(7)]
+    output, summary, csv, support, fit, flag, feed = groups
+    output.add_argument("--replace", action="store_true", help="set existing output aside")
+    summary.add_argument("--summary", help="folder for all tables and models; default: OUT.summary")
+    csv.add_argument(
+        "--columns",
+        nargs="+",
+        choices=ALL_COLUMNS,
+        default=ALL_COLUMNS,
+        metavar="COLUMN",
+        help="the columns that a file must have, of %(choices)s; default: all",
+    )
     csv.add_argument(
         "--without-ids",
         dest="columns",
         action="store_const",
         const=tuple(PROFILE_TYPES),
-        default=ALL_COLUMNS,
         help="accept files that have no scanner_id column",
     )
+    support.add_argument("--min-count", type=int, help="default: 5000, or 0.5%% if that is fewer")
+    support.add_argument("--min-share", type=float, help="of all scanners, such as 0.01")
+    flag.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="Mirai share")
     fit.add_argument("--k", type=int, default=DEFAULT_SETTINGS.k, help="number of clusters")
     fit.add_argument("--seed", type=int, default=DEFAULT_SETTINGS.seed)
     fit.add_argument("--ports", type=int, default=DEFAULT_SETTINGS.n_ports, help="vocabulary size")
-    feed.add_argument("--through", type=date.fromisoformat, help="last complete delivery date")
-    return csv, fit, feed
+    feed.add_argument("--through", type=date.fromisoformat, help="last delivery date to take in")
+    return tuple(groups)
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("scansift", description="Scanner-behaviour analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    csv, fit, feed = _shared_options()
+    output, summary, csv, support, fit, flag, feed = _shared_options()
 
     def add(run: Callable, paths: str, *parents) -> argparse.ArgumentParser:
-        name, summary = run.__name__.replace("_", "-"), run.__doc__
-        command = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        name, purpose = run.__name__.replace("_", "-"), run.__doc__
+        command = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
         command.set_defaults(run=run)
         for path in paths.split():
             command.add_argument(path)
         return command
 
-    command = add(mine, "input pairs triples", csv)
-    command.add_argument("--min-count", type=int, help="default: 5000, or 0.5%% if that is fewer")
-    command.add_argument("--min-share", type=float, help="of all scanners, such as 0.01")
-    add(cluster, "input numeric_centers port_centers", csv, fit)
-    command = add(report, "input bucket_report port_report", csv, fit)
-    command.add_argument("--threshold", type=float, default=FLAG_THRESHOLD, help="Mirai share")
+    add(mine, "input pairs triples", output, summary, csv, support)
+    add(cluster, "input numeric_centers port_centers", output, summary, csv, fit)
+    command = add(report, "input bucket_report port_report", output, summary, csv, fit, flag)
     command.add_argument("--inspect", type=int, default=INSPECTED_CLUSTER, help="a cluster id")
-    command = add(train, "input model", csv, fit)
+    add(train_alerts, "input models", output, csv, fit, flag)
+    command = add(learn_rules, "input rules", output, support)
+    command.add_argument("--min-confidence", type=float, default=MIN_CONFIDENCE)
+    add(predict, "feed rules output", output)
+    command = add(train, "input model", output, csv, fit)
     command.add_argument("--features", choices=FEATURE_SETS, default="ports_only")
     add(score, "input model output")
     add(load, "input store")
     add(merge_feed, "profiles feed store", feed)
     add(mine_feed, "feed store", feed)
+    add(track, "feed store")
 
     jobs = add(stream, "").add_subparsers(required=True, dest="job")
     for name, job in STREAM_JOBS.items():
@@ -192,11 +248,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("watchlist", help="a Parquet table of watched port sets")
         elif job in (FlaggedClusters, MovingCenters):
             command.add_argument("model", help="a saved model, or a .parquet table of weights")
+        elif job is MiraiAlerts:
+            command.add_argument("models", help="the output of train-alerts, or a report's summary")
 
     command = add(query, "")
     command.add_argument("name", choices=all_queries(), metavar="name", help="one of %(choices)s")
     command.add_argument("tables")
     command.add_argument("--output", help="write Parquet here instead of showing rows")
+    command.add_argument("--files", help="folder for the models and other files that it delivers")
     command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
@@ -206,5 +265,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         args.run(build_session(), args)
-    except FileExistsError as error:
+    except (FileExistsError, UnusableInput) as error:
         parser.exit(1, f"{error}\n")

@@ -63,12 +63,21 @@ def cluster_report(
     return ratios.join(F.broadcast(model.center_rows(assigned.sparkSession)), "cluster_id")
 
 
+def full_cluster_report(
+    assigned: DataFrame, model: CenterModel, threshold: float = FLAG_THRESHOLD
+) -> DataFrame:
+    """:func:`cluster_report` with the empty clusters too, whose size and ratio are 0."""
+    clusters = model.center_rows(assigned.sparkSession)
+    rated = clusters.join(F.broadcast(label_ratios(assigned)), "cluster_id", "left").fillna(0)
+    return rated.withColumn("flagged", is_flagged(threshold))
+
+
 def cluster_distribution(
     profiles: DataFrame, model: CenterModel, cluster_id: int, by: str = "country"
 ) -> DataFrame:
     """One cluster's ``scanners`` per value of a column, with ``rank`` from the largest."""
-    members = cluster_members(profiles, model, cluster_id)
-    counts = members.groupBy(by).agg(F.count("*").alias("scanners"))
+    assigned = model.assign_points(weighted_points(profiles, model.space, [by]))
+    counts = sum_weights(assigned.where(F.col("cluster_id") == cluster_id), by)
     return with_rank(counts, [F.desc("scanners"), F.asc_nulls_last(by)])
 
 

@@ -25,10 +25,29 @@ TRAFFIC_PAIRS = (
 )
 
 
-def _aggregate_rows(df: DataFrame, rows: Sequence[Mapping[str, Column]]) -> DataFrame:
+# A small table whose cells are aggregates over a whole frame.
+AggregateRows = Sequence[Mapping[str, Column]]
+
+
+def _as_array(rows: AggregateRows) -> Column:
+    return F.array(*(F.struct(*(cell.alias(name) for name, cell in row.items())) for row in rows))
+
+
+def _aggregate_rows(df: DataFrame, rows: AggregateRows) -> DataFrame:
     """Several rows of whole-table aggregates, all computed in one pass."""
-    structs = (F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)
-    return df.agg(F.array(*structs).alias("rows")).select(F.inline("rows"))
+    return df.agg(_as_array(rows).alias("rows")).select(F.inline("rows"))
+
+
+def traffic_profile(profiles: DataFrame) -> tuple[int, DataFrame, DataFrame, DataFrame]:
+    """From one pass: the labelled scanners, the statistics, the correlations and the histogram."""
+    tables = {
+        "statistics": _description_rows(DESCRIBED_COLUMNS),
+        "correlations": _correlation_rows(TRAFFIC_PAIRS, ()),
+        "histogram": _histogram_rows("packets", HISTOGRAM_EDGES),
+    }
+    arrays = (_as_array(rows).alias(name) for name, rows in tables.items())
+    row = materialize(profiles.agg(F.count_if(LABEL).alias("labelled"), *arrays))
+    return row.first()["labelled"], *(row.select(F.inline(name)) for name in tables)
 
 
 def count_matching(
@@ -46,20 +65,21 @@ def count_matching(
 
 def describe_columns(df: DataFrame, columns: Sequence[str] = DESCRIBED_COLUMNS) -> DataFrame:
     """Count, mean, sample standard deviation and range of each column, as numbers."""
-    return _aggregate_rows(
-        df,
-        [
-            {
-                "column_name": F.lit(name),
-                "n": F.count(name),
-                "mean": F.avg(name),
-                "stddev": F.stddev_samp(name),
-                "minimum": F.min(name),
-                "maximum": F.max(name),
-            }
-            for name in columns
-        ],
-    )
+    return _aggregate_rows(df, _description_rows(columns))
+
+
+def _description_rows(columns: Sequence[str]) -> AggregateRows:
+    return [
+        {
+            "column_name": F.lit(name),
+            "n": F.count(name),
+            "mean": F.avg(name),
+            "stddev": F.stddev_samp(name),
+            "minimum": F.min(name),
+            "maximum": F.max(name),
+        }
+        for name in columns
+    ]
 
 
 def correlations(
@@ -72,14 +92,18 @@ def correlations(
     ``pairs`` skip rows that lack a finite value (``null_rule`` skip). The ``null_as_zero`` pairs
     read such a value as 0, as ``DataFrame.stat.corr`` does with nulls (``null_rule`` zero).
     """
+    return _aggregate_rows(df, _correlation_rows(pairs, null_as_zero))
+
+
+def _correlation_rows(
+    pairs: Sequence[tuple[str, str]], null_as_zero: Sequence[tuple[str, str]]
+) -> AggregateRows:
     cases = [(*pair, "skip") for pair in pairs] + [(*pair, "zero") for pair in null_as_zero]
-    inputs, rows = {}, []
-    for number, (x_name, y_name, rule) in enumerate(cases):
-        x, y = f"x{number}", f"y{number}"
-        values = {x: finite(F.col(x_name)), y: finite(F.col(y_name))}
-        complete = values[x].isNotNull() & values[y].isNotNull()
-        for name, value in values.items():
-            inputs[name] = F.when(complete, value) if rule == "skip" else F.nvl(value, F.lit(0.0))
+    rows = []
+    for x_name, y_name, rule in cases:
+        values = finite(F.col(x_name)), finite(F.col(y_name))
+        complete = values[0].isNotNull() & values[1].isNotNull()
+        x, y = (F.when(complete, v) if rule == "skip" else F.nvl(v, F.lit(0.0)) for v in values)
         # Comparing extremes is exact, while a constant column's variance may only be nearly zero.
         varying = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
         r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
@@ -92,26 +116,28 @@ def correlations(
                 "r": F.when(varying, r),
             }
         )
-    return _aggregate_rows(df.withColumns(inputs), rows)
+    return rows
 
 
 def histogram(
     df: DataFrame, column: str = "packets", edges: Sequence[float] = HISTOGRAM_EDGES
 ) -> DataFrame:
     """The ``scanners`` in each bin, empty bins included. Values outside the edges are in none."""
+    return _aggregate_rows(df, _histogram_rows(column, edges))
+
+
+def _histogram_rows(column: str, edges: Sequence[float]) -> AggregateRows:
     edge_type = "long" if all(isinstance(edge, int) for edge in edges) else "double"
-    return _aggregate_rows(
-        df.select(bucket_index(F.col(column), edges).alias("bin")),
-        [
-            {
-                "bin": F.lit(index),
-                "lower_edge": F.lit(lower).cast(edge_type),
-                "upper_edge": F.lit(upper).cast(edge_type),
-                "scanners": F.count_if(F.col("bin") == index),
-            }
-            for index, (lower, upper) in enumerate(pairwise(edges))
-        ],
-    )
+    own_bin = bucket_index(F.col(column), edges)
+    return [
+        {
+            "bin": F.lit(index),
+            "lower_edge": F.lit(lower).cast(edge_type),
+            "upper_edge": F.lit(upper).cast(edge_type),
+            "scanners": F.count_if(own_bin == index),
+        }
+        for index, (lower, upper) in enumerate(pairwise(edges))
+    ]
 
 
 def quantile_borders(

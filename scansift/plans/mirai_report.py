@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.frames import union_all
-from scansift.operators.cluster_reports import FLAG_THRESHOLD, cluster_distribution, cluster_report
+from scansift.operators.cluster_reports import (
+    FLAG_THRESHOLD,
+    cluster_distribution,
+    full_cluster_report,
+)
 from scansift.operators.kmeans import (
     DEFAULT_SETTINGS,
-    Clustering,
     KMeansSettings,
     compare_clusterings,
     fit_feature_sets,
 )
-from scansift.operators.profiling import correlations, describe_columns, histogram
-from scansift.operators.selection import filter_labelled
-from scansift.plans.summary import Summary
+from scansift.operators.profiling import traffic_profile
+from scansift.plans.summary import FitSummary
 from scansift.schemas import LABEL, PROFILE_TYPES
 from scansift.scratch import materialize
 from scansift.session import run_concurrently
@@ -28,8 +30,8 @@ INSPECTED_CLUSTER = 12
 
 
 @dataclass(frozen=True)
-class MiraiReport(Summary):
-    """What a run found. ``clusters`` has each model's nonempty clusters, flagged or not."""
+class MiraiReport(FitSummary):
+    """What a run found. ``clusters`` has every cluster of both models, with size and center."""
 
     scanners: int
     invalid_lines: int
@@ -41,8 +43,7 @@ class MiraiReport(Summary):
     scores: DataFrame
     label_ratios: DataFrame
     countries: DataFrame
-    clusters: dict[str, DataFrame]
-    clusterings: dict[str, Clustering]
+    clusters: DataFrame
 
 
 def run_mirai_report(
@@ -63,7 +64,7 @@ def run_mirai_report(
     """
     outputs = {"bucket_ports": bucket_report_path, "ports_only": port_report_path}
     check_outputs(spark, outputs.values(), replace)
-    loaded = scan_csv(spark, input_path, list(PROFILE_TYPES), columns)
+    loaded = scan_csv(spark, input_path, list(PROFILE_TYPES), columns).checked()
     profiles = loaded.profiles
 
     clusterings = fit_feature_sets(profiles, list(outputs), settings, LABEL)
@@ -71,24 +72,22 @@ def run_mirai_report(
 
     def write_report(name: str) -> DataFrame:
         model, points = clusterings[name].model, clusterings[name].points
-        report = materialize(cluster_report(model.assign_points(points), model, threshold))
+        report = materialize(full_cluster_report(model.assign_points(points), model, threshold))
         write_cluster_report(report.where("flagged"), model.space.names, outputs[name], replace)
-        return report
+        return report.select(F.lit(name).alias("name"), "*")
 
-    clusters = run_concurrently(spark, write_report, outputs)
-    ratios = union_all(
-        report.select(F.lit(name).alias("name"), "cluster_id", "size", "mirai_ratio", "flagged")
-        for name, report in clusters.items()
-    )
+    clusters = union_all(run_concurrently(spark, write_report, outputs).values())
+    ratios = clusters.select("name", "cluster_id", "size", "mirai_ratio", "flagged")
     countries = cluster_distribution(profiles, clusterings["ports_only"].model, inspect)
+    labelled, statistics, correlations, packet_histogram = traffic_profile(profiles)
     return MiraiReport(
         scanners=loaded.valid_lines,
         invalid_lines=loaded.invalid_lines,
-        labelled=filter_labelled(profiles).count(),
+        labelled=labelled,
         without_bucket=loaded.valid_lines - clusterings["bucket_ports"].scanners,
-        statistics=materialize(describe_columns(profiles)),
-        correlations=materialize(correlations(profiles)),
-        packet_histogram=materialize(histogram(profiles)),
+        statistics=statistics,
+        correlations=correlations,
+        packet_histogram=packet_histogram,
         scores=scores,
         label_ratios=ratios.where(F.col("mirai_ratio") > 0).orderBy("name", "cluster_id"),
         countries=countries.orderBy("rank"),

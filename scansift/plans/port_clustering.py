@@ -9,19 +9,18 @@ from pyspark.sql import functions as F
 from scansift.frames import union_all
 from scansift.operators.kmeans import (
     DEFAULT_SETTINGS,
-    Clustering,
     KMeansSettings,
     compare_clusterings,
     fit_feature_sets,
 )
-from scansift.plans.summary import Summary
+from scansift.plans.summary import FitSummary
 from scansift.schemas import PORTS_TEXT
 from scansift.sources.outputs import check_outputs, write_centers
 from scansift.sources.profile_csv import ALL_COLUMNS, scan_csv
 
 
 @dataclass(frozen=True)
-class ClusteringSummary(Summary):
+class ClusteringSummary(FitSummary):
     """What a run saw and fitted. ``scores`` has a row per model, ``sizes`` one per cluster."""
 
     scanners: int
@@ -29,7 +28,6 @@ class ClusteringSummary(Summary):
     without_numbers: int
     scores: DataFrame
     sizes: DataFrame
-    clusterings: dict[str, Clustering]
 
 
 def run_port_clustering(
@@ -47,7 +45,7 @@ def run_port_clustering(
     """
     outputs = {"numeric_ports": numeric_centers_path, "ports_only": port_centers_path}
     check_outputs(spark, outputs.values(), replace)
-    loaded = scan_csv(spark, input_path, [PORTS_TEXT, "lifetime", "packets"], columns)
+    loaded = scan_csv(spark, input_path, [PORTS_TEXT, "lifetime", "packets"], columns).checked()
     clusterings = fit_feature_sets(loaded.profiles, list(outputs), settings)
     for name, path in outputs.items():
         write_centers(spark, clusterings[name].model, path, replace)

@@ -35,7 +35,7 @@ def run_port_set_mining(
 ) -> MiningSummary:
     """From profile CSV files to two text folders: the frequent port pairs and triples."""
     check_outputs(spark, [pairs_path, triples_path], replace)
-    loaded = scan_csv(spark, input_path, [PORTS_TEXT], columns)
+    loaded = scan_csv(spark, input_path, [PORTS_TEXT], columns).checked()
     sets = frequent_sets(weighted_baskets(loaded.profiles), support, max_size=3)
     write_itemsets(sets.where(F.col("size") == 2), pairs_path, replace)
     write_itemsets(sets.where(F.col("size") == 3), triples_path, replace)

@@ -1,24 +1,56 @@
-"""Printable job summaries."""
+"""What a job found besides its main output."""
 
+import json
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-PRINTED_ROWS = 200
+from scansift.operators.kmeans import Clustering
+from scansift.sources.files import Files
+from scansift.sources.outputs import output_folder, save_model
 
 
 @dataclass(frozen=True)
 class Summary:
-    """What a job returns. As text it lists its counts and the first rows of its tables."""
+    """A job's counts and tables. As text it lists the counts."""
 
     def __str__(self) -> str:
-        sections = []
-        for field in fields(self):
-            title, value = field.name.replace("_", " "), getattr(self, field.name)
-            if isinstance(value, int):
-                sections.append(f"{title}: {value}")
-            elif isinstance(value, DataFrame):
-                rows = value.limit(PRINTED_ROWS + 1).toPandas()
-                more = "\n..." if len(rows) > PRINTED_ROWS else ""
-                sections.append(f"\n{title}:\n{rows[:PRINTED_ROWS].to_string(index=False)}{more}")
-        return "\n".join(sections)
+        return "\n".join(f"{_title(name)}: {count}" for name, count in self._all(int).items())
+
+    def write(self, spark: SparkSession, path: str, replace: bool = False) -> None:
+        """Write ``counts.json``, and each table in full as a folder of JSON lines."""
+        with output_folder(spark, path, replace) as folder:
+            self._write_into(spark, folder)
+
+    def preview(self, path: str, rows: int = 20) -> str:
+        """The counts, and the start of each table that was written to ``path``."""
+        sections = [str(self)]
+        for name, table in self._all(DataFrame).items():
+            start = table.limit(rows).toPandas().to_string(index=False, max_colwidth=40)
+            sections.append(f"{_title(name)}: all rows are in {path}/{name}\n{start}")
+        return "\n\n".join(sections)
+
+    def _write_into(self, spark: SparkSession, folder: str) -> None:
+        Files(spark).create_text(f"{folder}/counts.json", json.dumps(self._all(int)))
+        for name, table in self._all(DataFrame).items():
+            table.write.json(f"{folder}/{name}", ignoreNullFields=False)
+
+    def _all(self, kind: type) -> dict:
+        values = {field.name: getattr(self, field.name) for field in fields(self)}
+        return {name: value for name, value in values.items() if isinstance(value, kind)}
+
+
+@dataclass(frozen=True)
+class FitSummary(Summary):
+    """The summary of a job that fits models. They are saved with it, as ``models/<name>``."""
+
+    clusterings: dict[str, Clustering]
+
+    def _write_into(self, spark: SparkSession, folder: str) -> None:
+        super()._write_into(spark, folder)
+        for name, fit in self.clusterings.items():
+            save_model(spark, fit.model, f"{folder}/models/{name}")
+
+
+def _title(name: str) -> str:
+    return name.replace("_", " ")

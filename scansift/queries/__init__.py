@@ -2,8 +2,10 @@
 
 Each is a function of ``(spark, sf_dir)``, where ``sf_dir`` holds the tables as ``<name>.parquet``,
 and returns a flat DataFrame. Unless a query says otherwise, every profile row is one scanner, port
-sets are written in byte order and joined by dashes, and files go to a new folder under
-``spark.checkpoint.dir``.
+sets are written in byte order and joined by dashes.
+
+A query that also delivers files, such as a model, takes a folder as ``output`` and uses fixed names
+in it. Without one, they go to new folders under ``spark.checkpoint.dir``.
 
 Where plain SQL can state a result, a ``_SQL`` constant in DuckDB's dialect follows the query. It is
 written for obviousness rather than speed, and the tests hold the query to it.

@@ -29,10 +29,19 @@ def all_queries() -> dict[str, Query]:
         for module in MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_")
-        and list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+        and _parameters(function) in (["spark", "sf_dir"], ["spark", "sf_dir", "output"])
     }
 
 
+def delivers_files(query: Query) -> bool:
+    """Whether a query takes an ``output`` folder for files besides its result."""
+    return "output" in _parameters(query)
+
+
 def sql_of(query: Query) -> str | None:
     """The DuckDB statement of a query's result, if it has one."""
     return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
+
+
+def _parameters(function: Callable) -> list[str]:
+    return list(inspect.signature(function).parameters)

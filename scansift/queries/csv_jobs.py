@@ -1,24 +1,23 @@
 """Checks and whole jobs on the delivered CSV files, whose lines are in ``profile_lines``."""
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scansift.frames import union_all
 from scansift.functions.ports import join_ports
 from scansift.operators.centers import center_coordinates
+from scansift.plans.mirai_alerts import MiraiAlerts, train_alert_models
 from scansift.plans.mirai_report import run_mirai_report
 from scansift.plans.port_clustering import run_port_clustering
+from scansift.plans.port_prediction import learn_port_rules, run_port_prediction
 from scansift.plans.port_set_mining import run_port_set_mining
 from scansift.plans.profile_loading import ProfileStore
 from scansift.queries.sql_parts import MIN_COUNT, held_sets, scanners_from
-from scansift.scratch import scratch_path
+from scansift.scratch import output_path, scratch_path
 from scansift.sources.outputs import read_itemsets
 from scansift.sources.profile_csv import infer_types, validate_files
 from scansift.sources.tables import read_table, table_path
-
-logger = logging.getLogger(__name__)
+from scansift.streaming.reports import read_report_stream
 
 _PARSED_LINES = r"""
 cut AS (
@@ -150,11 +149,12 @@ LEFT JOIN headers USING (file_name) LEFT JOIN texts USING (file_name, line_no)
 """
 
 
-def port_set_mining_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def port_set_mining_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run the mining job and return the pairs and triples that it wrote."""
-    folders = scratch_path(spark, "pairs"), scratch_path(spark, "triples")
+    folders = [output_path(spark, output, name) for name in ("pairs", "triples")]
     summary = run_port_set_mining(spark, table_path(sf_dir, "profile_lines"), *folders)
-    logger.info("%s", summary)
+    if output:
+        summary.write(spark, f"{output}/summary")
     return read_itemsets(spark, *folders).select(
         join_ports("ports").alias("ports"), F.size("ports").alias("size"), "scanners"
     )
@@ -171,11 +171,12 @@ GROUP BY ALL HAVING count(*) >= {MIN_COUNT}
 """
 
 
-def port_clustering_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def port_clustering_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run the clustering job and return both models' centers, sizes and silhouettes."""
-    folders = scratch_path(spark, "numeric-centers"), scratch_path(spark, "port-centers")
+    folders = [output_path(spark, output, name) for name in ("numeric-centers", "port-centers")]
     summary = run_port_clustering(spark, table_path(sf_dir, "profile_lines"), *folders)
-    logger.info("%s", summary)
+    if output:
+        summary.write(spark, f"{output}/summary")
     return union_all(
         center_coordinates(fit.centers()).select(
             F.lit(name).alias("model"),
@@ -190,21 +191,30 @@ def port_clustering_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def mirai_cluster_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def mirai_cluster_report_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Run the report job and return both models' clusters with center, Mirai ratio and flag."""
-    folders = scratch_path(spark, "bucket-report"), scratch_path(spark, "port-report")
+    folders = [output_path(spark, output, name) for name in ("bucket-report", "port-report")]
     report = run_mirai_report(spark, table_path(sf_dir, "profile_lines"), *folders)
-    logger.info("%s", report)
-    return union_all(
-        center_coordinates(clusters).select(
-            F.lit(name).alias("model"),
-            "cluster_id",
-            "feature",
-            "value",
-            "size",
-            "mirai_ratio",
-            "flagged",
-            F.lit(report.clusterings[name].scanners).cast("long").alias("fitted"),
-        )
-        for name, clusters in report.clusters.items()
-    )
+    if output:
+        report.write(spark, f"{output}/summary")
+    fitted = F.sum("size").over(Window.partitionBy("name"))
+    clusters = center_coordinates(report.clusters.where("size > 0").withColumn("fitted", fitted))
+    facts = "cluster_id", "feature", "value", "size", "mirai_ratio", "flagged", "fitted"
+    return clusters.select(F.col("name").alias("model"), *facts)
+
+
+def mirai_alert_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Train and save two rated models, then alert on the report stream from those alone."""
+    models, alerts = (output_path(spark, output, name) for name in ("models", "alerts"))
+    train_alert_models(spark, table_path(sf_dir, "profile_lines"), models)
+    reports = read_report_stream(spark, table_path(sf_dir, "profile_feed"))
+    return MiraiAlerts(spark, alerts, models).catch_up(reports)
+
+
+def port_prediction_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Learn and save port rules, predict each scanner's further ports, and check them later."""
+    rules, predictions = (output_path(spark, output, name) for name in ("rules", "predictions"))
+    learn_port_rules(spark, table_path(sf_dir, "profile_lines"), rules)
+    return run_port_prediction(spark, rules, table_path(sf_dir, "profile_feed"), predictions)

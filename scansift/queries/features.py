@@ -1,20 +1,19 @@
 """Turning profiles into features."""
 
-import logging
+import json
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scansift.frames import union_all
 from scansift.operators import features
 from scansift.operators.baskets import top_ports, weighted_baskets
 from scansift.queries.sql_parts import SCANNERS
 from scansift.schemas import PORTS_TEXT
+from scansift.scratch import output_path
+from scansift.sources.files import Files
+from scansift.sources.outputs import write_vocabulary
 from scansift.sources.tables import read_profiles
 
-logger = logging.getLogger(__name__)
-
 
 def bucketize_packets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each scanner's packet bucket, or why it has none."""
@@ -30,11 +29,14 @@ FROM profiles
 """
 
 
-def encode_top_ports(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each scanner's 50 boolean top-port columns, shown as one string of 0 and 1 in rank order."""
+def encode_top_ports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Each scanner's 50 boolean top-port columns, shown as one string of 0 and 1 in rank order.
+
+    Delivers the ranked ``vocabulary``.
+    """
     profiles = read_profiles(spark, sf_dir).select("scanner_id", PORTS_TEXT)
     vocabulary = top_ports(weighted_baskets(profiles))
-    logger.info("Vocabulary, most scanned first: %s", vocabulary)
+    write_vocabulary(spark, vocabulary, output_path(spark, output, "vocabulary"))
     encoded = features.encode_top_ports(profiles, vocabulary)
     quoted = (f"`{name.replace('`', '``')}`" for name in features.indicator_names(vocabulary))
     digits = (F.when(F.col(name), "1").otherwise("0") for name in quoted)
@@ -49,25 +51,22 @@ FROM profiles LEFT JOIN ranked_ports ON rank <= 50 GROUP BY row_id, scanner_id
 """
 
 
-def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The nonzero entries of every scanner's vector in each of the three feature sets."""
+def assemble_features(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The nonzero entries of every scanner's vector in each of the three feature sets.
+
+    Delivers the number of scanners without a vector as ``left_out.json``. Given an ``output``
+    folder, it also writes the whole ``vectors`` there.
+    """
     profiles = read_profiles(spark, sf_dir)
-    spaces = features.feature_spaces(profiles)
-    logger.info("Scanners without a vector: %s", features.count_left_out(profiles, spaces))
-    entries = F.posexplode(vector_to_array("features")).alias("slot", "value")
-    return union_all(
-        features.assemble_features(profiles, space)
-        .select("scanner_id", entries)
-        .where(F.col("value") != 0)
-        .select(
-            F.lit(name).alias("feature_set"),
-            "scanner_id",
-            "slot",
-            F.lit(space.names).cast("array<string>")[F.col("slot")].alias("feature"),
-            "value",
-        )
-        for name, space in spaces.items()
+    spaces, left_out = features.feature_spaces(profiles)
+    Files(spark).create_text(output_path(spark, output, "left_out.json"), json.dumps(left_out))
+    vectors = features.sparse_vectors(profiles, spaces).select(
+        "feature_set", "scanner_id", "vector"
     )
+    if output:
+        vectors.write.parquet(f"{output}/vectors")
+        vectors = spark.read.parquet(f"{output}/vectors")
+    return vectors.select("feature_set", "scanner_id", F.inline("vector"))
 
 
 ASSEMBLE_FEATURES_SQL = f"""

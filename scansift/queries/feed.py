@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scansift.functions.ports import join_ports
-from scansift.operators import report_clusters, tracking, trends
+from scansift.operators import report_clusters, retention, trends
 from scansift.operators.baskets import top_ports, weighted_baskets
 from scansift.operators.feed import delivery_day
 from scansift.operators.sketches import trailing_port_reach
+from scansift.plans.cluster_tracks import ClusterTracks
 from scansift.plans.current_profiles import CurrentProfiles
 from scansift.plans.daily_port_sets import DailyPortSets
 from scansift.queries.sql_parts import ASSIGNED, DATED_REPORTS, ports_of
@@ -183,5 +184,11 @@ FROM steps WHERE from_cluster IS NOT NULL GROUP BY from_cluster, to_cluster
 
 def track_daily_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each day's own clusters, followed as they appear, continue, split, merge and vanish."""
-    events = tracking.track_daily_clusters(read_feed(spark, sf_dir))
-    return events.withColumn("notable_ports", join_ports("notable_ports"))
+    job = ClusterTracks(spark, scratch_path(spark, "cluster-tracks"))
+    job.update(read_feed(spark, sf_dir))
+    return job.read().withColumn("notable_ports", join_ports("notable_ports"))
+
+
+def scanner_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long each day's newly seen scanners stay active, Mirai and others apart."""
+    return retention.scanner_retention(read_feed(spark, sf_dir))

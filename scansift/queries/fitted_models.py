@@ -1,10 +1,9 @@
 """Models learned from the day's scanners.
 
 K-means runs with k 100, seed 123 and at most 20 iterations. Cluster numbers carry no meaning.
+A fitted model is saved as ``model`` in the ``output`` folder.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,75 +11,66 @@ from scansift.functions.buckets import packet_bucket
 from scansift.functions.ports import join_ports
 from scansift.operators import agreement, density, kmeans
 from scansift.operators.baskets import weighted_baskets
-from scansift.operators.centers import CenterModel
 from scansift.operators.classifiers import LabelClassifier, decision_rules
 from scansift.operators.features import FEATURE_SETS
 from scansift.operators.report_clusters import score_reports
 from scansift.queries.sql_parts import SCANNERS
 from scansift.schemas import LABEL
-from scansift.scratch import scratch_path
+from scansift.scratch import output_path
 from scansift.sources.outputs import load_model, save_model
 from scansift.sources.tables import read_feed, read_profiles
 
-logger = logging.getLogger(__name__)
-
 CLUSTER_COUNTS = (10, 25, 50, 100, 200)
 SEEDS = (123, 124, 125)
 
 
-def _save(spark: SparkSession, model: CenterModel, name: str) -> str:
-    path = scratch_path(spark, name)
-    save_model(spark, model, path)
-    logger.info("Saved the %s model to %s", name, path)
-    return path
-
-
-def _fit_and_assign(spark: SparkSession, sf_dir: str, feature_set: str) -> DataFrame:
+def _fit_and_assign(
+    spark: SparkSession, sf_dir: str, feature_set: str, output: str | None
+) -> DataFrame:
     profiles = read_profiles(spark, sf_dir)
     model = kmeans.fit_kmeans(profiles, feature_set).model
-    _save(spark, model, feature_set)
+    save_model(spark, model, output_path(spark, output, "model"))
     return model.assign(profiles)
 
 
-def kmeans_numeric_ports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def kmeans_numeric_ports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Clusters on raw lifetime, raw packets and top ports. Scanners lacking a number get none."""
     fitted = F.col("cluster_id").isNotNull().alias("fitted")
-    assigned = _fit_and_assign(spark, sf_dir, "numeric_ports")
+    assigned = _fit_and_assign(spark, sf_dir, "numeric_ports", output)
     return assigned.select("scanner_id", fitted, "cluster_id", "distance")
 
 
-def kmeans_ports_only(spark: SparkSession, sf_dir: str) -> DataFrame:
+def kmeans_ports_only(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Clusters on which of the top ports are scanned."""
-    assigned = _fit_and_assign(spark, sf_dir, "ports_only")
+    assigned = _fit_and_assign(spark, sf_dir, "ports_only", output)
     return assigned.select("scanner_id", "cluster_id", "distance")
 
 
-def kmeans_bucketed_ports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def kmeans_bucketed_ports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Clusters on packet bucket and top ports, so that volume does not drown out the ports."""
-    assigned = _fit_and_assign(spark, sf_dir, "bucket_ports")
+    assigned = _fit_and_assign(spark, sf_dir, "bucket_ports", output)
     return assigned.select("scanner_id", packet_bucket().alias("bucket"), "cluster_id", "distance")
 
 
-def compare_feature_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The silhouette of each feature set under the same settings. Assignments are saved too."""
+def compare_feature_sets(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The silhouette of each feature set under the same settings. Delivers ``assignments``."""
     profiles = read_profiles(spark, sf_dir)
     clusterings = kmeans.fit_feature_sets(profiles, list(FEATURE_SETS))
     clusters = (fit.model.nearest_to_profile().alias(name) for name, fit in clusterings.items())
-    path = scratch_path(spark, "assignments")
+    path = output_path(spark, output, "assignments")
     profiles.select("scanner_id", *clusters).write.parquet(path)
-    logger.info("Saved the assignments to %s", path)
     return kmeans.compare_clusterings(clusterings).select(
         F.col("name").alias("feature_set"), "features", "scanners", "clusters", "silhouette"
     )
 
 
-def choose_cluster_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+def choose_cluster_count(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Cost and silhouette for several k on the top ports. The best model is marked and saved."""
     profiles = read_profiles(spark, sf_dir)
     clusterings = kmeans.fit_variants(profiles, "ports_only", "k", CLUSTER_COUNTS)
     scores = kmeans.compare_clusterings(clusterings).withColumn("k", F.col("name").cast("int"))
     best = kmeans.best_cluster_count(clusterings)
-    _save(spark, clusterings[best].model, "chosen")
+    save_model(spark, clusterings[best].model, output_path(spark, output, "model"))
     chosen = (F.col("k") == best).alias("chosen")
     return scores.select("k", "scanners", "spread", "clusters", "cost", "silhouette", chosen)
 
@@ -91,11 +81,14 @@ def cluster_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
     return agreement.seed_agreement(fits)
 
 
-def score_feed_with_saved_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+def score_feed_with_saved_model(
+    spark: SparkSession, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Train on the profiles, save the model, and assign each report from the saved folder alone."""
     trained = kmeans.fit_kmeans(read_profiles(spark, sf_dir), "ports_only").model
-    model = load_model(spark, _save(spark, trained, "ports_only"))
-    return score_reports(read_feed(spark, sf_dir), model)
+    path = output_path(spark, output, "model")
+    save_model(spark, trained, path)
+    return score_reports(read_feed(spark, sf_dir), load_model(spark, path))
 
 
 def density_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

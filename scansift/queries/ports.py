@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scansift.functions.ports import join_ports
 from scansift.operators import baskets, port_structure, selection
 from scansift.operators.sketches import port_diversity
+from scansift.operators.sweeps import sweep_ranges
 from scansift.operators.watchlist import Watchlist
 from scansift.queries.sql_parts import SCANNERS, WATCHED, held_sets
 from scansift.scratch import materialize
@@ -195,3 +196,8 @@ def approx_port_diversity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per country, about how many different ports and different whole port sets are scanned."""
     by_country = baskets.weighted_baskets(read_profiles(spark, sf_dir), ["country"])
     return port_diversity(by_country, "country")
+
+
+def port_sweep_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ranges of 100 or more consecutive ports that scanners sweep, which top ports miss."""
+    return sweep_ranges(read_profiles(spark, sf_dir))

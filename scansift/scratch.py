@@ -47,6 +47,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """Where a named by-product goes: into the caller's folder, or else to a scratch path."""
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a reliable checkpoint, for results that are read several times.
 
@@ -68,10 +73,3 @@ def materialize_columns(df: DataFrame) -> DataFrame:
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _materialized.add(stored)
     return stored
-
-
-def materialize_by(df: DataFrame, column: str) -> DataFrame:
-    """Store ``df`` so that filtering on one value of the column reads only that value's rows."""
-    path = scratch_path(df.sparkSession, f"by-{column}")
-    df.write.partitionBy(column).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

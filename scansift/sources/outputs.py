@@ -1,9 +1,11 @@
 """Result folders: port sets, centers, saved models and cluster reports, and how to read them back.
 
-A writer refuses an existing folder unless asked to ``replace`` it. Even then nothing is deleted:
-once the new result is complete, the old folder is renamed to ``<folder>.replaced-<id>``.
+A folder gets its name only once it is complete, so a failed write never blocks the rerun. A writer
+refuses an existing folder unless asked to ``replace`` it. Even then nothing is deleted: the old
+folder is renamed to ``<folder>.replaced-<id>``.
 """
 
+import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -13,10 +15,10 @@ from pyspark.sql import functions as F
 
 from scansift.frames import small_frame
 from scansift.operators.centers import CENTER_SCHEMA, CenterModel, center_coordinates
-from scansift.operators.features import VOCABULARY_SCHEMA, vocabulary_frame
 from scansift.sources.files import Files
 
 ITEMSET_SCHEMA = "ports array<string>, scanners bigint"
+VOCABULARY_SCHEMA = "rank int, port string"
 REPORT_TYPES = {"cluster_id": "bigint", "size": "bigint", "mirai_ratio": "double"}
 
 # Standard CSV: inner quotes are doubled and nothing is trimmed.
@@ -38,11 +40,9 @@ def output_folder(spark: SparkSession, path: str, replace: bool) -> Iterator[str
     """Yield the folder to write to. It is at ``path`` once the block has succeeded."""
     check_outputs(spark, [path], replace)
     files, path, run = Files(spark), path.rstrip("/"), uuid.uuid4().hex[:12]
-    if not files.exists(path):
-        yield path
-        return
     yield f"{path}.new-{run}"
-    files.rename(path, f"{path}.replaced-{run}")
+    if replace and files.exists(path):
+        files.rename(path, f"{path}.replaced-{run}")
     files.rename(f"{path}.new-{run}", path)
 
 
@@ -70,20 +70,31 @@ def read_centers(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CENTER_SCHEMA).json(path, mode="FAILFAST")
 
 
+def write_vocabulary(spark: SparkSession, vocabulary: Sequence[str], path: str) -> None:
+    """Write one port per line, like ``{"rank": 1, "port": "23"}``."""
+    lines = (json.dumps({"rank": n, "port": port}) for n, port in enumerate(vocabulary, start=1))
+    Files(spark).create_text(f"{path}/ports.json", "\n".join(lines))
+
+
+def read_vocabulary(spark: SparkSession, path: str) -> list[str]:
+    """The ports that :func:`write_vocabulary` wrote, in rank order."""
+    ranked = spark.read.schema(VOCABULARY_SCHEMA).json(path, mode="FAILFAST")
+    return [port for _, port in sorted(ranked.collect())]
+
+
 def save_model(spark: SparkSession, model: CenterModel, path: str, replace: bool = False) -> None:
     """Save all that scoring needs in one folder: the centers and the ranked vocabulary."""
     with output_folder(spark, path, replace) as folder:
         write_centers(spark, model, f"{folder}/centers")
-        vocabulary_frame(spark, model.space.ports).coalesce(1).write.json(f"{folder}/vocabulary")
+        write_vocabulary(spark, model.space.ports, f"{folder}/vocabulary")
 
 
 def load_model(spark: SparkSession, path: str) -> CenterModel:
     """The model that :func:`save_model` saved."""
-    ranked = spark.read.schema(VOCABULARY_SCHEMA).json(f"{path}/vocabulary", mode="FAILFAST")
     coordinates = center_coordinates(read_centers(spark, f"{path}/centers"))
     return CenterModel.from_weights(
         coordinates.withColumnRenamed("value", "weight"),
-        vocabulary=[port for _, port in sorted(ranked.collect())],
+        vocabulary=read_vocabulary(spark, f"{path}/vocabulary"),
     )
 
 

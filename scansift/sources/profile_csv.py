@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from scansift.functions.csv_fields import TYPE_PATTERNS, fits_type, split_fields
 from scansift.operators.joins import join_lookup
 from scansift.schemas import PORTS_TEXT, PROFILE_TYPES, SCHEMAS
-from scansift.scratch import materialize
+from scansift.scratch import materialize, materialize_columns
 from scansift.sources.tables import is_parquet
 
 ID_COLUMN = "scanner_id"
@@ -30,6 +30,10 @@ HEADER_NAMES = {"min_unique_dests": "minuniquedests"}
 
 SHAPE_PROBLEMS = ("unusable_header", "blank_line", "broken_quoting", "field_count")
 
+BLOCK = ["file_name", "block", "block_bytes"]
+# Unless this is set, the size of the blocks follows the number of executors.
+SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a CSV file, folder or glob; or of a ``.parquet`` table that holds lines."""
@@ -37,37 +41,47 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         return spark.read.schema(SCHEMAS["profile_lines"]).parquet(path)
 
     # A large file is read in many blocks. Lines are numbered within their block, and blocks are
-    # shifted by the lines before them. The numbers are stored, as two scans may cut differently.
-    numbered = materialize(_text_blocks(spark, path))
-    blocks = numbered.groupBy("file_name", "block").agg(
-        F.count("*").alias("lines"), F.max("row").alias("last_row")
-    )
+    # shifted by the lines before them. Both scans must cut alike, even if executors come or go.
+    if spark.conf.get(SPLIT_SETTING, None) is None:
+        spark.conf.set(SPLIT_SETTING, spark.sparkContext.defaultParallelism)
+    numbered = _text_blocks(spark, path).withColumn("row", F.monotonically_increasing_id())
+    row = F.col("row")
+    blocks = numbered.groupBy(BLOCK).agg(F.count("*").alias("lines"), F.max(row).alias("last_row"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = blocks.select("file_name", "block", (last_line - F.col("last_row")).alias("shift"))
-    return join_lookup(numbered, shifts, ["file_name", "block"]).select(
-        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line"
-    )
+    placed = join_lookup(numbered, blocks.withColumn("last_line", last_line), BLOCK, "left")
+
+    from_end = F.col("last_row") - row
+    cut_alike = from_end.between(0, F.col("lines") - 1)
+    failure = F.raise_error("The settings for splitting files changed while lines were read.")
+    line_no = F.when(cut_alike, F.col("last_line") - from_end).otherwise(failure)
+    data = placed.select("file_name", line_no.alias("line_no"), "line").where(F.col("line_no") != 1)
+    return materialize(first_lines(spark, path)).union(data)
 
 
 def _text_blocks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+        F.col("_metadata.file_block_length").alias("block_bytes"),
         F.col("value").alias("line"),
     )
 
 
-def _unnumbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, int]:
-    """Lines that need no stored copy of the files, and how many too many data lines they have.
+def first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Line 1 of each CSV file. The filter comes before the numbering, which it could not pass."""
+    starts = _text_blocks(spark, path).where(F.col("block") == 0)
+    numbered = starts.withColumn("row", F.monotonically_increasing_id())
+    firsts = numbered.groupBy("file_name").agg(F.min_by("line", "row").alias("line"))
+    return firsts.select("file_name", F.lit(1).cast("long").alias("line_no"), "line")
+
 
-    Only headers get their number. Each also comes once more as a data line, which is never valid.
+def _unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of CSV files without counting them first: headers are line 1, all others 0.
+
+    Each header also comes once more as a data line, which cannot be told from a repeated header.
     """
-    text = _text_blocks(spark, path)
-    first_line = F.min_by("line", "row").alias("line")
-    headers = materialize(text.where(F.col("block") == 0).groupBy("file_name").agg(first_line))
-    data = text.select("file_name", "line", F.lit(0))
-    return headers.withColumn("line_no", F.lit(1)).union(data), headers.count()
+    data = _text_blocks(spark, path).select("file_name", F.lit(0), "line")
+    return materialize(first_lines(spark, path)).union(data)
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
@@ -127,6 +141,10 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = ALL_COLUMNS) -> DataF
     return checked.select("file_name", "line_no", "line", "problem", *typed)
 
 
+class UnusableInput(ValueError):
+    """The input files lack what a job needs."""
+
+
 @dataclass(frozen=True)
 class LoadedProfiles:
     """The valid lines as typed ``profiles``, and how many lines were and were not valid."""
@@ -134,6 +152,16 @@ class LoadedProfiles:
     profiles: DataFrame
     valid_lines: int
     invalid_lines: int
+    lines: DataFrame
+    columns: Sequence[str]
+
+    def checked(self) -> "LoadedProfiles":
+        """Fail if there are lines but no file has the columns, lest it pass for a quiet day."""
+        if self.valid_lines or self.lines.isEmpty():
+            return self
+        if _usable_headers(self.lines, self.columns).isEmpty():
+            raise UnusableInput(f"No file has a header that names {', '.join(self.columns)} once.")
+        return self
 
 
 def scan_csv(
@@ -144,16 +172,29 @@ def scan_csv(
 ) -> LoadedProfiles:
     """Parse the files once, skip and count invalid lines, and store the ``keep`` columns.
 
-    ``columns`` are those that a file must have; leave out the id for files that carry none.
+    ``columns`` are those that a file must have, and the only ones checked. Others are kept as null.
     """
-    if is_parquet(path):
-        lines, surplus = read_lines(spark, path), 0
-    else:
-        lines, surplus = _unnumbered_lines(spark, path)
-    parsed = parse_lines(lines, columns)
-    stored = materialize(parsed.select(*(keep or columns), F.isnull("problem").alias("is_valid")))
-    valid, invalid = stored.agg(F.count_if("is_valid"), F.count_if(~F.col("is_valid"))).first()
-    return LoadedProfiles(stored.where("is_valid").drop("is_valid"), valid, invalid - surplus)
+    keep, is_valid = keep or columns, F.col("is_valid")
+    absent = {name: F.lit(None).cast(COLUMN_TYPES[name]) for name in keep if name not in columns}
+    like_header = F.lower(columns[0]).eqNullSafe(columns[0]).alias("like_header")
+
+    def parsed(some: DataFrame) -> DataFrame:
+        rows = parse_lines(some, columns).withColumns(absent)
+        return rows.select(*keep, F.isnull("problem").alias("is_valid"), like_header)
+
+    lines = read_lines(spark, path) if is_parquet(path) else _unnumbered_lines(spark, path)
+    stored = materialize_columns(parsed(lines))
+    valid, invalid = stored.agg(F.count_if(is_valid), F.count_if(~is_valid)).first()
+    profiles, headers = stored.where(is_valid), lines.where(F.col("line_no") == 1)
+    if not is_parquet(path):
+        invalid -= headers.count()
+        # Where only text columns are checked, the second copy of a header passes for a profile.
+        if not any(COLUMN_TYPES[name] in TYPE_PATTERNS for name in columns):
+            copies = parsed(headers.union(headers.withColumn("line_no", F.lit(0)))).where(is_valid)
+            repeated = materialize(profiles.where("like_header").exceptAll(copies))
+            profiles, surplus = profiles.where("not like_header").union(repeated), copies.count()
+            valid, invalid = valid - surplus, invalid + surplus
+    return LoadedProfiles(profiles.select(*keep), valid, invalid, lines, columns)
 
 
 def validate_files(lines: DataFrame) -> DataFrame:

@@ -17,14 +17,10 @@ from scansift.operators.features import (
     assemble_features,
     weighted_points,
 )
-from scansift.operators.kmeans import (
-    Clustering,
-    KMeansSettings,
-    fit_feature_sets,
-    fit_kmeans,
-    merge_closest,
-)
+from scansift.operators.kmeans import Clustering, KMeansSettings, fit_feature_sets, fit_kmeans
+from scansift.operators.tracking import follow
 from scansift.queries import fitted_models, stored_models
+from scansift.sources.outputs import load_model
 from scansift.sources.tables import read_profiles
 from tests.helpers import (
     assert_same_rows,
@@ -109,7 +105,8 @@ def test_few_different_points_give_few_centers(spark, texts, clusters):
 
 def test_merging_joins_the_clusters_that_cost_least_not_the_nearest(spark):
     texts = ["23"] * 50 + ["23-2323"] * 50 + ["80-443-8080-8000"] * 3 + ["80-443"]
-    merged = merge_closest(fit_kmeans(profiles_of(spark, texts), "ports_only"), k=3)
+    fit = fit_kmeans(profiles_of(spark, texts), "ports_only")
+    merged = follow(None, fit.model, fit.totals.sizes, k=3)
     assert merged.space.ports == ("23", "2323", "443", "80", "8000", "8080")
     expected = [[0, 0, 1, 1, 0.75, 0.75], [1, 0, 0, 0, 0, 0], [1, 1, 0, 0, 0, 0]]
     assert sorted(merged.centers.tolist()) == expected
@@ -122,6 +119,28 @@ def test_the_layout_of_the_input_does_not_change_the_model(spark, small_dir):
     np.testing.assert_allclose(first.centers, second.centers, atol=1e-12)
 
 
+def test_the_number_of_shuffle_partitions_does_not_change_a_large_model(spark):
+    def centers_with(partitions: int) -> np.ndarray:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        profiles = session.range(110_000, numPartitions=partitions).selectExpr(
+            "string(id % 7) ports_scanned_str", "hash(id) % 9999 packets", "id % 991 lifetime"
+        )
+        settings = KMeansSettings(k=9, max_iterations=2)
+        return fit_kmeans(profiles, "numeric_ports", settings).model.centers
+
+    np.testing.assert_allclose(centers_with(2), centers_with(11), rtol=1e-12)
+
+
+def test_a_heavy_point_is_split_into_even_rows_however_many(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "COPIES_PER_RUN", 3)
+    profiles = profiles_of(spark, ["23"] * 997 + ["22", "80", "443"])
+    with patch.object(KMeans, "fit", autospec=True, side_effect=KMeans.fit) as fit:
+        fit_kmeans(profiles, "ports_only", KMeansSettings(k=2, max_iterations=1))
+    weights = sorted(row.weight for row in fit.call_args.args[1].collect())
+    assert weights == [1] * 3 + [62] * 11 + [63] * 5
+
+
 def test_copies_of_one_scanner_are_trained_on_in_all_tasks(spark, monkeypatch):
     packets = [7] * 3000 + list(range(100, 1100))
     profiles = profiles_of(spark, ["23"] * 4000, packets=packets, lifetime=[1.0] * 4000)
@@ -248,3 +267,24 @@ def test_refined_centers_equal_plain_iterations(spark, request, tables):
         for slot, port in enumerate(ports)
     ]
     assert_same_rows(stored_models.refine_centers(spark, folder), expected)
+
+
+def test_the_silhouette_follows_from_the_delivered_assignments(spark, odd_dir, tmp_path):
+    scores = fitted_models.compare_feature_sets(spark, odd_dir, str(tmp_path)).collect()
+    delivered = {
+        row.scanner_id: row for row in spark.read.parquet(f"{tmp_path}/assignments").collect()
+    }
+    rows = read_rows(odd_dir)
+    for name, _, scanners, _, silhouette in scores:
+        kept = [row for row in rows if delivered[row["scanner_id"]][name]]
+        clusters = np.array([delivered[row["scanner_id"]][name].cluster_id for row in kept])
+        vectors = plain_vectors(kept, name, plain_top_ports(rows))
+        assert (scanners, silhouette) == (
+            len(kept), pytest.approx(plain_silhouette(vectors, clusters))
+        )
+
+
+def test_the_delivered_model_gives_the_returned_clusters(spark, odd_dir, tmp_path):
+    returned = fitted_models.kmeans_ports_only(spark, odd_dir, str(tmp_path))
+    assigned = load_model(spark, f"{tmp_path}/model").assign(read_profiles(spark, odd_dir))
+    assert_same_rows(returned, assigned.select(returned.columns).collect())

@@ -1,17 +1,20 @@
+import json
 import math
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer
 
 from scansift.operators.features import (
     CategoryEncoding,
     assemble_features,
-    count_left_out,
     encode_top_ports,
     feature_spaces,
 )
 from scansift.operators.profiling import correlations, histogram
-from tests.helpers import assert_same_rows, profiles_of
+from scansift.queries import features as queries
+from scansift.sources.outputs import read_vocabulary
+from tests.helpers import assert_same_rows, plain_top_ports, plain_vectors, profiles_of, read_rows
 
 
 def test_indicators_are_boolean_columns_named_after_their_ports(spark):
@@ -28,9 +31,8 @@ def test_vectors_lead_with_their_measures_and_leave_out_unusable_rows(spark):
         packets=[7, None, 0, 10**9],
         lifetime=[1.5, 2.0, math.nan, 3.0],
     )
-    spaces = feature_spaces(profiles)
+    spaces, left_out = feature_spaces(profiles)
     assert spaces["numeric_ports"].names == ["lifetime", "Packets", "Port23", "Port80"]
-    left_out = count_left_out(profiles, spaces)
     assert left_out == {"ports_only": 0, "numeric_ports": 2, "bucket_ports": 2}
 
     def vectors(name: str) -> dict[int, list[float]]:
@@ -78,3 +80,16 @@ def test_histogram_of_any_column(spark):
     profiles = profiles_of(spark, [None] * 5, lifetime=[0.0, 0.5, 2.0, 2.5, math.nan])
     bins = histogram(profiles, "lifetime", [0, 0.5, 1, 2])
     assert_same_rows(bins, [(0, 0.0, 0.5, 1), (1, 0.5, 1.0, 1), (2, 1.0, 2.0, 1)])
+
+
+def test_the_vocabulary_the_vectors_and_the_left_out_counts_are_delivered(spark, odd_dir, tmp_path):
+    queries.encode_top_ports(spark, odd_dir, str(tmp_path))
+    queries.assemble_features(spark, odd_dir, str(tmp_path))
+    rows = read_rows(odd_dir)
+    assert read_vocabulary(spark, f"{tmp_path}/vocabulary") == plain_top_ports(rows)
+    left_out = json.loads((tmp_path / "left_out.json").read_text())
+    vectors = spark.read.parquet(f"{tmp_path}/vectors")
+    for name, kept in vectors.groupBy("feature_set").count().collect():
+        assert kept == np.isfinite(plain_vectors(rows, name, ["23"])).all(axis=1).sum()
+        assert left_out.pop(name) == len(rows) - kept
+    assert not left_out

@@ -1,6 +1,7 @@
 """The batch jobs, from real files to written results, with stops and reruns in between."""
 
 import csv
+import json
 from collections import defaultdict
 from datetime import date, timedelta
 from unittest.mock import patch
@@ -15,8 +16,9 @@ from scansift.plans.current_profiles import CurrentProfiles
 from scansift.plans.daily_port_sets import DailyPortSets
 from scansift.plans.profile_loading import ProfileStore
 from scansift.queries import csv_jobs
-from scansift.queries.feed import MERGE_PROFILE_FEED_SQL
-from scansift.sources.outputs import read_centers, read_itemsets
+from scansift.queries.feed import INCREMENTAL_PORT_SETS_SQL, MERGE_PROFILE_FEED_SQL
+from scansift.sources.outputs import load_model, read_centers, read_itemsets
+from scansift.sources.profile_csv import read_lines
 from scansift.sources.stored_table import MergedTable, StoredTable
 from scansift.sources.tables import read_feed, read_profiles, read_table, table_path
 from tests.helpers import (
@@ -30,7 +32,7 @@ from tests.helpers import (
     spread,
     squared_distances,
 )
-from tests.made_up_tables import START
+from tests.made_up_tables import HEADER, START, write_table
 
 
 @pytest.fixture(scope="module")
@@ -85,6 +87,11 @@ def test_reporting_from_the_command_line(spark, csv_dir, tmp_path, capsys):
         flagged = list(csv.DictReader(file.read_text(encoding="utf-8").splitlines()))
         assert 0.12 < min(float(row["mirai_ratio"]) for row in flagged) <= 0.2
 
+    clusters = spark.read.json(f"{paths[0]}.summary/clusters").where("name = 'ports_only'")
+    model = load_model(spark, f"{paths[0]}.summary/models/ports_only")
+    centers = [row.center for row in clusters.orderBy("cluster_id").collect()]
+    assert centers == model.centers.tolist()
+
 
 def test_training_scoring_and_streaming_from_the_command_line(spark, odd_dir, csv_dir, tmp_path):
     model, feed = str(tmp_path / "model"), table_path(odd_dir, "profile_feed")
@@ -220,3 +227,69 @@ def test_daily_mining_finishes_what_a_stopped_run_took_in(spark, late_feed, tmp_
     job = DailyPortSets(spark, str(tmp_path), Support(share=0.5))
     job.update(late_feed)
     assert_same_rows(job.read(), [(date(2024, 2, 23), ["443", "80"], 2, 2)])
+
+
+def test_runs_in_the_middle_of_deliveries_lose_and_double_nothing(spark, odd_dir, tmp_path):
+    feed = read_feed(spark, odd_dir)
+    so_far = feed.where("sent_at < TIMESTAMP_NTZ '2024-02-28 11:00:00' AND report_id % 3 > 0")
+    table, sets = CurrentProfiles(spark, f"{tmp_path}/a"), DailyPortSets(spark, f"{tmp_path}/b")
+    table.start(read_profiles(spark, odd_dir))
+    for arrived in (so_far, feed):
+        table.merge(arrived)
+        sets.update(arrived)
+    merged, mined = (
+        run_sql(odd_dir, sql) for sql in (MERGE_PROFILE_FEED_SQL, INCREMENTAL_PORT_SETS_SQL)
+    )
+    assert_same_rows(table.read().drop("seen_at"), merged.fetchall())
+    assert_same_rows(table.undated_reports(), feed.where("seen_at IS NULL").distinct().collect())
+    assert_same_rows(
+        sets.read(), [(day, p.split("-"), *rest) for day, p, *rest in mined.fetchall()]
+    )
+
+
+def test_a_file_that_was_still_being_written_is_loaded_again(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    whole = f"{HEADER}\n1,23,,,,,,,Aria\n2,80,,,,,,,Belia\n\n3,22,,,,,,,\n"
+    inbox.mkdir()
+    (inbox / "done.csv").write_text(f"{HEADER}\n9,53,,,,,,,\n")
+    store = ProfileStore(spark, str(tmp_path / "store"))
+    for written in (whole.index("80"), whole.index("lia"), len(whole), len(whole)):
+        (inbox / "growing.csv").write_text(whole[:written])
+        store.load(read_lines(spark, str(inbox)))
+    expected = [(1, "Aria"), (2, "Belia"), (3, None), (9, None)]
+    assert_same_rows(store.profiles().select("scanner_id", "country"), expected)
+    assert_same_rows(store.quarantine().select("line_no", "problem"), [(4, "blank_line")])
+
+
+def test_files_with_only_ports_are_mined_and_all_frequent_ports_written(spark, tmp_path):
+    ports = [str(port) for port in range(300)]
+    (tmp_path / "day.csv").write_text(
+        "\n".join(["note,Ports_Scanned_Str", *(f"x,{p}" for p in ports)])
+    )
+    paths = [f"{tmp_path}/{name}" for name in ("day.csv", "pairs", "triples")]
+    with pytest.raises(SystemExit):
+        main(["mine", *paths])
+    main(["mine", *paths, "--min-count", "1", "--columns", "ports_scanned_str"])
+    written = spark.read.json(f"{tmp_path}/pairs.summary/frequent_ports")
+    assert_same_rows(written, [(port, 1) for port in ports])
+    counts = json.loads((tmp_path / "pairs.summary" / "counts.json").read_text())
+    assert counts == {"scanners": 300, "invalid_lines": 0}
+
+
+def test_ports_are_predicted_from_saved_rules_and_checked(spark, tmp_path):
+    (tmp_path / "day.csv").write_text("ports_scanned_str\n" + "1-2-3\n1-2\n1\n1\n2\n2\n2\n")
+    story = [(1, 0, "1"), (1, 1, "2"), (2, 0, "2-1"), (2, 0, "9"), (2, None, "3"), (3, 0, "1-3")]
+    reports = [
+        {
+            "report_id": report_id,
+            "scanner_id": scanner,
+            "seen_at": None if day is None else START + timedelta(days=day),
+            "ports_scanned_str": text,
+        }
+        for report_id, (scanner, day, text) in enumerate(story)
+    ]
+    write_table(tmp_path / "feed.parquet", "profile_feed", reports[::-1] * 2)
+    main(["learn-rules", f"{tmp_path}/day.csv", f"{tmp_path}/rules"])
+    main(["predict", *(f"{tmp_path}/{name}" for name in ("feed.parquet", "rules", "out"))])
+    expected = [(1, "2", 0.5, True), (2, "3", 0.5, False), (3, "2", 1.0, None)]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from scansift.operators.baskets import port_counts, weighted_baskets
+from scansift.operators.features import feature_set_points
 from scansift.operators.trends import daily_baskets, daily_top_ports
-from scansift.plans.deliveries import pending_reports
+from scansift.plans.current_profiles import CurrentProfiles
+from scansift.plans.deliveries import delivered_reports
 from scansift.queries.catalog import all_queries
 from scansift.session import default_settings
-from scansift.sources.profile_csv import parse_lines
-from scansift.sources.tables import read_feed, read_profiles, read_table
+from scansift.sources.profile_csv import first_lines, parse_lines, scan_csv
+from scansift.sources.tables import read_feed, read_profiles, read_table, table_path
 from tests.helpers import physical_plan
 
 
@@ -51,12 +53,14 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_finished_deliveries_are_skipped_by_the_scan(spark, small_dir):
-    plan = physical_plan(pending_reports(read_feed(spark, small_dir), ["2024-02-22", "2024-02-23"]))
+    plan = physical_plan(delivered_reports(read_feed(spark, small_dir), ["2024-02-24"]))
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(sent_at,2024-02-24", plan)
 
 
-@pytest.mark.parametrize("name", ["correlations", "describe_columns", "packet_histogram"])
-def test_statistics_take_one_scan(plan_of, name):
+@pytest.mark.parametrize(
+    "name", ["assemble_features", "correlations", "describe_columns", "packet_histogram"]
+)
+def test_statistics_and_vectors_take_one_scan(plan_of, name):
     assert plan_of(name).count("FileScan") == 1
 
 
@@ -76,3 +80,29 @@ def test_filters_do_not_repeat_expensive_expressions(spark, small_dir, plan_of):
     assert plan_of("cluster_outliers").count("ArrowEvalPython") == 2
     parsed = parse_lines(read_table(spark, small_dir, "profile_lines"))
     assert physical_plan(parsed.where(F.isnull("problem"))).count("regexp_replace") == 1
+
+
+def test_headers_are_filtered_at_the_scan(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("header\nline")
+    plan = physical_plan(first_lines(spark, str(tmp_path)))
+    assert re.search(r"DataFilters: \[\(file_block_start#\d+L = 0", plan)
+
+
+def test_parsed_profiles_are_read_by_column(spark, small_dir):
+    profiles = scan_csv(spark, table_path(small_dir, "profile_lines")).profiles
+    assert "struct<packets:bigint,is_valid:boolean>" in physical_plan(profiles.select("packets"))
+
+
+def test_points_with_continuous_measures_are_not_grouped(spark):
+    profiles = spark.range(1000).selectExpr("'23' ports_scanned_str", "id packets", "1d lifetime")
+    points, _ = feature_set_points(profiles, ["numeric_ports"])["numeric_ports"]
+    assert "Exchange" not in physical_plan(points)
+
+
+def test_reading_current_profiles_merges_only_the_changed_scanners(spark, small_dir, tmp_path):
+    table = CurrentProfiles(spark, str(tmp_path))
+    table.start(read_profiles(spark, small_dir))
+    table.merge(delivered_reports(read_feed(spark, small_dir), ["2024-02-24"]).drop("delivery"))
+    plan = physical_plan(table.read())
+    assert re.findall(r"BroadcastHashJoin .* (Left\w+)", plan) == ["LeftSemi", "LeftAnti"]
+    assert plan.count("Exchange hashpartitioning") == 1

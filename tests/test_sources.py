@@ -4,6 +4,7 @@ import csv
 import gzip
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -125,6 +126,14 @@ def test_replacing_keeps_the_old_output_and_survives_a_failed_write(spark, tmp_p
     assert_same_rows(outputs.read_itemsets(spark, str(set_aside)), old.collect())
 
 
+def test_a_failed_first_write_does_not_block_the_rerun(spark, tmp_path):
+    path = str(tmp_path / "model")
+    with patch.object(outputs, "write_vocabulary", side_effect=OSError), pytest.raises(OSError):
+        outputs.save_model(spark, MODEL, path)
+    outputs.save_model(spark, MODEL, path)
+    assert outputs.load_model(spark, path).space == MODEL.space
+
+
 def test_staged_rows_are_invisible_until_committed(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), DAILY)
     folder = table.stage(small_frame(spark, [(MONDAY, 1)], DAILY))

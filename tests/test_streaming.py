@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from scansift.operators.centers import CenterModel
 from scansift.operators.features import FeatureSpace
 from scansift.operators.watchlist import Watchlist
+from scansift.plans.mirai_alerts import MiraiAlerts, train_alert_models
 from scansift.queries import streams
 from scansift.queries.stored_models import read_model
 from scansift.sources.tables import read_feed, read_table
@@ -19,7 +20,7 @@ from scansift.streaming.ports import DailyTopPorts, WatchlistSupport
 from scansift.streaming.reports import TableJob, read_report_stream
 from scansift.streaming.scanners import ActivitySpells, RunningProfiles
 from tests.helpers import assert_same_rows, read_rows, run_sql
-from tests.made_up_tables import START, write_table
+from tests.made_up_tables import HEADER, START, write_table
 
 TELNET_OR_WEB = CenterModel(
     FeatureSpace(("23", "2323", "80")), np.array([0, 1]), np.array([[1.0, 0, 0], [0, 0, 1.0]])
@@ -159,6 +160,40 @@ def test_centers_forget_by_event_time_across_restarts(spark, inbox, tmp_path):
     assert telnet_center([report(5, 0, both), report(6, 0, both)]) == pytest.approx((0.4, 5))
 
 
+def test_a_report_from_the_far_future_does_not_freeze_the_centers(spark, inbox, tmp_path):
+    job = MovingCenters(spark, str(tmp_path / "job"), TELNET_OR_WEB, 1, starting_mass=1)
+    inbox.deliver([report(1) | {"seen_at": START.replace(year=2038)}])
+    job.catch_up(inbox.stream)
+    inbox.deliver([report(2, 0, "23-2323"), report(3, 0, "23-2323")])
+    centers = job.catch_up(inbox.stream)
+    assert centers.where("cluster_id = 0 AND feature = 'Port2323'").first()[2:] == (0.5, 4)
+
+
+def test_alerts_come_from_the_saved_models_once_per_report(spark, inbox, tmp_path):
+    scanners = [("23", "true")] * 2 + [("23", "")] * 3 + [("80", "true")] + [("80", "false")] * 4
+    lines = [HEADER, "not a profile", *(f"1,{port},7,,,,,{label}," for port, label in scanners)]
+    (tmp_path / "day.csv").write_text("\n".join(lines))
+    trained = train_alert_models(spark, f"{tmp_path}/day.csv", f"{tmp_path}/models")
+    assert (trained.scanners, trained.invalid_lines) == (10, 1)
+
+    def restarted():
+        return MiraiAlerts(spark, f"{tmp_path}/job", f"{tmp_path}/models")
+
+    telnet = report(1, ports="23-22") | {"packets": 6, "seen_at": None}
+    web = report(2, ports="80", mirai=True)
+    inbox.deliver([telnet])
+    stop_after_storing(restarted(), inbox.stream)
+    inbox.deliver([web, telnet, web])
+    assert_same_rows(
+        restarted().catch_up(inbox.stream).drop("scanner_id", "cluster_id"),
+        [
+            ("ports_only", 1, 5, 0.4, True),
+            ("bucket_ports", 1, 5, 0.4, True),
+            ("ports_only", 2, 5, 0.2, False),
+        ],
+    )
+
+
 def test_moved_centers_fit_held_out_traffic_better(spark, medium_dir, inbox, tmp_path):
     cut = START + timedelta(days=12)
     inbox.deliver([row for row in read_rows(medium_dir, "profile_feed") if row["sent_at"] < cut])
