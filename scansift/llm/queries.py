@@ -20,7 +20,7 @@ from scansift.llm.quality_rules import apply_quality_rules, fit_ngram_ratios
 from scansift.llm.sharding import assign_shards
 from scansift.llm.simhash import near_duplicate_groups
 from scansift.llm.text import text_of
-from scansift.llm.toxicity import fit_toxicity
+from scansift.llm.toxicity import ToxicitySettings, fit_toxicity
 from scansift.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rule, unwanted_patterns
 from scansift.operators.joins import join_lookup
 from scansift.sources.tables import table_path
@@ -61,7 +61,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, sf_dir), in_fold(1, of=3)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    model = fit_toxicity(_marked(docs, labels.where("toxic = 1")), docs, prior)
+    # Drawing the examples by id keeps the join with the texts a broadcast.
+    confirmed = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id"))
+    model = fit_toxicity(_marked(docs, confirmed.limit(ToxicitySettings.max_examples)), docs, prior)
     return _predictions(model.score(docs), held_out, TOXIC_FROM)
 
 
