@@ -18,7 +18,7 @@ from scansift.operators.components import connected_components
 from scansift.scratch import materialize
 
 # Two clusters merge to make room for a new one only if that gains this many times what it costs.
-SWAP_GAIN = 2.0
+SWAP_GAIN = 3.0
 SETTLING_STEPS = 20
 
 
@@ -93,8 +93,9 @@ def cluster_events(
     Each descent is an event: merged if the cluster has several parents, else split if the parent
     has several children, else continued. A cluster without a parent has appeared, or is initial on
     the first day. A parent without a child has vanished on the following day. A cluster stays on
-    its parent's ``track``, named after its first cluster, if each holds most of the other.
-    ``reports``, ``mirai_ratio`` and ``notable_ports`` describe the cluster, or the vanished parent.
+    its parent's ``track``, named after its first cluster, if it continued or each holds most of the
+    other. ``reports``, ``mirai_ratio`` and ``notable_ports`` describe the cluster, or the vanished
+    parent.
 
     ``known_tracks`` gives the ``track`` of each ``cluster`` of the first day, if it has a past.
     """
@@ -158,7 +159,7 @@ def _descents(placed: DataFrame, clusters: DataFrame, min_share: float) -> DataF
 def _events(
     clusters: DataFrame, descents: DataFrame, known_tracks: DataFrame, days: list[str]
 ) -> DataFrame:
-    main_lines = descents.where("is_main_line").select("parent", "cluster")
+    main_lines = descents.where("is_main_line OR event = 'continued'").select("parent", "cluster")
     lines = main_lines.union(known_tracks.select("track", "cluster").dropna())
     # There is at most one line for each cluster, so one task can join them up.
     tracks = connected_components(lines.coalesce(1)).toDF("cluster", "track")
