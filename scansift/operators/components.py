@@ -6,6 +6,7 @@ logarithmically many steps. "Known" covers the whole run of edges that a task se
 neighbours, which cuts the steps further. Edges are never grouped by node, so hubs cause no skew.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from scansift.operators.joins import Lookup, join_lookup
 from scansift.scratch import materialize
 
-# Arrow batches that a task looks at together; a million edges at Spark's default batch size.
-BATCHES_PER_RUN = 100
+# Arrow batches that a task looks at together, and their edges at Spark's default batch size.
+BATCHES_PER_RUN, EDGES_PER_RUN = 100, 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -31,8 +32,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(merged)
         renamed = _follow(_follow(stars, "node", merged), "root", merged).select("node", "root")
         edges = materialize(renamed.where(F.col("node") != F.col("root")).distinct())
-        if edges.isEmpty():
+        if not (remaining := edges.count()):
             break
+        # Full runs contract more than many nearly empty ones.
+        edges = edges.coalesce(math.ceil(remaining / EDGES_PER_RUN))
 
     final = steps.pop()
     for earlier in reversed(steps):
