@@ -5,11 +5,13 @@ lowest hash in each window. Equal windows keep the same hash at the same place,
 shares a window with the benchmark shares a fingerprint too. Each shared fingerprint is extended to
 the windows around it, and those are compared word for word. Hashes only ever rule matches out.
 
-Words are those of ``PUNCTUATION_AND_SPACE`` with A to Z lower-cased, so punctuation and layout hide nothing.
+Words end at any ASCII character but letters and digits, and A to Z are lower-cased, so punctuation,
+case and layout hide nothing.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from scansift.llm.text import (
     ascii_lower,
     count_words,
     digest,
-    let,
+    hash_words,
     phrase,
     split_words,
     text_of,
@@ -32,8 +34,6 @@ from scansift.scratch import materialize
 # the shuffle of nearly all document fingerprints up to some ten million benchmark fingerprints.
 SIEVE_ROWS = 2**20
 
-POSITION_MASK = 2**31 - 1
-
 
 @dataclass(frozen=True)
 class OverlapSettings:
@@ -55,39 +55,43 @@ class OverlapSettings:
         return self.window if words >= self.window else 2 ** (words.bit_length() - 1)
 
 
-def sliding(items: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine(*window)`` for every ``width`` consecutive items; none if there are fewer."""
-
-    def windows(values: Column) -> Column:
-        firsts = F.slice(values, 1, F.greatest(F.size(values) - width + 1, F.lit(0)))
-        return F.transform(
-            firsts, lambda first, at: combine(first, *(values[at + n] for n in range(1, width)))
-        )
-
-    return let(items, windows)
-
-
-def winnow(words: Column, span: int, gram: int, every_span: bool = False) -> Column:
-    """The fingerprints of a word array, as structs of ``hash`` and position ``at``, from 0.
+def winnow(
+    texts: DataFrame, spans: Sequence[int], gram: int, every_span: bool = False
+) -> DataFrame:
+    """Repeat each row for every fingerprint of its ``words``: a ``hash`` and where it is ``at``.
 
-    Every ``span`` consecutive words choose the lowest of their ``gram``-word hashes, the leftmost
-    on ties. Choices are listed once, or with ``every_span`` once for each span in order.
+    From each ``start``, a span of words chooses the lowest of its ``gram``-word hashes, the
+    leftmost on ties. Only the first span to make a choice lists it, unless ``every_span`` is set.
+    Positions count from 0. They are rows, not array items, so that the work is compiled.
     """
-    gram = min(gram, span)
-
-    def chosen(hashes: Column) -> Column:
-        # With its position in the low bits, the lowest hash also tells where it is.
-        placed = F.transform(hashes, lambda value, at: value.bitwiseAND(~POSITION_MASK) + at)
-        lowest = sliding(placed, span - gram + 1, F.least) if span > gram else placed
-
-        def described(choice: Column) -> Column:
-            at = choice.bitwiseAND(POSITION_MASK).cast("int")
-            return F.struct(hashes[at].alias("hash"), at.alias("at"))
-
-        return F.transform(lowest if every_span else F.array_distinct(lowest), described)
+    start = F.col("start")
+    # The outer variant keeps the optimizer from hashing once more to filter out empty arrays.
+    positions = texts.withColumn("hashes", hash_words(F.col("words"))).select(
+        "*", F.posexplode_outer("hashes").alias("start", "word_0")
+    )
+    around = {f"word_{n}": F.get("hashes", start + n) for n in range(-1, max(spans)) if n}
+    grams = {
+        f"gram_{span}_{n}": _gram_hash(range(n, n + min(gram, span)))
+        for span in spans
+        for n in range(-1, max(span - gram, 0) + 1)
+    }
 
-    word_hashes = F.transform(words, lambda word: F.xxhash64(word))
-    return let(sliding(word_hashes, gram, F.xxhash64), chosen)
+    def choice(span: int) -> Column:
+        before, *inside = (F.col(name) for name in grams if name.startswith(f"gram_{span}_"))
+        lowest = F.least(*inside) if len(inside) > 1 else inside[0]
+        offset = F.array_position(F.array(*inside), lowest).cast("int") - 1
+        # The choice changes when the previous one drops out, or when a lower hash comes in.
+        is_new = (start == 0) | (before <= lowest) | (offset == len(inside) - 1)
+        is_listed = (start + span <= F.size("hashes")) & (F.lit(every_span) | is_new)
+        return F.when(is_listed, F.struct(lowest.alias("hash"), (start + offset).alias("at")))
+
+    return (
+        positions.withColumns(around)
+        .withColumns(grams)
+        .select(*texts.columns, "start", F.explode(F.array(*map(choice, spans))).alias("choice"))
+        .where(F.col("choice").isNotNull())
+        .select(*texts.columns, "start", "choice.*")
+    )
 
 
 def find_overlap(
@@ -133,6 +137,12 @@ def drop_contaminated(
     return marked.where(F.col(found).isNull() | ~contaminated).drop(key, found)
 
 
+def _gram_hash(places: range) -> Column:
+    """Combine the hashes of some words. The shifts make their order count."""
+    shifted = (F.shiftleft(F.col(f"word_{place}"), shift) for shift, place in enumerate(places))
+    return F.xxhash64(reduce(lambda one, other: one.bitwiseXOR(other), shifted))
+
+
 def _is_contaminated(hit: Column, words: Column, settings: OverlapSettings) -> Column:
     return (hit > 0) & (settings.one_word_in * hit >= words)
 
@@ -153,7 +163,7 @@ def _with_findings(
     key: str,
     found: str,
 ) -> DataFrame:
-    """The documents with a digest of their text and a struct of findings, null if there are none."""
+    """The documents with a digest of their text and a struct of findings, or null for none."""
     hits = _window_hits(docs, benchmark, settings, text_col)
     per_text = hits.groupBy("key").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"),
@@ -199,17 +209,12 @@ def _window_hits(
 
 
 def _item_windows(items: DataFrame, span: int, gram: int) -> DataFrame:
-    """Each ``window`` with the ``hash`` that its first ``span`` words choose, and its ``offset``."""
+    """Each ``window`` with the ``hash`` and ``offset`` that its first ``span`` words choose."""
     words, length = F.col("words"), F.col("length")
-    choices = F.slice(winnow(words, span, gram, every_span=True), 1, F.size(words) - length + 1)
-    rows = items.select("*", F.posexplode(choices).alias("start", "choice"))
-    return rows.select(
-        "item_id",
-        length,
-        phrase(F.slice(words, F.col("start") + 1, length)).alias("window"),
-        F.col("choice.hash"),
-        (F.col("choice.at") - F.col("start")).alias("offset"),
-    )
+    start = F.col("start")
+    chosen = winnow(items, [span], gram, every_span=True).where(start + length <= F.size(words))
+    window = phrase(F.slice(words, start + 1, length)).alias("window")
+    return chosen.select("item_id", length, window, "hash", (F.col("at") - start).alias("offset"))
 
 
 def _seeds(
@@ -221,11 +226,9 @@ def _seeds(
     sieve = anchors.groupBy(row).agg(F.bit_or(bits).alias("set_bits"))
 
     texts = docs.select(digest(F.col(text_col)).alias("key"), _words(text_col).alias("words"))
-    chosen = F.concat(*(winnow(F.col("words"), span, settings.gram) for span in spans))
-    # The outer variant keeps the optimizer from winnowing once more to filter out empty lists.
-    prints = texts.withColumn("chosen", chosen).select("key", "words", F.inline_outer("chosen"))
     passed = (
-        prints.select("*", row)
+        winnow(texts, spans, settings.gram)
+        .select("*", row)
         .join(F.broadcast(sieve), "row")
         .where(F.col("set_bits").bitwiseAND(bits) == bits)
     )
