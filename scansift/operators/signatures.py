@@ -33,12 +33,12 @@ def partner_roles(role: Column) -> Column:
 
 
 def meeting_keys(sets: DataFrame, threshold: float, small_size: int) -> DataFrame:
-    """Each set's ``set_id``, ``size`` and ``scanners`` with every ``key`` and its ``role`` there.
+    """Each set, without its ports, once for every ``key``, with its ``role`` there.
 
     Two similar sets, at least one above ``small_size``, have a key with roles that complete each
     other, and for which both have at least as many ports ``remaining`` as they share.
     """
-    size, facts = F.col("size"), ["set_id", "size", "scanners"]
+    size, facts = F.col("size"), sets.drop("ports").columns
     held = sets.select(*facts, F.explode("ports").alias("port"))
     ports = Lookup.of(held.groupBy("port").agg(F.count("*").alias("holders")))
     # If this is the rarest port that two sets share, they share at most those that remain.
