@@ -1,12 +1,7 @@
 """Preparing a text corpus for language-model training: scoring, filtering, mixing and sharding.
 
-Operators take a DataFrame of documents, by default with the columns ``doc_id`` and ``text``. Unless
-an operator says otherwise:
-
-- texts are processed whole, however long, and a null text is an empty one;
-- a repeated row counts again and gets a result row of its own;
-- an empty table gives an empty result with the usual columns;
-- other columns pass through untouched, except that a result column replaces one of the same name.
+Operators take a DataFrame of documents, by default with the columns ``doc_id`` and ``text``.
+Each module says what becomes of nulls, empty and long texts, ties, repeats and other columns.
 """
 
 import sys

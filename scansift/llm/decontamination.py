@@ -7,6 +7,11 @@ the windows around it, and those are compared word for word. Hashes only ever ru
 
 Words end at any ASCII character but letters and digits, and A to Z are lower-cased, so punctuation,
 case and layout hide nothing.
+
+Odd input: a null or empty text has no words, and a text of any length is winnowed whole. Equal
+hashes go to the leftmost. Each repeat of a row gets the same result, a repeated item counts once,
+and an empty table stays empty. Other columns pass through, null or not, unless a result column has
+their name.
 """
 
 from collections.abc import Sequence

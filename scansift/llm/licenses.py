@@ -4,6 +4,11 @@ A text is cut into sentences, and each one about licensing is normalised and map
 identifier of a known sentence. Ordered rules then claim runs of identifiers. A run is claimed once,
 so the three-clause BSD licence is not also reported as the two clauses that it starts with.
 All of it is one projection, without a shuffle.
+
+Odd input: a null or empty text states nothing, and a text of any length is read whole. Of two known
+sentences or rules that fit, the earlier in the rulebook wins. Each repeat of a row is scanned, and
+an empty table stays empty. Other columns pass through, null or not, unless a result column has
+their name.
 """
 
 import operator

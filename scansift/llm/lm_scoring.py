@@ -6,6 +6,10 @@ The most frequent ones are broadcast and summed where the documents are read. On
 shuffled, and none of those can be a hot key.
 
 Tokens are the words of a text, with A to Z lower-cased, and then its end.
+
+Odd input: a null or empty text is only its end, and texts and words of any length are scored whole.
+No segmentation is chosen, so none can tie. Repeated rows count again in training and each get a
+result row. An empty table stays empty. Other columns, whatever their names and nulls, play no part.
 """
 
 import math
@@ -125,7 +129,10 @@ def _count_tokens(docs: DataFrame, text: Column, is_training: Column) -> DataFra
 
 def _sum_over_tokens(texts: DataFrame, vocabulary: DataFrame, broadcast_tokens: int) -> DataFrame:
     """Per document: ``n_tokens``, ``ends`` and the sum of each of its tokens' ``VALUES``."""
-    frequent = vocabulary.orderBy(F.desc("occurrences"), "key").limit(broadcast_tokens)
+    # However many partitions the vocabulary has, only a bounded number of tokens pass this bar.
+    bar = vocabulary.agg(F.sum("occurrences")).scalar() / max(100 * broadcast_tokens, 1)
+    contenders = vocabulary.where(F.col("occurrences") >= bar)
+    frequent = contenders.orderBy(F.desc("occurrences"), "key").limit(broadcast_tokens)
     partial = materialize_columns(_sum_frequent(texts, frequent.select("key", *VALUES).toArrow()))
     rare = (
         partial.select(*DOCUMENT, F.explode("rare").alias("key"))

@@ -3,6 +3,10 @@
 Each source gets a target in words, and so a rate at which its documents are taken. Every document
 is taken the whole part of that rate, and a balanced sample (see :mod:`scansift.llm.cube`) once
 more. The mix then holds the expected words and the expected documents of every source.
+
+Odd input: a null or empty text has size 0, and a text of any length is counted and taken whole.
+Documents of equal size are ordered by their hash. Repeated rows are drawn together, and an empty
+table stays empty. Other columns, whatever their names and nulls, pass through the mix.
 """
 
 from collections.abc import Sequence

@@ -5,6 +5,10 @@ linear model of fixed width. Its normal equations are sums over documents, so ea
 its own and all labelled documents take part. Isotonic regression then maps ridge scores to
 probabilities. It is fitted on leave-one-out scores, which ridge regression gives in closed form, so
 no labels have to be set aside for it.
+
+Odd input: a null or empty text scores 0, and a text of any length is measured whole. Repeated rows
+count again in the fit and are each scored. Equal ridge scores get equal probabilities. An empty
+table stays empty. Other columns pass through, null or not, but one named ``score`` is replaced.
 """
 
 from collections.abc import Iterator

@@ -5,6 +5,10 @@ buckets, trusted and raw text each give a multinomial over the buckets, and a do
 the mean over its n-grams of ``log(trusted probability / raw probability)``. Case and punctuation
 are left in the words, because they give junk away. Nothing is random: a document stays if its
 score reaches a fixed threshold.
+
+Odd input: a null or empty text has counts of 0 and fails, and a text of any length is counted
+whole. A tie with a threshold passes. Repeated rows count again and are each judged, and an empty
+table stays empty. Other columns pass through, null or not, unless a result column has their name.
 """
 
 import json

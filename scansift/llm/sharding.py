@@ -4,6 +4,11 @@ The rows are sorted into ranges. Each range's total, summed over the ranges befo
 running sums inside the range into global ones. The byte line is then cut at equal distances, and a
 row goes to the shard that its middle falls in. The texts are shuffled once, and only one row per
 range ever meets the others, so the number of shards does not limit the parallelism.
+
+Odd input: a null or empty text has size 1, and a text of any length stays whole in one shard. A
+middle that lies exactly on a cut goes to the later shard. Each repeat of a row gets its own slot,
+and an empty table stays empty. Other columns pass through, null or not, unless a result column has
+their name.
 """
 
 from collections.abc import Sequence

@@ -7,6 +7,10 @@ fingerprints within the radius share a bucket under some mask, and no link is mi
 Equal fingerprints are searched once. A bucket that is too large to search is split by a covering
 family on the bits that its mask left free. That keeps the guarantee, and ends after a few levels,
 since ``n`` free bits leave room for only ``2^n`` fingerprints.
+
+Odd input: a null or empty text has fingerprint 0, and a text of any length is hashed whole. A bit
+with a tied vote is 0. Repeated rows share a group, and an empty table stays empty. Other columns,
+whatever their names and nulls, play no part.
 """
 
 from array import array

@@ -9,6 +9,11 @@ part that is due to the toxic texts in it::
 
 The unlabelled texts are dealt into bags, a task trains a linear classifier on each bag, and the
 model is their mean. So every unlabelled text takes part, and no task sees more than one bag.
+
+Odd input: a null or empty text has no terms, and a text of any length is read whole. Repeated rows
+count again in the corpus, once among the examples, and are each scored. Terms of equal evidence go
+by their spelling. An empty table stays empty. Other columns pass through, but one named ``score``
+is replaced.
 """
 
 import math

@@ -6,6 +6,10 @@ hardly depends on the number of rules, and the URLs are never shuffled.
 
 Rules see a URL's host followed by its path. The host runs from the first ``://`` to the next ``/``,
 ``?`` or ``#``, port and user included, with A to Z lower-cased. The path runs on to ``?`` or ``#``.
+
+Odd input: a null or empty URL has no host and path, and a URL of any length is matched whole.
+:class:`UrlRule` orders rules that tie. Each repeat of a row is judged, and an empty table stays
+empty. Other columns pass through, null or not, unless a result column has their name.
 """
 
 import re
