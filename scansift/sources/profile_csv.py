@@ -176,7 +176,8 @@ def scan_csv(
     """
     keep, is_valid = keep or columns, F.col("is_valid")
     absent = {name: F.lit(None).cast(COLUMN_TYPES[name]) for name in keep if name not in columns}
-    like_header = F.lower(columns[0]).eqNullSafe(columns[0]).alias("like_header")
+    only_text = not any(COLUMN_TYPES[name] in TYPE_PATTERNS for name in columns)
+    like_header = (F.lower(columns[0]).eqNullSafe(columns[0]) & only_text).alias("like_header")
 
     def parsed(some: DataFrame) -> DataFrame:
         rows = parse_lines(some, columns).withColumns(absent)
@@ -189,7 +190,7 @@ def scan_csv(
     if not is_parquet(path):
         invalid -= headers.count()
         # Where only text columns are checked, the second copy of a header passes for a profile.
-        if not any(COLUMN_TYPES[name] in TYPE_PATTERNS for name in columns):
+        if only_text:
             copies = parsed(headers.union(headers.withColumn("line_no", F.lit(0)))).where(is_valid)
             repeated = materialize(profiles.where("like_header").exceptAll(copies))
             profiles, surplus = profiles.where("not like_header").union(repeated), copies.count()
