@@ -1,13 +1,13 @@
 """Balanced sampling by the cube method (Deville and Tillé, 2004).
 
 Every unit has a chance of being chosen. In the *flight*, the chances take random steps of mean zero
-that leave the expected totals as they are, until all but as many as there are totals have reached 0
-or 1. The *landing* rounds those few. So the sample's totals are all but exact, where independent
+that leave the expected totals as they are, until all but a few have reached 0 or 1. The *landing*
+tries every way to decide those few. So the sample's totals are all but exact, where independent
 draws would miss them by the square root of its size.
 
 The flight runs on blocks of bounded size. What stays undecided in many blocks makes up a block of
 the next level (Chauvet, 2009), so a stratum of any size has one landing and never fills a task.
-Blocks hand up more units than they must, so that a very large one finds others to make up for it.
+Blocks also hold back units of all sizes, so that a very large one finds others to make up for it.
 """
 
 import math
@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from scansift.frames import union_all
 from scansift.scratch import materialize
 
-# The balanced totals. Where the landing cannot meet both, the first one counts.
+# The balanced totals.
 TOTALS = ("words", "rows")
+# The flight could go on until two units are left, but those may be too large to land well.
+LANDING_UNITS = 8
 TOLERANCE = 1e-9
 
 
@@ -32,12 +34,14 @@ def balanced_sample(units: DataFrame, largest_stratum: int, block_size: int) ->
     A unit also has its ``stratum``, ``stratum_units`` (how many units that has) and a pseudo-random
     64-bit ``draw``. The draws alone decide the outcome, whatever the partitioning.
     """
-    fan_in = math.isqrt(block_size)
-    if fan_in < len(TOTALS):
-        raise ValueError(f"A block needs room for {len(TOTALS) ** 2} units.")
+    # Every block hands up at least what a landing takes, and more the larger it is.
+    handed_up = max(math.isqrt(block_size), LANDING_UNITS)
+    fan_in = block_size // handed_up
+    if fan_in < 2:
+        raise ValueError(f"A block needs room for {2 * LANDING_UNITS} units.")
 
     def settle(block: pa.Table) -> pa.Table:
-        return _settle_block(block, handed_up=fan_in)
+        return _settle_block(block, handed_up)
 
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     blocks = F.ceil(F.col("stratum_units") / block_size)
@@ -75,14 +79,12 @@ def fly(
 
 
 def land(chances: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Round what the flight left undecided in the way that misses the totals least."""
+    """Decide the rest so that the words miss least, among the ways that keep the rows close."""
     undecided = _undecided(chances)
-
-    def misses(rounding: tuple[int, ...]) -> list[float]:
-        return np.abs(totals[:, undecided] @ (rounding - chances[undecided])).round(6).tolist()
-
+    ways = np.array(list(product((0, 1), repeat=len(undecided))))
+    words, rows = np.abs(totals[:, undecided] @ (ways - chances[undecided]).T).round(6)
     landed = chances.copy()
-    landed[undecided] = min(product((0, 1), repeat=len(undecided)), key=misses)
+    landed[undecided] = ways[np.lexsort((rows, words, rows > rows.min() + 1))[0]]
     return landed
 
 
@@ -111,9 +113,14 @@ def _settle_block(block: pa.Table, handed_up: int) -> pa.Table:
     totals = np.array([block[name].to_numpy() for name in TOTALS], dtype=float)
     blocks = block["blocks"][0].as_py()
     random = np.random.default_rng([block["draw"][0].as_py() % 2**64, blocks])
-    chances = fly(block["chance"].to_numpy(), totals, random, handed_up if blocks > 1 else 0)
+    chances = block["chance"].to_numpy().copy()
     if blocks == 1:
-        chances = land(chances, totals)
+        chances = land(fly(chances, totals, random, LANDING_UNITS), totals)
+    else:
+        ranks = np.arange(1, len(block) + 1)
+        held_back = np.geomspace(1, len(block), handed_up - len(TOTALS), endpoint=False)
+        flying = ~np.isin(ranks, held_back.astype(int))
+        chances[flying] = fly(chances[flying], totals[:, flying], random)
     settled, undecided = chances.round(), _undecided(chances)
     settled[undecided] = chances[undecided]
     return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(settled))

@@ -62,7 +62,7 @@ def plan_mix(
 
     Null is a source like any other. Several weights of a source add up, and a source without a
     positive weight or without words gives nothing. Rows equal in id, source and text all count and
-    are drawn together. A source's taken words miss its target by at most half of one such draw.
+    are drawn together. A source's taken words miss its target by less than its largest draw.
     """
     units = _draw(docs, weights, settings)
     return _repeat(units, F.col("rows")).select(

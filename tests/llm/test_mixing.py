@@ -49,14 +49,16 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(cyclic_weights(docs, (5, 2, 1)).collect()) == expected
 
 
-def test_many_levels_of_blocks_balance_words_and_documents(spark, as_if_huge):
+@pytest.mark.parametrize(("block_size", "quantile"), [(256, 0.5), (24, 0.99)])
+def test_levels_of_blocks_balance_words_and_documents(spark, as_if_huge, block_size, quantile):
+    """Tiny blocks give many levels, but cannot wholly make up for a document of 855 words."""
     sizes = np.random.default_rng(1).lognormal(3, 1, 900).astype(int)
     docs = documents(spark, [(n, "w " * size, "aab"[n % 3]) for n, size in enumerate(sizes)])
-    given, settings = weights(spark, [("a", 1), ("b", 3)]), MixSettings(block_size=24)
+    given, settings = weights(spark, [("a", 1), ("b", 3)]), MixSettings(block_size=block_size)
     plan = plan_mix(docs, given, settings).toPandas()
     for _, source in plan.groupby("source"):
         target, rate = source.target.max(), source.target.max() / source.source_size.max()
-        assert abs(source.taken.sum() - target) <= source["size"].median()
+        assert abs(source.taken.sum() - target) <= source["size"].quantile(quantile)
         assert abs(source.copies.sum() - rate * len(source)) < 2
         assert set(source.copies) == {int(rate), int(rate) + 1}
     again = plan_mix(docs.repartition(3), given, settings).select("doc_id", "copies")
