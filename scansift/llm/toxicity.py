@@ -35,6 +35,7 @@ from scansift.llm.batches import (
     slices,
 )
 from scansift.llm.text import text_of
+from scansift.operators.joins import Lookup
 from scansift.scratch import materialize
 
 # A word's first letters are terms too, so that one form of an insult gives away the others.
@@ -194,16 +195,19 @@ def _typical_terms(
         return []
     share = example_count / (example_count + corpus_size)
     inside, outside = F.col("inside"), F.col("outside")
+    # One example alone is no evidence. Other terms are dropped before the corpus's are shuffled.
+    recurring = _holders(examples, "inside").groupBy("term").agg(F.sum(inside).alias("inside"))
+    candidates = Lookup.of(recurring.where(inside > 1))
     counts = (
-        _holders(examples, "inside")
-        .unionByName(_holders(corpus, "outside"), allowMissingColumns=True)
-        .fillna(0)
+        candidates.join(_holders(corpus, "outside"), ["term"])
+        .unionByName(candidates.table.withColumn("outside", F.lit(0)))
         .groupBy("term")
-        .agg(F.sum(inside).alias("inside"), F.sum(outside).alias("outside"))
+        .agg(F.max(inside).alias("inside"), F.sum(outside).alias("outside"))
     )
 
     def surprise(seen: Column, expected_share: float) -> Column:
-        return F.when(seen > 0, seen * F.log(seen / (inside + outside) / expected_share)).otherwise(0)
+        expected = expected_share * (inside + outside)
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0)
 
     evidence = 2 * (surprise(inside, share) + surprise(outside, 1 - share))
     toxic_holders = prior * corpus_size * inside / example_count
