@@ -41,14 +41,25 @@ class Lookup:
         """The same rows with fewer or renamed columns, without measuring them again."""
         return replace(self, table=self.table.select(*columns))
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(table, on, how)`` for inner, left, semi and anti joins on equal types."""
+    def join(
+        self,
+        rows: DataFrame,
+        on: Sequence[str],
+        how: str = "inner",
+        counts: DataFrame | None = None,
+    ) -> DataFrame:
+        """``rows.join(table, on, how)`` for inner, left, semi and anti joins on equal types.
+
+        Finding the hot keys takes a pass over ``rows``. Spare it with ``counts`` from an earlier
+        step: the keys, each with about its ``count`` of rows. Rare keys may be missing, and wrong
+        counts cost only balance.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(on), how)
 
         key = F.hash(*on)
-        hot_keys = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
-        salts = F.when(key.isin(hot_keys), shuffle_tasks(rows.sparkSession)).otherwise(1)
+        is_hot = key.isin(_hot_keys(key, rows, counts))
+        salts = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1)
         # A hot key stays as spread out as it arrives, exact copies of a row included. The salt is
         # not random, so a retried task sends each row where it went before.
         salt = spare_name(rows, "salt")
@@ -58,7 +69,19 @@ class Lookup:
 
 
 def join_lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table that is used only once. See :class:`Lookup`."""
-    return Lookup.of(table).join(rows, on, how)
+    return Lookup.of(table).join(rows, on, how, counts)
+
+
+def _hot_keys(key: Column, rows: DataFrame, counts: DataFrame | None) -> list[int]:
+    if counts is None:
+        return rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0]
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    hot = counts.where(F.col("count") > max(HOT_SHARE * total, 1))
+    return [row[0] for row in hot.select(key).collect()]

@@ -55,15 +55,16 @@ class PairCounter:
         return self._count(self._held(pairs))
 
     def partners_held(self, pairs: DataFrame) -> DataFrame:
-        """Per basket and ``port_a`` in it: as ``ports``, its ports that complete a given pair."""
+        """Per basket and ``port_a`` in it: as ``ports``, its ports that complete a counted pair."""
         partners = F.sort_array(F.collect_list("port_b")).alias("ports")
-        return self._held(pairs).groupBy(*self._carried, "port_a").agg(partners).drop("basket")
+        held = self._held(pairs, counts=pairs.withColumnRenamed("scanners", "count"))
+        return held.groupBy(*self._carried, "port_a").agg(partners).drop("basket")
 
-    def _held(self, pairs: DataFrame) -> DataFrame:
+    def _held(self, pairs: DataFrame, counts: DataFrame | None = None) -> DataFrame:
         """One row per basket and given pair that it holds."""
         wanted = Lookup.of(pairs)
         columns = [*self._carried, *PAIR]
-        held = wanted.join(_list_pairs(self._narrow), [*self._keys, *PAIR], "left_semi")
+        held = wanted.join(_list_pairs(self._narrow), [*self._keys, *PAIR], "left_semi", counts)
         if self.widest <= NARROW_WIDTH:
             return held.select(columns)
         return held.select(columns).union(self._probe_wide(wanted).select(columns))

@@ -44,7 +44,8 @@ def meeting_keys(sets: DataFrame, threshold: float, small_size: int) -> DataFram
     # If this is the rarest port that two sets share, they share at most those that remain.
     commonest_first = [F.desc("holders"), "port"]
     remaining = F.row_number().over(Window.partitionBy("set_id").orderBy(*commonest_first))
-    ordered = ports.join(held, ["port"]).withColumn("remaining", remaining)
+    counts = ports.table.toDF("port", "count")
+    ordered = ports.join(held, ["port"], counts=counts).withColumn("remaining", remaining)
     rarest = ordered.where(F.col("remaining") >= ceil_share(size, threshold))
 
     is_crowded = F.col("holders") > CROWDED_FROM
@@ -56,7 +57,7 @@ def meeting_keys(sets: DataFrame, threshold: float, small_size: int) -> DataFram
     rarest = materialize(rarest)
     crowded = rarest.where(is_crowded).groupBy(facts).agg(F.max("remaining").alias("remaining"))
     ranks = Lookup.of(with_rank(ports.table, commonest_first).select("port", "rank"))
-    ranked = ranks.join(held.select("set_id", "port"), ["port"])
+    ranked = ranks.join(held.select("set_id", "port"), ["port"], counts=counts)
     by_group = _group_keys(crowded, ranked, threshold, small_size)
     return rarest.where(~is_crowded).select(columns).unionByName(by_group)
 

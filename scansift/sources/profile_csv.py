@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.csv_fields import TYPE_PATTERNS, fits_type, split_fields
-from scansift.operators.joins import join_lookup
+from scansift.operators.joins import Lookup, join_lookup
 from scansift.schemas import PORTS_TEXT, PROFILE_TYPES, SCHEMAS
 from scansift.scratch import materialize, materialize_columns
 from scansift.sources.tables import is_parquet
@@ -48,7 +48,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     row = F.col("row")
     blocks = numbered.groupBy(BLOCK).agg(F.count("*").alias("lines"), F.max(row).alias("last_row"))
     last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    placed = join_lookup(numbered, blocks.withColumn("last_line", last_line), BLOCK, "left")
+    ends = Lookup.of(blocks.withColumn("last_line", last_line))
+    placed = ends.join(numbered, BLOCK, "left", ends.table.withColumnRenamed("lines", "count"))
 
     from_end = F.col("last_row") - row
     cut_alike = from_end.between(0, F.col("lines") - 1)

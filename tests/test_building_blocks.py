@@ -42,6 +42,31 @@ def test_a_large_lookup_spreads_copies_of_a_hot_row(skewed, as_if_huge):
     assert len({task for key, task in placed if key == 0}) >= 4
 
 
+def test_known_counts_spread_a_hot_key_without_a_second_pass(spark, skewed, as_if_huge):
+    rows, table = skewed
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    costly, counts = rows.mapInArrow(counted, rows.schema), rows.groupBy("key").count()
+    joined = Lookup.of(table).join(costly, ["key"], "left", counts)
+    placed = joined.select("key", "tag", F.spark_partition_id()).collect()
+    assert rows_read.value == 2000
+    assert len({task for key, _, task in placed if key == 0}) >= 4
+    assert_same_rows([row[:2] for row in placed], rows.join(table, "key", "left").collect())
+
+
+@pytest.mark.parametrize("counts", [[], [(2, 10**6), (None, 10**6), (0, None)]])
+def test_wrong_counts_change_no_result(spark, skewed, as_if_huge, counts):
+    rows, table = skewed
+    wrong = small_frame(spark, counts, "key bigint, count bigint")
+    joined = Lookup.of(table).join(rows, ["key"], "left", wrong)
+    assert_same_rows(joined, rows.join(table, "key", "left").collect())
+
+
 def test_ranks_run_on_across_partitions(spark, as_if_huge):
     rows = spark.range(0, 1000, numPartitions=7).withColumn("score", F.col("id") % 3)
     ranked = with_rank(rows, [F.desc("score"), "id"])
