@@ -109,8 +109,9 @@ def drop_near_duplicates(
     key, stays = spare_name(docs, "identity"), spare_name(docs, "stays")
     is_keeper = F.col("identity") == F.col("keeper")
     verdicts = members.groupBy(F.col("identity").alias(key), is_keeper.alias(stays)).count()
-    surplus = Lookup.of(verdicts.where(~F.col(stays) | (F.col("count") > 1)).drop("count"))
-    marked = surplus.join(docs.withColumn(key, identity), [key], "left")
+    surplus = Lookup.of(verdicts.where(~F.col(stays) | (F.col("count") > 1)))
+    identified = docs.withColumn(key, identity)
+    marked = surplus.select(key, stays).join(identified, [key], "left", counts=surplus.table)
     kept = marked.where(F.col(stays).isNull())
     if not surplus.table.where(F.col(stays)).isEmpty():
         kept = kept.unionByName(marked.where(F.col(stays)).dropDuplicates([key]))
@@ -144,9 +145,9 @@ def close_links(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
     while True:
         entries = entries.withColumn("masked", F.col("mask").bitwiseAND(F.col("fingerprint")))
         sizes = entries.groupBy(BUCKET).count()
-        crowded = Lookup.of(sizes.where(F.col("count") > settings.max_bucket).select(BUCKET))
+        crowded = Lookup.of(sizes.where(F.col("count") > settings.max_bucket))
         buckets.append(
-            crowded.join(entries, BUCKET, "left_anti")
+            crowded.join(entries, BUCKET, "left_anti", counts=crowded.table)
             .repartition(*BUCKET)
             .groupBy(BUCKET)
             .agg(F.collect_list("fingerprint").alias("members"))
@@ -158,7 +159,7 @@ def close_links(rows: DataFrame, settings: SimHashSettings) -> DataFrame:
             return _spanning_links(union_all(buckets), radius)
         splits = [(mask, finer) for mask in coarse for finer in covering_masks(radius, mask)]
         entries = materialize(
-            crowded.join(entries, BUCKET, "left_semi")
+            crowded.join(entries, BUCKET, "left_semi", counts=crowded.table)
             .join(F.broadcast(small_frame(spark, splits, "mask long, finer long")), "mask")
             .select(F.col("finer").alias("mask"), "fingerprint")
             .distinct()

@@ -198,8 +198,9 @@ def _typical_terms(
     # One example alone is no evidence. Other terms are dropped before the corpus's are shuffled.
     recurring = _holders(examples, "inside").groupBy("term").agg(F.sum(inside).alias("inside"))
     candidates = Lookup.of(recurring.where(inside > 1))
+    in_examples = candidates.table.toDF("term", "count")
     counts = (
-        candidates.join(_holders(corpus, "outside"), ["term"])
+        candidates.join(_holders(corpus, "outside"), ["term"], counts=in_examples)
         .unionByName(candidates.table.withColumn("outside", F.lit(0)))
         .groupBy("term")
         .agg(F.max(inside).alias("inside"), F.sum(outside).alias("outside"))
