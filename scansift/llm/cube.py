@@ -7,7 +7,8 @@ draws would miss them by the square root of its size.
 
 The flight runs on blocks of bounded size. What stays undecided in many blocks makes up a block of
 the next level (Chauvet, 2009), so a stratum of any size has one landing and never fills a task.
-Blocks also hold back units of all sizes, so that a very large one finds others to make up for it.
+Blocks also hold back units of all sizes, so that a large one finds others to make up for it. A unit
+that outweighs any block is decided first, against its whole stratum.
 """
 
 import math
@@ -15,24 +16,28 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scansift.frames import union_all
+from scansift.operators.joins import Lookup
 from scansift.scratch import materialize
 
 # The balanced totals.
 TOTALS = ("words", "rows")
 # The flight could go on until two units are left, but those may be too large to land well.
 LANDING_UNITS = 8
+# A unit is heavy above this share of its stratum's words, so a stratum has fewer than 256.
+HEAVY_SHARE = 1 / 256
 TOLERANCE = 1e-9
 
 
 def balanced_sample(units: DataFrame, largest_stratum: int, block_size: int) -> DataFrame:
     """The units with each ``chance`` turned into 0 or 1, keeping the ``TOTALS`` of each stratum.
 
-    A unit also has its ``stratum``, ``stratum_units`` (how many units that has) and a pseudo-random
-    64-bit ``draw``. The draws alone decide the outcome, whatever the partitioning.
+    A unit also has its ``stratum``, that stratum's ``stratum_units`` and ``stratum_words``, and a
+    pseudo-random 64-bit ``draw``. The units of a stratum start with one chance. The draws alone
+    decide the outcome, whatever the partitioning.
     """
     # Every block hands up at least what a landing takes, and more the larger it is.
     handed_up = max(math.isqrt(block_size), LANDING_UNITS)
@@ -45,6 +50,8 @@ def balanced_sample(units: DataFrame, largest_stratum: int, block_size: int) ->
 
     is_open = (F.col("chance") > 0) & (F.col("chance") < 1)
     blocks = F.ceil(F.col("stratum_units") / block_size)
+    if largest_stratum > block_size:
+        units = _decide_heavy(units, is_open & (blocks > 1))
     level = units.withColumns({"blocks": blocks, "block": F.pmod("draw", blocks)})
     decided, most_blocks = [level.where(~is_open)], math.ceil(largest_stratum / block_size)
     while True:
@@ -60,17 +67,27 @@ def balanced_sample(units: DataFrame, largest_stratum: int, block_size: int) ->
 
 
 def fly(
-    chances: np.ndarray, totals: np.ndarray, random: np.random.Generator, leave: int = 0
+    chances: np.ndarray,
+    totals: np.ndarray,
+    random: np.random.Generator,
+    leave: int = 0,
+    members: np.ndarray | None = None,
 ) -> np.ndarray:
     """Decide chances, keeping ``totals @ chances`` and each expectation.
 
     At most ``len(totals)`` stay undecided, or ``leave`` if that is more. Earlier units are decided
     first, so put the large ones there: the many small ones can then make up for them.
+
+    An entry may be a pool of several ``members`` that move as one. Pools come last and are only
+    there to make up for the single units, so the flight ends with those.
     """
     chances = chances.copy()
-    while len(undecided := _undecided(chances)) > max(len(totals), leave):
-        now = chances[undecided]
-        direction = _null_direction(totals[:, undecided], now * (1 - now))
+    members = np.ones(len(chances)) if members is None else members
+    while len(undecided := _undecided(chances)) > len(totals):
+        now, pooled = chances[undecided], members[undecided]
+        if pooled[0] > 1 or pooled.sum() <= leave:
+            break
+        direction = _null_direction(totals[:, undecided], now * (1 - now) / pooled)
         forward = 1 / max((direction / (1 - now)).max(), (-direction / now).max())
         backward = 1 / max((direction / now).max(), (-direction / (1 - now)).max())
         step = forward if random.random() * (forward + backward) < backward else -backward
@@ -107,11 +124,42 @@ def _null_direction(totals: np.ndarray, room: np.ndarray) -> np.ndarray:
     return direction * scale
 
 
+def _decide_heavy(units: DataFrame, takes_part: Column) -> DataFrame:
+    """Fly each stratum's heavy units against all its others, pooled by the octave of their size.
+
+    A task sees one row per heavy unit or pool, however large the stratum is.
+    """
+    words, on = F.col(TOTALS[0]), ["stratum", "pool"]
+    is_heavy = words > HEAVY_SHARE * F.col("stratum_words")
+    pool = F.when(is_heavy, F.col("draw")).otherwise(F.floor(F.log2(words + 1)))
+    units = units.withColumn("pool", pool)
+    pools = (
+        units.where(takes_part)
+        .groupBy(*on, "chance")
+        .agg(
+            *(F.sum(name).alias(name) for name in TOTALS),
+            F.count("*").alias("count"),
+            F.max("draw").alias("draw"),
+        )
+    )
+    flown = Lookup.of(pools.groupBy("stratum").applyInArrow(_fly_pools, pools.schema.toNullable()))
+    moves = flown.select(*on, F.col("chance").alias("moved"))
+    moved = moves.join(units, on, "left")
+    return moved.withColumn("chance", F.coalesce("moved", "chance")).drop("pool", "moved")
+
+
+def _fly_pools(pools: pa.Table) -> pa.Table:
+    order = [("count", "ascending"), (TOTALS[0], "descending"), ("draw", "ascending")]
+    pools = pools.sort_by(order)
+    random = np.random.default_rng(pools["draw"][0].as_py() % 2**64)
+    chances, members = pools["chance"].to_numpy(), pools["count"].to_numpy()
+    return _with_chances(pools, fly(chances, _totals(pools), random, LANDING_UNITS, members))
+
+
 def _settle_block(block: pa.Table, handed_up: int) -> pa.Table:
     """Fly a block, and land it if it is the last one of its stratum."""
     block = block.sort_by([(TOTALS[0], "descending"), ("draw", "ascending")])
-    totals = np.array([block[name].to_numpy() for name in TOTALS], dtype=float)
-    blocks = block["blocks"][0].as_py()
+    totals, blocks = _totals(block), block["blocks"][0].as_py()
     random = np.random.default_rng([block["draw"][0].as_py() % 2**64, blocks])
     chances = block["chance"].to_numpy().copy()
     if blocks == 1:
@@ -121,6 +169,15 @@ def _settle_block(block: pa.Table, handed_up: int) -> pa.Table:
         held_back = np.geomspace(1, len(block), handed_up - len(TOTALS), endpoint=False)
         flying = ~np.isin(ranks, held_back.astype(int))
         chances[flying] = fly(chances[flying], totals[:, flying], random)
+    return _with_chances(block, chances)
+
+
+def _totals(units: pa.Table) -> np.ndarray:
+    return np.array([units[name].to_numpy() for name in TOTALS], dtype=float)
+
+
+def _with_chances(units: pa.Table, chances: np.ndarray) -> pa.Table:
+    """The units with these chances, the decided ones as exactly 0 or 1."""
     settled, undecided = chances.round(), _undecided(chances)
     settled[undecided] = chances[undecided]
-    return block.set_column(block.schema.get_field_index("chance"), "chance", pa.array(settled))
+    return units.set_column(units.schema.get_field_index("chance"), "chance", pa.array(settled))

@@ -64,8 +64,8 @@ def plan_mix(
     positive weight or without words gives nothing. Rows equal in id, source and text all count and
     are drawn together. A source's taken words miss its target by less than its largest draw.
     """
-    units = _draw(docs, weights, settings)
-    return _repeat(units, F.col("rows")).select(
+    drawn = _draw(_units(docs, settings), weights, settings)
+    return _repeat(drawn, F.col("rows")).select(
         F.col("id").alias(settings.id_col),
         F.col("source").alias(settings.source_col),
         "size",
@@ -81,9 +81,11 @@ def mix_sources(
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as often as :func:`plan_mix` takes it."""
     key, copies = spare_name(docs, "identity"), spare_name(docs, "copies")
-    units = _draw(docs, weights, settings).where("copies > 0")
-    taken = units.select(F.col("identity").alias(key), F.col("copies").alias(copies))
-    chosen = join_lookup(docs.withColumn(key, settings.identity()), taken, [key])
+    units = _units(docs, settings)
+    drawn = _draw(units, weights, settings).where("copies > 0")
+    taken = drawn.select("identity", "copies").toDF(key, copies)
+    counts = units.select("identity", "rows").toDF(key, "count")
+    chosen = join_lookup(docs.withColumn(key, settings.identity()), taken, [key], counts=counts)
     return _repeat(chosen, F.col(copies)).drop(key, copies)
 
 
@@ -92,19 +94,23 @@ def _repeat(df: DataFrame, times: Column) -> DataFrame:
     return df.withColumn(copy, F.explode(F.array_repeat(F.lit(True), times.cast("int")))).drop(copy)
 
 
-def _draw(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
-    """One row per distinct document, with its ``rows`` and the ``copies`` of each."""
+def _units(docs: DataFrame, settings: MixSettings) -> DataFrame:
+    """One stored row per distinct document, with its ``rows`` and their ``words``."""
     measured = docs.select(
         settings.identity().alias("identity"),
         F.col(settings.id_col).alias("id"),
         F.col(settings.source_col).alias("source"),
         count_words(text_of(settings.text_col)).alias("size"),
     )
-    units = materialize(
+    return materialize(
         measured.groupBy(measured.columns)
         .agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
         .withColumn("stratum", digest(F.col("source")))
     )
+
+
+def _draw(units: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
+    """The units with their source's ``target`` and the ``copies`` taken of each of their rows."""
     sizes = units.groupBy("stratum").agg(
         F.sum("words").alias("source_size"), F.count("*").alias("stratum_units")
     )
@@ -118,8 +124,13 @@ def _draw(docs: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFra
     targets = _with_targets(sources, settings.budget * (words or 0), settings.max_repeats)
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    offered = join_lookup(units, targets.drop("weight"), ["stratum"]).withColumns(
-        {"chance": rate - F.floor(rate), "draw": F.xxhash64(F.lit(settings.seed), "identity")}
+    counts = sources.withColumnRenamed("stratum_units", "count")
+    offered = join_lookup(units, targets.drop("weight"), ["stratum"], counts=counts).withColumns(
+        {
+            "chance": rate - F.floor(rate),
+            "draw": F.xxhash64(F.lit(settings.seed), "identity"),
+            "stratum_words": F.col("source_size"),
+        }
     )
     drawn = balanced_sample(offered, largest or 0, settings.block_size)
     return drawn.withColumn("copies", F.floor(rate) + F.col("chance").cast("long"))

@@ -29,6 +29,16 @@ def test_the_flight_keeps_totals_and_chances_and_leaves_two_units(sizes):
     assert flights.mean(axis=0) == pytest.approx(chances, abs=0.04)
 
 
+def test_pools_make_up_for_single_units_and_stay_undecided():
+    members = np.array([1, 1, 1, 400, 900, 2000])
+    totals, chances = np.array([[9000, 4000, 700, 200, 60, 10] * members, members]), np.full(6, 0.3)
+    randoms = map(np.random.default_rng, range(1500))
+    flights = np.array([fly(chances, totals, random, members=members) for random in randoms])
+    assert np.abs(flights @ totals.T - totals @ chances).max() < 1e-6
+    assert ((np.abs(flights - flights.round()) < 1e-6) == (members == 1)).all()
+    assert flights.mean(axis=0) == pytest.approx(chances, abs=0.04)
+
+
 def test_the_landing_takes_the_nearest_rounding():
     totals = np.array([[50.0, 10, 4], [1, 1, 1]])
     assert land(np.array([1, 0.3, 0.4]), totals).tolist() == [1, 0, 1]
@@ -49,22 +59,30 @@ def test_weights_cycle_by_code_point_with_null_last(spark):
     assert dict(cyclic_weights(docs, (5, 2, 1)).collect()) == expected
 
 
-@pytest.mark.parametrize(("block_size", "quantile"), [(256, 0.5), (24, 0.99)])
-def test_levels_of_blocks_balance_words_and_documents(spark, as_if_huge, block_size, quantile):
-    """Tiny blocks give many levels, but cannot wholly make up for a document of 855 words."""
+@pytest.mark.parametrize("block_size", [256, 24])
+def test_levels_of_blocks_balance_words_and_documents(spark, as_if_huge, block_size):
     sizes = np.random.default_rng(1).lognormal(3, 1, 900).astype(int)
     docs = documents(spark, [(n, "w " * size, "aab"[n % 3]) for n, size in enumerate(sizes)])
     given, settings = weights(spark, [("a", 1), ("b", 3)]), MixSettings(block_size=block_size)
     plan = plan_mix(docs, given, settings).toPandas()
     for _, source in plan.groupby("source"):
         target, rate = source.target.max(), source.target.max() / source.source_size.max()
-        assert abs(source.taken.sum() - target) <= source["size"].quantile(quantile)
+        assert abs(source.taken.sum() - target) <= source["size"].median()
         assert abs(source.copies.sum() - rate * len(source)) < 2
         assert set(source.copies) == {int(rate), int(rate) + 1}
     again = plan_mix(docs.repartition(3), given, settings).select("doc_id", "copies")
     assert dict(again.collect()) == dict(zip(plan.doc_id, plan.copies))
 
 
+def test_a_document_that_outweighs_a_block_is_made_up_for_by_its_source(spark):
+    sizes = [60_000, *np.random.default_rng(2).lognormal(3, 1, 12_000).astype(int)]
+    docs = documents(spark, [(n, "w " * size) for n, size in enumerate(sizes)])
+    plan = plan_mix(docs, weights(spark, [("web", 1)]), MixSettings(budget=0.5))
+    words, rows = plan.agg(F.sum("taken"), F.sum("copies")).first()
+    assert abs(words - sum(sizes) / 2) <= np.median(sizes)
+    assert abs(rows - len(sizes) / 2) < 2
+
+
 def test_the_mix_holds_odd_rows_as_often_as_planned(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     given = cyclic_weights(docs, (5, 2, 1))
