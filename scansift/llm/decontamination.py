@@ -32,7 +32,7 @@ from scansift.llm.text import (
     split_words,
     text_of,
 )
-from scansift.operators.joins import Lookup
+from scansift.operators.joins import Lookup, join_lookup
 from scansift.scratch import materialize
 
 # The Bloom filter of the benchmark's fingerprints has at most this many rows of 64 bits. It spares
@@ -115,18 +115,20 @@ def find_overlap(
     Items without words match nothing. An item with a null id hits words but is not listed.
     """
     key, found = spare_name(docs, "text"), spare_name(docs, "found")
-    marked = _with_findings(docs, benchmark, settings, text_col, key, found)
+    words = spare_name(docs, "words")
+    findings = _findings(docs, benchmark, settings, text_col)
+    listed = findings.select("key", F.struct("n_hit", "spans", "item_ids")).toDF(key, found)
+    # Counted before the join, so that a caller who drops the text does not shuffle it.
+    counted = docs.withColumns({key: digest(F.col(text_col)), words: _word_count(text_col)})
+    marked = join_lookup(counted, listed, [key], "left")
     fields = marked.schema[found].dataType
     lists = {
         name: F.coalesce(F.col(found)[name], F.array().cast(fields[name].dataType))
         for name in ("spans", "item_ids")
     }
-    counts = {
-        "n_words": _word_count(text_col),
-        "n_hit": F.coalesce(F.col(found)["n_hit"], F.lit(0)),
-    }
-    verdict = _is_contaminated(F.col("n_hit"), F.col("n_words"), settings)
-    return marked.withColumns(counts | lists).withColumn("contaminated", verdict).drop(key, found)
+    counts = {"n_words": F.col(words), "n_hit": F.coalesce(F.col(found)["n_hit"], F.lit(0))}
+    measured = marked.withColumns(counts | lists).drop(key, found, words)
+    return measured.withColumn("contaminated", _is_contaminated(settings))
 
 
 def drop_contaminated(
@@ -136,10 +138,10 @@ def drop_contaminated(
     text_col: str = "text",
 ) -> DataFrame:
     """The rows that :func:`find_overlap` does not call contaminated, unchanged."""
-    key, found = spare_name(docs, "text"), spare_name(docs, "found")
-    marked = _with_findings(docs, benchmark, settings, text_col, key, found)
-    contaminated = _is_contaminated(F.col(found)["n_hit"], _word_count(text_col), settings)
-    return marked.where(F.col(found).isNull() | ~contaminated).drop(key, found)
+    key, findings = spare_name(docs, "text"), _findings(docs, benchmark, settings, text_col)
+    contaminated = findings.where(_is_contaminated(settings)).select(F.col("key").alias(key))
+    identified = docs.withColumn(key, digest(F.col(text_col)))
+    return join_lookup(identified, contaminated, [key], "left_anti").drop(key)
 
 
 def _gram_hash(places: range) -> Column:
@@ -148,8 +150,9 @@ def _gram_hash(places: range) -> Column:
     return F.xxhash64(reduce(lambda one, other: one.bitwiseXOR(other), shifted))
 
 
-def _is_contaminated(hit: Column, words: Column, settings: OverlapSettings) -> Column:
-    return (hit > 0) & (settings.one_word_in * hit >= words)
+def _is_contaminated(settings: OverlapSettings) -> Column:
+    hit = F.col("n_hit")
+    return (hit > 0) & (settings.one_word_in * hit >= F.col("n_words"))
 
 
 def _words(text_col: str) -> Column:
@@ -160,17 +163,12 @@ def _word_count(text_col: str) -> Column:
     return count_words(text_of(text_col), PUNCTUATION_AND_SPACE)
 
 
-def _with_findings(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    settings: OverlapSettings,
-    text_col: str,
-    key: str,
-    found: str,
+def _findings(
+    docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings, text_col: str
 ) -> DataFrame:
-    """The documents with a digest of their text and a struct of findings, or null for none."""
+    """Per text with hits: its ``key``, ``n_words``, ``n_hit``, ``spans`` and ``item_ids``."""
     hits = _window_hits(docs, benchmark, settings, text_col)
-    per_text = hits.groupBy("key").agg(
+    per_text = hits.groupBy("key", "n_words").agg(
         F.collect_set(F.struct("start", "length")).alias("windows"),
         F.array_sort(F.collect_set("item_id")).alias("item_ids"),
     )
@@ -181,15 +179,14 @@ def _with_findings(
     starts = F.filter(hit, lambda at, n: ~F.get(hit, n - 1).eqNullSafe(at - 1))
     lasts = F.filter(hit, lambda at, n: ~F.get(hit, n + 1).eqNullSafe(at + 1))
     spans = F.zip_with(starts, lasts, lambda a, z: F.struct(a.alias("start"), (z + 1).alias("end")))
-    findings = F.struct(F.size(hit).cast("long").alias("n_hit"), spans.alias("spans"), "item_ids")
-    lookup = Lookup.of(covered.select(F.col("key").alias(key), findings.alias(found)))
-    return lookup.join(docs.withColumn(key, digest(F.col(text_col))), [key], "left")
+    n_hit = F.size(hit).cast("long").alias("n_hit")
+    return covered.select("key", "n_words", n_hit, spans.alias("spans"), "item_ids")
 
 
 def _window_hits(
     docs: DataFrame, benchmark: DataFrame, settings: OverlapSettings, text_col: str
 ) -> DataFrame:
-    """Each occurrence of a window: the text's ``key``, ``start``, ``length`` and ``item_id``."""
+    """Each window in a text (``key``, ``n_words``): its ``start``, ``length`` and ``item_id``."""
     items = benchmark.select("item_id", _words("text").alias("words"))
     items = items.withColumn("length", F.least(F.size("words"), F.lit(settings.window)))
     lengths_by_span: dict[int, list[int]] = {settings.window: []}
@@ -209,7 +206,9 @@ def _window_hits(
     start, length = F.col("at") - F.col("offset"), F.col("length")
     words = F.when(start >= 0, F.slice("context", start - F.col("context_start") + 1, length))
     extended = anchors.join(seeds, ["hash"]).where(F.size(words) == length)
-    candidates = extended.select("key", start.alias("start"), length, phrase(words).alias("window"))
+    candidates = extended.select(
+        "key", "n_words", start.alias("start"), length, phrase(words).alias("window")
+    )
     return owners.join(candidates, ["window"])
 
 
@@ -239,6 +238,7 @@ def _seeds(
     )
     context_start = F.greatest(F.col("at") - settings.window + 1, F.lit(0))
     context = F.slice("words", context_start + 1, 2 * settings.window - 1)
+    n_words = F.size("words").alias("n_words")
     return passed.select(
-        "key", "hash", "at", context_start.alias("context_start"), context.alias("context")
+        "key", n_words, "hash", "at", context_start.alias("context_start"), context.alias("context")
     )

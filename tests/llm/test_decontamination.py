@@ -14,6 +14,7 @@ from tests.llm.corpus import (
     documents,
     lower,
     odd_rows,
+    plan_of,
     prose,
     with_clashing_columns,
 )
@@ -99,6 +100,12 @@ def test_one_word_in_twenty_contaminates(spark):
     assert bag(kept.select("doc_id")) == bag(row[:1] for row in ROWS if row[0] not in contaminated)
 
 
+def test_counts_alone_shuffle_no_text(spark, small_dir, as_if_huge):
+    plan = plan_of(benchmark_overlap(spark, small_dir))
+    above_shuffle, shuffle, _ = plan.partition("Exchange")
+    assert shuffle and not re.search(r"\btext#", above_shuffle)
+
+
 def test_empty_tables(spark):
     assert_equals_brute_force(spark, [], ITEMS)
     assert_equals_brute_force(spark, ROWS[:3], [])
