@@ -29,7 +29,9 @@ def sliced_batches(
 def _runs(texts: pa.Array, size: int) -> Iterator[slice]:
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
     run = (np.cumsum(lengths) - lengths) // size
-    return starmap(slice, pairwise([0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]))
+    yield from starmap(slice, pairwise([0, *(np.flatnonzero(np.diff(run)) + 1), len(texts)]))
+    # Workers outlive their tasks, and Arrow would keep what the runs have freed.
+    pa.default_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

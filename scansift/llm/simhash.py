@@ -171,7 +171,9 @@ def _with_groups(
 ) -> DataFrame:
     """The carried columns, ``fingerprint``, and a number that stands for the row's ``group``."""
     rows = materialize(fingerprints(docs, text_of(text_col), settings.shingle_words, *carried))
-    linked = connected_components(close_links(rows, settings)).toDF("fingerprint", "group")
+    # Stored, because two Python steps in one task would double an executor's workers for good.
+    links = materialize(close_links(rows, settings))
+    linked = connected_components(links).toDF("fingerprint", "group")
     joined = join_lookup(rows, linked, ["fingerprint"], "left")
     return joined.withColumn("group", F.coalesce("group", "fingerprint"))
 

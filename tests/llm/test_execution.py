@@ -26,17 +26,28 @@ def test_draws_and_numberings_outlive_all_that_executors_hold(spark, small_dir,
     assert bag(result) == before
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.balanced_shards])
-def test_no_step_runs_python_or_joins_all_pairs(spark, small_dir, query):
+def step_plans(spark, folder, query) -> list[str]:
+    """The plans of a query's result and of all that it stores on the way."""
     frame, writer = type(spark.range(0)), DataFrameWriter
     with (
         patch.object(frame, "checkpoint", autospec=True, side_effect=frame.checkpoint) as stored,
         patch.object(writer, "parquet", autospec=True, side_effect=writer.parquet) as written,
     ):
-        steps = [query(spark, small_dir)]
+        steps = [query(spark, folder)]
     steps += [call.args[0] for call in stored.call_args_list]
     steps += [call.args[0]._df for call in written.call_args_list]
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(map(plan_of, steps)))
+    return list(map(plan_of, steps))
+
+
+@pytest.mark.parametrize("query", [queries.benchmark_overlap, queries.balanced_shards])
+def test_no_step_runs_python_or_joins_all_pairs(spark, small_dir, query):
+    plans = "".join(step_plans(spark, small_dir, query))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plans)
+
+
+def test_near_duplicates_need_one_python_worker_a_task(spark, small_dir):
+    for plan in step_plans(spark, small_dir, queries.simhash_groups):
+        assert plan.partition("== Initial Plan ==")[0].count("MapInArrow") <= 1
 
 
 def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
