@@ -20,7 +20,7 @@ from scansift.llm.quality_rules import apply_quality_rules, fit_ngram_ratios
 from scansift.llm.sharding import assign_shards
 from scansift.llm.simhash import near_duplicate_groups
 from scansift.llm.text import text_of
-from scansift.llm.toxicity import ToxicitySettings, fit_toxicity
+from scansift.llm.toxicity import fit_toxicity
 from scansift.llm.url_filter import ALLOW, BLOCK, judge_urls, site_rule, unwanted_patterns
 from scansift.operators.joins import join_lookup
 from scansift.sources.tables import table_path
@@ -57,13 +57,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, learnt without the labels of one document in three.
 
     The other labels give the confirmed examples and the share of toxic text, no clean examples.
+    Copies of a text count once in both.
     """
     docs, held_out = read_corpus_table(spark, sf_dir), in_fold(1, of=3)
     labels = read_corpus_table(spark, sf_dir, "labels").where(~held_out)
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    # Drawing the examples by id keeps the join with the texts a broadcast.
-    confirmed = labels.where("toxic = 1").orderBy(F.xxhash64("doc_id"))
-    model = fit_toxicity(_marked(docs, confirmed.limit(ToxicitySettings.max_examples)), docs, prior)
+    model = fit_toxicity(_marked(docs, labels.where("toxic = 1")), docs, _toxic_share(docs, labels))
     return _predictions(model.score(docs), held_out, TOXIC_FROM)
 
 
@@ -171,6 +169,14 @@ def _marked(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return join_lookup(docs, labels.select("doc_id"), ["doc_id"], "left_semi")
 
 
+def _toxic_share(docs: DataFrame, labels: DataFrame) -> float:
+    """The share of the distinct labelled texts that some label calls toxic; 0 if there are none."""
+    hashes = docs.select("doc_id", F.xxhash64(text_of("text")).alias("hash"))
+    labelled = join_lookup(hashes, labels.select("doc_id", "toxic"), ["doc_id"])
+    texts = labelled.groupBy("hash").agg(F.max("toxic").alias("toxic"))
+    return texts.agg(F.avg("toxic")).first()[0] or 0.0
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)

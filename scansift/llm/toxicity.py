@@ -10,10 +10,9 @@ part that is due to the toxic texts in it::
 The unlabelled texts are dealt into bags, a task trains a linear classifier on each bag, and the
 model is their mean. So every unlabelled text takes part, and no task sees more than one bag.
 
-Odd input: a null or empty text has no terms, and a text of any length is read whole. Repeated rows
-count again in the corpus, once among the examples, and are each scored. Terms of equal evidence go
-by their spelling. An empty table stays empty. Other columns pass through, but one named ``score``
-is replaced.
+Odd input: a null or empty text has no terms, and a text of any length is read whole. Copies of a
+text count once in training, whatever their ids, and are each scored. An empty table stays empty.
+Other columns pass through, but one named ``score`` is replaced.
 """
 
 import math
@@ -32,6 +31,7 @@ from scansift.llm.batches import (
     distinct_pairs,
     encode,
     flatten,
+    sliced_batches,
     slices,
 )
 from scansift.llm.text import text_of
@@ -47,9 +47,7 @@ class ToxicitySettings:
     """How the classifiers are trained."""
 
     max_examples: int = 10_000
-    """Bound on the confirmed examples, which every bag needs; beyond it a hash picks them."""
-    max_terms: int = 4096
-    """Bound on the model's size; the terms most typical of the examples come first."""
+    """Bound on the distinct confirmed texts, which every bag needs; beyond it a hash picks them."""
     min_evidence: float = 6.63
     """The G statistic from which a term counts as typical; chance reaches it once in a hundred."""
     bag_size: int = 20_000
@@ -85,21 +83,22 @@ def fit_toxicity(
     unlabelled: DataFrame,
     prior: float,
     settings: ToxicitySettings = ToxicitySettings(),
-    id_col: str = "doc_id",
     text_col: str = "text",
 ) -> ToxicityModel:
-    """Train on confirmed ``toxic`` documents and ``unlabelled`` ones, ``prior`` of them toxic.
+    """Train on confirmed ``toxic`` documents and ``unlabelled`` ones.
 
-    Ids only pick examples and bags; they may be null or repeated. If either table is empty or no
-    term tells them apart, the model gives every text the prior.
+    ``prior`` is the toxic share of the distinct unlabelled texts. Every term that is typical of the
+    examples gets a weight, so the model grows with their vocabulary, not with the corpus. If either
+    table is empty or no term tells them apart, the model gives every text the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError("The prior is a share, from 0 to 1.")
-    columns = F.xxhash64(id_col, text_col).alias("draw"), text_of(text_col).alias("text")
+    columns = F.xxhash64(text_of(text_col)).alias("draw"), text_of(text_col).alias("text")
     toxic, unlabelled = toxic.select(*columns), unlabelled.select(*columns)
     examples = materialize(_lowest_draws(toxic, settings.max_examples))
-    corpus_size = unlabelled.count()
-    terms = _typical_terms(examples, unlabelled, corpus_size, prior, settings)
+    copies = materialize(unlabelled.groupBy("draw").count())
+    corpus_size = copies.count()
+    terms = _typical_terms(examples, _with_mass(unlabelled, copies), corpus_size, prior, settings)
     if not terms or prior in (0, 1):
         return ToxicityModel([], np.zeros(0), _log_odds(prior))
 
@@ -115,10 +114,10 @@ def fit_toxicity(
         return pa.table({"slot": np.arange(width + 1), "weight": fitted, "texts": texts})
 
     bags = math.ceil(corpus_size / settings.bag_size)
-    patterns = unlabelled.select(F.pmod("draw", F.lit(bags)).alias("bag"), slots)
+    patterns = unlabelled.select(F.pmod("draw", F.lit(bags)).alias("bag"), "draw", slots)
     mean = (
         patterns.groupBy("bag", "slots")
-        .count()
+        .agg(F.count_distinct("draw").alias("count"))
         .withColumn("order", F.xxhash64("slots"))
         .groupBy("bag")
         .applyInArrow(train, "slot long, weight double, texts long")
@@ -182,6 +181,13 @@ def _lowest_draws(texts: DataFrame, limit: int) -> DataFrame:
     return texts.join(F.broadcast(chosen), "draw", "left_semi").distinct()
 
 
+def _with_mass(texts: DataFrame, copies: DataFrame) -> DataFrame:
+    """Each ``text`` with a ``mass`` that sums to 1 over its copies, so that they need not meet."""
+    repeated = Lookup.of(copies.where(F.col("count") > 1))
+    counted = repeated.join(texts, ["draw"], "left", counts=copies)
+    return counted.select("text", (1 / F.coalesce("count", F.lit(1))).alias("mass"))
+
+
 def _typical_terms(
     examples: DataFrame,
     corpus: DataFrame,
@@ -189,21 +195,22 @@ def _typical_terms(
     prior: float,
     settings: ToxicitySettings,
 ) -> list[str]:
-    """The terms whose holders seem toxic more often than not, by falling G statistic."""
+    """All terms whose distinct holders seem toxic more often than not, in order of spelling."""
     example_count = examples.count()
     if not example_count or not corpus_size:
         return []
     share = example_count / (example_count + corpus_size)
     inside, outside = F.col("inside"), F.col("outside")
     # One example alone is no evidence. Other terms are dropped before the corpus's are shuffled.
-    recurring = _holders(examples, "inside").groupBy("term").agg(F.sum(inside).alias("inside"))
+    held = _holders(examples.withColumn("mass", F.lit(1.0)), "inside")
+    recurring = held.groupBy("term").agg(_whole_sum(inside).alias("inside"))
     candidates = Lookup.of(recurring.where(inside > 1))
     in_examples = candidates.table.toDF("term", "count")
     counts = (
         candidates.join(_holders(corpus, "outside"), ["term"], counts=in_examples)
         .unionByName(candidates.table.withColumn("outside", F.lit(0)))
         .groupBy("term")
-        .agg(F.max(inside).alias("inside"), F.sum(outside).alias("outside"))
+        .agg(F.max(inside).alias("inside"), _whole_sum(outside).alias("outside"))
     )
 
     def surprise(seen: Column, expected_share: float) -> Column:
@@ -217,21 +224,25 @@ def _typical_terms(
         & (inside > share * (inside + outside))
         & (evidence >= settings.min_evidence)
     )
-    best = typical.orderBy(evidence.desc(), "term").limit(settings.max_terms)
-    return [row.term for row in best.collect()]
+    return sorted(typical.select("term").toArrow()["term"].to_pylist())
+
+
+def _whole_sum(mass: Column) -> Column:
+    """A number of texts. Rounding makes it the same in whichever order the masses are added."""
+    return F.rint(F.sum(mass)).cast("long")
 
 
 def _holders(texts: DataFrame, name: str) -> DataFrame:
-    """Each ``term`` with partial counts of the texts that hold it."""
+    """Each ``term`` with partial sums of the ``mass`` of the texts that hold it."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                rows, codes, terms = _terms(part)
-                _, held = distinct_pairs(rows, codes)
-                yield pa.record_batch({"term": terms, name: np.bincount(held, None, len(terms))})
+        for part in sliced_batches(batches, "text"):
+            rows, codes, terms = _terms(part["text"])
+            rows, held = distinct_pairs(rows, codes)
+            mass = np.bincount(held, part["mass"].to_numpy()[rows], len(terms))
+            yield pa.record_batch({"term": terms, name: pa.array(mass, pa.float64())})
 
-    return texts.select("text").mapInArrow(count, f"term string, {name} long")
+    return texts.select("text", "mass").mapInArrow(count, f"term string, {name} double")
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:

@@ -56,6 +56,42 @@ def test_the_model_does_not_depend_on_partitioning_or_other_columns(corpus, mode
     assert_passed_through(model.score(with_clashing_columns(corpus[0])), "score")
 
 
+def test_every_typical_term_gets_a_weight(spark, corpus):
+    # A tirade made up for the test. Its near copies make each word more typical than any insult.
+    tirade = [f"q{n}" for n in range(5000)]
+    near_copies = documents(spark, [(10_000 + n, " ".join(tirade) + "!" * n) for n in range(120)])
+    toxic, docs = corpus[0].union(near_copies.where("doc_id % 2 = 0")), corpus[1].union(near_copies)
+    model = fit_toxicity(toxic, docs, prior=200 / 930)
+    assert set(model.terms) >= {*tirade, *INSULTS}
+    flagged = model.score(corpus[1]).where("score >= 0.7").collect()
+    assert {row.doc_id for row in flagged} == set(range(0, 800, 10))
+
+
+def test_copies_take_no_other_examples_place(spark, corpus, model, as_if_huge):
+    copies = documents(spark, [(10_000 + n, abusive(0)) for n in range(2000)])
+    settings = ToxicitySettings(max_examples=40, bag_size=300)
+    again = fit_toxicity(*(df.union(copies) for df in corpus), prior=0.1, settings=settings)
+    assert again.terms == model.terms
+    assert again.weights == pytest.approx(model.weights)
+
+
+def test_a_long_toxic_text_with_thousands_of_copies_hides_no_insult(spark, tmp_path):
+    def scores(copies: int) -> dict[int, float]:
+        # A tirade made up for the test.
+        tirade = " ".join([abusive(0), *(f"q{n}" for n in range(2500))])
+        rows = [(n, abusive(n) if n % 10 == 0 else prose(n, 40)) for n in range(800)]
+        docs = documents(spark, rows + [(800 + n, tirade) for n in range(copies)])
+        folder = tmp_path / str(copies)
+        docs.write.parquet(str(folder / "documents.parquet"))
+        labels = docs.selectExpr("doc_id", "int(doc_id % 10 = 0 or doc_id >= 800) as toxic")
+        labels.write.parquet(str(folder / "labels.parquet"))
+        return dict(toxicity_scores(spark, str(folder)).select("doc_id", "score").collect())
+
+    few, many = scores(10), scores(2000)
+    assert {n for n in many if many[n] >= 0.7} == {*range(0, 800, 10), *range(800, 2800)}
+    assert {n: many[n] for n in few} == pytest.approx(few)
+
+
 def test_without_examples_every_text_gets_the_prior(spark):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     scores = [row.score for row in fit_toxicity(nothing, docs, 0.2).score(docs).collect()]
