@@ -4,7 +4,7 @@ Likeness is a log-likelihood ratio (as in Xie et al., 2023). Words and word pair
 buckets, trusted and raw text each give a multinomial over the buckets, and a document's score is
 the mean over its n-grams of ``log(trusted probability / raw probability)``. Case and punctuation
 are left in the words, because they give junk away. Nothing is random: a document stays if its
-score reaches a fixed threshold.
+score reaches a bar that lies a little below the scores of nearly all trusted texts.
 
 Odd input: a null or empty text has counts of 0 and fails, and a text of any length is counted
 whole. A tie with a threshold passes. Repeated rows count again and are each judged, and an empty
@@ -14,7 +14,7 @@ table stays empty. Other columns pass through, null or not, unless a result colu
 import json
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ SYMBOLS = r"[#*$%&|<>]"
 PHRASE_WORDS = 3
 # Enough bits for any position in an array.
 PLACE_BITS = 31
+# Scores are ranked in steps of one part in so many.
+SCORE_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ class Thresholds:
     min_words: int = 50
     max_repeat_percent: int = 50
     min_log_ratio: float = -0.2
-    """Ordinary text scores near zero, on either side, so the bar lies somewhat below."""
+    """Only stops gross junk. Scores shift with the corpus: see :func:`fit_thresholds`."""
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,12 @@ class NgramRatios:
     """For each bucket of n-grams, how much likelier trusted text makes it, as a natural log."""
 
     log_ratios: list[float]
+    trusted_counts: list[int] | None = None
+    """With ``smoothing``, what fitted ratios were made from."""
+    smoothing: float = 0.0
 
     def mean_over(self, ngram_hashes: Column) -> Column:
         """The length-normalised log-likelihood ratio of some n-grams; 0 if there are none."""
-        # One literal, which the optimizer folds into an array with constant-time lookups.
-        literal = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
 
         def total(table: Column) -> Column:
             def add(so_far: Column, ngram: Column) -> Column:
@@ -55,7 +58,33 @@ class NgramRatios:
 
             return F.aggregate(ngram_hashes, F.lit(0.0), add)
 
-        return let(literal, total) / F.greatest(F.size(ngram_hashes), F.lit(1))
+        return let(_table(self.log_ratios), total) / F.greatest(F.size(ngram_hashes), F.lit(1))
+
+    def own_gain(self, ngram_hashes: Column) -> Column:
+        """The part of a trusted text's score that it owes to its own n-grams in the counts."""
+        if self.trusted_counts is None:
+            return F.lit(0.0)
+        buckets = F.transform(ngram_hashes, lambda ngram: _bucket(ngram, len(self.log_ratios)))
+
+        def mean(table: Column, ordered: Column) -> Column:
+            def gain(end: Column, start: Column) -> Column:
+                own, seen = end - start, table[ordered[start]] + self.smoothing
+                return own * F.log(seen / F.greatest(seen - own, F.lit(self.smoothing)))
+
+            def ends_run(end: Column) -> Column:
+                return ~F.get(ordered, end - 1).eqNullSafe(F.get(ordered, end))
+
+            def gains(borders: Column) -> Column:
+                runs = F.size(borders) - 1
+                return F.zip_with(F.slice(borders, 2, runs), F.slice(borders, 1, runs), gain)
+
+            size = F.size(ordered)
+            each = let(F.filter(F.sequence(F.lit(0), size), ends_run), gains)
+            total = F.aggregate(each, F.lit(0.0), lambda so_far, more: so_far + more)
+            return F.when(size > 0, total / size).otherwise(0.0)
+
+        counts, ordered = _table(self.trusted_counts), F.sort_array(buckets)
+        return let(counts, lambda table: let(ordered, lambda bound: mean(table, bound)))
 
 
 def fit_ngram_ratios(
@@ -96,10 +125,42 @@ def fit_ngram_ratios(
         [
             round(math.log((count + smoothing) / (raw_count * scale + smoothing)), 4)
             for count, raw_count in zip(seen, everywhere, strict=True)
-        ]
+        ],
+        seen,
+        smoothing,
     )
 
 
+def fit_thresholds(
+    trusted: DataFrame,
+    ratios: NgramRatios,
+    base: Thresholds = Thresholds(),
+    quantile: float = 0.01,
+    margin: float = 0.05,
+    text_col: str = "text",
+) -> Thresholds:
+    """``base`` with its bar set ``margin`` below a low ``quantile`` of the trusted texts' scores.
+
+    All trusted texts that pass the base rules count, copies once; without any, ``base`` stays as it
+    is. Each is scored without its own part in the trusted counts, or else the bar would be too high
+    for good texts that nobody has vouched for. Only one count per score step is collected.
+    """
+    if not 0 <= quantile <= 1:
+        raise ValueError("The quantile is a share, from 0 to 1.")
+    judged = apply_quality_rules(trusted.select(text_of(text_col).alias("text")), ratios, base)
+    singles = hash_words(split_words(F.col("text")))
+    ngrams = let(singles, lambda hashes: F.concat(hashes, _extend(hashes, hashes, 1)))
+    step = F.floor((F.col("log_ratio") - ratios.own_gain(ngrams)) * SCORE_STEPS).alias("step")
+    texts = judged.where(~F.col("base_failed")).select(F.xxhash64("text"), step).distinct()
+    histogram = sorted(texts.groupBy("step").count().collect())
+    below = quantile * sum(count for _, count in histogram)
+    for score, count in histogram:
+        below -= count
+        if below <= 0:
+            return replace(base, min_log_ratio=score / SCORE_STEPS - margin)
+    return base
+
+
 def apply_quality_rules(
     docs: DataFrame,
     ratios: NgramRatios,
@@ -142,6 +203,11 @@ def apply_quality_rules(
     )
 
 
+def _table(numbers: list[float]) -> Column:
+    # One literal, which the optimizer folds into an array with constant-time lookups.
+    return F.from_json(F.lit(json.dumps(numbers)), "array<double>")
+
+
 def _bucket(ngram_hash: Column, buckets: int) -> Column:
     return ngram_hash.bitwiseAND(buckets - 1)
 

@@ -16,7 +16,7 @@ from scansift.llm.licenses import scan_licenses
 from scansift.llm.lm_scoring import score_documents
 from scansift.llm.mixing import cyclic_weights, plan_mix
 from scansift.llm.quality_classifier import QualityModel, fit_quality
-from scansift.llm.quality_rules import apply_quality_rules, fit_ngram_ratios
+from scansift.llm.quality_rules import apply_quality_rules, fit_ngram_ratios, fit_thresholds
 from scansift.llm.sharding import assign_shards
 from scansift.llm.simhash import near_duplicate_groups
 from scansift.llm.text import text_of
@@ -124,7 +124,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir)
     trusted = _marked(docs, read_corpus_table(spark, sf_dir, "labels").where("quality = 1"))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_quality_rules(docs, fit_ngram_ratios(trusted, docs))
+    ratios = fit_ngram_ratios(trusted, docs)
+    judged = apply_quality_rules(docs, ratios, fit_thresholds(trusted, ratios))
     return judged.select("doc_id", *counts, "base_failed", "kept", "log_ratio")
 
 

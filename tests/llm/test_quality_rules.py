@@ -1,6 +1,7 @@
 import math
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from scansift.llm.quality_rules import (
     Thresholds,
     apply_quality_rules,
     fit_ngram_ratios,
+    fit_thresholds,
 )
 from scansift.llm.queries import quality_verdicts, read_corpus_table
 from tests.llm.corpus import (
@@ -81,11 +83,43 @@ def test_junk_goes_and_untrusted_prose_stays(spark):
     assert {row.doc_id for row in judged.collect() if not row.kept} == set(range(0, 1000, 5))
 
 
+def test_the_bar_follows_the_shift_that_copies_give_all_scores(spark):
+    rows = [(n, junk(n, 200) if n % 5 == 0 else prose(n, 200)) for n in range(1000)]
+    docs = documents(spark, rows)
+    copies = documents(spark, [(1000 + n, numbered(200)) for n in range(1000)])
+    trusted = docs.where("doc_id % 5 > 0").union(copies)
+    ratios = fit_ngram_ratios(trusted, docs.union(copies))
+    fitted = fit_thresholds(trusted, ratios)
+    judged = apply_quality_rules(docs, ratios, fitted).collect()
+    assert {row.doc_id for row in judged if not row.kept} == set(range(0, 1000, 5))
+    assert fitted == fit_thresholds(trusted.where("doc_id <= 1000"), ratios)
+
+
+def test_the_bar_by_hand(spark):
+    trusted = documents(spark, [(1, "a a b")])
+    ratios = fit_ngram_ratios(trusted, trusted, smoothing=1)
+    # Without the text itself nothing is trusted: "a" is expected twice, the other n-grams once.
+    score = (2 * math.log(1 / 3) + 3 * math.log(1 / 2)) / 5
+    fitted = fit_thresholds(trusted, ratios, Thresholds(min_words=1))
+    assert fitted.min_log_ratio == pytest.approx(score - 0.05, abs=1e-3)
+
+
 def test_empty_tables(spark):
     docs, nothing = documents(spark, odd_rows()), documents(spark, [])
     ratios = fit_ngram_ratios(nothing, docs)
     assert not any(ratios.log_ratios)
     assert apply_quality_rules(nothing, ratios).count() == 0
+    assert fit_thresholds(nothing, ratios) == Thresholds()
+
+
+def test_labelled_junk_is_rejected_in_every_language(spark, medium_dir):
+    # The smaller tables have so little trusted text that the scores of junk and prose overlap.
+    folder = str(Path(medium_dir).with_name("sf0.1"))
+    docs = read_corpus_table(spark, folder).select("doc_id", "lang")
+    bad = read_corpus_table(spark, folder, "labels").where("quality = 0").join(docs, "doc_id")
+    rows = quality_verdicts(spark, folder).join(bad, "doc_id").collect()
+    assert {row.lang for row in rows} == {row.lang for row in docs.collect()}
+    assert [(row.lang, row.doc_id) for row in rows if row.kept] == []
 
 
 def test_the_query_on_the_sample_tables(spark, medium_dir):
