@@ -37,6 +37,7 @@ class Rulebook:
 
 KEYWORDS = (
     "licen", "copyright", "reserved", "permission", "redistribut", "warrant", "domain", "under",
+    "subject", "endorse", "received",
 )
 SUSPICIOUS = r"\b(?:licens(?:e|es|ed|ing)|redistribut\w+|warrant(?:y|ies))\b"
 

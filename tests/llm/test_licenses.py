@@ -1,5 +1,9 @@
+import re
+from dataclasses import replace
+
 import pytest
 
+from scansift.llm.license_rules import COMMON_LICENSES, SENTENCES
 from scansift.llm.licenses import scan_licenses
 from scansift.llm.queries import license_scan, read_corpus_table
 from tests.llm.corpus import (
@@ -38,6 +42,7 @@ CASES = {
     "version": ("Licensed under GPLv2!", ["GPL-2.0"], "copyleft"),
     "lesser": ("Licensed under the Lesser General Public License v3.", ["LGPL-3.0"], "copyleft"),
     "stop": ("It is subject to the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
+    "subject to a name": ("This is subject to CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non-commercial"),
     "strictest": (
         "SPDX-License-Identifier: Apache-2.0\nLicensed under CC BY-NC 4.0",
         ["Apache-2.0", "CC-BY-NC-4.0"],
@@ -63,6 +68,22 @@ def test_sentences_are_listed_in_order(scanned):
     assert scanned["an added condition"].sentence_ids == ["mit-permission", "unknown", "mit-notice"]
 
 
+def test_the_keywords_let_every_known_sentence_through(spark):
+    # Notices made up for the test: the bare words of each pattern, and each way to grant a licence.
+    def wordings(name: str) -> list[str]:
+        if name.startswith("grant:"):
+            openings = ("Subject to", "Subject to the terms of the", "Available under")
+            granted = name.removeprefix("grant:")
+            return [f"{opening} {granted}." for opening in (*openings, "SPDX-License-Identifier:")]
+        first_choices = re.sub(r"\(\?:([^|)]*)[^)]*\)", r"\1", SENTENCES[name])
+        return [first_choices.replace("?", "").replace(r"\d{4}", "2020")]
+
+    docs = documents(spark, [(None, text, name) for name in SENTENCES for text in wordings(name)])
+    for rulebook in (replace(COMMON_LICENSES, keywords=[""]), COMMON_LICENSES):
+        rows = scan_licenses(docs, rulebook).collect()
+        assert [row.text for row in rows if row.sentence_ids != [row.source]] == []
+
+
 def test_odd_rows_state_nothing(spark):
     found = scan_licenses(with_clashing_columns(documents(spark, odd_rows())))
     results = [(row.sentence_ids, row.licenses, row.terms) for row in found.collect()]
