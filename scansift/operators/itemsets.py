@@ -23,8 +23,8 @@ from scansift.operators.baskets import (
     sum_weights,
     weight_columns,
 )
-from scansift.operators.joins import Lookup
-from scansift.operators.pairs import PAIR, PairCounter, pair_support
+from scansift.operators.joins import Lookup, join_lookup
+from scansift.operators.pairs import NARROW_WIDTH, PAIR, PairCounter, pair_support
 from scansift.scratch import materialize
 
 
@@ -50,7 +50,8 @@ def frequent_sets(
 
     levels = [singles.withColumn("ports", F.array("port"))]
     if max_size != 1:
-        pruned = populations.attach(keep_ports(baskets, singles))
+        pruned = keep_ports(baskets, singles)
+        pruned = _keep_own_ports(pruned, singles, by) if by else populations.attach(pruned)
         levels += _larger_sets(pruned, [*by, "population"], min_count, max_size)
     columns = [*by, "ports", "size", *weight_columns(baskets), "population"]
     return union_all(
@@ -59,6 +60,18 @@ def frequent_sets(
     )
 
 
+def _keep_own_ports(baskets: DataFrame, singles: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut the baskets to the ports that are frequent in their own group; add its ``population``.
+
+    No other port can be in one of the group's frequent sets. A list of more than ``NARROW_WIDTH``
+    ports is too costly to hand to every basket, so such a group's baskets stay as they are.
+    """
+    own = F.when(F.count("*") <= NARROW_WIDTH, F.collect_list("port"))
+    groups = singles.groupBy(*by, "population").agg(own.alias("_own"))
+    kept = F.filter("ports", lambda port: F.isnull("_own") | F.array_contains("_own", port))
+    return join_lookup(baskets, groups, by).withColumn("ports", kept).drop("_own")
+
+
 def _larger_sets(
     baskets: DataFrame, keys: Sequence[str], min_count: Column, max_size: int | None
 ) -> list[DataFrame]:

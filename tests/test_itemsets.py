@@ -10,7 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import functions as F
 
 from scansift.functions.numbers import Support
-from scansift.operators import pairs
+from scansift.operators import itemsets, pairs
 from scansift.operators.baskets import top_ports, weighted_baskets
 from scansift.operators.itemsets import association_rules, frequent_pairs, frequent_sets
 from scansift.operators.selection import with_ports
@@ -111,6 +111,46 @@ def test_groups_are_mined_apart_with_their_own_thresholds(spark, as_if_huge):
     assert_same_rows(sets, expected)
 
 
+def country_baskets(spark, groups):
+    countries = [country for country, texts in groups.items() for _ in texts]
+    profiles = profiles_of(spark, sum(groups.values(), []), country=countries)
+    return weighted_baskets(profiles, ["country"])
+
+
+def test_ports_that_are_frequent_only_elsewhere_are_not_paired(spark):
+    groups = {"north": ["a-b", "a-b-c", "a-b-d"], "south": ["c-d", "a-c-d", "b-c-d"]}
+    with patch.object(itemsets, "PairCounter", wraps=pairs.PairCounter) as counter:
+        found = frequent_pairs(country_baskets(spark, groups), Support(at_least=2), ["country"])
+    assert_same_rows(found, [("a", "b", "north", 3, 3), ("c", "d", "south", 3, 3)])
+    paired = counter.call_args.args[0].select("country", "ports").distinct()
+    assert_same_rows(paired, [("north", ["a", "b"]), ("south", ["c", "d"])])
+
+
+def test_segment_pairs_of_odd_groups_are_what_brute_force_gives(spark):
+    sweep = "-".join(["a", "b", *map(str, range(pairs.NARROW_WIDTH))])
+    groups = {
+        "mixed": [*random_texts(random.Random(2), 60), sweep, None, ""],
+        "sweepers": [sweep, sweep, "a-c"],
+        "portless": [None, "", "--"],
+        "alone": ["a-b"],
+        "": ["b-a", "-a-b-a-", None],
+        None: ["a-b", "a-b", "y-z", "y-z", None],
+    }
+    held = {
+        country: Counter(pair for text in texts for pair in combinations(sorted(port_set(text)), 2))
+        for country, texts in groups.items()
+    }
+    holders, total = sum(held.values(), Counter()), sum(map(len, groups.values()))
+    expected = [
+        (country, *pair, n, n / size, n / holders[pair], n / size / (holders[pair] / total))
+        for country, size in zip(groups, map(len, groups.values()), strict=True)
+        for pair, n in held[country].items()
+        if country is not None and n >= max(2, size / 10)
+    ]
+    baskets = country_baskets(spark, groups)
+    assert_same_rows(itemsets.segment_pairs(baskets, "country", Support(0.1, 2)), expected)
+
+
 def test_full_sweeps_count_without_listing_their_pairs(spark):
     """Every one of 65,535 ports is frequent here, so a sweep alone holds two billion pairs."""
     ports = [str(port) for port in range(1, 65536)]
