cluster_transitions: shuffle ordinary scanners' reports once

Symptom: The query wrote 62 MB and read 83 MB of shuffle for a feed of 35 MB.
Evidence: Every report was shuffled three times at 21 MB each (to drop copies, to cut ranges and for the window) and read once more to find the range borders. Only very busy scanners need ranges.
Fix: Find the busy scanners first and keep the ranges for them. All others go through one window per scanner, which also drops their redelivered reports. Nothing is broadcast, and results are unchanged.
Effect: at 1 GB of input CPU 295 -> 299 s, shuffle 0.63 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.45 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 134 -> 69 MB; at 6 GB of input CPU 755 -> 560 s, shuffle 3.81 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 2.73 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 369 -> 76 MB; with hot keys, at 1 GB of input CPU 304 -> 304 s, shuffle 0.61 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.43 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 134 -> 72 MB.

@@ -1,6 +1,6 @@
 """The feed under a cluster model: each report's cluster, and scanners' moves between them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scansift.functions.ports import ports_among
@@ -12,6 +12,11 @@ from scansift.session import shuffle_tasks
 
 REPORT_ORDER = ["scanner_id", "seen_at", "report_id"]
 
+# A scanner is busy if its rows would fill more than this part of an average task.
+BUSY_TASK_SHARE = 0.25
+# The lowest share of all rows that Spark's ``freqItems`` accepts.
+LOWEST_SUPPORT = 1e-4
+
 
 def score_reports(feed: DataFrame, model: CenterModel) -> DataFrame:
     """Per ``report_id``: its ``known_ports``, ``other_ports``, ``cluster_id`` and ``distance``.
@@ -31,18 +36,60 @@ def score_reports(feed: DataFrame, model: CenterModel) -> DataFrame:
 def cluster_transitions(feed: DataFrame, model: CenterModel) -> DataFrame:
     """The ``moves`` per ``from_cluster`` and ``to_cluster``, and their ``share`` of the former's.
 
-    A window per scanner would sort all reports of the busiest one in a single task. Instead the
-    reports are cut into equally large ranges, wherever that falls. Moves are counted within each
-    range, and those across a cut are found among the ranges' first and last reports.
+    Most rows are shuffled once, into a window per scanner. That would sort all rows of a busy
+    scanner in a single task, so those lose their copies first and are then counted in ranges.
     """
-    assigned = model.assign(dated(feed).where(model.space.has_vector()))
-    reports = distinct_reports(
-        assigned, "scanner_id", "seen_at", F.col("cluster_id").alias("to_cluster")
+    counted = dated(feed).where(model.space.has_vector())
+    is_busy = _is_busy(counted)
+    columns = "scanner_id", "seen_at", F.col("cluster_id").alias("to_cluster")
+    quiet = model.assign(counted.where(~is_busy)).select("report_id", *columns)
+    busy = distinct_reports(model.assign(counted.where(is_busy)), *columns)
+    moves = (
+        _moves_by_scanner(quiet)
+        .unionByName(_moves_by_range(busy))
+        .where(F.col("from_cluster").isNotNull())
+        .groupBy("from_cluster", "to_cluster")
+        .agg(F.sum("moves").alias("moves"))
     )
+    leaving = F.sum("moves").over(Window.partitionBy("from_cluster"))
+    return moves.withColumn("share", F.col("moves") / leaving)
+
+
+def _is_busy(feed: DataFrame) -> Column:
+    """True for every busy scanner, copies counted, and for a few others. Never null."""
+    scanner = F.hash("scanner_id")
+    support = max(BUSY_TASK_SHARE / shuffle_tasks(feed.sparkSession), LOWEST_SUPPORT)
+    return scanner.isin(feed.select(scanner.alias("key")).freqItems(["key"], support).first()[0])
+
+
+def _moves_by_scanner(reports: DataFrame) -> DataFrame:
+    """One row per report, with the cluster of its scanner's report before it, if there is one.
+
+    Copies of a report sort next to each other, so dropping them takes no shuffle of its own.
+    """
+    in_time = Window.partitionBy("scanner_id").orderBy("seen_at", "report_id", "to_cluster")
+
+    def repeats(column: str) -> Column:
+        return F.lag(column).over(in_time).eqNullSafe(F.col(column))
+
+    steps = reports.repartition(shuffle_tasks(reports.sparkSession), "scanner_id").select(
+        F.lag("to_cluster").over(in_time).alias("from_cluster"),
+        "to_cluster",
+        (repeats("seen_at") & repeats("report_id") & repeats("to_cluster")).alias("is_copy"),
+    )
+    return steps.where(~F.col("is_copy")).drop("is_copy").withColumn("moves", F.lit(1))
+
+
+def _moves_by_range(reports: DataFrame) -> DataFrame:
+    """Partial counts of the moves among distinct reports, however many one scanner has.
+
+    The reports are cut into equally large ranges, wherever that falls. Moves are counted within
+    each range, and those across a cut are found among the ranges' first and last reports.
+    """
     ranged = (
         reports.repartitionByRange(*REPORT_ORDER)
         .withColumn("range", F.spark_partition_id())
-        .repartitionById(shuffle_tasks(feed.sparkSession), "range")
+        .repartitionById(shuffle_tasks(reports.sparkSession), "range")
     )
 
     in_range = Window.partitionBy("range").orderBy(*REPORT_ORDER)
@@ -59,11 +106,4 @@ def cluster_transitions(feed: DataFrame, model: CenterModel) -> DataFrame:
         .withColumn("from_cluster", F.lag("to_cluster").over(borders))
         .where("border.opens")
     )
-    moves = (
-        within.unionByName(across)
-        .where(F.col("from_cluster").isNotNull())
-        .groupBy("from_cluster", "to_cluster")
-        .agg(F.sum("moves").alias("moves"))
-    )
-    leaving = F.sum("moves").over(Window.partitionBy("from_cluster"))
-    return moves.withColumn("share", F.col("moves") / leaving)
+    return within.unionByName(across).drop("border")
